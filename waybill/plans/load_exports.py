@@ -1,0 +1,57 @@
+"""Loading the shop exports into typed tables."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.functions.times import parse_time
+from waybill.session import run_together
+from waybill.sources.exports import Exports
+from waybill.sources.tables import replace_table
+
+_TIME_SUFFIXES = ("_timestamp", "_at", "_date")
+
+
+def load_exports(exports: Exports, output_dir: str) -> DataFrame:
+    """Replace the eight typed tables, in which invalid times are null, and return a profile of them."""
+    tables = exports.transform(_with_parsed_times).by_name()
+    writers = (partial(replace_table, rows, f"{output_dir}/{name}") for name, rows in tables.items())
+    return profile_columns(dict(zip(tables, run_together(exports.orders.sparkSession, *writers))))
+
+
+def _with_parsed_times(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: parse_time(name) for name in rows.columns if name.endswith(_TIME_SUFFIXES)})
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, exact distinct values and, for text, the total length."""
+    values = reduce(DataFrame.union, (_cells(name, rows) for name, rows in tables.items()))
+    column = ("table_name", "column_name", "is_text")
+    return (
+        values.groupBy(*column, "value")
+        .agg(F.sum("cells").alias("cells"))
+        .groupBy(*column)
+        .agg(
+            F.expr("sum(cells) AS row_count"),
+            F.expr("sum(if(value IS NULL, cells, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("if(is_text, coalesce(sum(cells * length(value)), 0), NULL) AS total_chars"),
+        )
+        .drop("is_text")
+    )
+
+
+def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row per cell, and one that counts for nothing per column so that empty tables are listed too."""
+
+    def unpivot(source: DataFrame, value: str, cells: int) -> DataFrame:
+        triples = (
+            f"'{name}', {kind == 'string'}, CAST({value.format(name)} AS string)" for name, kind in rows.dtypes
+        )
+        stacked = f"stack({len(rows.columns)}, {', '.join(triples)}) AS (column_name, is_text, value)"
+        return source.selectExpr(f"'{table_name}' AS table_name", stacked, f"{cells} AS cells")
+
+    return unpivot(rows, "{}", 1).union(unpivot(rows.sparkSession.range(1, numPartitions=1), "NULL", 0))
