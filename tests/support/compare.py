@@ -54,3 +54,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
         assert actual.dtypes == columns, f"found {actual.dtypes}\nwanted {columns}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def sql_rows(statement: str, data_dir: str) -> list[dict]:
+    """The rows that a DuckDB statement gives."""
+    with duckdb_over(data_dir) as connection:
+        result = connection.sql(statement)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]

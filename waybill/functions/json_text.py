@@ -1,4 +1,4 @@
-"""Strict reading of JSON objects held as text.
+"""Writing JSON objects as text, and reading them strictly.
 
 Spark's JSON functions are forgiving: they ignore whatever follows the first value and convert
 between text and numbers. Events are only trusted if their text is one whole object, so the text is
@@ -9,10 +9,12 @@ missing value, reads as null. Of a key that is given twice, the last value count
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import parse_time
+from waybill.functions.times import TIME_FORMAT, parse_time
 from waybill.schemas import INTEGER, MONEY, TEXT, TIME, Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,6 +23,16 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
 
 
+def as_json(value: str) -> Column:
+    """A struct or array as JSON, with nulls kept, non-ASCII text unescaped and times cut to seconds."""
+    return F.to_json(F.expr(value), {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT})
+
+
+def json_object(columns: Iterable[str]) -> Column:
+    """The columns as one JSON object."""
+    return as_json(f"struct({', '.join(columns)})")
+
+
 def _with_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
     cleaned = f"if(contains({text}, 'NaN'), regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'), {text})"
     framed = F.expr(f"""concat('[', {cleaned}, ',{{"{_END_MARK}":true}}]')""")

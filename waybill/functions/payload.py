@@ -1,21 +1,15 @@
-"""Writing event payloads as JSON and reading typed values out of them."""
+"""Reading typed values out of event payloads."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from waybill.functions.json_text import typed_value, with_json_fields
 from waybill.schemas import PAYLOAD, Schema
 
 
-def json_object(columns: Iterable[str]) -> Column:
-    """The columns as one JSON object, with nulls kept and non-ASCII text unescaped."""
-    return F.to_json(F.expr(f"struct({', '.join(columns)})"), {"ignoreNullFields": "false"})
-
-
 def with_raw_payload(events: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Add the struct ``payload`` of untyped values, null unless ``payload_json`` is a whole object."""
     return with_json_fields(events, "payload_json", dict.fromkeys(keys, "variant"), "payload")

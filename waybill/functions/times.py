@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -23,11 +25,6 @@ def parse_time(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def time_text(time: str) -> Column:
-    """Write a time as ``YYYY-MM-DD HH:MM:SS``, with fractions of a second cut off."""
-    return F.expr(f"substring_index(CAST({time} AS string), '.', 1)")
-
-
 def time_literal(moment: date | datetime) -> Column:
     """A constant time without a zone; a date stands for its midnight."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
@@ -78,6 +75,11 @@ def hour_of(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
 
 
+def utc_time(instant: str) -> Column:
+    """An instant as a UTC time without a zone, like every stored time."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
+
+
 def utc_now() -> Column:
-    """The current UTC time, without a zone like every other stored time."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {_EPOCH})")
+    """The current UTC time."""
+    return utc_time("current_timestamp()")

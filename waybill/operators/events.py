@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill import vocabulary as v
 from waybill.functions.delivery import APPROVAL, CARRIER, DEADLINE, DELIVERY, PURCHASE
-from waybill.functions.payload import json_object
+from waybill.functions.json_text import json_object
 from waybill.functions.text import empty_text_as_null
 from waybill.functions.times import parse_time
 from waybill.operators.ids import IdMaps, with_readable_ids

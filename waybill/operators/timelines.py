@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from waybill.operators.ordering import OrderedGroups, row_number
 
+PAGE_SIZE = 100
+
 
 def timeline_entries(events: DataFrame, sequence: str) -> DataFrame:
     """Add ``entry_number``, which counts each order's events from 1, repeats included."""
@@ -26,7 +28,7 @@ def timeline_heads(events: DataFrame, sequence: str) -> DataFrame:
     )
 
 
-def timeline_pages(entries: DataFrame, page_size: int = 100) -> DataFrame:
+def timeline_pages(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nest numbered entries into documents of at most ``page_size`` events, for a document store or API."""
     if page_size < 1:
         raise ValueError(f"A page holds at least one event, got {page_size}")

@@ -12,14 +12,16 @@ from waybill.functions.delivery import PURCHASE
 from waybill.functions.times import utc_now
 from waybill.operators import kpis
 from waybill.operators.state import DELIVERY_COLUMNS, updated_orders
-from waybill.schemas import COUNT, DATE, ORDER_STATE, STORED_ORDER, ddl
+from waybill.schemas import COUNT, DATE, ORDER_STATE
 from waybill.session import run_together
-from waybill.sources.batch_tables import KeyedTable
+from waybill.sources.batch_tables import KeyedTable, open_order_state
 from waybill.sources.csv_files import write_csv
 from waybill.sources.database import Database
 from waybill.sources.scratch import checkpointed, scratch_table
 from waybill.sources.tables import replace_table
 
+REFRESH_INTERVAL_SECONDS = 120
+
 DAILY_TABLE = "analytics_daily_kpi"
 SELLER_TABLE = "analytics_seller_performance"
 REGION_TABLE = "analytics_region_delay"
@@ -35,12 +37,6 @@ class Analytics(NamedTuple):
     orders: DataFrame
 
 
-def read_order_state(spark: SparkSession, path: str) -> DataFrame:
-    """Read order state from a plain Parquet table, or from one that a merge or a stream keeps current."""
-    kept = KeyedTable(spark, path, STORED_ORDER, ["order_id"])
-    return kept.read() if kept.last_batch() >= 0 else spark.read.schema(ddl(STORED_ORDER)).parquet(path)
-
-
 def extract_orders(spark: SparkSession, source: str | Database, table: str = "orders") -> DataFrame:
     """Read the five columns that the analytics need from a stored table's path or from a database.
 
@@ -49,7 +45,7 @@ def extract_orders(spark: SparkSession, source: str | Database, table: str = "or
     if isinstance(source, Database):
         schema = {name: ORDER_STATE[name] for name in kpis.ANALYTICS_COLUMNS}
         return scratch_table(source.read(spark, table, schema, split_by=PURCHASE))
-    return read_order_state(spark, source).select(*kpis.ANALYTICS_COLUMNS)
+    return open_order_state(spark, source).select(*kpis.ANALYTICS_COLUMNS)
 
 
 def replace_analytics_table(

@@ -11,7 +11,7 @@ from waybill.operators import enrichment, kpis
 from waybill.operators.ids import build_id_maps
 from waybill.plans import backfill, event_log
 from waybill.plans.id_maps import write_id_maps
-from waybill.plans.load_exports import load_exports
+from waybill.plans.typed_exports import load_exports
 from waybill.reports import customers, export_quality, order_lines
 from waybill.sources.exports import Exports, read_csv_exports, read_export_tables, write_csv_exports
 from waybill.sources.scratch import scratch_folder

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.json_text import as_json
 from waybill.functions.times import time_literal
 from waybill.operators import replay, timelines
 from waybill.operators.events import complete_events
@@ -96,11 +97,10 @@ def route_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.route_delay(read_feed(spark, data_dir))
 
 
-def order_timeline_documents(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+def order_timeline_documents(spark: SparkSession, data_dir: str, page_size: int = timelines.PAGE_SIZE) -> DataFrame:
     """Every order's whole timeline as JSON documents of bounded size, for a document store."""
     entries = timelines.timeline_entries(complete_events(read_feed(spark, data_dir)), "arrival_seq")
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    return timelines.timeline_pages(entries, page_size).withColumn("events", F.to_json("events", options))
+    return timelines.timeline_pages(entries, page_size).withColumn("events", as_json("events"))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,17 +11,18 @@ from waybill.operators import kpis
 from waybill.operators.ordering import check_limit, numbered, top
 from waybill.operators.state import STATE_COLUMNS
 from waybill.operators.timelines import timeline_entries
+from waybill.schemas import EVENT
 from waybill.sources.scratch import scratch_table
 
 
-def newest_events(feed: DataFrame, limit: int = 50, sequence: str = "arrival_seq") -> DataFrame:
+def newest_events(feed: DataFrame, limit: int = 50) -> DataFrame:
     """The events with the latest times, ranked; a limit of 0 ranks the whole feed."""
-    newest_first = [F.desc_nulls_last("event_time"), sequence]
+    newest_first = [F.desc_nulls_last("event_time"), "arrival_seq"]
     if limit == 0:
         ranked = numbered(feed, newest_first, "feed_rank").rows
     else:
         ranked = top(feed, newest_first, limit, "feed_rank")
-    return ranked.select(sequence, "feed_rank", *(name for name in feed.columns if name != sequence))
+    return ranked.select("arrival_seq", "feed_rank", *EVENT, "consumed_at")
 
 
 def recent_orders(orders: DataFrame, limit: int = 50) -> DataFrame:

@@ -23,8 +23,8 @@ _HLL_BITS = 14
 _TRACKED_KEYS = 3000
 # The sketches of the scan's tasks are merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 256
-
-_KEY_KINDS = {"order": "order_id", "seller": "seller_id", "product": "product_id"}
+# No more keys of one kind than this can each have 0.5% of the rows.
+_MOST_NOISY_KEYS = 200
 
 
 def delivery_percentiles(orders: DataFrame) -> DataFrame:
@@ -90,19 +90,15 @@ def noisy_keys(feed: DataFrame) -> DataFrame:
 
     Every key with 1% of the rows is reported and none with under 0.5%: the cut lies halfway between.
     """
-    events = with_payload_values(feed, "seller_id", "product_id")
-    partial = events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("events"),
-        *(F.expr(f"approx_top_k_accumulate({key}, {_TRACKED_KEYS}) AS {key}") for key in _KEY_KINDS.values()),
-    )
-    merged = partial.selectExpr(
-        "sum(events) AS events", *(f"approx_top_k_combine({key}, {_TRACKED_KEYS}) AS {key}" for key in _KEY_KINDS.values())
+    keys = with_payload_values(feed, "seller_id", "product_id").selectExpr(
+        "stack(3, 'order', order_id, 'seller', seller_id, 'product', product_id) AS (key_kind, key_value)"
     )
-    # No more than 200 keys of a kind can each have 0.5% of the rows.
-    kinds = ", ".join(f"'{kind}', approx_top_k_estimate({key}, 200)" for kind, key in _KEY_KINDS.items())
     return (
-        merged.selectExpr("events", f"stack({len(_KEY_KINDS)}, {kinds}) AS (key_kind, frequent)")
-        .selectExpr("events", "key_kind", "inline(frequent) AS (key_value, estimated_events)")
+        keys.groupBy("key_kind", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr("count(*) AS events"), F.expr(f"approx_top_k_accumulate(key_value, {_TRACKED_KEYS}) AS sketch"))
+        .groupBy("key_kind")
+        .agg(F.expr("sum(events) AS events"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_MOST_NOISY_KEYS})) AS (key_value, estimated_events)")
         .where("key_value IS NOT NULL AND estimated_events >= 0.0075 * events")
-        .drop("events")
+        .select("key_kind", "key_value", "estimated_events")
     )

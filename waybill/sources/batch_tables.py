@@ -13,12 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.schemas import Schema, ddl
+from waybill.schemas import EVENT_FEED, STORED_ORDER, Schema, ddl
 from waybill.sources.files import Files
 from waybill.sources.tables import empty_table
 
-BATCHES_PER_SNAPSHOT = 32
-
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 
@@ -36,6 +34,10 @@ class _BatchFolders:
         """The id of the newest finished batch, or -1."""
         return max(self._finished("*"), default=-1)
 
+    def is_started(self) -> bool:
+        """Whether any batch, finished or not, has been written at the path."""
+        return any(self._files.exists(f"{self.path}/{kind}") for kind in (_CHANGES, _SNAPSHOTS))
+
     def _folder(self, kind: str, batch_id: int | str) -> str:
         return f"{self.path}/{kind}/batch_id={batch_id}"
 
@@ -75,17 +77,11 @@ class AppendTable(_BatchFolders):
 class KeyedTable(_BatchFolders):
     """A table with one row per key, in which a batch inserts, replaces and deletes rows."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
-    ):
+    batches_per_snapshot = 32
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._batches_per_snapshot = batches_per_snapshot
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key. Rows with a true ``deleted`` column are removed.
@@ -93,7 +89,7 @@ class KeyedTable(_BatchFolders):
         Every so often the batch is merged into a new snapshot, so that reading stays cheap.
         """
         changes = self._conform(rows, "deleted" if "deleted" in rows.columns else "false AS deleted")
-        if batch_id - self._last_snapshot(batch_id) < self._batches_per_snapshot:
+        if batch_id - self._last_snapshot(batch_id) < self.batches_per_snapshot:
             self._save(changes, _CHANGES, batch_id)
             return
         snapshot, earlier = self._parts(batch_id)
@@ -149,18 +145,24 @@ class TotalsTable(KeyedTable):
     ``sum``, ``min`` or ``max``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        measures: Mapping[str, str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
-    ):
-        keys = [name for name in schema if name not in measures]
-        super().__init__(spark, path, schema, keys, batches_per_snapshot)
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, measures: Mapping[str, str]):
+        super().__init__(spark, path, schema, keys=[name for name in schema if name not in measures])
         self._measures = measures
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         totals = (F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._measures.items())
         return self._conform(snapshot.unionByName(changes).groupBy(*self.keys).agg(*totals))
+
+
+def open_order_state(spark: SparkSession, path: str) -> DataFrame:
+    """Read order state from a plain Parquet table, or from one that a merge or a stream keeps current."""
+    return _kept_or_plain(KeyedTable(spark, path, STORED_ORDER, ["order_id"]), spark)
+
+
+def open_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read an event feed from a plain Parquet table, or from one that a stream appends to."""
+    return _kept_or_plain(AppendTable(spark, path, EVENT_FEED), spark)
+
+
+def _kept_or_plain(table: AppendTable | KeyedTable, spark: SparkSession) -> DataFrame:
+    return table.read() if table.is_started() else spark.read.schema(ddl(table.schema)).parquet(table.path)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.times import utc_time
 from waybill.schemas import TABLES, Schema, ddl
 from waybill.sources.files import FileInfo, Files
 from waybill.sources.scratch import scratch_folder
@@ -21,6 +22,7 @@ from waybill.sources.tables import read_table, table_path
 
 _SMALLEST_FILE_BYTES = 256 << 10
 _LARGEST_FILE_BYTES = 64 << 20
+_KAFKA_RECORDS_PER_CORE = 250_000
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -93,10 +95,17 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int
     return queue.stream(files_per_batch)
 
 
+def kafka_stream(spark: SparkSession, servers: str, topic: str, records_per_batch: int | None = None) -> DataFrame:
+    """Read a topic from its start as messages. Spark's Kafka connector must be on the class path."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    intake = records_per_batch or _KAFKA_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    return kafka_messages(spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=intake).load())
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Present Kafka records as messages. Key them by order id, since Kafka orders only within a partition."""
-    return records.selectExpr(
-        f"shiftleft(offset, {_KAFKA_PARTITION_BITS}) + partition AS message_seq",
-        "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01') AS received_at",
-        "CAST(value AS string) AS body",
+    return records.select(
+        F.expr(f"shiftleft(offset, {_KAFKA_PARTITION_BITS}) + partition AS message_seq"),
+        utc_time("timestamp").alias("received_at"),
+        F.expr("CAST(value AS string) AS body"),
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import epoch_seconds, utc_now
-from waybill.operators.messages import decode_messages, is_applicable
+from waybill.operators.messages import as_feed, decode_messages, is_applicable
 from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, payload_keys
-from waybill.schemas import COUNT, EVENT, ORDER_STATE, TIME
+from waybill.schemas import COUNT, EVENT, EVENT_FEED, ORDER_STATE, TIME
 from waybill.sources.batch_tables import AppendTable, KeyedTable
-from waybill.streaming.consumers import CONSUMED_EVENT, REJECTED_MESSAGE
+from waybill.streaming.consumers import REJECTED_MESSAGE
 from waybill.streaming.job import StreamJob, first_arrivals
 
 TOO_LATE = "too_late"
@@ -47,7 +47,7 @@ class ExpiringStateConsumer(StreamJob):
         super().__init__(spark, output_dir)
         self._retention = retention or Retention()
         patch = {**ORDER_STATE, **dict.fromkeys(PATCH_FLAGS, "boolean"), "period": COUNT, "last_received_at": TIME}
-        self.event_log = AppendTable(spark, self.table_path("expiring_event_log"), CONSUMED_EVENT)
+        self.event_log = AppendTable(spark, self.table_path("expiring_event_log"), EVENT_FEED)
         self.periods = KeyedTable(spark, self.table_path("order_periods"), patch, ["order_id", "period"])
         self.set_aside = AppendTable(spark, self.table_path("set_aside_messages"), REJECTED_MESSAGE)
 
@@ -86,7 +86,7 @@ class ExpiringStateConsumer(StreamJob):
         self.write_all(
             batch_id,
             {
-                self.event_log: unseen.withColumn("consumed_at", utc_now()),
+                self.event_log: as_feed(unseen, utc_now()),
                 self.periods: orders,
                 self.set_aside: set_aside,
             },

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.payload import json_object
+from waybill.functions.json_text import json_object
 from waybill.functions.times import utc_now
 from waybill.operators.kpis import kpi_summary
 from waybill.operators.state import fold_feed
-from waybill.plans.analytics import DAILY_TABLE, refresh_analytics
+from waybill.plans.analytics import DAILY_TABLE, REFRESH_INTERVAL_SECONDS, refresh_analytics
 from waybill.reports.dashboard import newest_events, recent_orders
 from waybill.schemas import COUNT, EVENT, INTEGER, STORED_ORDER, TEXT, TIME
 from waybill.sources.batch_tables import AppendTable, KeyedTable
@@ -19,7 +19,6 @@ from waybill.sources.scratch import checkpointed
 from waybill.streaming.consumers import StateConsumer, TimelineConsumer
 from waybill.streaming.job import StreamJob, run_streams
 
-ANALYTICS_INTERVAL_SECONDS = 120
 DASHBOARD_INTERVAL_SECONDS = 5
 
 
@@ -57,7 +56,7 @@ class DashboardPublisher:
             return
         # The newest events are among those shown last time and those appended since.
         appended = self._feed.read(feed_batch + 1, after=self._shown_batches[1] if self._shown_batches else -1)
-        events = checkpointed(newest_events(self._shown_events.unionByName(appended), sequence="message_seq"))
+        events = checkpointed(newest_events(self._shown_events.unionByName(appended)))
         orders = self._state.read(before=state_batch + 1)
         panels = [
             _panel("summary", kpi_summary(orders).selectExpr("*", "1 AS place"), "place"),
@@ -92,7 +91,7 @@ class LiveSystem:
         self,
         messages: DataFrame,
         continuous: bool = False,
-        analytics_interval: float | None = ANALYTICS_INTERVAL_SECONDS,
+        analytics_interval: float | None = REFRESH_INTERVAL_SECONDS,
         dashboard_interval: float | None = DASHBOARD_INTERVAL_SECONDS,
         restarts: int = 2,
     ) -> None:
@@ -132,7 +131,7 @@ class ContinuousAnalytics(StreamJob):
     def apply(self, batch_id: int, orders: DataFrame) -> None:
         self.state.write(orders.withColumn("updated_at", utc_now()), batch_id)
 
-    def run(self, source: DataFrame, continuous: bool = False, interval: float = ANALYTICS_INTERVAL_SECONDS) -> None:
+    def run(self, source: DataFrame, continuous: bool = False, interval: float = REFRESH_INTERVAL_SECONDS) -> None:
         """Follow the feed, refreshing every ``interval`` seconds and when it is drained."""
         follower = AnalyticsFollower(self.state, self.output_dir)
         run_streams([partial(self.start, source, continuous)], {follower.refresh: interval})
