@@ -65,7 +65,11 @@ def test_orders_without_a_seller_can_be_left_out_of_the_seller_report(frame, out
 
 def test_displayed_means_round_halves_away_from_zero(frame):
     days = {"up": [2] * 3 + [1] * 17, "down": [-2] * 3 + [-1] * 17}
-    rows = [order(f"{seller}{n}", seller, march(10), march(10 + d)) for seller in days for n, d in enumerate(days[seller])]
+    rows = [
+        order(f"{seller}{number}", seller, march(10), march(10 + span))
+        for seller, spans in days.items()
+        for number, span in enumerate(spans)
+    ]
 
     shown = top_late_sellers(frame(ORDER_STATE, rows)).select("seller_id", "avg_delivery_days")
     assert dict(shown.collect()) == {"up": Decimal("1.2"), "down": Decimal("-1.2")}

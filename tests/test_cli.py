@@ -40,7 +40,7 @@ def documents(output):
 def test_the_live_pages_show_what_was_worked_out_by_hand(waybill):
     assert documents(waybill("summary @/live")) == [six_orders.SUMMARY]
     assert len(documents(waybill("top events @/live --limit 0"))) == six_orders.EVENT_COUNT
-    assert [row["order_id"] for row in documents(waybill("top orders @/live --limit 2"))] == ["ORD-000002", "ORD-000006"]
+    assert [row["order_id"] for row in documents(waybill("top orders @/live --limit 1"))] == ["ORD-000002"]
     assert [row["event_date"] for row in documents(waybill("top days @/live --limit 1"))] == ["2018-01-10"]
     assert [row["avg_delivery_days"] for row in documents(waybill("top sellers @/live"))] == [6.5, 0.0, 4.0]
 

@@ -13,12 +13,12 @@ from tests.support.tables import march, read_csv_folder
 from waybill.operators.kpis import ANALYTICS_COLUMNS
 from waybill.plans.analytics import extract_orders, replace_analytics_table
 from waybill.schemas import COUNT, INTEGER, TEXT
+from waybill.scratch import scratch_folder
 from waybill.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
 from waybill.sources.csv_files import read_csv, write_csv
 from waybill.sources.database import Database, time_ranges
 from waybill.sources.exports import read_csv_exports
 from waybill.sources.queues import FileQueue, kafka_messages
-from waybill.sources.scratch import scratch_folder
 from waybill.sources.tables import read_stored_orders
 
 PAIRS = {"key": TEXT, "value": COUNT}
@@ -106,7 +106,7 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, frame
 
     assert [dict(table.read(before=batch_id).collect()) for batch_id in range(len(states))] == states
     assert dict(table.lookup(frame({"key": TEXT}, [("b",), ("c",), ("d",)])).collect()) == {"b": 7, "c": 5}
-    assert table.superseded_folders() == [f"{out}/changes/batch_id=0", f"{out}/changes/batch_id=1"]
+    assert table.superseded_folders() == [f"{out}/changes/batch_id={batch_id}" for batch_id in (0, 1)]
 
 
 def test_a_totals_table_counts_a_repeated_batch_once(spark, frame, out):

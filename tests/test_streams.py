@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.tables import event, march, message, read_rows
+from waybill.queries import exports as export_queries
 from waybill.queries import feed as feed_queries
 from waybill.queries import streams
 from waybill.queries.catalog import plain_sql, with_shared_views
@@ -104,6 +106,16 @@ def test_the_state_consumer_survives_a_crash_with_all_three_tables(run_roughly,
     assert_same_rows(job.event_log.read().select("event_id", "arrival_seq"), first_arrivals.items())
 
 
+def test_replaying_the_exports_through_the_queue_applies_their_log_in_order(spark, awkward_dir):
+    def is_accepted(row):
+        estimate = json.loads(row["payload_json"]).get("estimated_delivery_date")
+        return row["order_id"] is not None and (estimate is None or by_hand.valid_time(estimate))
+
+    log = filter(is_accepted, export_queries.build_event_log(spark, awkward_dir).collect())
+    in_order = sorted(log, key=itemgetter("event_time", "event_type", "order_id", "event_id"))
+    assert_same_rows(streams.replay_exports_into_state(spark, awkward_dir), by_hand.apply_events(in_order))
+
+
 def timelines_by_hand(data_dir):
     events = by_hand.readable_events(read_rows(data_dir, "order_messages"))
     last = {row["order_id"]: (row["event_time"], row["event_type"]) for row in events}

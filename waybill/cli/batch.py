@@ -177,7 +177,12 @@ def train(spark: SparkSession, options: Namespace) -> None:
     _MODELS[options.model](spark, options.models).train(open_order_state(spark, options.state), options.before)
 
 
-@commands(*_MODEL, _STATE, OUTPUT, argument("--since", "score from this date on", type=date.fromisoformat, required=True))
+@commands(
+    *_MODEL,
+    _STATE,
+    OUTPUT,
+    argument("--since", "score the orders from this date on", type=date.fromisoformat, required=True),
+)
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score recent orders with a saved model."""
     model = _MODELS[options.model](spark, options.models)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.cli.command import Commands, argument
 from waybill.functions.json_text import json_object
 from waybill.queries.catalog import all_queries
+from waybill.sources.batch_tables import BatchFolders
 from waybill.sources.tables import replace_table, table_path
 from waybill.streaming.pages import LivePages
 
@@ -55,6 +56,13 @@ def track(spark: SparkSession, options: Namespace) -> None:
     _print_json_lines(tracked)
 
 
+@commands(argument("table", "a table that a merge or a stream keeps current"))
+def list_superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of a table that newer snapshots have made needless; nothing is removed."""
+    for folder in BatchFolders(spark, options.table).superseded_folders():
+        print(folder)
+
+
 @commands(
     argument("name", f"one of {', '.join(sorted(all_queries()))}", choices=all_queries(), metavar="name"),
     argument("data", "folder of Parquet tables"),

@@ -25,9 +25,9 @@ def parse_time(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def time_literal(moment: date | datetime) -> Column:
+def time_literal(moment: date | datetime | None) -> Column:
     """A constant time without a zone; a date stands for its midnight."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def exact_seconds_between(start: str, end: str) -> Column:

@@ -14,9 +14,10 @@ from waybill.functions.delivery import time_if
 from waybill.functions.payload import with_payload_values
 from waybill.functions.times import calendar_days
 from waybill.operators.events import complete_events
+from waybill.operators.joins import skew_join
 from waybill.operators.linear_systems import solve
 from waybill.operators.state import BY_ARRIVAL, as_patches, combined_patches
-from waybill.sources.scratch import scratch_table
+from waybill.scratch import scratch_table
 from waybill.vocabulary import DELIVERED_TO_CUSTOMER, ORDER_CREATED
 
 # Up to this many states, the sellers are eliminated and only the states' equations are solved.
@@ -38,7 +39,7 @@ def adjusted_delivery_days(
     else:
         state_effects = _state_effects_from_all_equations(cells, penalty)
 
-    fitted = cells.join(state_effects.toDF("customer_state", "state_effect"), "customer_state")
+    fitted = skew_join(cells, state_effects.toDF("customer_state", "state_effect"), "customer_state")
 
     def report(kind: str, factor: str, effect: str) -> DataFrame:
         return fitted.groupBy(F.lit(kind).alias("factor_kind"), F.col(factor).alias("factor_value")).agg(
@@ -90,7 +91,7 @@ def _state_effects_by_elimination(cells: DataFrame, states: list[str], penalty:
 def _state_effects_from_all_equations(cells: DataFrame, penalty: float) -> DataFrame:
     """One sparse equation per seller and per state, with two entries per cell."""
     seller, state = "'seller:' || seller_id", "'state:' || customer_state"
-    links = cells.selectExpr(f"stack(2, {seller}, {state}, {state}, {seller}) AS (equation, unknown)", "orders", "excess")
+    links = cells.selectExpr("*", f"stack(2, {seller}, {state}, {state}, {seller}) AS (equation, unknown)")
     equations = links.groupBy("equation").agg(
         F.expr(f"sum(orders) + {penalty}D AS own_weight"), F.sum("excess").alias("effect")
     )

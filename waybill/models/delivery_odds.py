@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.operators.linear_systems import solve
 from waybill.operators.ordering import following, running_sum
 from waybill.reports.history import order_journeys
-from waybill.sources.scratch import scratch_table
+from waybill.scratch import scratch_table
 from waybill.vocabulary import DELIVERED_TO_CUSTOMER
 
 
@@ -30,10 +30,9 @@ def delivery_outcome_odds(feed: DataFrame) -> DataFrame:
     )
 
     # For each type: step_count * x(type) - sum(steps * x(next type)) = the steps that deliver, or all steps.
-    coefficients = starts.selectExpr("event_type AS equation", "event_type AS unknown", "step_count AS coefficient").union(
-        steps.where(f"next_type != '{DELIVERED_TO_CUSTOMER}'").selectExpr("event_type", "next_type", "-steps")
-    )
+    own = starts.selectExpr("event_type AS equation", "event_type AS unknown", "step_count AS coefficient")
+    onward = steps.where(f"next_type != '{DELIVERED_TO_CUSTOMER}'").selectExpr("event_type", "next_type", "-steps")
     targets = starts.selectExpr("event_type AS unknown", "delivering_steps AS chance", "step_count AS expected_steps")
-    return starts.join(solve(coefficients, targets), F.expr("event_type = unknown")).selectExpr(
+    return starts.join(solve(own.union(onward), targets), F.expr("event_type = unknown")).selectExpr(
         "event_type", "step_count", "least(greatest(chance, 0D), 1D) AS delivery_probability", "expected_steps"
     )

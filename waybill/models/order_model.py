@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import skew_join
 from waybill.sources.tables import replace_table
 
 _FOLDS = 5
@@ -69,16 +70,16 @@ class OrderModel(ABC):
             {"signal": self._seller_signal(), "fold": F.expr(f"pmod(xxhash64(order_id), {_FOLDS})")}
         )
         mean = examples.agg(F.avg("signal")).first()[0] or 0.0
-        whole_seller = "OVER (PARTITION BY seller_id)"
         folds = replace_table(
             examples.where("seller_id IS NOT NULL")
             .groupBy("seller_id", "fold")
             .agg(F.count("*").alias("orders"), F.sum(F.col("signal") - mean).alias("excess")),
             f"{self._folder}/seller_folds",
         )
-        other_folds = f"(sum(excess) {whole_seller} - excess) / (sum(orders) {whole_seller} - orders + {self.prior_orders})"
-        effects = folds.selectExpr("seller_id", "fold", f"{other_folds} AS seller_effect")
-        featured = self._with_features(examples.join(effects, ["seller_id", "fold"], "left"))
+        other_folds = folds.withColumns(
+            {name: F.expr(f"sum({name}) OVER (PARTITION BY seller_id) - {name}") for name in ("orders", "excess")}
+        )
+        featured = self._with_features(examples, other_folds, on=["seller_id", "fold"])
 
         training = featured.select("features", "label").persist()
         try:
@@ -89,17 +90,18 @@ class OrderModel(ABC):
     def score(self, orders: DataFrame) -> DataFrame:
         """Score orders with the saved model. Each also gets its true outcome, null while unknown."""
         folds = self._spark.read.parquet(f"{self._folder}/seller_folds")
-        effect = F.expr(f"sum(excess) / (sum(orders) + {self.prior_orders}) AS seller_effect")
-        return self._predict(self._with_features(orders.join(folds.groupBy("seller_id").agg(effect), "seller_id", "left")))
+        sellers = folds.groupBy("seller_id").agg(F.sum("orders").alias("orders"), F.sum("excess").alias("excess"))
+        return self._predict(self._with_features(orders, sellers, on=["seller_id"]))
 
     def backtest(self, orders: DataFrame, cutoff: date) -> DataFrame:
         """Train on what was known before the cutoff, and score what came after."""
         self.train(orders, cutoff)
         return self.score(self.held_out(orders, cutoff))
 
-    def _with_features(self, orders: DataFrame) -> DataFrame:
-        features = [F.expr("coalesce(seller_effect, 0)"), *self._features()]
-        return orders.withColumn("features", array_to_vector(F.array(*(x.cast("double") for x in features))))
+    def _with_features(self, orders: DataFrame, sellers: DataFrame, on: list[str]) -> DataFrame:
+        seller_effect = F.expr(f"coalesce(excess / (orders + {self.prior_orders}), 0)")
+        features = F.array(*(feature.cast("double") for feature in (seller_effect, *self._features())))
+        return skew_join(orders, sellers, on, "left").withColumn("features", array_to_vector(features))
 
     def _uninformed(self) -> DataFrame:
         """Two examples without features, so that a shop with no history gets a constant model."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.delivery import PURCHASE
-from waybill.sources.scratch import checkpointed
+from waybill.scratch import checkpointed
 
 _TREND_WEEKS = 26
 _SHARE_HALF_LIFE_WEEKS = 52

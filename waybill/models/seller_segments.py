@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.delivery import PURCHASE
 from waybill.operators.kpis import seller_deliveries
-from waybill.sources.scratch import checkpointed
+from waybill.scratch import checkpointed
 
 _COORDINATES = ("ln(delivered_orders)", "late_rate", "avg_delivery_days")
 

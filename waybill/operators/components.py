@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import scratch_table
+from waybill.operators.joins import skew_join
+from waybill.scratch import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes, in either order. Roots themselves get no row.
     """
-    oriented = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = scratch_table(oriented.distinct())
+    pairs = links.toDF("a", "b").where("a != b")
+    edges = scratch_table(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
     while True:
         hopped = scratch_table(_hop_to_grandparents(edges))
         edges = scratch_table(_share_least_parent(hopped))
@@ -30,21 +31,18 @@ def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _distinct(edges: DataFrame) -> DataFrame:
+def _distinct_edges(rows: DataFrame, node: str, parent: str, moved: str) -> DataFrame:
+    edges = rows.selectExpr(f"{node} AS node", f"{parent} AS parent", f"{moved} AS moved")
     return edges.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
 
 
 def _hop_to_grandparents(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent to that parent's least parent, if it has one."""
-    joined = edges.join(_least_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
-    return _distinct(joined.selectExpr("node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"))
+    joined = skew_join(edges, _least_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    return _distinct_edges(joined, "node", "coalesce(least, parent)", moved="least IS NOT NULL")
 
 
 def _share_least_parent(edges: DataFrame) -> DataFrame:
     """Leave each node only its least parent, and hang its other parents under that one."""
-    joined = edges.join(_least_parents(edges), "node")
-    return _distinct(
-        joined.selectExpr(
-            "if(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
-        )
-    )
+    joined = skew_join(edges, _least_parents(edges), "node")
+    return _distinct_edges(joined, "if(parent = least, node, parent)", "least", moved="moved OR parent != least")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from waybill.functions.json_text import json_object
 from waybill.functions.text import empty_text_as_null
 from waybill.functions.times import parse_time
 from waybill.operators.ids import IdMaps, with_readable_ids
-from waybill.operators.ordering import Numbered, numbered, with_tie_breaker
-from waybill.schemas import ENVELOPE, EVENT, ORDER_PAYLOAD, PAYMENT_PAYLOAD, REVIEW_PAYLOAD
+from waybill.operators.ordering import Numbered, numbered, row_digest, with_tie_breaker
+from waybill.schemas import ENVELOPE, ORDER_PAYLOAD, PAYMENT_PAYLOAD, REVIEW_PAYLOAD
 
 # For each event type, the SQL expression that gives its time on a row of its source.
 ORDER_EVENT_TIMES = {
@@ -27,6 +27,13 @@ ORDER_EVENT_TIMES = {
 ITEM_EVENT_TIMES = {v.SELLER_SHIPPING_DEADLINE_SET: DEADLINE}
 REVIEW_EVENT_TIMES = {v.REVIEW_CREATED: "review_creation_date", v.REVIEW_ANSWERED: "review_answer_timestamp"}
 
+# The payload keys that only one type of event carries.
+_EXTRA_PAYLOAD_KEYS = {
+    v.PAYMENT_APPROVED: list(PAYMENT_PAYLOAD),
+    v.ORDER_TERMINATED: ["terminal_status"],
+    v.REVIEW_CREATED: ["review_score"],
+}
+
 LOG_ORDER = ("event_time", "event_type", "order_id")
 
 
@@ -37,62 +44,62 @@ def unpivot_times(rows: DataFrame, times: Mapping[str, str]) -> DataFrame:
     return stacked.where("event_time IS NOT NULL")
 
 
-def _payload_by_type(usual: Iterable[str], extras: Mapping[str, Iterable[str]]) -> Column:
-    payload = json_object(usual)
-    for event_type, keys in extras.items():
-        payload = F.when(F.col("event_type") == event_type, json_object([*usual, *keys])).otherwise(payload)
-    return payload
+def _only_on_their_type(events: DataFrame) -> DataFrame:
+    """Null the payload columns that belong to one event type on the events of other types."""
+    owners = {key: kind for kind, keys in _EXTRA_PAYLOAD_KEYS.items() for key in keys if key in events.columns}
+    return events.withColumns({key: F.expr(f"if(event_type = '{kind}', {key}, NULL)") for key, kind in owners.items()})
 
 
 def lifecycle_events(enriched_orders: DataFrame) -> DataFrame:
-    """One event per milestone that an order reached, and a termination, at purchase, if it was called off.
-
-    Each payload is there both as ``payload_json`` and as columns, so that batch jobs needn't parse it.
-    """
-    orders = enriched_orders.selectExpr(
-        "*", "original_order_status AS order_status", "original_order_status AS terminal_status"
-    )
-    extras = {v.PAYMENT_APPROVED: PAYMENT_PAYLOAD, v.ORDER_TERMINATED: ["terminal_status"]}
-    return (
-        unpivot_times(orders, ORDER_EVENT_TIMES | ITEM_EVENT_TIMES)
-        .withColumn("payload_json", _payload_by_type(ORDER_PAYLOAD, extras))
-        .selectExpr("event_time", "event_type", "payload_json", *ORDER_PAYLOAD, *PAYMENT_PAYLOAD)
+    """One event per milestone that an order reached, and a termination, at purchase, if it was called off."""
+    orders = enriched_orders.selectExpr("*", "original_order_status AS order_status")
+    events = unpivot_times(orders, ORDER_EVENT_TIMES | ITEM_EVENT_TIMES).selectExpr(
+        "event_time", "event_type", *ORDER_PAYLOAD, *PAYMENT_PAYLOAD, "order_status AS terminal_status"
     )
+    return _only_on_their_type(events)
 
 
 def review_events(reviews: DataFrame, maps: IdMaps) -> DataFrame:
     """A creation and an answer event per review. A review of an unknown order has a null ``order_id``."""
-    timed = empty_text_as_null(reviews).withColumns(
-        {name: parse_time(name) for name in REVIEW_EVENT_TIMES.values()}
-    )
-    return (
-        unpivot_times(with_readable_ids(timed, maps, "review_id", "order_id"), REVIEW_EVENT_TIMES)
-        .withColumn("payload_json", _payload_by_type(REVIEW_PAYLOAD, {v.REVIEW_CREATED: ["review_score"]}))
-        .selectExpr("event_time", "event_type", "order_id", "payload_json", *REVIEW_PAYLOAD, "review_score")
-    )
+    timed = empty_text_as_null(reviews).withColumns({name: parse_time(name) for name in REVIEW_EVENT_TIMES.values()})
+    events = unpivot_times(with_readable_ids(timed, maps, "review_id", "order_id"), REVIEW_EVENT_TIMES)
+    return _only_on_their_type(events.select(*LOG_ORDER, *REVIEW_PAYLOAD, "review_score"))
 
 
 def derive_events(enriched_orders: DataFrame, reviews: DataFrame, maps: IdMaps) -> DataFrame:
-    """All order and review events, repeats included, not yet sorted and without ids."""
+    """All order and review events, repeats included, not yet sorted and without ids.
+
+    Payload values are columns here, so a batch job neither writes nor parses JSON to use them.
+    """
     from_orders = lifecycle_events(enriched_orders)
     return from_orders.unionByName(review_events(reviews, maps), allowMissingColumns=True)
 
 
+def with_payload_json(events: DataFrame) -> DataFrame:
+    """Add to derived events ``payload_json``, an object of exactly the keys that their type carries."""
+    payload = json_object(ORDER_PAYLOAD)
+    for event_type in sorted({*_EXTRA_PAYLOAD_KEYS, *REVIEW_EVENT_TIMES}):
+        usual = REVIEW_PAYLOAD if event_type in REVIEW_EVENT_TIMES else ORDER_PAYLOAD
+        keys = [*usual, *_EXTRA_PAYLOAD_KEYS.get(event_type, [])]
+        payload = F.when(F.expr(f"event_type = '{event_type}'"), json_object(keys)).otherwise(payload)
+    return events.withColumn("payload_json", payload)
+
+
 def log_order(*tie_breakers: str) -> list[Column]:
     """The sort order of an event log: by time, type and order, with nulls last."""
     return [F.asc_nulls_last(name) for name in (*LOG_ORDER, *tie_breakers)]
 
 
 def as_event_log(events: DataFrame) -> Numbered:
-    """Sort derived events into the five-column log and give each an id.
+    """Sort derived events into a log and add ``event_id`` and ``payload_json``.
 
     The id is a digest of the event and its place in the log. Identical events therefore get
     different ids, and building the log again from the same exports gives the same ones.
     """
-    digested = events.selectExpr(*LOG_ORDER, "payload_json", "xxhash64(payload_json) AS digest")
+    digested = events.withColumn("digest", row_digest(events))
     rows, total = numbered(with_tie_breaker(digested, "copy"), log_order("digest", "copy"), "place")
     event_id = F.expr("md5(concat_ws('|', place, event_time, event_type, order_id, digest))")
-    return Numbered(rows.withColumn("event_id", event_id).select(*EVENT), total)
+    return Numbered(with_payload_json(rows.withColumn("event_id", event_id)).drop("place", "digest", "copy"), total)
 
 
 def is_complete() -> Column:

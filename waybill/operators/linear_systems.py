@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import scratch_table
+from waybill.operators.joins import skew_join
+from waybill.scratch import scratch_table
 
 # Up to this many unknowns the matrix takes at most 2 MB, and is solved directly.
 MAX_DENSE_UNKNOWNS = 500
@@ -44,7 +45,7 @@ def _solve_sparse(coefficients: DataFrame, targets: DataFrame, sides: list[str])
     """Divide each equation by its diagonal entry, which speeds convergence, and iterate on the cluster."""
     diagonal = coefficients.where("equation = unknown").groupBy("equation")
     diagonal = scratch_table(diagonal.agg(F.sum("coefficient").alias("diagonal")))
-    scaled = coefficients.join(diagonal, "equation")
+    scaled = skew_join(coefficients, diagonal, "equation")
     matrix = scratch_table(scaled.selectExpr("equation", "unknown", "coefficient / diagonal AS coefficient"))
     targets = targets.join(diagonal.withColumnRenamed("equation", "unknown"), "unknown")
     solutions = [
@@ -83,7 +84,7 @@ def _iterate(matrix: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _with_product(vectors: DataFrame, matrix: DataFrame, vector: str, name: str) -> DataFrame:
-    terms = matrix.join(vectors.select("unknown", vector), "unknown")
+    terms = skew_join(matrix, vectors.select("unknown", vector), "unknown")
     product = terms.groupBy("equation").agg(F.expr(f"sum(coefficient * {vector}) AS {name}"))
     return scratch_table(vectors.join(product.withColumnRenamed("equation", "unknown"), "unknown"))
 

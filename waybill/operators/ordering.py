@@ -19,29 +19,37 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import checkpointed
+from waybill.scratch import checkpointed
 
 SortKey = Column | str
 Keep = Callable[[DataFrame], DataFrame]
 
+# The lower 33 bits of monotonically_increasing_id are a row's number in its partition.
+_IDS_PER_PARTITION = 2**33
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def _sliced(rows: DataFrame, order: Sequence[SortKey], keep: Keep) -> DataFrame:
-    """Sort the rows and add ``_slice`` and ``_place``, which counts up without gaps inside a slice.
+    """Sort the rows and add ``_slice`` and ``_place``, which counts from 0 inside each slice.
 
     Range bounds come from a sample, so the result is stored: every later pass must see the same cuts.
     """
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
     return keep(rows.orderBy(*order).withColumns(places))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns. Spark's hashes skip nulls, so where they are is hashed as well."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in rows.columns)})")
+
+
 def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
     """Add a last sort key that tells identical rows apart, so that many copies can span slices.
 
     Each task sorts its rows first, so a task that is run again hands out the same values.
     """
-    return rows.sortWithinPartitions(*rows.columns).withColumn(name, F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(row_digest(rows)).withColumn(name, F.monotonically_increasing_id())
 
 
 class Numbered(NamedTuple):
@@ -57,14 +65,11 @@ def numbered(rows: DataFrame, order: Sequence[SortKey], name: str, keep: Keep =
     ``keep`` stores the sorted rows; the default also leaves the result range-partitioned and sorted.
     """
     sliced = _sliced(rows, order, keep)
-    per_slice = sliced.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect()
-    sizes = {index: size for index, size, _ in per_slice}
-    first_places = {index: place for index, _, place in per_slice}
-    slices = range(max(sizes, default=0) + 1)
-    first_numbers = accumulate((sizes.get(index, 0) for index in slices), initial=1)
-    shifts = [number - first_places.get(index, 0) for index, number in zip(slices, first_numbers)]
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
-    result = sliced.withColumn(name, F.col("_place") + shift).drop("_slice", "_place")
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    first_numbers = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
+    # As JSON the list reaches the JVM in one call, however many slices there are.
+    first_number = F.get(F.from_json(F.lit(json.dumps(first_numbers)), "array<bigint>"), "_slice")
+    result = sliced.withColumn(name, first_number + F.col("_place")).drop("_slice", "_place")
     return Numbered(result, sum(sizes.values()))
 
 
@@ -166,8 +171,7 @@ class OrderedGroups:
         """Sort and store the rows. This runs a Spark job; the methods below are lazy."""
         sliced = _sliced(rows, [*keys, *order], checkpointed)
         # A group that was cut is the first group of some slice, so this has one row per slice.
-        leading = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("group"))
-        return cls(sliced, list(keys), leading.select("group.*"))
+        return cls(sliced, list(keys), sliced.where("_place = 0").select(*keys))
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep only some rows; later window functions don't see the others."""

@@ -13,11 +13,11 @@ from waybill.functions.times import utc_now
 from waybill.operators import kpis
 from waybill.operators.state import DELIVERY_COLUMNS, updated_orders
 from waybill.schemas import COUNT, DATE, ORDER_STATE
+from waybill.scratch import checkpointed, scratch_table
 from waybill.session import run_together
 from waybill.sources.batch_tables import KeyedTable, open_order_state
 from waybill.sources.csv_files import write_csv
 from waybill.sources.database import Database
-from waybill.sources.scratch import checkpointed, scratch_table
 from waybill.sources.tables import replace_table
 
 REFRESH_INTERVAL_SECONDS = 120

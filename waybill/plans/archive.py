@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waybill.functions.times import month_of
 from waybill.operators.events import complete_events, first_copies
 from waybill.schemas import DATE, EVENT_FEED, ddl
+from waybill.scratch import checkpointed
 from waybill.sources.files import Files
-from waybill.sources.scratch import checkpointed
 from waybill.sources.tables import empty_table
 
 _SCHEMA = {**EVENT_FEED, "event_month": DATE}

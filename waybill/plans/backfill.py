@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import parse_time, utc_now
 from waybill.operators.enrichment import enrich_orders
-from waybill.operators.events import LOG_ORDER, derive_events
+from waybill.operators.events import LOG_ORDER, derive_events, with_payload_json
 from waybill.operators.ids import build_id_maps
 from waybill.operators.kpis import seller_deliveries, worst_sellers_first
 from waybill.operators.messages import BAD_VALUE, MISSING_FIELD
 from waybill.operators.state import fold_events
 from waybill.plans.event_log import write_event_log
+from waybill.scratch import scratch_table
 from waybill.session import run_together
 from waybill.sources.csv_files import write_csv
 from waybill.sources.exports import Exports
-from waybill.sources.scratch import scratch_table
 from waybill.sources.tables import replace_table
 
 # Among events of equal time and type the earliest estimate leads; the ids make reruns agree.
@@ -36,7 +36,8 @@ def backfill_state(events: DataFrame, output_dir: str, keep_status: bool = False
         F.expr("estimated_delivery_date IS NOT NULL") & estimate.isNull(), BAD_VALUE
     )
     checked = events.withColumn("reject_reason", reject_reason)
-    rejected = checked.where("reject_reason IS NOT NULL").select(*LOG_ORDER, "payload_json", "reject_reason")
+    rejected = with_payload_json(checked.where("reject_reason IS NOT NULL"))
+    rejected = rejected.select(*LOG_ORDER, "payload_json", "reject_reason")
     accepted = checked.where("reject_reason IS NULL").withColumn("estimated_delivery_date", estimate)
     state = fold_events(accepted, _REPLAY_POSITION, keep_status=keep_status).withColumn("updated_at", utc_now())
     stored, _ = run_together(

@@ -44,3 +44,9 @@ def order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and whole timeline of every requested order, with display labels."""
     requests = read_table(spark, data_dir, "tracking_requests")
     return dashboard.tracking_pages(requests, read_stored_orders(spark, data_dir), read_feed(spark, data_dir))
+
+
+def status_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status that each tracking request was shown at its time, to see which waits make people ask."""
+    requests = read_table(spark, data_dir, "tracking_requests")
+    return dashboard.status_at_request(requests, read_stored_orders(spark, data_dir), read_feed(spark, data_dir))

@@ -6,15 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.functions.payload import with_payload_values
 from waybill.operators import enrichment, kpis
 from waybill.operators.ids import build_id_maps
 from waybill.plans import backfill, event_log
 from waybill.plans.id_maps import write_id_maps
 from waybill.plans.typed_exports import load_exports
 from waybill.reports import customers, export_quality, order_lines
+from waybill.schemas import EVENT
+from waybill.scratch import scratch_folder
 from waybill.sources.exports import Exports, read_csv_exports, read_export_tables, write_csv_exports
-from waybill.sources.scratch import scratch_folder
 from waybill.sources.tables import read_table, replace_table
 
 _SHOWN_PAYLOAD_KEYS = (
@@ -38,7 +38,7 @@ def _by_way_of_csv(spark: SparkSession, data_dir: str) -> Exports:
 def build_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the id maps and the sorted event log from CSV exports; returns the log with its main values."""
     log = event_log.build_event_log(_by_way_of_csv(spark, data_dir), scratch_folder(spark, "event-log"))
-    return with_payload_values(log.rows, *_SHOWN_PAYLOAD_KEYS)
+    return log.rows.select(*EVENT, *_SHOWN_PAYLOAD_KEYS)
 
 
 def load_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from waybill.plans import analytics, event_log, order_state
 from waybill.plans.archive import EventArchive
 from waybill.reports import feed_quality, history, regions, sketches
 from waybill.schemas import EVENT
+from waybill.scratch import scratch_folder
 from waybill.sources.csv_files import write_csv
-from waybill.sources.scratch import scratch_folder
 from waybill.sources.tables import read_feed, read_stored_orders, replace_table
 
 SECOND_ARCHIVE_LOAD = date(2025, 6, 1)

@@ -10,7 +10,7 @@ from waybill.models import delivery_effects, delivery_odds
 from waybill.models.order_risks import DeliveryDays, LateDeliveryRisk, LowReviewRisk
 from waybill.models.seller_forecast import forecast_seller_orders
 from waybill.models.seller_segments import segment_sellers
-from waybill.sources.scratch import scratch_folder
+from waybill.scratch import scratch_folder
 from waybill.sources.tables import read_feed, read_stored_orders
 
 TRAINING_CUTOFF = date(2024, 12, 1)

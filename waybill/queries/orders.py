@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.operators import kpis
 from waybill.plans import analytics
 from waybill.reports import fulfilment, sellers, sketches
-from waybill.sources.scratch import scratch_folder
+from waybill.scratch import scratch_folder
 from waybill.sources.tables import read_stored_orders, table_path
 
 # The moment at which the stored state was taken.

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.sources.queues import replay_table
-from waybill.sources.scratch import scratch_folder
+from waybill.plans import event_log
+from waybill.schemas import MESSAGE
+from waybill.scratch import scratch_folder
+from waybill.sources.exports import read_export_tables
+from waybill.sources.queues import FileQueue, replay_table
 from waybill.sources.tables import read_stored_orders
 from waybill.streaming import consumers, feed_monitors, order_monitors, seller_monitors
 from waybill.streaming.expiry import ExpiringStateConsumer
@@ -35,6 +38,15 @@ def consume_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(consumers.StateConsumer, spark, data_dir, _MESSAGES).drop("updated_at")
 
 
+def replay_exports_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the log from the shop exports, publish it and consume the queue; returns the final state."""
+    folder = scratch_folder(spark, "replay")
+    event_log.build_event_log(read_export_tables(spark, data_dir), folder)
+    event_log.publish_events(event_log.read_event_log(spark, f"{folder}/{event_log.LOG_NAME}"), f"{folder}/queue")
+    messages = FileQueue(spark, f"{folder}/queue", MESSAGE).stream()
+    return consumers.StateConsumer(spark, folder).drain(messages).drop("updated_at")
+
+
 def consume_order_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each event to the live feed and to its order's timeline; returns the timelines."""
     return _drained(consumers.TimelineConsumer, spark, data_dir, _MESSAGES).selectExpr(

@@ -10,9 +10,10 @@ from waybill.functions.text import is_filled
 from waybill.functions.times import elapsed_days, month_of
 from waybill.operators.components import connected_components
 from waybill.operators.enrichment import consolidated_orders
+from waybill.operators.joins import skew_join
 from waybill.operators.ordering import OrderedGroups, earlier_min
+from waybill.scratch import scratch_table
 from waybill.sources.exports import Exports
-from waybill.sources.scratch import scratch_table
 
 
 def _filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -30,7 +31,7 @@ def _least_person(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _orders_by_person(exports: Exports) -> DataFrame:
-    rows = exports.orders.join(_least_person(_people(exports), "customer_id"), "customer_id", "left")
+    rows = skew_join(exports.orders, _least_person(_people(exports), "customer_id"), "customer_id", "left")
     return consolidated_orders(rows, F.min("person").alias("person")).where("person IS NOT NULL")
 
 
@@ -82,7 +83,7 @@ def linked_customer_groups(exports: Exports) -> DataFrame:
     """Group the people who are connected, directly or through others, by having the same review."""
     roots = connected_components(_review_links(exports))
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
-    members = roots.join(sizes, "root").unionByName(sizes.selectExpr("*", "root AS node"))
+    members = skew_join(roots, sizes, "root").unionByName(sizes.selectExpr("*", "root AS node"))
     people = _filled(exports.customers, "customer_unique_id").distinct()
     return people.join(members, F.expr("customer_unique_id = node"), "left").selectExpr(
         "customer_unique_id", "coalesce(root, customer_unique_id) AS group_id", "coalesce(group_size, 1) AS group_size"
@@ -97,15 +98,21 @@ def _review_links(exports: Exports) -> DataFrame:
     """
     reviews = _filled(exports.reviews, "order_id", "review_id").distinct()
     orders = _filled(exports.orders, "customer_id", "order_id").distinct()
-    orders = orders.join(reviews.select("order_id").distinct(), "order_id", "semi")
-    by_customer = scratch_table(_people(exports).join(orders.select("customer_id").distinct(), "customer_id", "semi"))
-    by_order = scratch_table(orders.join(_least_person(by_customer, "customer_id"), "customer_id"))
-    by_review = reviews.join(_least_person(by_order, "order_id"), "order_id")
-
-    def to_least(reached: DataFrame, key: str) -> DataFrame:
-        shared = reached.groupBy(key).agg(F.min("person").alias("least"), F.max("person").alias("greatest"))
-        return reached.join(shared.where("least != greatest"), key).select("person", "least")
-
+    orders = _matched_in(orders, reviews, "order_id")
+    by_customer = scratch_table(_matched_in(_people(exports), orders, "customer_id"))
+    by_order = scratch_table(skew_join(orders, _least_person(by_customer, "customer_id"), "customer_id"))
+    by_review = skew_join(reviews, _least_person(by_order, "order_id"), "order_id")
     return (
-        to_least(by_customer, "customer_id").union(to_least(by_order, "order_id")).union(to_least(by_review, "review_id"))
+        _links_to_least(by_customer, "customer_id")
+        .union(_links_to_least(by_order, "order_id"))
+        .union(_links_to_least(by_review, "review_id"))
     )
+
+
+def _matched_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    return skew_join(rows, other.select(key).distinct(), key, "semi")
+
+
+def _links_to_least(reached: DataFrame, key: str) -> DataFrame:
+    shared = reached.groupBy(key).agg(F.min("person").alias("least"), F.max("person").alias("greatest"))
+    return skew_join(reached, shared.where("least != greatest"), key).select("person", "least")

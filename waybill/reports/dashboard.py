@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.delivery import delivery_days
+from waybill.functions.delivery import delivery_days, shown_status
 from waybill.functions.text import display_label, is_filled, stripped
+from waybill.functions.times import elapsed_hours
 from waybill.operators import kpis
-from waybill.operators.ordering import check_limit, numbered, top
+from waybill.operators.events import complete_events
+from waybill.operators.joins import skew_join
+from waybill.operators.ordering import OrderedGroups, check_limit, earlier_max, numbered, top
 from waybill.operators.state import STATE_COLUMNS
 from waybill.operators.timelines import timeline_entries
 from waybill.schemas import EVENT
-from waybill.sources.scratch import scratch_table
+from waybill.scratch import scratch_table
 
 
 def newest_events(feed: DataFrame, limit: int = 50) -> DataFrame:
@@ -52,22 +55,22 @@ def find_order(orders: DataFrame, typed_id: str) -> DataFrame:
     return orders.where(F.col("order_id") == typed_id.strip())
 
 
-def _requested_ids(requests: DataFrame) -> DataFrame:
-    return requests.where(is_filled("order_id")).select("request_id", stripped("order_id").alias("order_id"))
+def _asked(requests: DataFrame) -> DataFrame:
+    return requests.where(is_filled("order_id")).withColumn("order_id", stripped("order_id"))
 
 
 def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Answer every request that isn't blank with the order's state, or with ``found`` false."""
-    answers = _requested_ids(requests).join(orders.selectExpr("*", "true AS found"), "order_id", "left")
+    answers = skew_join(_asked(requests), orders.selectExpr("*", "true AS found"), "order_id", "left")
     return answers.selectExpr("request_id", "order_id", "found IS NOT NULL AS found", *STATE_COLUMNS)
 
 
 def tracking_pages(requests: DataFrame, orders: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored status and whole timeline of each requested order; entry 0 stands for no events."""
-    wanted = orders.join(_requested_ids(requests).select("order_id").distinct(), "order_id", "semi")
+    wanted = orders.join(requests.select(stripped("order_id").alias("order_id")).distinct(), "order_id", "semi")
     tracked = scratch_table(wanted.select("order_id", "status", "last_event_time"))
     events = feed.select("order_id", "arrival_seq", "event_id", "event_time", "event_type")
-    entries = timeline_entries(events.join(tracked, "order_id"), "arrival_seq")
+    entries = timeline_entries(skew_join(events, tracked, "order_id"), "arrival_seq")
     silent = tracked.join(feed.select("order_id").distinct(), "order_id", "anti")
     return entries.unionByName(silent.selectExpr("*", "0L AS entry_number"), allowMissingColumns=True).select(
         "order_id",
@@ -78,3 +81,26 @@ def tracking_pages(requests: DataFrame, orders: DataFrame, feed: DataFrame) -> D
         "event_time",
         display_label("event_type").alias("event_label"),
     )
+
+
+def status_at_request(requests: DataFrame, orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """What each request that isn't blank was shown at its time, and how many hours old that news was.
+
+    ``orders`` is the state from before the feed began. Updates and requests are sorted together, so an
+    order that is both updated and asked for often takes no more than the sum of its rows.
+    """
+    stored = orders.selectExpr("order_id", "status", "updated_at")
+    events = complete_events(feed).withColumn("status", shown_status())
+    updates = events.selectExpr("order_id", "status", "consumed_at AS updated_at", "consumed_at AS time", "arrival_seq")
+    asked = _asked(requests).withColumnRenamed("requested_at", "time")
+    rows = updates.unionByName(stored, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    timelines = OrderedGroups.of(rows, ["order_id"], ["time", "request_id", "arrival_seq"])
+    shown = earlier_max("if(request_id IS NULL, struct(arrival_seq, status, updated_at), NULL)")
+    answers = timelines.with_columns(shown=shown).rows().where("request_id IS NOT NULL")
+    return answers.select(
+        "request_id",
+        "order_id",
+        F.expr("shown IS NOT NULL AS found"),
+        "shown.status",
+        elapsed_hours("shown.updated_at", "time").alias("hours_since_update"),
+    )

@@ -9,7 +9,7 @@ from waybill.functions.json_text import with_json_keys
 from waybill.functions.payload import with_payload_values
 from waybill.operators.events import complete_events
 from waybill.schemas import TEXT
-from waybill.sources.scratch import scratch_table
+from waybill.scratch import scratch_table
 
 _FIRST_VALUE_ATTRIBUTES = ["seller_id", "product_id", "estimated_delivery_date"]
 

@@ -130,8 +130,8 @@ def milestone_anomalies(orders: DataFrame) -> DataFrame:
         f"'delivered_without_shipment', {DELIVERY} IS NOT NULL AND {CARRIER} IS NULL, NULL",
         *(f"'{anomaly}', {end} < {start}, CAST({start} - {end} AS bigint)" for start, end, anomaly in _STAGES.values()),
     ]
-    checked = orders.selectExpr("order_id", f"stack({len(checks)}, {', '.join(checks)}) AS (anomaly, found, gap_seconds)")
-    return checked.where("found").drop("found")
+    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (anomaly, found, gap_seconds)"
+    return orders.selectExpr("order_id", stacked).where("found").drop("found")
 
 
 def review_score_by_lateness(orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.delivery import DELIVERY, is_late, money_sum, valid_review_score
 from waybill.functions.text import is_filled
 from waybill.operators.enrichment import consolidated_orders, first_line
+from waybill.operators.joins import skew_join
 from waybill.operators.kpis import delivered
 from waybill.sources.exports import Exports
 
@@ -15,12 +16,13 @@ from waybill.sources.exports import Exports
 def multi_seller_attribution(exports: Exports) -> DataFrame:
     """Per seller, the delivered and late orders it took part in, beside those it is credited with."""
     lines = exports.items.where(is_filled("seller_id"))
-    credits = lines.groupBy("order_id").agg(
+    credited = lines.groupBy("order_id").agg(
         first_line("seller_id")["seller_id"].alias("credited_to"),
         F.expr("min(seller_id) != max(seller_id) AS is_shared"),
     )
     orders = delivered(consolidated_orders(exports.orders)).select("order_id", is_late().alias("is_late"))
-    involved = lines.select("order_id", "seller_id").distinct().join(orders.join(credits, "order_id"), "order_id")
+    parties = lines.select("order_id", "seller_id").distinct()
+    involved = skew_join(parties, orders.join(credited, "order_id"), "order_id")
     return involved.groupBy("seller_id").agg(
         F.expr("count(*) AS involved_orders"),
         F.expr("count_if(is_late) AS involved_late"),
@@ -44,7 +46,7 @@ def category_scorecard(exports: Exports) -> DataFrame:
         .agg(F.min("product_category").alias("product_category"))
     )
     baskets = (
-        exports.items.join(categories, "product_id", "left")
+        skew_join(exports.items, categories, "product_id", "left")
         .fillna({"product_category": "unknown"})
         .groupBy("order_id", "product_category")
         .agg(F.count("*").alias("lines"), F.sum("price").alias("price"))
@@ -52,7 +54,7 @@ def category_scorecard(exports: Exports) -> DataFrame:
     scores = exports.reviews.groupBy("order_id").agg(F.avg(valid_review_score()).alias("score"))
     orders = consolidated_orders(exports.orders).join(scores, "order_id", "left")
     return (
-        baskets.join(orders, "order_id")
+        skew_join(baskets, orders, "order_id")
         .groupBy("product_category")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -8,43 +8,62 @@ harmless, and readers skip folders that lack Spark's ``_SUCCESS`` marker. A fold
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import skew_join
 from waybill.schemas import EVENT_FEED, STORED_ORDER, Schema, ddl
 from waybill.sources.files import Files
 from waybill.sources.tables import empty_table
 
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
+_BATCH = "batch_id="
 
 
-class _BatchFolders:
-    """The folders of one table."""
+class BatchFolders:
+    """The numbered folders of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str):
         self._files = Files(spark)
         self.path = path
-        self.schema = schema
 
     def last_batch(self) -> int:
         """The id of the newest finished batch, or -1."""
-        return max(self._finished("*"), default=-1)
+        return max(self._last_finished(_CHANGES), self._last_finished(_SNAPSHOTS))
 
     def is_started(self) -> bool:
         """Whether any batch, finished or not, has been written at the path."""
         return any(self._files.exists(f"{self.path}/{kind}") for kind in (_CHANGES, _SNAPSHOTS))
 
-    def _folder(self, kind: str, batch_id: int | str) -> str:
-        return f"{self.path}/{kind}/batch_id={batch_id}"
+    def superseded_folders(self) -> list[str]:
+        """Folders from before the last two snapshots, which a retention job may remove."""
+        needed_from = self._last_finished(_SNAPSHOTS, before=self._last_finished(_SNAPSHOTS))
+        kinds = (_CHANGES, _SNAPSHOTS)
+        return sorted(self._folder(kind, batch) for kind in kinds for batch in self._finished(kind, needed_from))
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/{_BATCH}{batch_id}"
+
+    def _finished(self, kind: str, before: int | None = None, after: int = -1) -> Iterator[int]:
+        """The ids of the finished batches strictly between the bounds, newest first."""
+        batches = (int(name.removeprefix(_BATCH)) for name in self._files.names(f"{self.path}/{kind}", _BATCH))
+        wanted = sorted(batch for batch in batches if after < batch and (before is None or batch < before))
+        return (batch for batch in reversed(wanted) if self._files.exists(f"{self._folder(kind, batch)}/_SUCCESS"))
+
+    def _last_finished(self, kind: str, before: int | None = None) -> int:
+        return next(self._finished(kind, before), -1)
 
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = self._files.matching(f"{self._folder(kind, '*')}/_SUCCESS")
-        batches = (int(marker.path.split("/")[-2].removeprefix("batch_id=")) for marker in markers)
-        return sorted(batch for batch in batches if before is None or batch < before)
+
+class _BatchTable(BatchFolders):
+    """The rows in those folders."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path)
+        self._spark = spark
+        self.schema = schema
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.schema.items())
@@ -53,15 +72,15 @@ class _BatchFolders:
     def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self._folder(kind, batch_id))
 
-    def _load(self, kind: str, batches: Sequence[int]) -> DataFrame:
+    def _load(self, kind: str, batches: Iterable[int]) -> DataFrame:
+        folders = [self._folder(kind, batch) for batch in batches]
         columns = {**self.schema, "deleted": "boolean", "batch_id": "bigint"}
-        if not batches:
+        if not folders:
             return empty_table(self._spark, columns)
-        reader = self._spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batches))
+        return self._spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{kind}").parquet(*folders)
 
 
-class AppendTable(_BatchFolders):
+class AppendTable(_BatchTable):
     """A table to which each batch adds rows."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -70,11 +89,10 @@ class AppendTable(_BatchFolders):
 
     def read(self, before: int | None = None, after: int = -1) -> DataFrame:
         """The rows of all finished batches, or of those with an id strictly between the bounds."""
-        batches = [batch for batch in self._finished(_CHANGES, before) if batch > after]
-        return self._load(_CHANGES, batches).select(*self.schema)
+        return self._load(_CHANGES, self._finished(_CHANGES, before, after)).select(*self.schema)
 
 
-class KeyedTable(_BatchFolders):
+class KeyedTable(_BatchTable):
     """A table with one row per key, in which a batch inserts, replaces and deletes rows."""
 
     batches_per_snapshot = 32
@@ -86,15 +104,13 @@ class KeyedTable(_BatchFolders):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows, at most one per key. Rows with a true ``deleted`` column are removed.
 
-        Every so often the batch is merged into a new snapshot, so that reading stays cheap.
+        Every so often the changes are also merged into a new snapshot, so that reading stays cheap.
         """
-        changes = self._conform(rows, "deleted" if "deleted" in rows.columns else "false AS deleted")
-        if batch_id - self._last_snapshot(batch_id) < self.batches_per_snapshot:
-            self._save(changes, _CHANGES, batch_id)
-            return
-        snapshot, earlier = self._parts(batch_id)
-        changes = earlier.unionByName(changes.withColumn("batch_id", F.lit(batch_id)))
-        self.replace(self._combine(snapshot, changes).orderBy(*self.keys), batch_id)
+        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
+        self._save(self._conform(rows, deleted), _CHANGES, batch_id)
+        snapshot = self._last_finished(_SNAPSHOTS, before=batch_id)
+        if batch_id - snapshot >= self.batches_per_snapshot:
+            self.replace(self._combine(*self._parts(snapshot, batch_id + 1)).orderBy(*self.keys), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as the whole table from this batch on."""
@@ -102,29 +118,16 @@ class KeyedTable(_BatchFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given batch."""
-        return self._combine(*self._parts(before))
+        return self._combine(*self._parts(self._last_finished(_SNAPSHOTS, before), before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only rows that match a row of ``wanted``, which holds key columns."""
-        return self._combine(*(part.join(wanted, wanted.columns, "semi") for part in self._parts(before)))
+        parts = self._parts(self._last_finished(_SNAPSHOTS, before), before)
+        return self._combine(*(skew_join(part, wanted, wanted.columns, "semi") for part in parts))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither readers nor a retried batch need any more, for a retention job to remove."""
-        needed_from = self._last_snapshot(before=self._last_snapshot())
-        kinds = (_CHANGES, _SNAPSHOTS)
-        return [self._folder(kind, batch) for kind in kinds for batch in self._finished(kind, needed_from)]
-
-    def _last_snapshot(self, before: int | None = None) -> int:
-        return max(self._finished(_SNAPSHOTS, before), default=-1)
-
-    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        # Changes are listed first, so that a snapshot finished meanwhile can't leave a gap.
-        changes = self._finished(_CHANGES, before)
-        snapshot = self._last_snapshot(before)
-        return (
-            self._load(_SNAPSHOTS, [snapshot] if snapshot >= 0 else []),
-            self._load(_CHANGES, [batch for batch in changes if batch > snapshot]),
-        )
+    def _parts(self, snapshot: int, before: int | None) -> tuple[DataFrame, DataFrame]:
+        changes = self._load(_CHANGES, self._finished(_CHANGES, before, after=snapshot))
+        return self._load(_SNAPSHOTS, [snapshot] if snapshot >= 0 else []), changes
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         values = [name for name in (*self.schema, "deleted") if name not in self.keys]

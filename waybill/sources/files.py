@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file or folder, with its size in bytes and its modification time in epoch milliseconds."""
-
-    path: str
-    size: int
-    modified: int
-
-
 class Files:
     """Hadoop's file systems, configured as they are for the session's own reads and writes."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
-        location = self._path(path)
+        location = self._hadoop.Path(path)
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
@@ -38,26 +30,36 @@ class Files:
         if missing:
             raise FileNotFoundError(f"Input not found: {', '.join(missing)}")
 
-    def matching(self, pattern: str) -> list[FileInfo]:
-        """Everything that matches a glob pattern, in path order."""
-        system, location = self._locate(pattern)
-        return sorted(
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in system.globStatus(location) or []
-        )
+    def names(self, folder: str, prefix: str) -> list[str]:
+        """The sorted names in a folder, which need not exist, that start with the prefix."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        # Joined in the JVM, a long listing crosses into Python in one call.
+        paths = self._hadoop.FileUtil.stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if name.startswith(prefix))
 
     def total_size(self, path: str) -> int:
         """The bytes held by a file, or by all files under a folder."""
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def modified(self, path: str) -> int:
+        """A file's modification time, in milliseconds since 1970."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getModificationTime()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
+        """Set a file's modification time, or raise ``OSError`` if its file system ignores that."""
         system, location = self._locate(path)
         system.setTimes(location, epoch_millis, -1)
+        if self.modified(path) != epoch_millis:
+            raise OSError(f"The file system of {path} doesn't keep the modification times that it is given")
 
     def rename(self, path: str, target: str) -> None:
         """Give a file or folder another name."""
         system, location = self._locate(path)
-        if not system.rename(location, self._path(target)):
+        if not system.rename(location, self._hadoop.Path(target)):
             raise OSError(f"Could not rename {path} to {target}")

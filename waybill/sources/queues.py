@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_time
 from waybill.schemas import TABLES, Schema, ddl
-from waybill.sources.files import FileInfo, Files
-from waybill.sources.scratch import scratch_folder
+from waybill.scratch import scratch_folder
+from waybill.sources.files import Files
 from waybill.sources.tables import read_table, table_path
 
+_SEGMENT = "segment-"
 _SMALLEST_FILE_BYTES = 256 << 10
 _LARGEST_FILE_BYTES = 64 << 20
 _KAFKA_RECORDS_PER_CORE = 250_000
@@ -40,15 +41,16 @@ class FileQueue:
         self._schema = schema
         self.sequence = next(iter(schema))
 
-    def _newest_file(self) -> FileInfo | None:
-        segments = self._files.matching(f"{self._path}/segment-*")
-        return self._files.matching(f"{segments[-1].path}/part-*")[-1] if segments else None
+    def _segments(self) -> list[str]:
+        return [f"{self._path}/{name}" for name in self._files.names(self._path, _SEGMENT)]
+
+    def _read(self, segment: str) -> DataFrame:
+        return self._spark.read.schema(ddl(self._schema)).parquet(segment)
 
     def last_sequence(self) -> int:
         """The highest sequence number published so far, or 0."""
-        for segment in reversed(self._files.matching(f"{self._path}/segment-*")):
-            rows = self._spark.read.schema(ddl(self._schema)).parquet(segment.path)
-            highest = rows.agg(F.max(self.sequence)).first()[0]
+        for segment in reversed(self._segments()):
+            highest = self._read(segment).agg(F.max(self.sequence)).first()[0]
             if highest is not None:
                 return highest
         return 0
@@ -56,28 +58,28 @@ class FileQueue:
     def append(self, rows: DataFrame) -> DataFrame:
         """Publish rows that are range-partitioned by sequence number, and return them as stored.
 
-        They are written under a name that readers skip and appear all at once.
+        They are written under a name that readers skip, and appear all at once as a segment that is
+        named after the stamp of its last file.
         """
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
         rows.select(*self._schema).write.parquet(pending)
 
-        newest = self._newest_file()
-        first_stamp = max(int(time.time() * 1000), newest.modified + 1 if newest else 0)
-        for place, part in enumerate(self._files.matching(f"{pending}/part-*")):
-            self._files.set_modified(part.path, first_stamp + place)
-        stamps = [part.modified for part in self._files.matching(f"{pending}/part-*")]
-        if stamps != list(range(first_stamp, first_stamp + len(stamps))):
-            raise OSError(f"{self._path} doesn't keep modification times, so it can't keep messages in order")
+        earlier_stamps = [int(segment.rpartition(_SEGMENT)[2]) for segment in self._segments()]
+        stamp = max([int(time.time() * 1000), *earlier_stamps])
+        # Part numbers are padded to five digits only, so longer names come later.
+        for name in sorted(self._files.names(pending, "part-"), key=len):
+            stamp += 1
+            self._files.set_modified(f"{pending}/{name}", stamp)
 
-        segment = f"{self._path}/segment-{first_stamp}"
+        segment = f"{self._path}/{_SEGMENT}{stamp}"
         self._files.rename(pending, segment)
-        return self._spark.read.schema(ddl(self._schema)).parquet(segment)
+        return self._read(segment)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read the queue from its start; a micro-batch takes one file per core unless told otherwise."""
         intake = files_per_batch or self._spark.sparkContext.defaultParallelism
         reader = self._spark.readStream.schema(ddl(self._schema)).option("maxFilesPerTrigger", intake)
-        return reader.parquet(f"{self._path}/segment-*")
+        return reader.parquet(f"{self._path}/{_SEGMENT}*")
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 3) -> DataFrame:

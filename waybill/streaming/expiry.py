@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import epoch_seconds, utc_now
+from waybill.operators.joins import skew_join
 from waybill.operators.messages import as_feed, decode_messages, is_applicable
 from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, payload_keys
 from waybill.schemas import COUNT, EVENT, EVENT_FEED, ORDER_STATE, TIME
@@ -79,7 +80,7 @@ class ExpiringStateConsumer(StreamJob):
         # A message lies in two overlapping windows, and is new only if it is its id's first in both.
         unseen = messages.join(firsts.groupBy("message_seq").count().where("count = 2"), "message_seq", "semi")
         # Spark drops the rows of a closed period from the aggregate without a word.
-        dropped = messages.where(is_applicable()).join(orders.select("period").distinct(), "period", "anti")
+        dropped = skew_join(messages.where(is_applicable()), orders.select("period").distinct(), "period", "anti")
         set_aside = messages.where(~is_applicable()).unionByName(
             dropped.withColumn("reject_reason", F.lit(PERIOD_CLOSED))
         )

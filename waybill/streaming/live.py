@@ -14,8 +14,8 @@ from waybill.operators.state import fold_feed
 from waybill.plans.analytics import DAILY_TABLE, REFRESH_INTERVAL_SECONDS, refresh_analytics
 from waybill.reports.dashboard import newest_events, recent_orders
 from waybill.schemas import COUNT, EVENT, INTEGER, STORED_ORDER, TEXT, TIME
+from waybill.scratch import checkpointed
 from waybill.sources.batch_tables import AppendTable, KeyedTable
-from waybill.sources.scratch import checkpointed
 from waybill.streaming.consumers import StateConsumer, TimelineConsumer
 from waybill.streaming.job import StreamJob, run_streams
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import vocabulary as v
 from waybill.functions.delivery import ESTIMATE, shown_status, time_if
 from waybill.functions.payload import with_payload_values
-from waybill.functions.times import calendar_days, elapsed_hours
+from waybill.functions.times import calendar_days, elapsed_hours, time_literal
 from waybill.operators.events import complete_events
+from waybill.operators.joins import skew_join
 from waybill.operators.kpis import SUMMARY_COUNTS, summary_from_totals, summary_totals
 from waybill.operators.ordering import OrderedGroups, earlier_max, previous
 from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
@@ -94,8 +95,9 @@ class LateDeliveryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, stored_orders: DataFrame | None = None):
         super().__init__(spark, output_dir)
-        alert = {"order_id": TEXT, "arrival_seq": COUNT, "delivered_at": TIME, "promised_at": TIME, "days_late": INTEGER}
-        self.alerts = AppendTable(spark, self.table_path("late_delivery_alerts"), alert)
+        times = {"delivered_at": TIME, "promised_at": TIME}
+        alert = {"order_id": TEXT, "arrival_seq": COUNT, **times, "days_late": INTEGER}
+        self.alerts = KeyedTable(spark, self.table_path("late_delivery_alerts"), alert, ["order_id"])
         self._stored_orders = empty_table(spark, ORDER_STATE) if stored_orders is None else stored_orders
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
@@ -116,11 +118,11 @@ class LateDeliveryAlerts(StreamJob):
     def apply(self, batch_id: int, deliveries: DataFrame, estimates: DataFrame) -> None:
         delivered = deliveries.select("order_id").distinct()
         stored = self._stored_orders.select("order_id", ESTIMATE).join(delivered, "order_id", "semi")
-        alerted = self.alerts.read(before=batch_id).join(delivered, "order_id", "semi")
+        alerted = self.alerts.lookup(delivered, before=batch_id)
         promises = estimates.join(alerted, "order_id", "anti").join(stored, "order_id", "left")
         promised_at = f"coalesce({ESTIMATE}, if(known_from <= arrival_seq, estimate, NULL))"
         alerts = (
-            deliveries.join(promises, "order_id")
+            skew_join(deliveries, promises, "order_id")
             .withColumn("promised_at", F.expr(promised_at))
             .where("delivered_at > promised_at")
             .groupBy("order_id")
@@ -195,7 +197,9 @@ class TransitTimes(StreamJob):
         shipment = {"order_id": TEXT, "shipped_at": TIME}
         match = {"event_id": TEXT, **shipment, "delivered_at": TIME, "transit_hours": "double"}
         self.shipments = KeyedTable(spark, self.table_path("shipments"), shipment, list(shipment))
-        self.matches = KeyedTable(spark, self.table_path("transit_times"), match, ["order_id", "event_id"])
+        # A delivery's time never changes, and as a key it lets a lookup skip the files of older deliveries.
+        keys = ["order_id", "delivered_at", "event_id"]
+        self.matches = KeyedTable(spark, self.table_path("transit_times"), match, keys)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         events = complete_events(source)
@@ -211,19 +215,32 @@ class TransitTimes(StreamJob):
     def apply(self, batch_id: int, moves: DataFrame, firsts: DataFrame) -> None:
         new = moves.join(firsts, "arrival_seq", "semi").drop("arrival_seq")
         new_shipments = new.where("shipped_at IS NOT NULL").select(*self.shipments.schema).distinct()
-        shipped_orders, delivered_orders = (
-            moves.where(f"{time} IS NOT NULL").select("order_id").distinct() for time in ("shipped_at", "delivered_at")
-        )
-        # A new delivery needs its order's earlier shipments, and a new shipment may better a match.
-        rows = new.unionByName(
-            self.shipments.lookup(delivered_orders, before=batch_id), allowMissingColumns=True
-        ).unionByName(self.matches.lookup(shipped_orders, before=batch_id), allowMissingColumns=True)
+        rows = new.unionByName(self._shipments_for(moves, batch_id), allowMissingColumns=True)
+        rows = rows.unionByName(self._matches_open_to(moves, batch_id), allowMissingColumns=True)
         self.write_all(batch_id, {self.matches: _new_matches(rows), self.shipments: new_shipments})
 
     def result(self) -> DataFrame:
         """Every delivery with its shipment, if it has one."""
         return self.matches.read()
 
+    def _shipments_for(self, moves: DataFrame, batch_id: int) -> DataFrame:
+        """The stored shipments that the batch's deliveries may match; of those before them all, the last."""
+        orders, earliest = _reach(moves, "delivered_at")
+        stored = self.shipments.lookup(orders, before=batch_id)
+        candidates = stored.groupBy("order_id", F.greatest("shipped_at", earliest))
+        return candidates.agg(F.max("shipped_at").alias("shipped_at")).select(*self.shipments.schema)
+
+    def _matches_open_to(self, moves: DataFrame, batch_id: int) -> DataFrame:
+        """The stored matches that one of the batch's shipments may better."""
+        orders, earliest = _reach(moves, "shipped_at")
+        return self.matches.lookup(orders, before=batch_id).where(F.col("delivered_at") >= earliest)
+
+
+def _reach(moves: DataFrame, time: str) -> tuple[DataFrame, Column]:
+    """The orders that have such a time, and the earliest of them."""
+    timed = moves.where(f"{time} IS NOT NULL")
+    return timed.select("order_id").distinct(), time_literal(timed.agg(F.min(time)).first()[0])
+
 
 def _new_matches(moves: DataFrame) -> DataFrame:
     """An as-of join by sorting shipments and deliveries together; it leaves out matches that stand."""

@@ -9,9 +9,10 @@ from waybill.functions.delivery import money_sum
 from waybill.functions.payload import with_payload_values
 from waybill.functions.times import SECONDS_PER_HOUR, day_of, epoch_seconds
 from waybill.operators.events import complete_events
+from waybill.operators.joins import skew_join
 from waybill.schemas import COUNT, DATE, MONEY, TEXT, TIME
+from waybill.scratch import checkpointed
 from waybill.sources.batch_tables import KeyedTable, TotalsTable
-from waybill.sources.scratch import checkpointed
 from waybill.streaming.job import StreamJob, first_arrivals
 from waybill.vocabulary import ORDER_CREATED, SHIPPED_TO_CARRIER
 
@@ -120,7 +121,7 @@ class DispatchRuns(StreamJob):
             .selectExpr(*_SLOT, f"if({continues}, NULL, first_at) AS opens_at")
             .selectExpr(*_SLOT, f"max(opens_at) OVER ({in_time}) AS run_start")
         )
-        runs = handovers.join(slots, _SLOT).groupBy("seller_id", "run_start")
+        runs = skew_join(handovers, slots, _SLOT).groupBy("seller_id", "run_start")
         return runs.agg(
             F.max("last_at").alias("run_end"),
             F.sum("arrivals").alias("arrival_count"),
