@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows
 from waybill.functions import text, times
 from waybill.functions.json_text import with_json_keys
 from waybill.functions.payload import with_payload_values
-from waybill.operators.messages import decode_messages, with_payload_form
+from waybill.operators.messages import decode_messages
 from waybill.schemas import TEXT, TIME
 
 # Made up for the test: payloads that are broken, or valid in an unusual way.
@@ -37,6 +37,12 @@ PAYLOADS = [
     '{"seller_id": "say \\"x\\": NaN", "total_price": NaN, "item_count": NaN}',
     '{"seller_id": "null", "total_price": -0.005, "item_count": 0.0, "a.b": "{"}',
     '{"seller_id": "a", "total_price": Infinity}',
+    '{"seller_id": "7", "total_price": 1234567890123456.785, "item_count": 1E2, "other": NaN}',
+    '{"seller_id": "true"}',
+    '{"seller_id": false}',
+    '{"seller_id": -1.5}',
+    '{"seller_id": "[1]"}',
+    '{"seller_id": {"a": 1, "a": 2}}',
     '{"estimated_delivery_date": "2025-03-09 02:30:00", "_end_of_text": null}',
     '{"estimated_delivery_date": "2025-02-30 00:00:00"}',
     '{"note": "' + 'long \\" N ' * 20000 + '", "item_count": NaN, "seller_id": "a"}',
@@ -98,7 +104,9 @@ def test_payload_form_tells_text_from_inline_objects(frame):
         '{"payload_json": null}': "none",
         '{"other": {"payload_json": {}}}': "none",
     }
-    assert dict(with_payload_form(frame({"body": TEXT}, [(body,) for body in forms])).collect()) == forms
+    decoded = decode_messages(frame({"body": TEXT}, [(body,) for body in forms]))
+
+    assert dict(decoded.select("body", "payload_form").collect()) == forms
 
 
 def test_only_exact_and_real_times_are_parsed(frame):

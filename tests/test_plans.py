@@ -21,6 +21,12 @@ def plan(capsys):
     return explain
 
 
+def parsing_steps(plan_text):
+    """The names of the plan's steps that parse JSON."""
+    steps = re.findall(r"^\(\d+\) (\w+)(.*?)^$", plan_text, re.MULTILINE | re.DOTALL)
+    return [name for name, details in steps if "from_json(" in details]
+
+
 def shuffles(plan_text):
     return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
 
@@ -28,7 +34,8 @@ def shuffles(plan_text):
 def test_order_state_takes_one_parse_and_one_pre_aggregated_shuffle(spark, small_dir, plan):
     text = plan(fold_feed(read_feed(spark, small_dir)))
 
-    assert (text.count("from_json("), shuffles(text)) == (1, 1)
+    assert parsing_steps(text) == ["Generate"]
+    assert (text.count("from_json(ArrayType"), shuffles(text)) == (1, 1)
     assert "partial_min_by" in text
 
 
@@ -36,8 +43,8 @@ def test_filters_on_payload_values_do_not_parse_again(spark, small_dir, plan):
     events = with_payload_values(read_feed(spark, small_dir), "seller_id", "total_price")
     messages = decode_messages(read_table(spark, small_dir, "order_messages"), "seller_id")
 
-    assert plan(events.where("seller_id = 'x' AND total_price > 1")).count("from_json(") == 1
-    assert plan(messages.where(is_applicable())).count("from_json(") == 2
+    assert parsing_steps(plan(events.where("seller_id = 'x' AND total_price > 1"))) == ["Generate"]
+    assert parsing_steps(plan(messages.where(is_applicable()).drop("payload_form"))) == ["Generate", "Generate"]
 
 
 def test_daily_kpi_takes_one_scan_and_one_shuffle(spark, small_dir, plan):

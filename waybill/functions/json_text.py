@@ -1,23 +1,23 @@
 """Writing JSON objects as text, and reading them strictly.
 
-Spark's JSON functions are forgiving: they ignore whatever follows the first value and convert
-between text and numbers. Events are only trusted if their text is one whole object, so the text is
-parsed as the first element of an array that must end with a known second element, and values are
-read as variants, which remember their JSON kind. A bare ``NaN``, which some producers write for a
-missing value, reads as null. Of a key that is given twice, the last value counts.
+Spark's JSON functions are forgiving: they take single quotes and ignore whatever follows
+the first value. Events are only trusted if their text is one whole object, so the text is
+parsed as the first element of an array that must end with a known second element. A bare ``NaN``,
+which some producers write for a missing value, reads as null. Of a key that is given twice, the last
+value counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import TIME_FORMAT, parse_time
-from waybill.schemas import INTEGER, MONEY, TEXT, TIME, Schema, ddl
+from waybill.functions.times import TIME_FORMAT
+from waybill.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "_end_of_text"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
@@ -33,34 +33,39 @@ def json_object(columns: Iterable[str]) -> Column:
     return as_json(f"struct({', '.join(columns)})")
 
 
-def _with_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
-    cleaned = f"if(contains({text}, 'NaN'), regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'), {text})"
-    framed = F.expr(f"""concat('[', {cleaned}, ',{{"{_END_MARK}":true}}]')""")
-    parsed = F.from_json(framed, f"array<{object_type}>", _STRICT)
-    whole = f"size({name}) = 2 AND get({name}, 1).{_END_MARK} IS NOT NULL"
-    # Behind a generator the text is parsed once; Catalyst would copy a plain projection of it
-    # into every filter that mentions one of its fields.
-    return rows.withColumn(name, F.explode_outer(F.array(parsed))).withColumn(
-        name, F.expr(f"if({whole}, get({name}, 0), NULL)")
-    )
+def _without_nan(text: str) -> str:
+    return f"if(contains({text}, 'NaN'), regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'), {text})"
+
+
+def _whole_objects(text: str, object_type: str) -> str:
+    """SQL for an array of one element: the parsed object, or null if the text isn't one whole object."""
+    framed = f"""concat('[', {_without_nan(text)}, ',{{"{_END_MARK}":true}}]')"""
+    parsed = f"from_json({framed}, 'array<{object_type}>', {_STRICT})"
+    is_whole = f"size(pair) = 2 AND get(pair, 1).{_END_MARK} IS NOT NULL"
+    return f"transform(array({parsed}), pair -> if({is_whole}, get(pair, 0), NULL))"
 
 
-def with_json_fields(rows: DataFrame, text: str, fields: Schema, name: str) -> DataFrame:
-    """Add a struct of the chosen top-level fields, null unless the text is one whole JSON object."""
-    return _with_object(rows, text, f"struct<{ddl(fields)}, {_END_MARK} boolean>", name)
+def with_json_values(rows: DataFrame, text: str, fields: Schema, values: Mapping[str, str]) -> DataFrame:
+    """Add columns worked out from a JSON object's fields; all are null unless the text is one whole object.
+
+    ``values`` maps each new column to SQL in which ``doc.<name>`` stands for one of the ``fields``.
+    They come out of a generator, so the text is parsed once: Catalyst would copy a plain projection
+    into every filter on it, until the generated code is too long for the JVM to compile.
+    """
+    objects = _whole_objects(text, f"struct<{ddl(fields)}, {_END_MARK} boolean>")
+    columns = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return rows.selectExpr("*", f"inline_outer(transform({objects}, doc -> if(doc IS NULL, NULL, struct({columns}))))")
 
 
 def with_json_keys(rows: DataFrame, text: str) -> DataFrame:
     """Give each row once per top-level key of its JSON object, with ``json_key`` and ``value_kind``."""
     # A map of strings takes any keys but drops the quotes, so every string first gets the prefix "s".
     marked = rows.withColumn("_marked", F.regexp_replace(text, rf'"({_STRING_BODY}"?)', '"s$1'))
-    entries = _with_object(marked, "_marked", "map<string,string>", "_object").withColumn(
-        "_keys", F.expr("reverse(map_keys(_object))")
-    )
+    objects = marked.selectExpr("*", f"explode_outer({_whole_objects('_marked', 'map<string,string>')}) AS _object")
     last_entries = """
         if(size(array_distinct(_keys)) = size(_keys),
            map_entries(_object),
-           filter(map_entries(_object), (entry, i) -> i = size(_keys) - array_position(_keys, entry.key)))
+           filter(map_entries(_object), (entry, i) -> i = size(_keys) - array_position(reverse(_keys), entry.key)))
     """
     value_kind = """
         CASE left(_entry.value, 1)
@@ -69,31 +74,13 @@ def with_json_keys(rows: DataFrame, text: str) -> DataFrame:
             ELSE if(_entry.value IS NULL, 'null', 'number')
         END
     """
-    return entries.selectExpr(*rows.columns, f"explode({last_entries}) AS _entry").selectExpr(
-        *rows.columns, "substr(_entry.key, 2) AS json_key", f"{value_kind} AS value_kind"
+    return (
+        objects.withColumn("_keys", F.map_keys("_object"))
+        .selectExpr(*rows.columns, f"explode({last_entries}) AS _entry")
+        .selectExpr(*rows.columns, "substr(_entry.key, 2) AS json_key", f"{value_kind} AS value_kind")
     )
 
 
-def _has_type(variant: str, data_type: str) -> str:
-    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
-    is_number = f"{kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return {
-        TEXT: f"{kind} = 'STRING'",
-        MONEY: is_number,
-        INTEGER: f"{is_number} AND try_cast({variant} AS double) % 1 = 0",
-    }[data_type]
-
-
-def typed_value(variant: str, data_type: str) -> Column:
-    """A JSON value as text, money, an integer or a time; null if it is of another kind."""
-    if data_type == TIME:
-        return parse_time(f"try_cast({variant} AS string)")
-    return F.expr(f"if({_has_type(variant, data_type)}, try_cast({variant} AS {data_type}), NULL)")
-
-
-def is_ill_typed(variant: str, data_type: str) -> Column:
-    """True if a JSON value is present and not null, but isn't of the kind that the type needs."""
-    present = F.expr(f"{variant} IS NOT NULL AND NOT is_variant_null({variant})")
-    if data_type == TIME:
-        return present & typed_value(variant, TIME).isNull()
-    return present & F.expr(f"NOT ({_has_type(variant, data_type)})")
+def is_json_string_sql(text: str, key: str) -> str:
+    """SQL for whether a key of a JSON object holds a string, which a parsed text field no longer tells."""
+    return f"schema_of_variant(from_json({_without_nan(text)}, '{key} variant').{key}) <=> 'STRING'"

@@ -1,27 +1,57 @@
-"""Reading typed values out of event payloads."""
+"""Reading typed values out of event payloads, never taking text for a number or a number for text.
+
+Numbers are parsed as variants, whose JSON form shows the quotes if they were text after all. Text is
+parsed as text, which is several times cheaper but takes any value; so the rare text that looks like
+another kind of value is parsed once more to see what it was.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+from waybill.functions.json_text import is_json_string_sql, with_json_values
+from waybill.functions.times import parse_time_sql
+from waybill.schemas import INTEGER, MONEY, PAYLOAD, TEXT, TIME, Schema
+
+_LIKE_ANOTHER_KIND = r"\A(?:[-\d{\[]|true\z|false\z)"
+
+
+def payload_fields(keys: Iterable[str], types: Schema = PAYLOAD) -> Schema:
+    """The fields that :func:`with_json_values` must parse for the SQL of this module."""
+    return {key: "variant" if types[key] in (MONEY, INTEGER) else TEXT for key in keys}
+
+
+def _number(key: str, data_type: str = "double") -> str:
+    return f"try_cast(to_json(doc.{key}) AS {data_type})"
+
 
-from waybill.functions.json_text import typed_value, with_json_fields
-from waybill.schemas import PAYLOAD, Schema
+def _value(key: str, data_type: str) -> str:
+    is_text = f"doc.{key} NOT RLIKE r'{_LIKE_ANOTHER_KIND}' OR {is_json_string_sql('payload_json', key)}"
+    return {
+        TEXT: f"if(doc.{key} IS NOT NULL AND ({is_text}), doc.{key}, NULL)",
+        TIME: parse_time_sql(f"doc.{key}"),
+        MONEY: _number(key, MONEY),
+        INTEGER: f"if({_number(key)} % 1 = 0, try_cast({_number(key)} AS int), NULL)",
+    }[data_type]
 
 
-def with_raw_payload(events: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Add the struct ``payload`` of untyped values, null unless ``payload_json`` is a whole object."""
-    return with_json_fields(events, "payload_json", dict.fromkeys(keys, "variant"), "payload")
+def payload_values_sql(keys: Iterable[str], types: Schema = PAYLOAD) -> dict[str, str]:
+    """SQL for the typed value of each key, null if it is missing or ill-typed."""
+    return {key: _value(key, types[key]) for key in keys}
 
 
-def payload_values(keys: Iterable[str], types: Schema = PAYLOAD) -> dict[str, Column]:
-    """The typed value of each key of the struct that :func:`with_raw_payload` adds."""
-    return {key: typed_value(f"payload.{key}", types[key]) for key in keys}
+def is_ill_typed_sql(key: str) -> str:
+    """SQL for whether a key for money, an integer or a time holds something else that isn't null."""
+    if PAYLOAD[key] == TIME:
+        return f"(doc.{key} IS NOT NULL AND {_value(key, TIME)} IS NULL)"
+    fits = {MONEY: f"{_number(key)} IS NOT NULL", INTEGER: f"{_number(key)} % 1 <=> 0"}[PAYLOAD[key]]
+    return f"(doc.{key} IS NOT NULL AND NOT is_variant_null(doc.{key}) AND NOT ({fits}))"
 
 
 def with_payload_values(events: DataFrame, *keys: str, types: Schema = PAYLOAD) -> DataFrame:
     """Add one column per payload key, null if the payload is unreadable or the value is ill-typed."""
     if not keys:
         return events
-    return with_raw_payload(events, keys).withColumns(payload_values(keys, types)).drop("payload")
+    return with_json_values(events, "payload_json", payload_fields(keys, types), payload_values_sql(keys, types))

@@ -20,9 +20,14 @@ _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def parse_time_sql(text: str) -> str:
+    """SQL for :func:`parse_time`, to use inside a larger expression."""
+    return f"if({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp_ntz), NULL)"
+
+
 def parse_time(text: str) -> Column:
     """Read text of exactly the form ``YYYY-MM-DD HH:MM:SS`` that names a real time; else null."""
-    return F.expr(f"if({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp_ntz), NULL)")
+    return F.expr(parse_time_sql(text))
 
 
 def time_literal(moment: date | datetime | None) -> Column:
