@@ -36,6 +36,10 @@ class _Draws(Random):
         day = datetime(year, 3, 9) + timedelta(days=self.choice([-9, -1, 0, 0, 1, 2, 3, 8, 29, 30, 90, 120]))
         return day + timedelta(hours=6 * self.randrange(4), minutes=self.choice([0, 0, 150]))
 
+    def fine_time(self) -> datetime:
+        """Such a time, now and then with a fraction of a second."""
+        return self.time() + timedelta(milliseconds=self.choice([0] * 9 + [750]))
+
     def time_text(self) -> str | None:
         return self.choice(_BAD_TIMES) if self.random() < 0.15 else str(self.time(2024))
 
@@ -97,7 +101,7 @@ def _exports(draw: _Draws) -> dict[str, list[tuple]]:
 
 
 def _stored_order(draw: _Draws, order_id: str) -> dict:
-    times = {name: draw.maybe(draw.time()) for name, kind in schemas.STORED_ORDER.items() if kind == schemas.TIME}
+    times = {name: draw.maybe(draw.fine_time()) for name, kind in schemas.STORED_ORDER.items() if kind == schemas.TIME}
     amounts = {name: draw.choice(_AMOUNTS) for name, kind in schemas.STORED_ORDER.items() if kind == schemas.MONEY}
     return {
         "order_id": order_id,
@@ -117,7 +121,7 @@ def _events(draw: _Draws, size: int) -> list[dict]:
     for seq in sorted(draw.sample(range(1, 10**12, 100), size)):
         fresh = {
             "event_id": draw.maybe(f"e{draw.randrange(4 * size)}", 0.03),
-            "event_time": draw.maybe(draw.time(), 0.03),
+            "event_time": draw.maybe(draw.fine_time(), 0.03),
             "event_type": draw.maybe(draw.choice(_EVENT_TYPES), 0.03),
             "order_id": draw.key("T-", 40),
             "payload_json": draw.choice([json.dumps(draw.payload())] * 60 + _BROKEN_JSON),

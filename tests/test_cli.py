@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,38 @@ def test_batch_jobs_read_the_live_systems_tables(waybill, folder):
     assert f" {six_orders.EVENT_COUNT}|" in waybill("archive-events @/live/event_log @/archive")
 
 
+@pytest.mark.parametrize(
+    ("line", "output"),
+    [
+        ("load-exports @/exports", "raw_reviews"),
+        ("export-id-maps @/exports", "id_maps/customer_unique_id_map.csv"),
+        ("extend-id-map --id-column seller_id @/exports", "seller_id_map"),
+        ("backfill-state --keep-status @/exports", "order_state"),
+        ("seller-report @/exports", "seller_report.csv"),
+        ("rebuild-state @/live/live_feed", "order_state"),
+        ("update-daily-kpi --batch-id 1 @/live/order_state @/live/live_feed", "daily_counts"),
+        ("sample-log --share 0.5 @/live/live_feed", "event_log.csv"),
+        ("validate-messages @/queue", "accepted_messages"),
+        ("decode-feed @/queue", "typed_feed"),
+        ("consume-state @/queue", "order_state"),
+        ("consume-state-with-expiry --days 9999 @/queue", "order_periods"),
+        ("consume-timelines @/queue", "timeline_entries"),
+        ("continuous-analytics @/queue", "daily_kpi.csv"),
+        ("alert-late-deliveries @/queue", "late_delivery_alerts"),
+    ],
+)
+def test_a_command_writes_its_output(waybill, out, line, output):
+    waybill(f"{line} {out}")
+    assert any(Path(out, output).rglob("_SUCCESS"))
+
+
+def test_a_trained_model_scores_recent_orders(spark, waybill, out):
+    waybill(f"train late-delivery {out}/models @/live/order_state --before 2018-02-01")
+    waybill(f"score late-delivery {out}/models @/live/order_state {out} --since 2018-01-03")
+
+    assert spark.read.parquet(f"{out}/late-delivery-scores").count() == 2
+
+
 def test_a_monitor_subscribes_to_the_same_queue(waybill):
     assert "ORD-000002" in waybill("monitor missed-deadlines @/queue @/monitors")
 

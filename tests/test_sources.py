@@ -1,5 +1,6 @@
 """CSV files, queues, batch tables, databases and the shared folder."""
 
+import time
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -18,6 +19,7 @@ from waybill.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
 from waybill.sources.csv_files import read_csv, write_csv
 from waybill.sources.database import Database, time_ranges
 from waybill.sources.exports import read_csv_exports
+from waybill.sources.files import Files
 from waybill.sources.queues import FileQueue, kafka_messages
 from waybill.sources.tables import read_stored_orders
 
@@ -54,7 +56,22 @@ def test_a_missing_export_is_named_unless_its_other_name_is_given(spark, tmp_pat
     assert read_csv_exports(spark, folder, {"raw_sellers": "vendors.csv"}).sellers.count() == 2
 
 
-def test_a_queue_hands_out_rows_in_sequence_order_with_bounded_intake(spark, out):
+@pytest.fixture(params=["file system", "object store"])
+def storage(request, monkeypatch):
+    """Optionally make the local disk act like an object store, where only moving a file changes its time."""
+    rename = Files.rename
+
+    def rename_by_copying(files, path, target):
+        rename(files, path, target)
+        time.sleep(0.01)
+        Path(target).touch()
+
+    if request.param == "object store":
+        monkeypatch.setattr(Files, "set_modified", lambda *_: False)
+        monkeypatch.setattr(Files, "rename", rename_by_copying)
+
+
+def test_a_queue_hands_out_rows_in_sequence_order_with_bounded_intake(spark, out, storage):
     queue = FileQueue(spark, f"{out}/queue", {"id": COUNT})
     assert queue.last_sequence() == 0
     for start, end in ((1, 61), (61, 61), (61, 101), (101, 101)):

@@ -106,6 +106,20 @@ def test_the_state_consumer_survives_a_crash_with_all_three_tables(run_roughly,
     assert_same_rows(job.event_log.read().select("event_id", "arrival_seq"), first_arrivals.items())
 
 
+def test_a_consumer_may_start_before_the_publisher_and_reads_each_message_once(spark, frame, out):
+    queue = FileQueue(spark, f"{out}/queue", MESSAGE)
+    job = consumers.StateConsumer(spark, out, keep_status=True)
+    assert job.drain(queue.stream()).isEmpty()
+
+    events = [event(1, "DELIVERED_TO_CUSTOMER", march(1)), event(2, "REVIEW_CREATED", march(2), review_score=4)]
+    queue.append(frame(MESSAGE, [message(row) for row in events]))
+    query = job.start(queue.stream())
+    query.awaitTermination()
+
+    assert query.lastProgress.numInputRows == len(events)
+    assert_same_rows(job.result().select("status", "review_score"), [("DELIVERED", 4)])
+
+
 def test_replaying_the_exports_through_the_queue_applies_their_log_in_order(spark, awkward_dir):
     def is_accepted(row):
         estimate = json.loads(row["payload_json"]).get("estimated_delivery_date")
@@ -154,7 +168,7 @@ def test_timeline_documents_are_full_pages_that_leave_nothing_out(spark, awkward
         page = expected.setdefault((row["order_id"], lengths[row["order_id"]] // 7 + 1), [])
         lengths[row["order_id"]] += 1
         shown = {name: row[name] for name in ("event_id", "event_type", "payload_json")}
-        page.append({**shown, "entry_number": lengths[row["order_id"]], "event_time": str(row["event_time"])})
+        page.append({**shown, "entry_number": lengths[row["order_id"]], "event_time": f"{row['event_time']:%F %T}"})
     assert {row[:2]: json.loads(row.events) for row in documents} == expected
 
 

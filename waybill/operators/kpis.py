@@ -124,15 +124,15 @@ def summary_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def mean_elapsed_days() -> Column:
+    """The mean days from purchase to delivery, on a row of :func:`summary_totals`."""
+    return F.expr(f"try_divide(CAST(delivery_seconds AS double), timed_deliveries) / {SECONDS_PER_DAY}")
+
+
 def summary_from_totals(totals: DataFrame) -> DataFrame:
     """Turn a row of :func:`summary_totals` into the headline figures."""
-    mean_seconds = "try_divide(CAST(delivery_seconds AS double), timed_deliveries)"
-    return totals.selectExpr(
-        "total_orders",
-        *_COUNTED_STATUSES,
-        f"{mean_seconds} / {SECONDS_PER_DAY} AS avg_delivery_days",
-        "late_deliveries",
-    )
+    mean_days = mean_elapsed_days().alias("avg_delivery_days")
+    return totals.select("total_orders", *_COUNTED_STATUSES, mean_days, "late_deliveries")
 
 
 def kpi_summary(orders: DataFrame) -> DataFrame:

@@ -51,15 +51,15 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).getModificationTime()
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set a file's modification time, or raise ``OSError`` if its file system ignores that."""
+    def set_modified(self, path: str, epoch_millis: int) -> bool:
+        """Set a file's modification time, and tell whether that worked; object stores ignore it."""
         system, location = self._locate(path)
         system.setTimes(location, epoch_millis, -1)
-        if self.modified(path) != epoch_millis:
-            raise OSError(f"The file system of {path} doesn't keep the modification times that it is given")
+        return self.modified(path) == epoch_millis
 
     def rename(self, path: str, target: str) -> None:
-        """Give a file or folder another name."""
-        system, location = self._locate(path)
-        if not system.rename(location, self._hadoop.Path(target)):
+        """Move a file or folder to another path, whose parent folder is made if need be."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if not system.rename(self._hadoop.Path(path), location):
             raise OSError(f"Could not rename {path} to {target}")

@@ -30,8 +30,7 @@ _KAFKA_PARTITION_BITS = 16
 class FileQueue:
     """A folder that one publisher appends to and any number of streams read at their own pace.
 
-    The schema's first column is the sequence number. The folder must be on a file system that keeps
-    the modification times it is given, such as HDFS or a mounted volume; object stores don't.
+    The schema's first column is the sequence number.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
@@ -58,23 +57,33 @@ class FileQueue:
     def append(self, rows: DataFrame) -> DataFrame:
         """Publish rows that are range-partitioned by sequence number, and return them as stored.
 
-        They are written under a name that readers skip, and appear all at once as a segment that is
-        named after the stamp of its last file.
+        They are written under a name that readers skip, stamped, and appear all at once as a segment
+        that is named after its last stamp.
         """
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
         rows.select(*self._schema).write.parquet(pending)
-
-        earlier_stamps = [int(segment.rpartition(_SEGMENT)[2]) for segment in self._segments()]
-        stamp = max([int(time.time() * 1000), *earlier_stamps])
         # Part numbers are padded to five digits only, so longer names come later.
-        for name in sorted(self._files.names(pending, "part-"), key=len):
-            stamp += 1
-            self._files.set_modified(f"{pending}/{name}", stamp)
+        names = sorted(self._files.names(pending, "part-"), key=len)
 
-        segment = f"{self._path}/{_SEGMENT}{stamp}"
-        self._files.rename(pending, segment)
+        earlier_stamps = [int(segment.rpartition(_SEGMENT)[2]) for segment in self._segments()]
+        start = max([int(time.time() * 1000), *earlier_stamps])
+        segment = f"{self._path}/{_SEGMENT}{start + len(names)}"
+        if all(self._files.set_modified(f"{pending}/{name}", stamp) for stamp, name in enumerate(names, start + 1)):
+            self._files.rename(pending, segment)
+        else:
+            self._move_in_turn(names, pending, segment)
         return self._read(segment)
 
+    def _move_in_turn(self, names: list[str], pending: str, segment: str) -> None:
+        """An object store takes no stamps, but gives a file a new time when it is moved."""
+        newest = 0
+        for name in names:
+            self._files.rename(f"{pending}/{name}", f"{segment}/{name}")
+            modified = self._files.modified(f"{segment}/{name}")
+            if modified < newest:
+                raise OSError(f"The file system of {self._path} can't keep files in order of time")
+            newest = modified
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read the queue from its start; a micro-batch takes one file per core unless told otherwise."""
         intake = files_per_batch or self._spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, p
 from waybill.schemas import COUNT, EVENT, EVENT_FEED, ORDER_STATE, TIME
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.streaming.consumers import REJECTED_MESSAGE
-from waybill.streaming.job import StreamJob, first_arrivals
+from waybill.streaming.job import StreamJob, computed_once, first_arrivals
 
 TOO_LATE = "too_late"
 PERIOD_CLOSED = "period_closed"
@@ -55,7 +55,8 @@ class ExpiringStateConsumer(StreamJob):
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         days = self._retention.days
         is_too_old = f"event_time < received_at - INTERVAL {days} DAYS"
-        messages = decode_messages(source, *payload_keys()).withColumns(
+        decoded = decode_messages(source, *payload_keys()).drop("payload_form")
+        messages = computed_once(decoded, "message_seq").withColumns(
             {
                 "reject_reason": F.expr(f"coalesce(reject_reason, if({is_too_old}, '{TOO_LATE}', NULL))"),
                 "clock": F.timestamp_seconds(epoch_seconds("received_at")),

@@ -105,6 +105,16 @@ class StreamJob(ABC):
                 batch.unpersist()
 
 
+def computed_once(rows: DataFrame, sequence: str) -> DataFrame:
+    """Let several branches read rows that are costly to compute, where each would compute them anew.
+
+    Spark runs identical shuffles only once. The rows cross this one packed into a single column, so
+    that no branch's filters or column choices are pushed below it and make its shuffle differ.
+    """
+    packed = rows.selectExpr(sequence, "array(struct(*)) AS packed")
+    return packed.repartition(sequence).selectExpr("inline_outer(packed)")
+
+
 def first_arrivals(events: DataFrame, sequence: str, *keys: Column | str) -> DataFrame:
     """A branch with, for each key in the micro-batch, the sequence number of its first arrival ever.
 

@@ -11,7 +11,7 @@ from waybill.functions.payload import with_payload_values
 from waybill.functions.times import calendar_days, elapsed_hours, time_literal
 from waybill.operators.events import complete_events
 from waybill.operators.joins import skew_join
-from waybill.operators.kpis import SUMMARY_COUNTS, summary_from_totals, summary_totals
+from waybill.operators.kpis import SUMMARY_COUNTS, mean_elapsed_days, summary_from_totals, summary_totals
 from waybill.operators.ordering import OrderedGroups, earlier_max, previous
 from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
 from waybill.schemas import COUNT, INTEGER, ORDER_STATE, TEXT, TIME
@@ -27,32 +27,34 @@ class LiveSummary(StreamJob):
     name = "summary"
 
     _COLUMNS = ("status", *DELIVERY_COLUMNS)
+    _TOTALS = (*SUMMARY_COUNTS, "delivery_seconds")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         order = {name: ORDER_STATE[name] for name in ("order_id", *self._COLUMNS)}
-        totals = {**dict.fromkeys(SUMMARY_COUNTS, COUNT), "delivery_seconds": "decimal(30,6)"}
+        times = {"delivery_seconds": "decimal(30,6)", "avg_delivery_days": "double"}
         self.orders = KeyedTable(spark, self.table_path("summary_orders"), order, ["order_id"])
-        self.totals = AppendTable(spark, self.table_path("summary_totals"), totals)
+        self.summaries = AppendTable(spark, self.table_path("summaries"), dict.fromkeys(SUMMARY_COUNTS, COUNT) | times)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         return {"orders": fold_feed(source, self._COLUMNS)}
 
     def apply(self, batch_id: int, orders: DataFrame) -> None:
         outdated = summary_totals(self.orders.lookup(orders.select("order_id"), before=batch_id))
-        withdrawn = outdated.selectExpr(*(f"-{name} AS {name}" for name in self.totals.schema))
+        withdrawn = outdated.selectExpr(*(f"-{name} AS {name}" for name in self._TOTALS))
         parts = self._totals_after(batch_id - 1).unionByName(withdrawn).unionByName(summary_totals(orders))
-        self.write_all(batch_id, {self.totals: self._added_up(parts), self.orders: orders})
+        summary = self._added_up(parts).withColumn("avg_delivery_days", mean_elapsed_days())
+        self.write_all(batch_id, {self.summaries: summary, self.orders: orders})
 
     def result(self) -> DataFrame:
         """The one row of headline figures."""
-        return summary_from_totals(self._added_up(self._totals_after(self.totals.last_batch())))
+        return summary_from_totals(self._added_up(self._totals_after(self.summaries.last_batch())))
 
     def _totals_after(self, batch_id: int) -> DataFrame:
-        return self.totals.read(before=batch_id + 1, after=batch_id - 1)
+        return self.summaries.read(before=batch_id + 1, after=batch_id - 1).select(*self._TOTALS)
 
     def _added_up(self, parts: DataFrame) -> DataFrame:
-        return parts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in self.totals.schema))
+        return parts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in self._TOTALS))
 
 
 class StatusChanges(StreamJob):
