@@ -2,7 +2,9 @@
 
 import json
 import shlex
+import signal
 from pathlib import Path
+from threading import Timer
 
 import pytest
 
@@ -106,7 +108,27 @@ def test_a_query_can_be_run_by_name(spark, waybill, folder, small_dir):
     assert spark.read.parquet(f"{folder}/results/top_late_sellers.parquet").count() == 20
 
 
-def test_a_missing_input_ends_the_command_before_any_output(waybill, folder):
-    with pytest.raises(SystemExit, match=r"raw_orders\.csv"):
-        waybill("build-log @/nowhere @/never")
+@pytest.mark.parametrize(
+    ("line", "missing"),
+    [
+        ("build-log @/nowhere @/never", "raw_orders"),
+        ("publish @/nowhere @/never", "nowhere"),
+        ("rebuild-state @/nowhere @/never", "nowhere"),
+        ("top days @/built", "analytics_daily_kpi"),
+    ],
+)
+def test_a_missing_input_ends_the_command_before_any_output(waybill, folder, line, missing):
+    with pytest.raises(SystemExit, match=missing):
+        waybill(line)
     assert not (folder / "never").exists()
+
+
+def test_a_looping_consumer_ends_in_order_on_an_interrupt(spark, waybill, out, monkeypatch):
+    def interrupt_soon(number, handler):
+        if number == signal.SIGINT:
+            Timer(2, handler, [number, None]).start()
+
+    monkeypatch.setattr(signal, "signal", interrupt_soon)
+    waybill(f"validate-messages @/queue {out} --loop")
+
+    assert not spark.streams.active

@@ -1,9 +1,7 @@
 """The live system: independent subscribers, and the analytics and snapshots that follow them."""
 
 import json
-from functools import partial
-
-import pytest
+from threading import Event
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, sql_rows
@@ -13,7 +11,7 @@ from waybill.queries.catalog import plain_sql
 from waybill.queries.streams import live_dashboard_snapshots
 from waybill.schemas import EVENT_FEED, MESSAGE
 from waybill.sources.queues import FileQueue
-from waybill.streaming.job import run_streams
+from waybill.streaming.job import run_jobs
 from waybill.streaming.live import AnalyticsFollower, ContinuousAnalytics, LiveSystem
 from waybill.streaming.pages import LivePages
 
@@ -46,24 +44,25 @@ def test_a_side_that_is_behind_or_fails_catches_up_on_its_own(spark, frame, out,
     assert dict(snapshots.collect()) == {0: 2, 1: 4}
 
 
-def test_a_running_stream_is_followed_until_an_interrupt_stops_it(spark, frame, out):
+def test_a_running_stream_is_followed_until_it_is_asked_to_stop(spark, frame, out):
     queue = FileQueue(spark, f"{out}/queue", EVENT_FEED)
     job = ContinuousAnalytics(spark, out)
     follower = AnalyticsFollower(job.state, out)
     deliveries = [event(1, "DELIVERED_TO_CUSTOMER", march(4)), event(2, "DELIVERED_TO_CUSTOMER", march(6))]
     days_seen = []
+    stop = Event()
 
     def refresh_and_send_a_correction():
         if job.state.last_batch() == len(days_seen):
             follower.refresh()
             days_seen.append([row.event_date.day for row in job.result().collect()])
             if len(days_seen) == len(deliveries):
-                raise KeyboardInterrupt
-            queue.append(frame(EVENT_FEED, deliveries[1:]))
+                stop.set()
+            else:
+                queue.append(frame(EVENT_FEED, deliveries[1:]))
 
     queue.append(frame(EVENT_FEED, deliveries[:1]))
-    with pytest.raises(KeyboardInterrupt):
-        run_streams([partial(job.start, queue.stream(), continuous=True)], {refresh_and_send_a_correction: 0})
+    run_jobs([job], queue.stream(), stop, {refresh_and_send_a_correction: 0})
 
     assert days_seen == [[4], [6]]
     assert not spark.streams.active

@@ -30,5 +30,3 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.command(spark or build_session(), options)
     except (FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"waybill: {problem}") from problem
-    except KeyboardInterrupt:
-        raise SystemExit("waybill: interrupted") from None

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import json
-import time
 from argparse import Namespace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, switch
+from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, stop_request, switch
 from waybill.models.order_risks import DeliveryDays, LateDeliveryRisk, LowReviewRisk
 from waybill.operators.ids import ID_DOMAINS, build_id_maps
 from waybill.operators.kpis import kpi_summary, worst_sellers_first
@@ -110,12 +109,12 @@ def refresh_analytics(spark: SparkSession, options: Namespace) -> None:
     if options.source.startswith("jdbc:"):
         properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
         database = Database(options.source, properties)
+    stop = stop_request(options)
     while True:
         orders = analytics.extract_orders(spark, database or options.source, options.jdbc_table)
         analytics.refresh_analytics(orders, options.output, database, options.drop_unknown_seller)
-        if not options.loop:
+        if stop is None or stop.wait(options.interval):
             return
-        time.sleep(options.interval)
 
 
 @commands(_STATE, _FEED, OUTPUT, argument("--batch-id", "number of this feed, from 1", type=int, required=True))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import signal
 from collections.abc import Callable
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,16 @@ OUTPUT = argument("output", "folder under which the outputs are kept")
 KEEP_STATUS = switch("--keep-status", "don't let reviews and unknown events overwrite an order's status")
 
 
+def stop_request(options: argparse.Namespace) -> Event | None:
+    """With ``--loop``, an event that Ctrl-C or a termination signal sets, so that the job can end in order."""
+    if not options.loop:
+        return None
+    requested = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: requested.set())
+    return requested
+
+
 class Commands:
     """A group of commands; calling it with a command's arguments gives a decorator that adds the command."""
 

@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, switch
+from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, stop_request, switch
 from waybill.operators.messages import feed_from_messages
 from waybill.plans.analytics import REFRESH_INTERVAL_SECONDS
 from waybill.schemas import MESSAGE
@@ -52,31 +52,33 @@ def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
 @commands(*_SUBSCRIPTION)
 def validate_messages(spark: SparkSession, options: Namespace) -> None:
     """Split messages into those that can be applied and rejects with a reason."""
-    consumers.MessageValidator(spark, options.output).run(_messages(spark, options), options.loop)
+    consumers.MessageValidator(spark, options.output).run(_messages(spark, options), stop_request(options))
 
 
 @commands(*_SUBSCRIPTION)
 def decode_feed(spark: SparkSession, options: Namespace) -> None:
     """Append every readable message to a feed with typed payload columns."""
-    consumers.FeedDecoder(spark, options.output).run(_messages(spark, options), options.loop)
+    consumers.FeedDecoder(spark, options.output).run(_messages(spark, options), stop_request(options))
 
 
 @commands(*_SUBSCRIPTION, KEEP_STATUS)
 def consume_state(spark: SparkSession, options: Namespace) -> None:
     """Log each event once and keep one current row per order."""
-    consumers.StateConsumer(spark, options.output, options.keep_status).run(_messages(spark, options), options.loop)
+    job = consumers.StateConsumer(spark, options.output, options.keep_status)
+    job.run(_messages(spark, options), stop_request(options))
 
 
 @commands(*_SUBSCRIPTION, argument("--days", "how long to remember ids and orders", type=int, default=Retention.days))
 def consume_state_with_expiry(spark: SparkSession, options: Namespace) -> None:
     """Keep order state in bounded memory, setting aside events that come too late."""
-    ExpiringStateConsumer(spark, options.output, Retention(options.days)).run(_messages(spark, options), options.loop)
+    job = ExpiringStateConsumer(spark, options.output, Retention(options.days))
+    job.run(_messages(spark, options), stop_request(options))
 
 
 @commands(*_SUBSCRIPTION)
 def consume_timelines(spark: SparkSession, options: Namespace) -> None:
     """Append each event to the live feed and to its order's timeline."""
-    consumers.TimelineConsumer(spark, options.output).run(_messages(spark, options), options.loop)
+    consumers.TimelineConsumer(spark, options.output).run(_messages(spark, options), stop_request(options))
 
 
 @commands(
@@ -87,14 +89,14 @@ def consume_timelines(spark: SparkSession, options: Namespace) -> None:
 def live(spark: SparkSession, options: Namespace) -> None:
     """Run the state and timeline consumers, with the analytics and dashboard snapshots following them."""
     system = LiveSystem(spark, options.output)
-    system.run(_messages(spark, options), options.loop, options.interval, options.dashboard_interval)
+    system.run(_messages(spark, options), stop_request(options), options.interval, options.dashboard_interval)
 
 
 @commands(*_SUBSCRIPTION, _INTERVAL)
 def continuous_analytics(spark: SparkSession, options: Namespace) -> None:
     """Keep the delivery reports current straight from the events."""
     feed = feed_from_messages(_messages(spark, options))
-    ContinuousAnalytics(spark, options.output).run(feed, options.loop, options.interval)
+    ContinuousAnalytics(spark, options.output).run(feed, stop_request(options), options.interval)
 
 
 @commands(*_SUBSCRIPTION, argument("--state", "table of order state with promises made before the queue began"))
@@ -102,12 +104,12 @@ def alert_late_deliveries(spark: SparkSession, options: Namespace) -> None:
     """Raise one alert per order that is delivered later than first promised."""
     stored_orders = open_order_state(spark, options.state) if options.state else None
     feed = feed_from_messages(_messages(spark, options))
-    order_monitors.LateDeliveryAlerts(spark, options.output, stored_orders).run(feed, options.loop)
+    order_monitors.LateDeliveryAlerts(spark, options.output, stored_orders).run(feed, stop_request(options))
 
 
 @commands(argument("monitor", "which monitor", choices=_MONITORS), *_SUBSCRIPTION)
 def monitor(spark: SparkSession, options: Namespace) -> None:
     """Keep one monitor's table current, and show some of it when the queue is drained."""
     job = _MONITORS[options.monitor](spark, options.output)
-    job.run(feed_from_messages(_messages(spark, options)), options.loop)
+    job.run(feed_from_messages(_messages(spark, options)), stop_request(options))
     job.result().show()

@@ -168,4 +168,5 @@ def open_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _kept_or_plain(table: AppendTable | KeyedTable, spark: SparkSession) -> DataFrame:
+    Files(spark).require([table.path])
     return table.read() if table.is_started() else spark.read.schema(ddl(table.schema)).parquet(table.path)

@@ -7,6 +7,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from threading import Event
 from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
@@ -69,9 +70,9 @@ class StreamJob(ABC):
         with session_settings(self.spark, self._stream_settings()):
             return (writer if continuous else writer.trigger(availableNow=True)).start()
 
-    def run(self, source: DataFrame, continuous: bool = False) -> None:
-        """Start or resume, and wait until the source is drained or, if ``continuous``, for an interrupt."""
-        run_streams([partial(self.start, source, continuous)])
+    def run(self, source: DataFrame, until: Event | None = None) -> None:
+        """Start or resume, and go on until the event is set or, without one, until the source is drained."""
+        run_jobs([self], source, until)
 
     def drain(self, source: DataFrame) -> DataFrame:
         """Process everything that the source holds now, and return the result."""
@@ -135,37 +136,43 @@ def continuing(carried: DataFrame, events: DataFrame, sequence: str) -> OrderedG
     return OrderedGroups.of(rows, ["order_id"], [F.asc_nulls_first(sequence)])
 
 
-def run_streams(
-    starters: Sequence[Callable[[], StreamingQuery]],
+def run_jobs(
+    jobs: Sequence[StreamJob],
+    source: DataFrame,
+    until: Event | None = None,
     followers: Mapping[Callable[[], None], float] | None = None,
     restarts: int = 0,
 ) -> None:
-    """Start streams and wait for them to end. However this ends, every stream is stopped.
+    """Run jobs side by side until the event is set or, without one, until the source is drained.
 
-    While waiting, each of the ``followers`` is called whenever its number of seconds has passed, and
-    once more at the end. A stream that fails is resumed from its checkpoint, ``restarts`` times in all.
+    Meanwhile each of the ``followers`` is called whenever its number of seconds has passed, and once
+    more at the end. A job that fails is resumed from its checkpoint, ``restarts`` times in all.
+    However this ends, every job is stopped.
     """
     followers = followers or {}
     last_called = dict.fromkeys(followers, time.monotonic())
-    running: dict[Callable[[], StreamingQuery], StreamingQuery] = {}
+    continuous = until is not None
+    running: dict[StreamJob, StreamingQuery] = {}
     try:
-        for start in starters:
-            running[start] = start()
-        while running:
-            for start, query in list(running.items()):
+        for job in jobs:
+            running[job] = job.start(source, continuous)
+        while running and not (continuous and until.is_set()):
+            for follow, interval in followers.items():
+                if time.monotonic() - last_called[follow] >= interval:
+                    follow()
+                    last_called[follow] = time.monotonic()
+            for job, query in list(running.items()):
                 try:
                     if query.awaitTermination(1):
-                        del running[start]
+                        del running[job]
                 except StreamingQueryException as failure:
                     if restarts == 0:
                         raise
                     restarts -= 1
-                    logger.warning("Resuming a stream that failed: %s", failure)
-                    running[start] = start()
-            for follow, interval in followers.items():
-                if not running or time.monotonic() - last_called[follow] >= interval:
-                    follow()
-                    last_called[follow] = time.monotonic()
+                    logger.warning("Resuming %s, which failed: %s", job.name, failure)
+                    running[job] = job.start(source, continuous)
     finally:
         for query in running.values():
             query.stop()
+    for follow in followers:
+        follow()

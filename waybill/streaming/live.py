@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from waybill.schemas import COUNT, EVENT, INTEGER, STORED_ORDER, TEXT, TIME
 from waybill.scratch import checkpointed
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.streaming.consumers import StateConsumer, TimelineConsumer
-from waybill.streaming.job import StreamJob, run_streams
+from waybill.streaming.job import StreamJob, run_jobs
 
 DASHBOARD_INTERVAL_SECONDS = 5
 
@@ -90,20 +91,19 @@ class LiveSystem:
     def run(
         self,
         messages: DataFrame,
-        continuous: bool = False,
+        until: Event | None = None,
         analytics_interval: float | None = REFRESH_INTERVAL_SECONDS,
         dashboard_interval: float | None = DASHBOARD_INTERVAL_SECONDS,
         restarts: int = 2,
     ) -> None:
-        """Run both subscribers until they are drained or, if ``continuous``, until interrupted.
+        """Run both subscribers until the event is set or, without one, until they are drained.
 
         Analytics and dashboard follow at their intervals, in seconds, and once more at the end; an
         interval of None leaves one out. A subscriber that fails is resumed while the other runs on.
         """
-        sides = [partial(side.start, messages, continuous) for side in (self.state_side, self.timeline_side)]
         intervals = {self.analytics.refresh: analytics_interval, self.dashboard.publish: dashboard_interval}
         followers = {follow: interval for follow, interval in intervals.items() if interval is not None}
-        run_streams(sides, followers, restarts)
+        run_jobs([self.state_side, self.timeline_side], messages, until, followers, restarts)
 
     def compare_sides(self) -> DataFrame:
         """For each order with a timeline, what the two subscribers hold for it."""
@@ -131,10 +131,10 @@ class ContinuousAnalytics(StreamJob):
     def apply(self, batch_id: int, orders: DataFrame) -> None:
         self.state.write(orders.withColumn("updated_at", utc_now()), batch_id)
 
-    def run(self, source: DataFrame, continuous: bool = False, interval: float = REFRESH_INTERVAL_SECONDS) -> None:
-        """Follow the feed, refreshing every ``interval`` seconds and when it is drained."""
+    def run(self, source: DataFrame, until: Event | None = None, interval: float = REFRESH_INTERVAL_SECONDS) -> None:
+        """Follow the feed, refreshing every ``interval`` seconds and once more at the end."""
         follower = AnalyticsFollower(self.state, self.output_dir)
-        run_streams([partial(self.start, source, continuous)], {follower.refresh: interval})
+        run_jobs([self], source, until, {follower.refresh: interval})
 
     def result(self) -> DataFrame:
         """The daily KPI table as of the last refresh."""

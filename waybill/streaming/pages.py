@@ -58,4 +58,6 @@ class LivePages:
         return tracked.withColumn("events", F.coalesce("events", F.array()))
 
     def _analytics(self, table: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._output_dir}/{table}")
+        path = f"{self._output_dir}/{table}"
+        Files(self._spark).require([path])
+        return self._spark.read.parquet(path)
