@@ -15,6 +15,7 @@ from waybill.operators.kpis import ANALYTICS_COLUMNS
 from waybill.plans.analytics import extract_orders, replace_analytics_table
 from waybill.schemas import COUNT, INTEGER, TEXT
 from waybill.scratch import scratch_folder
+from waybill.session import shuffle_settings
 from waybill.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
 from waybill.sources.csv_files import read_csv, write_csv
 from waybill.sources.database import Database, time_ranges
@@ -174,3 +175,11 @@ def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spar
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch_folder(cluster, "x")
+
+
+def test_shuffle_partitions_follow_the_input_unless_they_were_chosen(spark):
+    unset = MagicMock(**{"conf.get.return_value": None, "sparkContext.defaultParallelism": 16})
+    counts = [shuffle_settings(unset, size)["spark.sql.shuffle.partitions"] for size in (10**6, 2**40, 10**14)]
+
+    assert counts == ["16", "16384", "100000"]
+    assert shuffle_settings(spark, 2**40) == {}

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from waybill.cli import batch, streams, views
-from waybill.session import build_session
+from waybill.cli.command import InputPath
+from waybill.session import build_session, session_settings, shuffle_settings
+from waybill.sources.files import Files
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -21,12 +23,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings_for_inputs(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    files = Files(spark)
+    paths = [value for value in vars(options).values() if isinstance(value, InputPath) and files.exists(value)]
+    return shuffle_settings(spark, sum(map(files.total_size, paths))) if paths else {}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A missing input or an unusable argument ends it with a message and status 1."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        options.command(spark or build_session(), options)
+        with session_settings(spark, _settings_for_inputs(spark, options)):
+            options.command(spark, options)
     except (FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"waybill: {problem}") from problem

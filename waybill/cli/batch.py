@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, stop_request, switch
+from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, InputPath, argument, source, stop_request, switch
 from waybill.models.order_risks import DeliveryDays, LateDeliveryRisk, LowReviewRisk
 from waybill.operators.ids import ID_DOMAINS, build_id_maps
 from waybill.operators.kpis import kpi_summary, worst_sellers_first
@@ -26,15 +26,19 @@ _MODELS = {model.name: model for model in (DeliveryDays, LateDeliveryRisk, LowRe
 
 _SINGLE_LINE = switch("--single-line", "no value holds a line break, so large CSV files may be split")
 _EXPORTS = (
-    argument("input", "folder with raw_orders.csv, raw_items.csv and the six other exports"),
+    source("input", "folder with raw_orders.csv, raw_items.csv and the six other exports"),
     argument("--file", "another name for an export's file", nargs=2, action="append", metavar=("TABLE", "NAME")),
     _SINGLE_LINE,
 )
-_FEED = argument("feed", "table of consumed events")
-_STATE = argument("state", "table of order state")
+_FEED = source("feed", "table of consumed events")
+_STATE = source("state", "table of order state")
 _MODEL = (argument("model", "which model", choices=_MODELS), argument("models", "folder of saved models"))
 
 
+def _path_or_address(text: str) -> str:
+    return text if text.startswith("jdbc:") else InputPath(text)
+
+
 def _exports(spark: SparkSession, options: Namespace) -> Exports:
     return read_csv_exports(spark, options.input, dict(options.file or []), multiline=not options.single_line)
 
@@ -82,7 +86,7 @@ def seller_report(spark: SparkSession, options: Namespace) -> None:
 
 
 @commands(
-    argument("log", "CSV event log"),
+    source("log", "CSV event log"),
     argument("queue", "folder that the consumers read"),
     argument("--batch-size", "messages that always reach a consumer together", type=int, default=1),
     argument("--limit", "publish only this many of the earliest events; 0 means all", type=int, default=0),
@@ -95,7 +99,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 
 @commands(
-    argument("source", "table of order state, or the jdbc: address of a database that has one"),
+    argument("state", "table of order state, or the jdbc: address of a database with one", type=_path_or_address),
     OUTPUT,
     argument("--jdbc-table", "the database's table of order state", default="orders"),
     argument("--jdbc-properties", "JSON file of connection properties, such as user and password", type=Path),
@@ -106,12 +110,12 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def refresh_analytics(spark: SparkSession, options: Namespace) -> None:
     """Replace the daily, seller and per-order delivery reports; a database gets its two tables replaced too."""
     database = None
-    if options.source.startswith("jdbc:"):
+    if not isinstance(options.state, InputPath):
         properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-        database = Database(options.source, properties)
+        database = Database(options.state, properties)
     stop = stop_request(options)
     while True:
-        orders = analytics.extract_orders(spark, database or options.source, options.jdbc_table)
+        orders = analytics.extract_orders(spark, database or options.state, options.jdbc_table)
         analytics.refresh_analytics(orders, options.output, database, options.drop_unknown_seller)
         if stop is None or stop.wait(options.interval):
             return
@@ -130,7 +134,7 @@ def update_daily_kpi(spark: SparkSession, options: Namespace) -> None:
 @commands(
     _FEED,
     OUTPUT,
-    argument("--start-from", "table of order state to copy if the output has none yet"),
+    source("--start-from", "table of order state to copy if the output has none yet"),
     argument("--batch-id", "number of this feed, from 1; by default the next one", type=int),
 )
 def merge_events(spark: SparkSession, options: Namespace) -> None:

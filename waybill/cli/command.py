@@ -18,6 +18,15 @@ def argument(name: str, description: str, **settings) -> Argument:
     return lambda parser: parser.add_argument(name, help=description, **settings)
 
 
+class InputPath(str):
+    """A path that a batch job reads, and whose size decides into how many partitions it shuffles."""
+
+
+def source(name: str, description: str) -> Argument:
+    """An argument that names an input of a batch job."""
+    return argument(name, description, type=InputPath)
+
+
 def switch(name: str, description: str) -> Argument:
     """An option that is off unless given."""
     return argument(name, description, action="store_true")

@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.cli.command import Commands, argument
+from waybill.cli.command import Commands, argument, source
 from waybill.functions.json_text import json_object
 from waybill.queries.catalog import all_queries
 from waybill.sources.batch_tables import BatchFolders
@@ -65,7 +65,7 @@ def list_superseded(spark: SparkSession, options: Namespace) -> None:
 
 @commands(
     argument("name", f"one of {', '.join(sorted(all_queries()))}", choices=all_queries(), metavar="name"),
-    argument("data", "folder of Parquet tables"),
+    source("data", "folder of Parquet tables"),
     argument("--output", "folder in which to keep the result as a table, in place of showing its first rows"),
 )
 def query(spark: SparkSession, options: Namespace) -> None:

@@ -1 +1 @@
-"""Column expressions. Each takes column names and is made of Spark's built-in functions only."""
+"""Column expressions. Each takes column names and uses only built-in functions; ``*_sql`` ones give SQL text."""

@@ -28,9 +28,14 @@ def shown_status(event_type: str = "event_type") -> Column:
     return F.coalesce(lifecycle_status(event_type), F.lit(OTHER_EVENT_STATUS))
 
 
+def time_if_sql(event_type: str) -> str:
+    """SQL for :func:`time_if`, to use inside a larger expression."""
+    return f"if(event_type = '{event_type}', event_time, NULL)"
+
+
 def time_if(event_type: str) -> Column:
     """The event's time if it has the given type, else null."""
-    return F.expr(f"if(event_type = '{event_type}', event_time, NULL)")
+    return F.expr(time_if_sql(event_type))
 
 
 def is_late() -> Column:

@@ -27,11 +27,12 @@ ORDER_EVENT_TIMES = {
 ITEM_EVENT_TIMES = {v.SELLER_SHIPPING_DEADLINE_SET: DEADLINE}
 REVIEW_EVENT_TIMES = {v.REVIEW_CREATED: "review_creation_date", v.REVIEW_ANSWERED: "review_answer_timestamp"}
 
-# The payload keys that only one type of event carries.
-_EXTRA_PAYLOAD_KEYS = {
-    v.PAYMENT_APPROVED: list(PAYMENT_PAYLOAD),
-    v.ORDER_TERMINATED: ["terminal_status"],
-    v.REVIEW_CREATED: ["review_score"],
+# The payload keys of the event types that carry something other than the plain order payload.
+_SPECIAL_PAYLOADS = {
+    v.PAYMENT_APPROVED: [*ORDER_PAYLOAD, *PAYMENT_PAYLOAD],
+    v.ORDER_TERMINATED: [*ORDER_PAYLOAD, "terminal_status"],
+    v.REVIEW_CREATED: [*REVIEW_PAYLOAD, "review_score"],
+    v.REVIEW_ANSWERED: [*REVIEW_PAYLOAD],
 }
 
 LOG_ORDER = ("event_time", "event_type", "order_id")
@@ -44,26 +45,27 @@ def unpivot_times(rows: DataFrame, times: Mapping[str, str]) -> DataFrame:
     return stacked.where("event_time IS NOT NULL")
 
 
-def _only_on_their_type(events: DataFrame) -> DataFrame:
-    """Null the payload columns that belong to one event type on the events of other types."""
-    owners = {key: kind for kind, keys in _EXTRA_PAYLOAD_KEYS.items() for key in keys if key in events.columns}
-    return events.withColumns({key: F.expr(f"if(event_type = '{kind}', {key}, NULL)") for key, kind in owners.items()})
+def _only_on(event_type: str, column: str) -> Column:
+    return F.expr(f"if(event_type = '{event_type}', {column}, NULL) AS {column}")
 
 
 def lifecycle_events(enriched_orders: DataFrame) -> DataFrame:
     """One event per milestone that an order reached, and a termination, at purchase, if it was called off."""
     orders = enriched_orders.selectExpr("*", "original_order_status AS order_status")
-    events = unpivot_times(orders, ORDER_EVENT_TIMES | ITEM_EVENT_TIMES).selectExpr(
-        "event_time", "event_type", *ORDER_PAYLOAD, *PAYMENT_PAYLOAD, "order_status AS terminal_status"
+    return unpivot_times(orders, ORDER_EVENT_TIMES | ITEM_EVENT_TIMES).select(
+        "event_time",
+        "event_type",
+        *ORDER_PAYLOAD,
+        *(_only_on(v.PAYMENT_APPROVED, key) for key in PAYMENT_PAYLOAD),
+        _only_on(v.ORDER_TERMINATED, "order_status").alias("terminal_status"),
     )
-    return _only_on_their_type(events)
 
 
 def review_events(reviews: DataFrame, maps: IdMaps) -> DataFrame:
     """A creation and an answer event per review. A review of an unknown order has a null ``order_id``."""
     timed = empty_text_as_null(reviews).withColumns({name: parse_time(name) for name in REVIEW_EVENT_TIMES.values()})
     events = unpivot_times(with_readable_ids(timed, maps, "review_id", "order_id"), REVIEW_EVENT_TIMES)
-    return _only_on_their_type(events.select(*LOG_ORDER, *REVIEW_PAYLOAD, "review_score"))
+    return events.select(*LOG_ORDER, *REVIEW_PAYLOAD, _only_on(v.REVIEW_CREATED, "review_score"))
 
 
 def derive_events(enriched_orders: DataFrame, reviews: DataFrame, maps: IdMaps) -> DataFrame:
@@ -78,9 +80,7 @@ def derive_events(enriched_orders: DataFrame, reviews: DataFrame, maps: IdMaps)
 def with_payload_json(events: DataFrame) -> DataFrame:
     """Add to derived events ``payload_json``, an object of exactly the keys that their type carries."""
     payload = json_object(ORDER_PAYLOAD)
-    for event_type in sorted({*_EXTRA_PAYLOAD_KEYS, *REVIEW_EVENT_TIMES}):
-        usual = REVIEW_PAYLOAD if event_type in REVIEW_EVENT_TIMES else ORDER_PAYLOAD
-        keys = [*usual, *_EXTRA_PAYLOAD_KEYS.get(event_type, [])]
+    for event_type, keys in _SPECIAL_PAYLOADS.items():
         payload = F.when(F.expr(f"event_type = '{event_type}'"), json_object(keys)).otherwise(payload)
     return events.withColumn("payload_json", payload)
 

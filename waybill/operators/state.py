@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill import vocabulary as v
-from waybill.functions.delivery import APPROVAL, CARRIER, DEADLINE, DELIVERY, ESTIMATE, PURCHASE, shown_status
+from waybill.functions.delivery import (
+    APPROVAL,
+    CARRIER,
+    DEADLINE,
+    DELIVERY,
+    ESTIMATE,
+    PURCHASE,
+    shown_status,
+    time_if_sql,
+)
 from waybill.functions.payload import with_payload_values
 from waybill.operators.events import complete_events
 from waybill.schemas import ORDER_STATE, PAYLOAD
@@ -40,10 +49,6 @@ class _Rule:
     counts: str = "{column} IS NOT NULL"
 
 
-def _time_of(event_type: str) -> str:
-    return f"if(event_type = '{event_type}', event_time, NULL)"
-
-
 # A payment or review overwrites even with nulls, so a patch says whether it holds one.
 PATCH_FLAGS = {"has_payment": v.PAYMENT_APPROVED, "has_review": v.REVIEW_CREATED}
 
@@ -57,11 +62,11 @@ _RULES = {
     "total_freight": _Rule("total_freight", "min_by"),
     ESTIMATE: _Rule("estimated_delivery_date", "min_by"),
     # Only the event that opens an order sets its purchase time; a later creation can't fill it in.
-    PURCHASE: _Rule(_time_of(v.ORDER_CREATED), "min_by", "true"),
-    APPROVAL: _Rule(_time_of(v.PAYMENT_APPROVED), "max_by"),
-    DEADLINE: _Rule(_time_of(v.SELLER_SHIPPING_DEADLINE_SET), "max_by"),
-    CARRIER: _Rule(_time_of(v.SHIPPED_TO_CARRIER), "max_by"),
-    DELIVERY: _Rule(_time_of(v.DELIVERED_TO_CUSTOMER), "max_by"),
+    PURCHASE: _Rule(time_if_sql(v.ORDER_CREATED), "min_by", "true"),
+    APPROVAL: _Rule(time_if_sql(v.PAYMENT_APPROVED), "max_by"),
+    DEADLINE: _Rule(time_if_sql(v.SELLER_SHIPPING_DEADLINE_SET), "max_by"),
+    CARRIER: _Rule(time_if_sql(v.SHIPPED_TO_CARRIER), "max_by"),
+    DELIVERY: _Rule(time_if_sql(v.DELIVERED_TO_CUSTOMER), "max_by"),
     "payment_type": _Rule("payment_type", "max_by", "has_payment"),
     "payment_value": _Rule("payment_value", "max_by", "has_payment"),
     "review_score": _Rule("review_score", "max_by", "has_review"),

@@ -13,7 +13,7 @@ from waybill.functions.times import utc_now
 from waybill.operators import kpis
 from waybill.operators.state import DELIVERY_COLUMNS, updated_orders
 from waybill.schemas import COUNT, DATE, ORDER_STATE
-from waybill.scratch import checkpointed, scratch_table
+from waybill.scratch import checkpointed
 from waybill.session import run_together
 from waybill.sources.batch_tables import KeyedTable, open_order_state
 from waybill.sources.csv_files import write_csv
@@ -44,7 +44,7 @@ def extract_orders(spark: SparkSession, source: str | Database, table: str = "or
     """
     if isinstance(source, Database):
         schema = {name: ORDER_STATE[name] for name in kpis.ANALYTICS_COLUMNS}
-        return scratch_table(source.read(spark, table, schema, split_by=PURCHASE))
+        return checkpointed(source.read(spark, table, schema, split_by=PURCHASE))
     return open_order_state(spark, source).select(*kpis.ANALYTICS_COLUMNS)
 
 

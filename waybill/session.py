@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+# Beyond this, tracking the shuffle's blocks costs more than larger partitions lose by spilling.
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master and sizing come from ``spark-submit``."""
@@ -33,6 +37,17 @@ def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Enough shuffle partitions for an input of this size, unless the session has chosen a number.
+
+    Adaptive execution merges partitions that turn out small, but never makes more of them.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return {}
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(max(needed, spark.sparkContext.defaultParallelism))}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block and then restore the earlier values."""
