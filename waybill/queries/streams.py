@@ -76,7 +76,7 @@ def fan_out_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_dashboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard every few seconds while both subscribers run; returns the last snapshot."""
     system = LiveSystem(spark, scratch_folder(spark, "live"))
-    system.run(replay_table(spark, data_dir, _MESSAGES), analytics_interval=None)
+    system.run(replay_table(spark, data_dir, _MESSAGES), analytics_interval=None, dashboard_interval=2)
     return system.dashboard.latest().drop("snapshot_id", "published_at")
 
 

@@ -152,9 +152,16 @@ class TotalsTable(KeyedTable):
         super().__init__(spark, path, schema, keys=[name for name in schema if name not in measures])
         self._measures = measures
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's parts, of which a key may have any number."""
+        super().write(self._totalled(rows), batch_id)
+
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._conform(self._totalled(snapshot.unionByName(changes)))
+
+    def _totalled(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._measures.items())
-        return self._conform(snapshot.unionByName(changes).groupBy(*self.keys).agg(*totals))
+        return rows.groupBy(*self.keys).agg(*totals)
 
 
 def open_order_state(spark: SparkSession, path: str) -> DataFrame:

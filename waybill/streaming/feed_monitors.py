@@ -6,7 +6,6 @@ None of them uses a watermark: events arrive weeks late or stamped years ahead,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.functions.times import SECONDS_PER_HOUR, day_of, hour_of, seconds_between
 from waybill.operators.events import complete_events
@@ -56,11 +55,8 @@ class HourlyEventCounts(StreamJob):
         }
 
     def apply(self, batch_id: int, events: DataFrame, firsts: DataFrame) -> None:
-        marked = events.join(firsts.selectExpr("arrival_seq", "true AS is_first"), "arrival_seq", "left")
-        counts = marked.groupBy("hour_start", "event_type").agg(
-            F.count("*").alias("arrival_count"), F.count("is_first").alias("event_count")
-        )
-        self.counts.write(counts, batch_id)
+        marked = events.join(firsts.selectExpr("arrival_seq", "1 AS event_count"), "arrival_seq", "left")
+        self.counts.write(marked.selectExpr("*", "1 AS arrival_count").fillna({"event_count": 0}), batch_id)
 
     def result(self) -> DataFrame:
         """The counts per hour and type."""
@@ -96,19 +92,18 @@ class ArrivalLag(StreamJob):
         known = self.newest.lookup(events.select("order_id").distinct(), before=batch_id)
         history = continuing(known, events, "arrival_seq").with_columns(newest_before=earlier_max("event_time"))
         arrivals = history.rows().where("arrival_seq IS NOT NULL")
-        days = (
-            arrivals.withColumn("lag_seconds", seconds_between("event_time", "consumed_at"))
-            .groupBy(day_of("consumed_at").alias("consumed_date"))
-            .agg(
-                F.expr("count(*) AS arrival_count"),
-                F.expr(f"count_if(lag_seconds > {SECONDS_PER_HOUR}) AS delayed_count"),
-                F.expr("count_if(lag_seconds < 0) AS future_count"),
-                F.expr("count_if(event_time < newest_before) AS out_of_order_count"),
-                F.expr("max(lag_seconds) AS max_lag_seconds"),
-            )
+        lags = arrivals.withColumns(
+            {"consumed_date": day_of("consumed_at"), "lag_seconds": seconds_between("event_time", "consumed_at")}
+        )
+        days = lags.selectExpr(
+            "consumed_date",
+            "1 AS arrival_count",
+            f"if(lag_seconds > {SECONDS_PER_HOUR}, 1, 0) AS delayed_count",
+            "if(lag_seconds < 0, 1, 0) AS future_count",
+            "if(event_time < newest_before, 1, 0) AS out_of_order_count",
+            "lag_seconds AS max_lag_seconds",
         )
-        newest = events.groupBy("order_id").agg(F.max("event_time").alias("event_time"))
-        self.write_all(batch_id, {self.days: days, self.newest: newest})
+        self.write_all(batch_id, {self.days: days, self.newest: events})
 
     def result(self) -> DataFrame:
         """The lag figures per day."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.delivery import money_sum
 from waybill.functions.payload import with_payload_values
 from waybill.functions.times import SECONDS_PER_HOUR, day_of, epoch_seconds
 from waybill.operators.events import complete_events
@@ -17,6 +16,7 @@ from waybill.streaming.job import StreamJob, first_arrivals
 from waybill.vocabulary import ORDER_CREATED, SHIPPED_TO_CARRIER
 
 _SLOT = ["seller_id", "slot"]
+_BEFORE_ANY_SLOT = -(2**62)
 
 
 class SellerOrderVolume(StreamJob):
@@ -41,11 +41,11 @@ class SellerOrderVolume(StreamJob):
         }
 
     def apply(self, batch_id: int, orders: DataFrame, firsts: DataFrame) -> None:
-        periods = (
-            orders.join(firsts, "arrival_seq", "semi")
-            .withColumn("period_start", F.expr(f"explode(sequence(day - {self._period_days - 1}, day))"))
-            .groupBy("seller_id", "period_start")
-            .agg(F.count("*").alias("created_events"), money_sum("total_price").alias("order_value"))
+        periods = orders.join(firsts, "arrival_seq", "semi").selectExpr(
+            "seller_id",
+            f"explode(sequence(day - {self._period_days - 1}, day)) AS period_start",
+            "1 AS created_events",
+            "coalesce(total_price, 0) AS order_value",
         )
         self.periods.write(periods, batch_id)
 
@@ -58,8 +58,11 @@ class DispatchRuns(StreamJob):
     """Groups each seller's hand-overs to the carrier into runs without a pause of over ``gap_hours``.
 
     Time is cut into slots as long as the gap, so hand-overs in one slot always share a run. Runs are
-    then found among a seller's slots, of which there are a few per day however busy the seller is.
-    A micro-batch works out again only the runs that its hand-overs can extend or merge.
+    then found among a seller's slots, of which there are a few per day however busy the seller is,
+    and a micro-batch works out again only the runs that its hand-overs can extend or merge.
+
+    A busy seller's run may never end, so its orders aren't counted anew. Each slot tallies its orders
+    by the slot in which they last appeared; an order is new to a run if that was before the run began.
     """
 
     name = "dispatch-runs"
@@ -67,11 +70,14 @@ class DispatchRuns(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, gap_hours: int = 6):
         super().__init__(spark, output_dir)
         self._gap_seconds = gap_hours * SECONDS_PER_HOUR
-        self.handovers = TotalsTable(
+        appearance = {"seller_id": TEXT, "order_id": TEXT, "slot": COUNT}
+        self.appearances = KeyedTable(spark, self.table_path("dispatch_orders"), appearance, list(appearance))
+        tally_key = {"seller_id": TEXT, "slot": COUNT, "previous_slot": COUNT}
+        self.tallies = TotalsTable(
             spark,
-            self.table_path("handovers"),
-            {"seller_id": TEXT, "slot": COUNT, "order_id": TEXT, "first_at": TIME, "last_at": TIME, "arrivals": COUNT},
-            {"first_at": "min", "last_at": "max", "arrivals": "sum"},
+            self.table_path("dispatch_slots"),
+            {**tally_key, "first_at": TIME, "last_at": TIME, "arrivals": COUNT, "orders": COUNT},
+            {"first_at": "min", "last_at": "max", "arrivals": "sum", "orders": "sum"},
         )
         run = {"seller_id": TEXT, "run_start": TIME, "run_end": TIME, "arrival_count": COUNT, "order_count": COUNT}
         self.runs = KeyedTable(spark, self.table_path("dispatch_runs"), run, ["seller_id", "run_start"])
@@ -83,15 +89,12 @@ class DispatchRuns(StreamJob):
 
     def apply(self, batch_id: int, shipments: DataFrame) -> None:
         slotted = shipments.withColumn("slot", self._slot("event_time"))
-        arrived = slotted.groupBy(*self.handovers.keys).agg(
-            F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"), F.count("*").alias("arrivals")
-        )
-        self.handovers.write(arrived, batch_id)
+        self._tally(slotted, batch_id)
 
         new_slots = slotted.select(*_SLOT).distinct()
         reopened = checkpointed(self._runs_beside(new_slots, batch_id))
         affected = new_slots.union(self._with_slots(reopened).select(*_SLOT))
-        runs = self._find_runs(checkpointed(self.handovers.lookup(affected, before=batch_id + 1)))
+        runs = self._find_runs(checkpointed(self.tallies.lookup(affected, before=batch_id + 1)))
         changes = runs.join(reopened.select(*self.runs.keys), self.runs.keys, "full")
         self.runs.write(changes.selectExpr("*", "run_end IS NULL AS deleted"), batch_id)
 
@@ -102,6 +105,16 @@ class DispatchRuns(StreamJob):
     def _slot(self, time: str) -> Column:
         return F.floor(epoch_seconds(time) / self._gap_seconds).cast("bigint")
 
+    def _tally(self, slotted: DataFrame, batch_id: int) -> None:
+        """Add the hand-overs to their slots. A late one can come between two of its order, which is tallied anew."""
+        appeared = slotted.select(*self.appearances.keys).distinct()
+        known = self.appearances.lookup(appeared.drop("slot").distinct(), before=batch_id)
+        orders = _by_previous_slot(known.union(appeared).distinct(), 1).union(_by_previous_slot(known, -1))
+        times = ("event_time AS first_at", "event_time AS last_at")
+        arrivals = slotted.selectExpr(*_SLOT, f"{_BEFORE_ANY_SLOT} AS previous_slot", *times, "1 AS arrivals")
+        tallies = arrivals.unionByName(orders, allowMissingColumns=True)
+        self.write_all(batch_id, {self.appearances: appeared, self.tallies: tallies})
+
     def _with_slots(self, runs: DataFrame) -> DataFrame:
         return runs.withColumn("slot", F.explode(F.sequence(self._slot("run_start"), self._slot("run_end"))))
 
@@ -112,18 +125,23 @@ class DispatchRuns(StreamJob):
         touched = self._with_slots(stored).join(nearby, _SLOT, "semi")
         return touched.select("seller_id", "run_start", "run_end").distinct()
 
-    def _find_runs(self, handovers: DataFrame) -> DataFrame:
+    def _find_runs(self, tallies: DataFrame) -> DataFrame:
         in_time = "PARTITION BY seller_id ORDER BY slot"
         continues = f"first_at <= lag(last_at) OVER ({in_time}) + INTERVAL {self._gap_seconds} SECONDS"
         slots = (
-            handovers.groupBy(*_SLOT)
+            tallies.groupBy(*_SLOT)
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
             .selectExpr(*_SLOT, f"if({continues}, NULL, first_at) AS opens_at")
             .selectExpr(*_SLOT, f"max(opens_at) OVER ({in_time}) AS run_start")
         )
-        runs = skew_join(handovers, slots, _SLOT).groupBy("seller_id", "run_start")
+        runs = skew_join(tallies, slots, _SLOT).groupBy("seller_id", "run_start")
         return runs.agg(
             F.max("last_at").alias("run_end"),
             F.sum("arrivals").alias("arrival_count"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.sum(F.when(F.col("previous_slot") < self._slot("run_start"), F.col("orders"))).alias("order_count"),
         )
+
+
+def _by_previous_slot(appearances: DataFrame, sign: int) -> DataFrame:
+    previous_slot = f"lag(slot, 1, {_BEFORE_ANY_SLOT}) OVER (PARTITION BY seller_id, order_id ORDER BY slot)"
+    return appearances.selectExpr(*_SLOT, f"{previous_slot} AS previous_slot", f"{sign} AS orders")
