@@ -120,3 +120,11 @@ def test_an_archive_load_touches_only_the_months_that_it_changes(spark, frame, o
     assert {path.parent.name for path, _ in before.items() & after.items()} == {"event_month=2025-03-01"}
     assert {row.event_month.month: row.event_count for row in archive.manifest().collect()} == {3: 1, 5: 1}
     assert archived(earlier_copy) == after
+
+
+def test_replacing_an_archived_copy_spares_other_events_with_its_sequence_number(spark, frame, out):
+    archive = EventArchive(spark, out)
+    archive.load(frame(EVENT_FEED, [event(7, "A", march(1), event_id=event_id) for event_id in "ab"]))
+    archive.load(frame(EVENT_FEED, [event(3, "A", march(1), event_id="a")]))
+
+    assert_same_rows(archive.read().select("event_id", "arrival_seq"), [("a", 3), ("b", 7)])

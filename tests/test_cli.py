@@ -114,6 +114,7 @@ def test_a_query_can_be_run_by_name(spark, waybill, folder, small_dir):
         ("build-log @/nowhere @/never", "raw_orders"),
         ("publish @/nowhere @/never", "nowhere"),
         ("rebuild-state @/nowhere @/never", "nowhere"),
+        ("live @/nowhere @/never", "nowhere"),
         ("top days @/built", "analytics_daily_kpi"),
     ],
 )

@@ -1,7 +1,7 @@
 """The live system: independent subscribers, and the analytics and snapshots that follow them."""
 
 import json
-from threading import Event
+from threading import Event, Timer
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, sql_rows
@@ -50,9 +50,13 @@ def test_a_running_stream_is_followed_until_it_is_asked_to_stop(spark, frame, ou
     follower = AnalyticsFollower(job.state, out)
     deliveries = [event(1, "DELIVERED_TO_CUSTOMER", march(4)), event(2, "DELIVERED_TO_CUSTOMER", march(6))]
     days_seen = []
+    failures = [RuntimeError("made-up failure of a refresh")]
     stop = Event()
+    give_up = Timer(300, stop.set)
 
     def refresh_and_send_a_correction():
+        if failures:
+            raise failures.pop()
         if job.state.last_batch() == len(days_seen):
             follower.refresh()
             days_seen.append([row.event_date.day for row in job.result().collect()])
@@ -62,7 +66,11 @@ def test_a_running_stream_is_followed_until_it_is_asked_to_stop(spark, frame, ou
                 queue.append(frame(EVENT_FEED, deliveries[1:]))
 
     queue.append(frame(EVENT_FEED, deliveries[:1]))
-    run_jobs([job], queue.stream(), stop, {refresh_and_send_a_correction: 0})
+    give_up.start()
+    try:
+        run_jobs([job], queue.stream(), stop, {refresh_and_send_a_correction: 0.2})
+    finally:
+        give_up.cancel()
 
     assert days_seen == [[4], [6]]
     assert not spark.streams.active

@@ -13,7 +13,7 @@ from tests.support.six_orders import write_csv_files
 from tests.support.tables import march, read_csv_folder
 from waybill.operators.kpis import ANALYTICS_COLUMNS
 from waybill.plans.analytics import extract_orders, replace_analytics_table
-from waybill.schemas import COUNT, INTEGER, TEXT
+from waybill.schemas import COUNT, INTEGER, TEXT, TIME
 from waybill.scratch import scratch_folder
 from waybill.session import shuffle_settings
 from waybill.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
@@ -48,6 +48,14 @@ def test_csv_is_read_by_header_name(spark, tmp_path):
         read_csv(spark, str(path), {"price": TEXT})
 
 
+def test_csv_times_must_be_complete_and_without_a_zone(spark, tmp_path):
+    times = {"2025-03-01": march(1), "2025-03-01T10:00:00": march(1, 10), "2025": None, "2025-03-01 10:00:00Z": None}
+    path = tmp_path / "times.csv"
+    path.write_text("text,time\n" + "".join(f"{text},{text}\n" for text in times), encoding="utf-8")
+
+    assert dict(read_csv(spark, str(path), {"text": TEXT, "time": TIME}).collect()) == times
+
+
 def test_a_missing_export_is_named_unless_its_other_name_is_given(spark, tmp_path):
     folder = write_csv_files(tmp_path / "exports")
     Path(folder, "raw_sellers.csv").rename(Path(folder, "vendors.csv"))
@@ -88,6 +96,15 @@ def test_a_queue_hands_out_rows_in_sequence_order_with_bounded_intake(spark, out
     assert queue.last_sequence() == 100
 
 
+def test_a_queue_that_cannot_keep_order_publishes_nothing(spark, out, monkeypatch):
+    monkeypatch.setattr(Files, "set_modified", lambda *_: False)
+    queue = FileQueue(spark, out, {"id": COUNT})
+
+    with pytest.raises(OSError, match="in order"):
+        queue.append(spark.range(1, 9, numPartitions=2))
+    assert queue.last_sequence() == 0
+
+
 def test_kafka_records_keep_their_order_within_a_partition(spark):
     records = spark.sql(
         "SELECT *, timestamp_seconds(0) AS timestamp, CAST('é' AS binary) AS value "
@@ -127,6 +144,16 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, frame
     assert table.superseded_folders() == [f"{out}/changes/batch_id={batch_id}" for batch_id in (0, 1)]
 
 
+def test_a_batch_that_readers_would_never_see_is_refused(spark, frame, out):
+    table, rows = KeyedTable(spark, out, PAIRS, ["key"]), frame(PAIRS, [("a", 1)])
+    table.replace(rows, 3)
+
+    with pytest.raises(ValueError, match="whole copy"):
+        table.write(rows, 3)
+    with pytest.raises(ValueError, match="is past batch 2"):
+        table.write(rows, 2)
+
+
 def test_a_totals_table_counts_a_repeated_batch_once(spark, frame, out):
     table = TotalsTable(spark, out, PAIRS, {"value": "sum"})
     table.batches_per_snapshot = 2

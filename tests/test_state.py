@@ -9,7 +9,7 @@ from waybill.operators.replay import state_after
 from waybill.operators.state import BY_EVENT_TIME, fold_feed
 from waybill.plans.order_state import StateMerge, rebuild_state
 from waybill.schemas import EVENT_FEED
-from waybill.sources.batch_tables import open_order_state
+from waybill.sources.stored import open_feed, open_order_state
 from waybill.sources.tables import read_feed, read_stored_orders
 
 
@@ -52,6 +52,25 @@ def test_merging_in_parts_and_twice_equals_applying_each_event_once(spark, awkwa
     assert_same_rows(merge.state.read().drop("updated_at"), expected)
 
 
+def test_merged_and_rebuilt_state_do_not_overwrite_each_other(spark, frame, out):
+    feed = frame(EVENT_FEED, [event(1, "ORDER_CREATED", march(1))])
+    rebuild_state(feed, f"{out}/rebuilt")
+    StateMerge(spark, f"{out}/merged").merge(feed)
+
+    with pytest.raises(ValueError, match="plain table"):
+        StateMerge(spark, f"{out}/rebuilt").merge(feed)
+    with pytest.raises(ValueError, match="batch by batch"):
+        rebuild_state(feed, f"{out}/merged")
+    assert [open_order_state(spark, f"{out}/{name}/order_state").count() for name in ("rebuilt", "merged")] == [1, 1]
+
+
+def test_a_table_of_another_kind_is_not_taken_for_an_empty_one(spark, awkward_dir):
+    with pytest.raises(ValueError, match="lacks the columns arrival_seq"):
+        open_feed(spark, f"{awkward_dir}/stored_orders.parquet")
+    with pytest.raises(ValueError, match="lacks the columns customer_id"):
+        open_order_state(spark, f"{awkward_dir}/order_events.parquet")
+
+
 def test_status_follows_arrival_unless_asked_otherwise(frame):
     feed = frame(
         EVENT_FEED,

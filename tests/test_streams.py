@@ -235,6 +235,16 @@ def test_expiry_frees_memory_without_losing_or_hiding_anything(spark, frame, out
     assert (woken.status, woken.seller_id, woken.order_purchase_timestamp) == ("DELIVERED", "s", march(1))
 
 
+def test_changing_the_retention_keeps_what_an_order_had(spark, frame, out):
+    queue = FileQueue(spark, f"{out}/queue", MESSAGE)
+    # Periods of five and of ten days both start on 3 March.
+    for days, row in ((5, event(1, "ORDER_CREATED", march(3))), (10, event(2, "SHIPPED_TO_CARRIER", march(4)))):
+        queue.append(frame(MESSAGE, [message(row)]))
+        state = ExpiringStateConsumer(spark, out, Retention(days)).drain(queue.stream())
+
+    assert_same_rows(state.select("status", "order_purchase_timestamp"), [("SHIPPED", march(3))])
+
+
 def test_expiring_state_equals_plain_state_over_the_events_that_come_in_time(spark, small_dir):
     statement = """-- uses: folded_orders
         SELECT * EXCLUDE (replay, extra), extra.last_received_at,

@@ -15,9 +15,9 @@ from waybill.operators.ids import ID_DOMAINS, build_id_maps
 from waybill.operators.kpis import kpi_summary, worst_sellers_first
 from waybill.plans import analytics, backfill, event_log, id_maps, order_state, typed_exports
 from waybill.plans.archive import EventArchive
-from waybill.sources.batch_tables import open_feed, open_order_state
 from waybill.sources.database import Database
 from waybill.sources.exports import Exports, read_csv_exports
+from waybill.sources.stored import open_feed, open_order_state
 from waybill.sources.tables import replace_table
 
 commands = Commands()

@@ -10,8 +10,9 @@ from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, stop_re
 from waybill.operators.messages import feed_from_messages
 from waybill.plans.analytics import REFRESH_INTERVAL_SECONDS
 from waybill.schemas import MESSAGE
-from waybill.sources.batch_tables import open_order_state
+from waybill.sources.files import Files
 from waybill.sources.queues import FileQueue, kafka_stream
+from waybill.sources.stored import open_order_state
 from waybill.streaming import consumers, feed_monitors, order_monitors, seller_monitors
 from waybill.streaming.expiry import ExpiringStateConsumer, Retention
 from waybill.streaming.live import DASHBOARD_INTERVAL_SECONDS, ContinuousAnalytics, LiveSystem
@@ -46,6 +47,8 @@ _INTERVAL = argument("--interval", "seconds between analytics refreshes", type=f
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
         return kafka_stream(spark, options.kafka, options.queue, options.intake)
+    if not options.loop:
+        Files(spark).require([options.queue])
     return FileQueue(spark, options.queue, MESSAGE).stream(options.intake)
 
 

@@ -15,9 +15,10 @@ from waybill.operators.state import DELIVERY_COLUMNS, updated_orders
 from waybill.schemas import COUNT, DATE, ORDER_STATE
 from waybill.scratch import checkpointed
 from waybill.session import run_together
-from waybill.sources.batch_tables import KeyedTable, open_order_state
+from waybill.sources.batch_tables import KeyedTable
 from waybill.sources.csv_files import write_csv
 from waybill.sources.database import Database
+from waybill.sources.stored import open_order_state
 from waybill.sources.tables import replace_table
 
 REFRESH_INTERVAL_SECONDS = 120
@@ -45,7 +46,7 @@ def extract_orders(spark: SparkSession, source: str | Database, table: str = "or
     if isinstance(source, Database):
         schema = {name: ORDER_STATE[name] for name in kpis.ANALYTICS_COLUMNS}
         return checkpointed(source.read(spark, table, schema, split_by=PURCHASE))
-    return open_order_state(spark, source).select(*kpis.ANALYTICS_COLUMNS)
+    return open_order_state(spark, source, kpis.ANALYTICS_COLUMNS).select(*kpis.ANALYTICS_COLUMNS)
 
 
 def replace_analytics_table(

@@ -67,7 +67,7 @@ class EventArchive:
         if not months:
             return
         affected = self.read().where(F.col("event_month").isin(months))
-        kept = checkpointed(affected.join(outranked.selectExpr("held_seq AS arrival_seq"), "arrival_seq", "anti"))
+        kept = checkpointed(affected.join(outranked, F.expr("event_id = held_id AND arrival_seq = held_seq"), "anti"))
         self._write(kept, "overwrite")
         # A dynamic overwrite doesn't touch a month for which it has no rows.
         for month in months - _months(kept):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import parse_time, utc_now
+from waybill.functions.times import parse_time
 from waybill.operators.enrichment import enrich_orders
 from waybill.operators.events import LOG_ORDER, derive_events, with_payload_json
 from waybill.operators.ids import build_id_maps
@@ -17,6 +17,7 @@ from waybill.scratch import scratch_table
 from waybill.session import run_together
 from waybill.sources.csv_files import write_csv
 from waybill.sources.exports import Exports
+from waybill.sources.stored import replace_order_state
 from waybill.sources.tables import replace_table
 
 # Among events of equal time and type the earliest estimate leads; the ids make reruns agree.
@@ -39,10 +40,10 @@ def backfill_state(events: DataFrame, output_dir: str, keep_status: bool = False
     rejected = with_payload_json(checked.where("reject_reason IS NOT NULL"))
     rejected = rejected.select(*LOG_ORDER, "payload_json", "reject_reason")
     accepted = checked.where("reject_reason IS NULL").withColumn("estimated_delivery_date", estimate)
-    state = fold_events(accepted, _REPLAY_POSITION, keep_status=keep_status).withColumn("updated_at", utc_now())
+    state = fold_events(accepted, _REPLAY_POSITION, keep_status=keep_status)
     stored, _ = run_together(
         events.sparkSession,
-        lambda: replace_table(state, f"{output_dir}/order_state"),
+        lambda: replace_order_state(state, output_dir),
         lambda: replace_table(rejected, f"{output_dir}/rejected_events"),
     )
     return stored

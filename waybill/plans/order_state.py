@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import utc_now
 from waybill.operators.events import incomplete_events
 from waybill.operators.state import BY_EVENT_TIME, fold_feed, updated_orders
-from waybill.schemas import EVENT_FEED, STORED_ORDER, TEXT
+from waybill.schemas import EVENT_FEED, TEXT
 from waybill.session import run_together
-from waybill.sources.batch_tables import AppendTable, KeyedTable
-from waybill.sources.tables import replace_table
+from waybill.sources.batch_tables import AppendTable
+from waybill.sources.stored import order_state_table, replace_order_state
 
 
 class StateMerge:
@@ -18,7 +18,7 @@ class StateMerge:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
-        self.state = KeyedTable(spark, f"{output_dir}/order_state", STORED_ORDER, ["order_id"])
+        self.state = order_state_table(spark, output_dir)
         self.skipped = AppendTable(spark, f"{output_dir}/skipped_events", {**EVENT_FEED, "reject_reason": TEXT})
 
     def start_from(self, orders: DataFrame) -> None:
@@ -43,5 +43,4 @@ class StateMerge:
 
 def rebuild_state(feed: DataFrame, output_dir: str, keep_status: bool = False) -> DataFrame:
     """Replace ``order_state`` with the state that the feed gives in event-time order, and return it."""
-    state = fold_feed(feed, position=BY_EVENT_TIME, keep_status=keep_status)
-    return replace_table(state.withColumn("updated_at", utc_now()), f"{output_dir}/order_state")
+    return replace_order_state(fold_feed(feed, position=BY_EVENT_TIME, keep_status=keep_status), output_dir)

@@ -29,7 +29,7 @@ _FUNNEL_STEPS = {
     "reviewed_orders": "review_score",
 }
 
-# Each stage's first and last milestone, and the anomaly of having them the wrong way round.
+# Each stage's first and last milestone, and the anomaly of having them in the wrong order.
 _STAGES = {
     "approval": (PURCHASE, APPROVAL, "approved_before_purchase"),
     "handling": (APPROVAL, CARRIER, "shipped_before_approval"),

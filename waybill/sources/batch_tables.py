@@ -1,8 +1,8 @@
 """Parquet tables that are kept current one numbered batch at a time.
 
 Plain Parquet has no ``MERGE``, so each batch writes only its own rows, to ``changes/batch_id=N``,
-and reading combines the folders. Writing a batch again replaces that one folder, which makes retries
-harmless, and readers skip folders that lack Spark's ``_SUCCESS`` marker. A folder under
+and reading combines the folders. Writing the last batch again replaces that one folder, which makes
+retries harmless, and readers skip folders that lack Spark's ``_SUCCESS`` marker. A folder under
 ``snapshots`` holds the whole table and supersedes everything before it.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import skew_join
-from waybill.schemas import EVENT_FEED, STORED_ORDER, Schema, ddl
+from waybill.schemas import Schema, ddl
 from waybill.sources.files import Files
-from waybill.sources.tables import empty_table
+from waybill.sources.tables import empty_table, write_with_marker
 
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
@@ -70,7 +70,11 @@ class _BatchTable(BatchFolders):
         return rows.selectExpr(*casts, *extra)
 
     def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, batch_id))
+        if self._files.exists(f"{self.path}/_SUCCESS"):
+            raise ValueError(f"{self.path} holds a plain table, to which batches can't be added")
+        if batch_id < max(self.last_batch(), 0):
+            raise ValueError(f"{self.path} is past batch {batch_id}; only its last batch can be written again")
+        write_with_marker(rows, self._folder(kind, batch_id))
 
     def _load(self, kind: str, batches: Iterable[int]) -> DataFrame:
         folders = [self._folder(kind, batch) for batch in batches]
@@ -106,6 +110,8 @@ class KeyedTable(_BatchTable):
 
         Every so often the changes are also merged into a new snapshot, so that reading stays cheap.
         """
+        if self._last_finished(_CHANGES) < batch_id == self._last_finished(_SNAPSHOTS):
+            raise ValueError(f"Batch {batch_id} of {self.path} is a whole copy, so changes need a later batch")
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         self._save(self._conform(rows, deleted), _CHANGES, batch_id)
         snapshot = self._last_finished(_SNAPSHOTS, before=batch_id)
@@ -162,18 +168,3 @@ class TotalsTable(KeyedTable):
     def _totalled(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._measures.items())
         return rows.groupBy(*self.keys).agg(*totals)
-
-
-def open_order_state(spark: SparkSession, path: str) -> DataFrame:
-    """Read order state from a plain Parquet table, or from one that a merge or a stream keeps current."""
-    return _kept_or_plain(KeyedTable(spark, path, STORED_ORDER, ["order_id"]), spark)
-
-
-def open_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read an event feed from a plain Parquet table, or from one that a stream appends to."""
-    return _kept_or_plain(AppendTable(spark, path, EVENT_FEED), spark)
-
-
-def _kept_or_plain(table: AppendTable | KeyedTable, spark: SparkSession) -> DataFrame:
-    Files(spark).require([table.path])
-    return table.read() if table.is_started() else spark.read.schema(ddl(table.schema)).parquet(table.path)

@@ -47,15 +47,15 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def modified(self, path: str) -> int:
-        """A file's modification time, in milliseconds since 1970."""
+        """A file's modification time, in whole seconds since 1970."""
         system, location = self._locate(path)
-        return system.getFileStatus(location).getModificationTime()
+        return system.getFileStatus(location).getModificationTime() // 1000
 
-    def set_modified(self, path: str, epoch_millis: int) -> bool:
+    def set_modified(self, path: str, epoch_seconds: int) -> bool:
         """Set a file's modification time, and tell whether that worked; object stores ignore it."""
         system, location = self._locate(path)
-        system.setTimes(location, epoch_millis, -1)
-        return self.modified(path) == epoch_millis
+        system.setTimes(location, epoch_seconds * 1000, -1)
+        return self.modified(path) == epoch_seconds
 
     def rename(self, path: str, target: str) -> None:
         """Move a file or folder to another path, whose parent folder is made if need be."""

@@ -18,9 +18,10 @@ from waybill.functions.times import utc_time
 from waybill.schemas import TABLES, Schema, ddl
 from waybill.scratch import scratch_folder
 from waybill.sources.files import Files
-from waybill.sources.tables import read_table, table_path
+from waybill.sources.tables import read_table, table_path, write_with_marker
 
 _SEGMENT = "segment-"
+_CLOCK_TICK_SECONDS = 1.1
 _SMALLEST_FILE_BYTES = 256 << 10
 _LARGEST_FILE_BYTES = 64 << 20
 _KAFKA_RECORDS_PER_CORE = 250_000
@@ -61,12 +62,12 @@ class FileQueue:
         that is named after its last stamp.
         """
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-        rows.select(*self._schema).write.parquet(pending)
+        write_with_marker(rows.select(*self._schema), pending)
         # Part numbers are padded to five digits only, so longer names come later.
         names = sorted(self._files.names(pending, "part-"), key=len)
 
         earlier_stamps = [int(segment.rpartition(_SEGMENT)[2]) for segment in self._segments()]
-        start = max([int(time.time() * 1000), *earlier_stamps])
+        start = max([int(time.time()), *earlier_stamps])
         segment = f"{self._path}/{_SEGMENT}{start + len(names)}"
         if all(self._files.set_modified(f"{pending}/{name}", stamp) for stamp, name in enumerate(names, start + 1)):
             self._files.rename(pending, segment)
@@ -75,14 +76,14 @@ class FileQueue:
         return self._read(segment)
 
     def _move_in_turn(self, names: list[str], pending: str, segment: str) -> None:
-        """An object store takes no stamps, but gives a file a new time when it is moved."""
-        newest = 0
+        """An object store takes no stamps, but most give a file a new time when it is moved; that is tried first."""
+        written = self._files.modified(f"{pending}/_SUCCESS")
+        time.sleep(_CLOCK_TICK_SECONDS)
+        self._files.rename(f"{pending}/_SUCCESS", f"{pending}/_MOVED")
+        if self._files.modified(f"{pending}/_MOVED") <= written:
+            raise OSError(f"The file system of {self._path} can't keep files in order of time")
         for name in names:
             self._files.rename(f"{pending}/{name}", f"{segment}/{name}")
-            modified = self._files.modified(f"{segment}/{name}")
-            if modified < newest:
-                raise OSError(f"The file system of {self._path} can't keep files in order of time")
-            newest = modified
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read the queue from its start; a micro-batch takes one file per core unless told otherwise."""

@@ -33,7 +33,12 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*nulls)
 
 
+def write_with_marker(rows: DataFrame, path: str) -> None:
+    """Replace a Parquet folder and finish it with ``_SUCCESS``, even on a cluster that has turned that off."""
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier table at the path, and return the table as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    write_with_marker(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from waybill.functions.times import epoch_seconds, utc_now
 from waybill.operators.joins import skew_join
 from waybill.operators.messages import as_feed, decode_messages, is_applicable
 from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, payload_keys
-from waybill.schemas import COUNT, EVENT, EVENT_FEED, ORDER_STATE, TIME
+from waybill.schemas import COUNT, EVENT, EVENT_FEED, INTEGER, ORDER_STATE, TEXT, TIME
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.streaming.consumers import REJECTED_MESSAGE
 from waybill.streaming.job import StreamJob, computed_once, first_arrivals
@@ -27,7 +27,8 @@ class Retention:
     Event times can't drive expiry, because one sender whose clock is years ahead would expire everything.
     ``days`` is the length of a period, the least time for which an event id is remembered, and the
     greatest age at which an event is still applied. ``grace_days`` is how long a period stays open
-    after its end, for messages whose ``received_at`` is out of order.
+    after its end, for messages whose ``received_at`` is out of order. One that misses this is set
+    aside, and since its id may still be remembered, a later copy is applied but may not be logged.
     """
 
     days: int = 30
@@ -47,9 +48,11 @@ class ExpiringStateConsumer(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, retention: Retention | None = None):
         super().__init__(spark, output_dir)
         self._retention = retention or Retention()
-        patch = {**ORDER_STATE, **dict.fromkeys(PATCH_FLAGS, "boolean"), "period": COUNT, "last_received_at": TIME}
+        # With the length in its key, a period isn't overwritten by another after the retention is changed.
+        period = {"order_id": TEXT, "period": COUNT, "period_days": INTEGER}
+        patch = {**ORDER_STATE, **dict.fromkeys(PATCH_FLAGS, "boolean"), "position": COUNT, "last_received_at": TIME}
         self.event_log = AppendTable(spark, self.table_path("expiring_event_log"), EVENT_FEED)
-        self.periods = KeyedTable(spark, self.table_path("order_periods"), patch, ["order_id", "period"])
+        self.periods = KeyedTable(spark, self.table_path("order_periods"), period | patch, list(period))
         self.set_aside = AppendTable(spark, self.table_path("set_aside_messages"), REJECTED_MESSAGE)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
@@ -68,6 +71,7 @@ class ExpiringStateConsumer(StreamJob):
         orders = patches.agg(
             *combined_patches(),
             *(F.bool_or(flag).alias(flag) for flag in PATCH_FLAGS),
+            F.max("position").alias("position"),
             F.max("received_at").alias("last_received_at"),
         )
         two_periods = F.window("clock", f"{2 * days} days", f"{days} days")
@@ -89,14 +93,14 @@ class ExpiringStateConsumer(StreamJob):
             batch_id,
             {
                 self.event_log: as_feed(unseen, utc_now()),
-                self.periods: orders,
+                self.periods: orders.withColumn("period_days", F.lit(self._retention.days)),
                 self.set_aside: set_aside,
             },
         )
 
     def result(self) -> DataFrame:
         """Order state, with ``is_retired`` true for orders that have been idle too long to be in memory."""
-        periods = self.periods.read().withColumnRenamed("period", "position")
+        periods = self.periods.read()
         idle_days = self._retention.days + self._retention.grace_days
         retired_before = periods.selectExpr(f"max(last_received_at) - INTERVAL {idle_days} DAYS").scalar()
         state = periods.groupBy("order_id").agg(

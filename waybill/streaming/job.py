@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from threading import Event
 from typing import ClassVar
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,22 +146,39 @@ def run_jobs(
 ) -> None:
     """Run jobs side by side until the event is set or, without one, until the source is drained.
 
-    Meanwhile each of the ``followers`` is called whenever its number of seconds has passed, and once
-    more at the end. A job that fails is resumed from its checkpoint, ``restarts`` times in all.
-    However this ends, every job is stopped.
+    A job that fails is resumed from its checkpoint, ``restarts`` times in all, and however this ends,
+    every job is stopped. Meanwhile each of the ``followers`` is called, in a thread of its own, with
+    its number of seconds between calls. Each is called once more at the end, and only a failure of
+    that call is raised.
     """
     followers = followers or {}
-    last_called = dict.fromkeys(followers, time.monotonic())
+    ended = Event()
+    with ThreadPoolExecutor() as pool:
+        for follow, interval in followers.items():
+            pool.submit(inheritable_thread_target(source.sparkSession)(_keep_following), follow, interval, ended)
+        try:
+            _supervise(jobs, source, until, restarts)
+        finally:
+            ended.set()
+    for follow in followers:
+        follow()
+
+
+def _keep_following(follow: Callable[[], None], interval: float, ended: Event) -> None:
+    while not ended.wait(interval):
+        try:
+            follow()
+        except Exception:
+            logger.exception("A refresh failed, and will be tried again in %s seconds", interval)
+
+
+def _supervise(jobs: Sequence[StreamJob], source: DataFrame, until: Event | None, restarts: int) -> None:
     continuous = until is not None
     running: dict[StreamJob, StreamingQuery] = {}
     try:
         for job in jobs:
             running[job] = job.start(source, continuous)
         while running and not (continuous and until.is_set()):
-            for follow, interval in followers.items():
-                if time.monotonic() - last_called[follow] >= interval:
-                    follow()
-                    last_called[follow] = time.monotonic()
             for job, query in list(running.items()):
                 try:
                     if query.awaitTermination(1):
@@ -174,5 +192,3 @@ def run_jobs(
     finally:
         for query in running.values():
             query.stop()
-    for follow in followers:
-        follow()

@@ -11,7 +11,8 @@ from waybill.operators.timelines import PAGE_SIZE, timeline_pages
 from waybill.plans.analytics import DAILY_TABLE, SELLER_TABLE
 from waybill.reports import dashboard
 from waybill.sources.files import Files
-from waybill.streaming.consumers import StateConsumer, TimelineConsumer
+from waybill.sources.stored import open_order_state, order_state_table
+from waybill.streaming.consumers import TimelineConsumer
 
 
 class LivePages:
@@ -21,12 +22,11 @@ class LivePages:
         Files(spark).require([output_dir])
         self._spark = spark
         self._output_dir = output_dir
-        self._state = StateConsumer(spark, output_dir).state
         self._timelines = TimelineConsumer(spark, output_dir)
 
     def summary(self) -> DataFrame:
         """The headline figures."""
-        return kpi_summary(self._state.read())
+        return kpi_summary(self._orders())
 
     def newest_events(self, limit: int = 50) -> DataFrame:
         """The events with the latest times; a limit of 0 gives the whole feed."""
@@ -34,7 +34,7 @@ class LivePages:
 
     def recent_orders(self, limit: int = 50) -> DataFrame:
         """The most recently active orders."""
-        return dashboard.recent_orders(self._state.read(), limit)
+        return dashboard.recent_orders(self._orders(), limit)
 
     def latest_days(self, limit: int = 30) -> DataFrame:
         """The newest rows of the daily KPI table, as of the last analytics refresh."""
@@ -54,9 +54,13 @@ class LivePages:
         entries = dashboard.find_order(self._timelines.entries.read(), order_id)
         on_page = entries.where(F.col("entry_number").between((page - 1) * PAGE_SIZE + 1, page * PAGE_SIZE))
         timeline = timeline_pages(on_page).drop("page_number")
-        tracked = dashboard.find_order(self._state.read(), order_id).join(timeline, "order_id", "left")
+        tracked = dashboard.find_order(self._orders(), order_id).join(timeline, "order_id", "left")
         return tracked.withColumn("events", F.coalesce("events", F.array()))
 
+    def _orders(self) -> DataFrame:
+        kept = order_state_table(self._spark, self._output_dir)
+        return kept.read() if kept.is_started() else open_order_state(self._spark, kept.path)
+
     def _analytics(self, table: str) -> DataFrame:
         path = f"{self._output_dir}/{table}"
         Files(self._spark).require([path])
