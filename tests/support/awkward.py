@@ -19,6 +19,10 @@ _AMOUNTS = [None, Decimal("0.00"), Decimal("0.01"), Decimal("10.00"), Decimal("1
 _TEXTS = [None, "", " padded ", "são", "são", 'a "b", c', "back\\slash\\", "two\nlines\r\n", "📦", "NaN", "#1"]
 _EVENT_TYPES = [*STATUS_BY_EVENT_TYPE, REVIEW_CREATED] * 4 + [REVIEW_ANSWERED, "order_created", "_odd__type ", ""]
 _BROKEN_JSON = [None, "", "{}", "[1, 2]", "null", "7", '{"seller_id": "S-', '{"seller_id": "S-1"} trailing']
+_UNUSUAL_JSON = [
+    '{"seller_id": "S-1", "total_price": "n/a", "seller_id": "S-2", "total_price": 3}',
+    '{"$ref": 1, "/x": {"a": 1, "a": 2}, "review_score": 10000000000, "total_price": 1e30}',
+]
 
 
 class _Draws(Random):
@@ -124,7 +128,7 @@ def _events(draw: _Draws, size: int) -> list[dict]:
             "event_time": draw.maybe(draw.fine_time(), 0.03),
             "event_type": draw.maybe(draw.choice(_EVENT_TYPES), 0.03),
             "order_id": draw.key("T-", 40),
-            "payload_json": draw.choice([json.dumps(draw.payload())] * 60 + _BROKEN_JSON),
+            "payload_json": draw.choice([json.dumps(draw.payload())] * 60 + _BROKEN_JSON + _UNUSUAL_JSON),
         }
         content = draw.choice(events) if events and draw.random() < 0.1 else fresh
         consumed_at = draw.time() + timedelta(milliseconds=draw.choice([0, 250]))

@@ -37,12 +37,12 @@ def valid_time(text) -> datetime | None:
 
 def payload_value(payload_json: str | None, key: str):
     value = (whole_object(payload_json) or {}).get(key)
-    is_number = type(value) in (int, Decimal)
+    fits = type(value) in (int, Decimal) and abs(value) < (10**16 if PAYLOAD[key] == MONEY else 2**31)
     return {
         TEXT: lambda: value if isinstance(value, str) else None,
         TIME: lambda: valid_time(value),
-        MONEY: lambda: Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_number else None,
-        INTEGER: lambda: int(value) if is_number and value % 1 == 0 else None,
+        MONEY: lambda: Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None,
+        INTEGER: lambda: int(value) if fits and value % 1 == 0 else None,
     }[PAYLOAD[key]]()
 
 

@@ -25,6 +25,7 @@ PAYLOADS = [
     '{"seller_id": "a"}{"seller_id": "b"}',
     '{"seller_id": "a"},{"seller_id": "b"}',
     '{"seller_id": "a"}]',
+    '{"seller_id": "a"},{"_end_of_text": "0"}] x',
     '{"seller_id": "a",}',
     "{'seller_id': 'a'}",
     '{"seller_id": "a", "total_price": 12.',

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from waybill.operators.joins import skew_join
+from waybill.operators.joins import join_with_repeats, skew_join, with_placeholders
 from waybill.schemas import COUNT, TEXT
 from waybill.session import session_settings
 
@@ -25,14 +25,34 @@ def test_rows_equal_those_of_a_plain_join(frame, how):
     assert_same_rows(skew_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
-def test_a_busy_key_is_split_although_the_lookup_was_just_grouped_by_it(spark):
-    def largest_task(joined):
-        return max(size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("filler")).collect())
+def test_placeholders_give_the_rows_of_a_left_join(frame):
+    rows = frame({"key": TEXT, "left": COUNT}, [("a", 1), ("b", 2), ("b", 3), (None, 4), (None, 5)])
+    lookup = frame({"key": TEXT, "right": COUNT}, [("a", 6), ("a", 6), ("c", 7), (None, 8)])
 
-    rows = spark.range(0, 30000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "nullif(md5(string(id)), '') AS filler"
-    )
-    totals = rows.groupBy("key").count()
+    joined = join_with_repeats(rows, with_placeholders(lookup, "key", rows), "key")
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
+def largest_task(joined):
+    return max(size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("filler")).collect())
+
+
+@pytest.fixture
+def busy(spark):
+    """Rows of which a third have the same key."""
+    rows = spark.range(0, 30000, numPartitions=8)
+    return rows.selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "nullif(md5(string(id)), '') AS filler")
+
+
+def test_a_busy_key_is_split_although_the_lookup_was_just_grouped_by_it(spark, busy):
+    totals = busy.groupBy("key").count()
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_task(busy.join(totals, "key")) >= 10000
+        assert largest_task(skew_join(busy, totals, "key")) < 3000
+
+
+def test_a_key_that_repeats_in_the_lookup_is_split(spark, busy):
+    rows = spark.range(30000).selectExpr("string(id) AS key")
     with session_settings(spark, AS_IF_LARGE):
-        assert largest_task(rows.join(totals, "key")) >= 10000
-        assert largest_task(skew_join(rows, totals, "key")) < 3000
+        assert largest_task(rows.join(busy, "key", "left")) >= 10000
+        assert largest_task(join_with_repeats(rows, with_placeholders(busy, "key", rows), "key")) < 3000

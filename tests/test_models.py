@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from unittest.mock import MagicMock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from tests.support.tables import event, march, read_rows
+from waybill.models import order_model
 from waybill.models.delivery_effects import adjusted_delivery_days
 from waybill.models.order_risks import DeliveryDays, LateDeliveryRisk, LowReviewRisk
 from waybill.models.seller_forecast import forecast_seller_orders, market_trend
@@ -87,6 +89,19 @@ def test_without_history_every_order_gets_the_same_score(spark, awkward_dir, que
     assert math.isfinite(scores.pop())
 
 
+def test_a_failed_training_leaves_the_earlier_model_in_use(spark, awkward_dir, out, monkeypatch):
+    orders = read_stored_orders(spark, awkward_dir)
+    model = DeliveryDays(spark, out)
+    with pytest.raises(FileNotFoundError, match="No trained model"):
+        model.score(orders)
+    scores = model.backtest(orders, date(2025, 4, 1)).collect()
+
+    monkeypatch.setattr(order_model, "write_with_marker", MagicMock(side_effect=OSError("made-up full disk")))
+    with pytest.raises(OSError, match="full disk"):
+        model.train(orders, date(2026, 1, 1))
+    assert_same_rows(model.score(model.held_out(orders, date(2025, 4, 1))), scores)
+
+
 def test_segments_are_tight_and_numbered_by_volume(spark, large_dir):
     rows = models.seller_segments(spark, large_dir).collect()
     points = np.array([(math.log(row.delivered_orders), row.late_rate, row.avg_delivery_days) for row in rows])

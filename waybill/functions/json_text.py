@@ -2,7 +2,7 @@
 
 Spark's JSON functions are forgiving: they take single quotes and ignore whatever follows
 the first value. Events are only trusted if their text is one whole object, so the text is
-parsed as the first element of an array that must end with a known second element. A bare ``NaN``,
+parsed as the first element of an array that must end with a hash of that text. A bare ``NaN``,
 which some producers write for a missing value, reads as null. Of a key that is given twice, the last
 value counts.
 """
@@ -39,9 +39,10 @@ def _without_nan(text: str) -> str:
 
 def _whole_objects(text: str, object_type: str) -> str:
     """SQL for an array of one element: the parsed object, or null if the text isn't one whole object."""
-    framed = f"""concat('[', {_without_nan(text)}, ',{{"{_END_MARK}":true}}]')"""
+    mark = f"CAST(xxhash64({text}) AS string)"
+    framed = f"""concat('[', {_without_nan(text)}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
     parsed = f"from_json({framed}, 'array<{object_type}>', {_STRICT})"
-    is_whole = f"size(pair) = 2 AND get(pair, 1).{_END_MARK} IS NOT NULL"
+    is_whole = f"size(pair) = 2 AND get(pair, 1).{_END_MARK} = {mark}"
     return f"transform(array({parsed}), pair -> if({is_whole}, get(pair, 0), NULL))"
 
 
@@ -52,7 +53,7 @@ def with_json_values(rows: DataFrame, text: str, fields: Schema, values: Mapping
     They come out of a generator, so the text is parsed once: Catalyst would copy a plain projection
     into every filter on it, until the generated code is too long for the JVM to compile.
     """
-    objects = _whole_objects(text, f"struct<{ddl(fields)}, {_END_MARK} boolean>")
+    objects = _whole_objects(text, f"struct<{ddl(fields)}, {_END_MARK} string>")
     columns = ", ".join(f"{value} AS {name}" for name, value in values.items())
     return rows.selectExpr("*", f"inline_outer(transform({objects}, doc -> if(doc IS NULL, NULL, struct({columns}))))")
 

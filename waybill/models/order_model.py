@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from datetime import date
 from typing import ClassVar
@@ -11,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import skew_join
-from waybill.sources.tables import replace_table
+from waybill.scratch import checkpointed
+from waybill.sources.files import Files
+from waybill.sources.tables import write_with_marker
 
 _FOLDS = 5
+_VERSION = "version-"
 
 
 def log_amount(amount: Column) -> list[Column]:
@@ -49,19 +53,19 @@ class OrderModel(ABC):
         """Features, never null, of what is known about an order when it is scored."""
 
     @abstractmethod
-    def _fit(self, examples: DataFrame) -> None:
-        """Fit on ``features`` and ``label``, and save the result."""
+    def _fit(self, examples: DataFrame, folder: str) -> None:
+        """Fit on ``features`` and ``label``, and save the result in the folder."""
 
     @abstractmethod
-    def _predict(self, orders: DataFrame) -> DataFrame:
-        """Score ``features`` with the saved result."""
+    def _predict(self, orders: DataFrame, folder: str) -> DataFrame:
+        """Score ``features`` with the result saved in the folder."""
 
     def _seller_signal(self) -> Column:
         """The outcome that seller effects are learnt from."""
         return F.col("label")
 
     def train(self, orders: DataFrame, cutoff: date) -> None:
-        """Fit and save the model, replacing an earlier one.
+        """Fit the model and save it as a new version, which scoring takes up once it is complete.
 
         A training order gets its seller's effect from other folds of the orders than its own, so
         that its own outcome doesn't leak into its features.
@@ -70,34 +74,44 @@ class OrderModel(ABC):
             {"signal": self._seller_signal(), "fold": F.expr(f"pmod(xxhash64(order_id), {_FOLDS})")}
         )
         mean = examples.agg(F.avg("signal")).first()[0] or 0.0
-        folds = replace_table(
+        folds = checkpointed(
             examples.where("seller_id IS NOT NULL")
             .groupBy("seller_id", "fold")
-            .agg(F.count("*").alias("orders"), F.sum(F.col("signal") - mean).alias("excess")),
-            f"{self._folder}/seller_folds",
+            .agg(F.count("*").alias("orders"), F.sum(F.col("signal") - mean).alias("excess"))
         )
         other_folds = folds.withColumns(
             {name: F.expr(f"sum({name}) OVER (PARTITION BY seller_id) - {name}") for name in ("orders", "excess")}
         )
         featured = self._with_features(examples, other_folds, on=["seller_id", "fold"])
 
+        version = f"{self._folder}/{_VERSION}{time.time_ns()}"
         training = featured.select("features", "label").persist()
         try:
-            self._fit(training if training.count() else self._uninformed())
+            self._fit(training if training.count() else self._uninformed(), version)
         finally:
             training.unpersist()
+        sellers = folds.groupBy("seller_id").agg(F.sum("orders").alias("orders"), F.sum("excess").alias("excess"))
+        write_with_marker(sellers, f"{version}/sellers")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Score orders with the saved model. Each also gets its true outcome, null while unknown."""
-        folds = self._spark.read.parquet(f"{self._folder}/seller_folds")
-        sellers = folds.groupBy("seller_id").agg(F.sum("orders").alias("orders"), F.sum("excess").alias("excess"))
-        return self._predict(self._with_features(orders, sellers, on=["seller_id"]))
+        version = self._newest_version()
+        sellers = self._spark.read.parquet(f"{version}/sellers")
+        return self._predict(self._with_features(orders, sellers, on=["seller_id"]), version)
 
     def backtest(self, orders: DataFrame, cutoff: date) -> DataFrame:
         """Train on what was known before the cutoff, and score what came after."""
         self.train(orders, cutoff)
         return self.score(self.held_out(orders, cutoff))
 
+    def _newest_version(self) -> str:
+        """The sellers are saved last, so a version that has them is complete."""
+        files = Files(self._spark)
+        for name in reversed(files.names(self._folder, _VERSION)):
+            if files.exists(f"{self._folder}/{name}/sellers/_SUCCESS"):
+                return f"{self._folder}/{name}"
+        raise FileNotFoundError(f"No trained model in {self._folder}")
+
     def _with_features(self, orders: DataFrame, sellers: DataFrame, on: list[str]) -> DataFrame:
         seller_effect = F.expr(f"coalesce(excess / (orders + {self.prior_orders}), 0)")
         features = F.array(*(feature.cast("double") for feature in (seller_effect, *self._features())))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from waybill.functions.delivery import DELIVERY, ESTIMATE, PURCHASE, is_late, valid_review_score
 from waybill.functions.times import elapsed_days, time_literal
 from waybill.models.order_model import OrderModel, log_amount
-from waybill.sources.tables import replace_table
 
 # Payment methods other than the usual credit card; some take days to be approved.
 _PAYMENT_METHODS = ("bank_slip", "debit_card", "voucher", "wallet")
@@ -57,21 +56,21 @@ class DeliveryDays(OrderModel):
     def _features(self) -> list[Column]:
         return _purchase_features()
 
-    def _fit(self, examples: DataFrame) -> None:
+    def _fit(self, examples: DataFrame, folder: str) -> None:
         model = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(examples)
-        model.write().overwrite().save(f"{self._folder}/estimator")
+        model.save(f"{folder}/estimator")
         margins = model.transform(examples).selectExpr(
             f"percentile_approx(label - prediction, array(0.5, {self.kept_share})) AS margins"
         )
-        replace_table(margins, f"{self._folder}/margins")
+        margins.write.parquet(f"{folder}/margins")
 
-    def _predict(self, orders: DataFrame) -> DataFrame:
-        likely, promised = self._spark.read.parquet(f"{self._folder}/margins").first().margins
+    def _predict(self, orders: DataFrame, folder: str) -> DataFrame:
+        likely, promised = self._spark.read.parquet(f"{folder}/margins").first().margins
 
         def days(margin: float) -> Column:
             return F.greatest(F.expm1(F.col("prediction") + margin), F.lit(0.0))
 
-        scored = LinearRegressionModel.load(f"{self._folder}/estimator").transform(orders)
+        scored = LinearRegressionModel.load(f"{folder}/estimator").transform(orders)
         return scored.select(
             "order_id",
             days(likely).alias("predicted_days"),
@@ -90,12 +89,12 @@ class _Risk(OrderModel):
     def _outcome(self) -> Column:
         """The outcome as an integer, null while it is unknown."""
 
-    def _fit(self, examples: DataFrame) -> None:
+    def _fit(self, examples: DataFrame, folder: str) -> None:
         model = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4).fit(examples)
-        model.write().overwrite().save(f"{self._folder}/estimator")
+        model.save(f"{folder}/estimator")
 
-    def _predict(self, orders: DataFrame) -> DataFrame:
-        scored = LogisticRegressionModel.load(f"{self._folder}/estimator").transform(orders)
+    def _predict(self, orders: DataFrame, folder: str) -> DataFrame:
+        scored = LogisticRegressionModel.load(f"{folder}/estimator").transform(orders)
         probability = vector_to_array(F.col("probability"))[1].alias(self.probability_column)
         return scored.select("order_id", probability, self._outcome().alias(self.outcome_column))
 

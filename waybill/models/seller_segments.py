@@ -13,7 +13,7 @@ from waybill.scratch import checkpointed
 
 _COORDINATES = ("ln(delivered_orders)", "late_rate", "avg_delivery_days")
 
-# K-means can settle in a poor optimum, so it starts anew while it leaves more of the variance than this.
+# K-means can settle in a poor optimum. It starts anew if it leaves a segment empty, or more variance than this.
 _ACCEPTED_UNEXPLAINED_SHARE = 0.45
 _MAX_STARTS = 5
 
@@ -44,9 +44,13 @@ def segment_sellers(orders: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
+    def rating(model: KMeansModel) -> tuple[int, float]:
+        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost / total_variance
+
     models = []
     for seed in range(_MAX_STARTS):
         models.append(KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points))
-        if models[-1].summary.trainingCost <= _ACCEPTED_UNEXPLAINED_SHARE * total_variance:
+        if rating(models[-1]) <= (0, _ACCEPTED_UNEXPLAINED_SHARE):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=rating)

@@ -16,8 +16,28 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     grouping by it that follows, quietly puts the whole key into one task. Joining on copies of the
     keys, which Spark doesn't recognise as the same columns, rules that out.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    return _join_on_copies(rows, lookup, [on] if isinstance(on, str) else on, "greatest({0}, {0})", how)
+
+
+def with_placeholders(table: DataFrame, key: str, referring: DataFrame) -> DataFrame:
+    """Give a table an empty row for the null key, and for every key of ``referring`` that it lacks."""
+    known = table.where(f"{key} IS NOT NULL")
+    no_key = table.sparkSession.range(1, numPartitions=1).selectExpr("NULL")
+    lacking = referring.select(key).union(no_key).distinct().join(known.select(key).distinct(), key, "anti")
+    return known.unionByName(lacking, allowMissingColumns=True)
+
+
+def join_with_repeats(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join a lookup made :func:`with_placeholders`, in which a key may repeat any number of times.
+
+    The rows are those of a left join, whose right side Spark can't split. The placeholders make it an
+    inner join, so a busy key is spread on either side. Keys are text that isn't empty.
+    """
+    return _join_on_copies(rows, lookup, [key], "coalesce({0}, '')", "inner")
+
+
+def _join_on_copies(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], copy: str, how: str) -> DataFrame:
     names = [f"_copy_of_{key}" for key in keys]
-    copies = [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)]
+    copies = [f"{copy.format(key)} AS {name}" for key, name in zip(keys, names)]
     joined = rows.selectExpr("*", *copies).join(lookup.selectExpr("*", *copies).drop(*keys), names, how)
     return joined.drop(*names)

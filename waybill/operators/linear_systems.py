@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import skew_join
 from waybill.scratch import scratch_table
 
-# Up to this many unknowns the matrix takes at most 2 MB, and is solved directly.
-MAX_DENSE_UNKNOWNS = 500
+# A system within both bounds is collected and solved directly; its matrix takes at most 72 MB.
+MAX_DENSE_UNKNOWNS = 3000
+_MAX_DENSE_ENTRIES = 250_000
 
 _TOLERANCE = 1e-12
 _MAX_ITERATIONS = 1000
@@ -26,15 +27,17 @@ def solve(coefficients: DataFrame, targets: DataFrame, max_dense: int = MAX_DENS
     ``coefficient``; entries in the same place add up, and none on the diagonal may be zero.
     Equations are named after their unknowns, which are text. ``targets`` has one row per ``unknown``
     and one more column per right-hand side. The result has the same shape and holds the solutions.
+    A large system is solved by iteration, and raises ``ArithmeticError`` if that doesn't converge.
     """
     sides = [name for name in targets.columns if name != "unknown"]
     few = targets.select("unknown", *sides).limit(max_dense + 1).collect()
-    if len(few) > max_dense:
+    entries = coefficients.groupBy("equation", "unknown").sum("coefficient").limit(_MAX_DENSE_ENTRIES + 1).collect()
+    if len(few) > max_dense or len(entries) > _MAX_DENSE_ENTRIES:
         return _solve_sparse(coefficients, targets, sides)
 
     place = {row.unknown: index for index, row in enumerate(few)}
     matrix = np.zeros((len(few), len(few)))
-    for equation, unknown, value in coefficients.groupBy("equation", "unknown").sum("coefficient").collect():
+    for equation, unknown, value in entries:
         matrix[place[equation], place[unknown]] = value
     values = np.array([row[1:] for row in few], dtype=float).reshape(len(few), len(sides))
     solutions = dict(zip(sides, np.linalg.solve(matrix, values).T))

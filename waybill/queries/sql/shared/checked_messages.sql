@@ -5,12 +5,12 @@ SELECT *,
                 THEN 'missing_field'
             WHEN event_time IS NULL THEN 'bad_time'
             WHEN json_type(payload) IS DISTINCT FROM 'OBJECT' THEN 'bad_payload'
-            WHEN (payload ->> 'total_price') IS NOT NULL AND numbers['total_price'] IS NULL
-              OR (payload ->> 'total_freight') IS NOT NULL AND numbers['total_freight'] IS NULL
-              OR (payload ->> 'estimated_delivery_date') IS NOT NULL AND estimate IS NULL
-              OR event_type = 'PAYMENT_APPROVED'
-                 AND (payload ->> 'payment_value') IS NOT NULL AND numbers['payment_value'] IS NULL
-              OR event_type = 'REVIEW_CREATED' AND (payload ->> 'review_score') IS NOT NULL AND review_score IS NULL
+            WHEN 'total_price' IN given_keys AND numbers['total_price'] IS NULL
+              OR 'total_freight' IN given_keys AND numbers['total_freight'] IS NULL
+              OR 'estimated_delivery_date' IN given_keys AND estimate IS NULL
+              OR event_type = 'PAYMENT_APPROVED' AND 'payment_value' IN given_keys AND numbers['payment_value'] IS NULL
+              OR event_type = 'REVIEW_CREATED' AND 'review_score' IN given_keys
+                 AND numbers['review_score']::DOUBLE % 1 IS DISTINCT FROM 0
                 THEN 'bad_value'
        END AS reject_reason
 FROM typed_events

@@ -1,7 +1,7 @@
 -- uses: statuses
 -- The rows of the feed and of the queue, told apart by origin, with their typed payload values.
 WITH bodies AS (
-    SELECT *, try_cast(replace(body, ': NaN', ': null') AS JSON) AS message FROM order_messages
+    SELECT *, try_cast(regexp_replace(body, '":\s*NaN', '": null', 'g') AS JSON) AS message FROM order_messages
 ), arrivals AS (
     SELECT 'feed' AS origin, arrival_seq AS seq, consumed_at, NULL::JSON AS message,
            event_id, event_time, event_type, order_id, payload_json
@@ -14,13 +14,18 @@ WITH bodies AS (
     FROM bodies
 ), entries AS (
     SELECT *, try_cast(payload_json AS JSON) AS payload,
-           [key FOR key IN json_keys(payload) IF json_type(payload -> key) = 'VARCHAR'] AS text_keys,
-           [key FOR key IN json_keys(payload)
-                IF json_type(payload -> key) IN ('BIGINT', 'UBIGINT', 'DOUBLE')] AS number_keys
+           list_reverse(json_keys(payload)) AS keys_backwards,
+           list_reverse(payload -> '$.*') AS values_backwards,
+           [{key: key, value: values_backwards[list_position(keys_backwards, key)]}
+            FOR key IN list_distinct(keys_backwards)] AS last_entries
     FROM arrivals
 ), kinds AS (
-    SELECT *, map(text_keys, [payload ->> key FOR key IN text_keys]) AS texts,
-           map(number_keys, [payload ->> key FOR key IN number_keys]) AS numbers
+    SELECT *,
+           [e.key FOR e IN last_entries IF json_type(e.value) <> 'NULL'] AS given_keys,
+           map_from_entries([(e.key, e.value ->> '$') FOR e IN last_entries
+                             IF json_type(e.value) = 'VARCHAR']) AS texts,
+           map_from_entries([(e.key, e.value ->> '$') FOR e IN last_entries
+                             IF json_type(e.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')]) AS numbers
     FROM entries
 )
 SELECT kinds.*, lifecycle_status, coalesce(lifecycle_status, 'EVENT_RECEIVED') AS status,
@@ -33,5 +38,6 @@ SELECT kinds.*, lifecycle_status, coalesce(lifecycle_status, 'EVENT_RECEIVED') A
        try_cast(numbers['total_price'] AS DECIMAL(18, 2)) AS total_price,
        try_cast(numbers['total_freight'] AS DECIMAL(18, 2)) AS total_freight,
        try_cast(numbers['payment_value'] AS DECIMAL(18, 2)) AS payment_value,
-       CASE WHEN numbers['review_score']::DOUBLE % 1 = 0 THEN numbers['review_score']::INT END AS review_score
+       CASE WHEN numbers['review_score']::DOUBLE % 1 = 0
+            THEN try_cast(numbers['review_score'] AS INT) END AS review_score
 FROM kinds LEFT JOIN statuses USING (event_type)

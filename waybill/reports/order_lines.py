@@ -41,7 +41,7 @@ def category_scorecard(exports: Exports) -> DataFrame:
         F.min("product_category_name_english").alias("product_category")
     )
     categories = (
-        exports.products.join(names, "product_category_name")
+        skew_join(exports.products, names, "product_category_name")
         .groupBy("product_id")
         .agg(F.min("product_category").alias("product_category"))
     )
