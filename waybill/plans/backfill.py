@@ -38,7 +38,7 @@ def backfill_state(events: DataFrame, output_dir: str, keep_status: bool = False
     )
     checked = events.withColumn("reject_reason", reject_reason)
     rejected = with_payload_json(checked.where("reject_reason IS NOT NULL"))
-    rejected = rejected.select(*LOG_ORDER, "payload_json", "reject_reason")
+    rejected = rejected.select(*LOG_ORDER, "payload_json", "reject_reason").hint("rebalance")
     accepted = checked.where("reject_reason IS NULL").withColumn("estimated_delivery_date", estimate)
     state = fold_events(accepted, _REPLAY_POSITION, keep_status=keep_status)
     stored, _ = run_together(

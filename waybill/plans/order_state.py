@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import utc_now
 from waybill.operators.events import incomplete_events
 from waybill.operators.state import BY_EVENT_TIME, fold_feed, updated_orders
-from waybill.schemas import EVENT_FEED, TEXT
+from waybill.schemas import EVENT_FEED
 from waybill.session import run_together
-from waybill.sources.batch_tables import AppendTable
+from waybill.sources.batch_tables import RejectTable
 from waybill.sources.stored import order_state_table, replace_order_state
 
 
@@ -19,7 +19,7 @@ class StateMerge:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self.state = order_state_table(spark, output_dir)
-        self.skipped = AppendTable(spark, f"{output_dir}/skipped_events", {**EVENT_FEED, "reject_reason": TEXT})
+        self.skipped = RejectTable(spark, f"{output_dir}/skipped_events", EVENT_FEED)
 
     def start_from(self, orders: DataFrame) -> None:
         """Store a copy of existing order state as batch 0."""

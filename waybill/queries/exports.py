@@ -92,7 +92,7 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the exported times that give no event because they are unreadable."""
     times = export_quality.unreadable_event_times(read_export_tables(spark, data_dir))
-    return replace_table(times, scratch_folder(spark, "dropped-event-times"))
+    return replace_table(times.hint("rebalance"), scratch_folder(spark, "dropped-event-times"))
 
 
 def export_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

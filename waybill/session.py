@@ -37,6 +37,11 @@ def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that grows on demand has few cores at first, so a setting counts too."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
+
+
 def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """Enough shuffle partitions for an input of this size, unless the session has chosen a number.
 

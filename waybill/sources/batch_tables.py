@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import skew_join
-from waybill.schemas import Schema, ddl
+from waybill.schemas import TEXT, Schema, ddl
 from waybill.sources.files import Files
 from waybill.sources.tables import empty_table, write_with_marker
 
@@ -96,6 +96,17 @@ class AppendTable(_BatchTable):
         return self._load(_CHANGES, self._finished(_CHANGES, before, after)).select(*self.schema)
 
 
+class RejectTable(AppendTable):
+    """A table of the rows that a job couldn't use, each with its ``reject_reason``."""
+
+    def __init__(self, spark: SparkSession, path: str, source_schema: Schema):
+        super().__init__(spark, path, {**source_schema, "reject_reason": TEXT})
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rejects. They are few and scattered, so they are gathered into few files."""
+        super().write(rows.hint("rebalance"), batch_id)
+
+
 class KeyedTable(_BatchTable):
     """A table with one row per key, in which a batch inserts, replaces and deletes rows."""
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waybill.functions.times import utc_time
 from waybill.schemas import TABLES, Schema, ddl
 from waybill.scratch import scratch_folder
+from waybill.session import parallelism
 from waybill.sources.files import Files
 from waybill.sources.tables import read_table, table_path, write_with_marker
 
@@ -87,7 +88,7 @@ class FileQueue:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read the queue from its start; a micro-batch takes one file per core unless told otherwise."""
-        intake = files_per_batch or self._spark.sparkContext.defaultParallelism
+        intake = files_per_batch or parallelism(self._spark)
         reader = self._spark.readStream.schema(ddl(self._schema)).option("maxFilesPerTrigger", intake)
         return reader.parquet(f"{self._path}/{_SEGMENT}*")
 
@@ -99,8 +100,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int
     micro-batches and not larger ones.
     """
     size = Files(spark).total_size(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, size // (min_batches * _SMALLEST_FILE_BYTES)))
+    files_per_batch = max(1, min(parallelism(spark), size // (min_batches * _SMALLEST_FILE_BYTES)))
     file_count = max(min_batches * files_per_batch, math.ceil(size / _LARGEST_FILE_BYTES))
     queue = FileQueue(spark, scratch_folder(spark, name), TABLES[name])
     queue.append(read_table(spark, data_dir, name).repartitionByRange(file_count, queue.sequence))
@@ -110,7 +110,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int
 def kafka_stream(spark: SparkSession, servers: str, topic: str, records_per_batch: int | None = None) -> DataFrame:
     """Read a topic from its start as messages. Spark's Kafka connector must be on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    intake = records_per_batch or _KAFKA_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    intake = records_per_batch or _KAFKA_RECORDS_PER_CORE * parallelism(spark)
     return kafka_messages(spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=intake).load())
 
 

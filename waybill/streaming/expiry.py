@@ -11,9 +11,8 @@ from waybill.functions.times import epoch_seconds, utc_now
 from waybill.operators.joins import skew_join
 from waybill.operators.messages import as_feed, decode_messages, is_applicable
 from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, payload_keys
-from waybill.schemas import COUNT, EVENT, EVENT_FEED, INTEGER, ORDER_STATE, TEXT, TIME
-from waybill.sources.batch_tables import AppendTable, KeyedTable
-from waybill.streaming.consumers import REJECTED_MESSAGE
+from waybill.schemas import COUNT, EVENT, EVENT_FEED, INTEGER, MESSAGE, ORDER_STATE, TEXT, TIME
+from waybill.sources.batch_tables import AppendTable, KeyedTable, RejectTable
 from waybill.streaming.job import StreamJob, computed_once, first_arrivals
 
 TOO_LATE = "too_late"
@@ -53,7 +52,7 @@ class ExpiringStateConsumer(StreamJob):
         patch = {**ORDER_STATE, **dict.fromkeys(PATCH_FLAGS, "boolean"), "position": COUNT, "last_received_at": TIME}
         self.event_log = AppendTable(spark, self.table_path("expiring_event_log"), EVENT_FEED)
         self.periods = KeyedTable(spark, self.table_path("order_periods"), period | patch, list(period))
-        self.set_aside = AppendTable(spark, self.table_path("set_aside_messages"), REJECTED_MESSAGE)
+        self.set_aside = RejectTable(spark, self.table_path("set_aside_messages"), MESSAGE)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         days = self._retention.days
@@ -76,7 +75,7 @@ class ExpiringStateConsumer(StreamJob):
         )
         two_periods = F.window("clock", f"{2 * days} days", f"{days} days")
         return {
-            "messages": messages.select(*REJECTED_MESSAGE, *EVENT, F.unix_seconds(period.start).alias("period")),
+            "messages": messages.select(*self.set_aside.schema, *EVENT, F.unix_seconds(period.start).alias("period")),
             "firsts": first_arrivals(events, "message_seq", "event_id", two_periods),
             "orders": orders.withColumn("period", F.unix_seconds("window.start")).drop("window"),
         }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.json_text import json_object
 from waybill.functions.times import utc_now
-from waybill.operators.kpis import kpi_summary
+from waybill.operators.kpis import ANALYTICS_COLUMNS, kpi_summary
 from waybill.operators.state import fold_feed
 from waybill.plans.analytics import DAILY_TABLE, REFRESH_INTERVAL_SECONDS, refresh_analytics
 from waybill.reports.dashboard import newest_events, recent_orders
@@ -35,7 +35,8 @@ class AnalyticsFollower:
         """Replace all analytics outputs to match the whole state, unless it hasn't changed."""
         batch_id = self._state.last_batch()
         if batch_id != self._refreshed_batch:
-            refresh_analytics(self._state.read(before=batch_id + 1), self._output_dir)
+            orders = self._state.read(before=batch_id + 1).select(*ANALYTICS_COLUMNS)
+            refresh_analytics(checkpointed(orders), self._output_dir)
             self._refreshed_batch = batch_id
 
 
