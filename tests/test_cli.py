@@ -124,6 +124,11 @@ def test_a_missing_input_ends_the_command_before_any_output(waybill, folder, lin
     assert not (folder / "never").exists()
 
 
+def test_a_merge_keeps_out_of_a_streams_folder(waybill):
+    with pytest.raises(SystemExit, match="belongs to a stream"):
+        waybill("merge-events @/live/live_feed @/live")
+
+
 def test_a_looping_consumer_ends_in_order_on_an_interrupt(spark, waybill, out, monkeypatch):
     def interrupt_soon(number, handler):
         if number == signal.SIGINT:

@@ -120,6 +120,22 @@ def test_a_consumer_may_start_before_the_publisher_and_reads_each_message_once(s
     assert_same_rows(job.result().select("status", "review_score"), [("DELIVERED", 4)])
 
 
+def test_a_consumer_continues_stored_state_across_a_restart(spark, frame, awkward_dir, out):
+    read_stored_orders(spark, awkward_dir).write.parquet(f"{out}/past")
+    events = [
+        event(1, "ORDER_CREATED", march(1), "T-2", seller_id="other", customer_id="c"),
+        event(2, "ORDER_CREATED", march(2), "new"),
+        event(3, "PAYMENT_APPROVED", march(3), "T-2"),
+        event(4, "REVIEW_CREATED", march(4), "T-4", review_score=2),
+    ]
+    queue = FileQueue(spark, f"{out}/queue", MESSAGE)
+    for part in (events[:2], events[2:]):
+        queue.append(frame(MESSAGE, [message(row) for row in part]))
+        state = consumers.StateConsumer(spark, out, start_from=f"{out}/past").drain(queue.stream())
+
+    assert_same_rows(state.drop("updated_at"), by_hand.apply_events(events, read_rows(awkward_dir, "stored_orders")))
+
+
 def test_replaying_the_exports_through_the_queue_applies_their_log_in_order(spark, awkward_dir):
     def is_accepted(row):
         estimate = json.loads(row["payload_json"]).get("estimated_delivery_date")

@@ -41,6 +41,7 @@ _SUBSCRIPTION = (
     argument("--kafka", "bootstrap servers to read the topic from", metavar="SERVERS"),
     argument("--intake", "most files, or Kafka records, in one micro-batch", type=int),
 )
+_START_FROM = argument("--start-from", "folder of order state from before the queue began; give it on every run")
 _INTERVAL = argument("--interval", "seconds between analytics refreshes", type=float, default=REFRESH_INTERVAL_SECONDS)
 
 
@@ -64,10 +65,10 @@ def decode_feed(spark: SparkSession, options: Namespace) -> None:
     consumers.FeedDecoder(spark, options.output).run(_messages(spark, options), stop_request(options))
 
 
-@commands(*_SUBSCRIPTION, KEEP_STATUS)
+@commands(*_SUBSCRIPTION, KEEP_STATUS, _START_FROM)
 def consume_state(spark: SparkSession, options: Namespace) -> None:
     """Log each event once and keep one current row per order."""
-    job = consumers.StateConsumer(spark, options.output, options.keep_status)
+    job = consumers.StateConsumer(spark, options.output, options.keep_status, options.start_from)
     job.run(_messages(spark, options), stop_request(options))
 
 
@@ -86,12 +87,14 @@ def consume_timelines(spark: SparkSession, options: Namespace) -> None:
 
 @commands(
     *_SUBSCRIPTION,
+    KEEP_STATUS,
+    _START_FROM,
     _INTERVAL,
     argument("--dashboard-interval", "seconds between snapshots", type=float, default=DASHBOARD_INTERVAL_SECONDS),
 )
 def live(spark: SparkSession, options: Namespace) -> None:
     """Run the state and timeline consumers, with the analytics and dashboard snapshots following them."""
-    system = LiveSystem(spark, options.output)
+    system = LiveSystem(spark, options.output, options.keep_status, options.start_from)
     system.run(_messages(spark, options), stop_request(options), options.interval, options.dashboard_interval)
 
 

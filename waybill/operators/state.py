@@ -108,10 +108,20 @@ def combined_patches(columns: Sequence[str] = STATE_COLUMNS, keep_status: bool =
 
 
 def fold_events(
-    events: DataFrame, position: str, columns: Sequence[str] = STATE_COLUMNS, keep_status: bool = False
+    events: DataFrame,
+    position: str,
+    columns: Sequence[str] = STATE_COLUMNS,
+    keep_status: bool = False,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Order state from a table or stream of events that hold their payload values as columns."""
-    patches = as_patches(events, position, columns)
+    """Order state from a table or stream of events that hold their payload values as columns.
+
+    Rows of ``stored`` state count as older than every event, whose position must then be a number.
+    """
+    patches = as_patches(events, position, columns).select("order_id", *columns, *PATCH_FLAGS, "position")
+    if stored is not None:
+        as_patch = [*(f"true AS {flag}" for flag in PATCH_FLAGS), f"{_BEFORE_ANY_ARRIVAL} AS position"]
+        patches = patches.unionByName(stored.selectExpr("order_id", *columns, *as_patch))
     return patches.groupBy("order_id").agg(*combined_patches(columns, keep_status))
 
 
@@ -129,9 +139,5 @@ def fold_feed(
 def updated_orders(stored: DataFrame, feed: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """The new row of every order that the feed touches, when it is applied on top of stored state."""
     events = with_payload_values(complete_events(feed), *payload_keys(columns))
-    arrived = as_patches(events, BY_ARRIVAL, columns).select("order_id", *columns, *PATCH_FLAGS, "position")
     touched = complete_events(feed).select("order_id").distinct()
-    known = stored.join(touched, "order_id", "semi").selectExpr(
-        "order_id", *columns, *(f"true AS {flag}" for flag in PATCH_FLAGS), f"{_BEFORE_ANY_ARRIVAL} AS position"
-    )
-    return known.unionByName(arrived).groupBy("order_id").agg(*combined_patches(columns))
+    return fold_events(events, BY_ARRIVAL, columns, stored=stored.join(touched, "order_id", "semi"))

@@ -10,6 +10,7 @@ from waybill.operators.state import BY_EVENT_TIME, fold_feed, updated_orders
 from waybill.schemas import EVENT_FEED
 from waybill.session import run_together
 from waybill.sources.batch_tables import RejectTable
+from waybill.sources.files import Files
 from waybill.sources.stored import order_state_table, replace_order_state
 
 
@@ -17,6 +18,8 @@ class StateMerge:
     """An order state table into which batches of newly arrived events are upserted."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
+        if Files(spark).exists(f"{output_dir}/_checkpoints"):
+            raise ValueError(f"{output_dir} belongs to a stream, whose next batch would undo a merge")
         self._spark = spark
         self.state = order_state_table(spark, output_dir)
         self.skipped = RejectTable(spark, f"{output_dir}/skipped_events", EVENT_FEED)

@@ -83,8 +83,8 @@ def _panel(name: str, rows: DataFrame, rank: str) -> DataFrame:
 class LiveSystem:
     """The state and timeline subscribers of one message stream, each with its own saved progress."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.state_side = StateConsumer(spark, output_dir)
+    def __init__(self, spark: SparkSession, output_dir: str, keep_status: bool = False, start_from: str | None = None):
+        self.state_side = StateConsumer(spark, output_dir, keep_status, start_from)
         self.timeline_side = TimelineConsumer(spark, output_dir)
         self.analytics = AnalyticsFollower(self.state_side.state, output_dir)
         self.dashboard = DashboardPublisher(spark, self.state_side.state, self.timeline_side.feed, output_dir)
