@@ -1,4 +1,8 @@
-WITH children AS (
+WITH foreign_keys(child_table, child_column) AS (
+    VALUES ('raw_items', 'order_id'), ('raw_payments', 'order_id'), ('raw_reviews', 'order_id'),
+           ('raw_orders', 'customer_id'), ('raw_items', 'seller_id'), ('raw_items', 'product_id'),
+           ('raw_products', 'product_category_name')
+), children AS (
     SELECT 'raw_items' AS child_table, 'order_id' AS child_column, order_id AS id FROM raw_items
     UNION ALL SELECT 'raw_payments', 'order_id', order_id FROM raw_payments
     UNION ALL SELECT 'raw_reviews', 'order_id', order_id FROM raw_reviews
@@ -13,11 +17,13 @@ WITH children AS (
     UNION ALL SELECT 'product_id', product_id, count(*) FROM raw_products GROUP BY ALL
     UNION ALL SELECT 'product_category_name', product_category_name, count(*) FROM raw_translations GROUP BY ALL
 )
-SELECT child_table, child_column, count(*) AS child_rows,
+SELECT child_table, child_column, count(is_filled) AS child_rows,
        count(*) FILTER (NOT is_filled) AS blank_rows,
        count(*) FILTER (is_filled AND matches IS NULL) AS orphan_rows,
        count(*) FILTER (is_filled AND matches > 1) AS ambiguous_rows,
        count(DISTINCT id) FILTER (is_filled AND matches IS NULL) AS orphan_keys
-FROM (SELECT *, coalesce(regexp_matches(id, '[^\s\pZ]'), false) AS is_filled FROM children)
+FROM foreign_keys
+LEFT JOIN (SELECT *, coalesce(regexp_matches(id, '[^\s\pZ]'), false) AS is_filled FROM children)
+    USING (child_table, child_column)
 LEFT JOIN parents USING (child_column, id)
 GROUP BY ALL
