@@ -57,6 +57,15 @@ class Files:
         system.setTimes(location, epoch_seconds * 1000, -1)
         return self.modified(path) == epoch_seconds
 
+    def write(self, path: str, content: bytes) -> None:
+        """Make a small file, which must not exist yet."""
+        system, location = self._locate(path)
+        stream = system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, path: str, target: str) -> None:
         """Move a file or folder to another path, whose parent folder is made if need be."""
         system, location = self._locate(target)
