@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.bpe import encode_and_decode
+from waybill.llm.decontamination import find_contamination
+from waybill.llm.documents import in_fold
 from waybill.llm.exact_dedup import find_exact_copies
+from waybill.llm.html_extraction import extract_main_text
+from waybill.llm.language_model import score_texts, train_language_model
 from waybill.llm.line_dedup import remove_repeated_lines
-from waybill.llm.tables import read_corpus_table
+from waybill.llm.near_dedup import find_near_copies
+from waybill.llm.quality import document_statistics, fit_quality_model, score_quality
+from waybill.llm.substring_dedup import remove_repeated_strings
+from waybill.llm.tables import has_held_out_label, read_corpus_table, read_training_labels
 from waybill.llm.token_counts import count_tokens
 from waybill.llm.vocabulary import tokenizer_path
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
+LEAST_QUALITY_SCORE = 0.3
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +29,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), window_lines=3)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and whether it overflows a context of 2,048."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -28,6 +47,20 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learnt without the labels of a held-out fifth."""
+    statistics = document_statistics(read_corpus_table(spark, data_dir, "documents"))
+    model = fit_quality_model(statistics, read_training_labels(spark, data_dir))
+    predicted = (F.col("score") >= LEAST_QUALITY_SCORE).cast("int").alias("predicted")
+    return score_quality(statistics, model).select("doc_id", has_held_out_label().alias("held_out"), "score", predicted)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies, and whether it is the one that stays."""
     return find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
@@ -42,3 +75,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 between five-word shingles."""
+    return find_near_copies(read_corpus_table(spark, data_dir, "documents"), threshold=0.85, shingle_words=5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of the benchmark, and from which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of all but a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out), order=3)
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )

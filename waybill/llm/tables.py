@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from waybill.llm.documents import in_fold
 from waybill.sources.tables import table_path
 
 
@@ -14,3 +15,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def has_held_out_label() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels are kept for measuring accuracy."""
+    return in_fold(5, 0)
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that aren't held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(~has_held_out_label())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waybill.llm.arrays import bounds_of, stretches
+from waybill.llm.arrays import bounds_of, run_bounds, run_heads, stretches
 from waybill.llm.documents import whole_text
 from waybill.scratch import scratch_folder
 from waybill.sources.files import Files
@@ -94,6 +94,22 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([as_batch(work(group), schema)]), ddl)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup rows sorted by integer keys into batches of whole groups, each with its groups' bounds.
+
+    For many small groups this is much faster than ``applyInArrow``. The caller bounds the groups.
+    """
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        bounds = run_bounds(run_heads(*(rows[key].to_numpy() for key in keys)))
+        if len(bounds) > 2:
+            yield rows[: bounds[-2]], bounds[:-1]
+        unfinished = rows[bounds[-2] :] if len(rows) else None
+    if unfinished is not None:
+        yield unfinished, np.array([0, len(unfinished)])
+
+
 def slabs(batches: Iterable[pa.RecordBatch], slab_bytes: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column."""
     for batch in batches:
