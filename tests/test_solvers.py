@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from waybill.operators.components import connected_components
-from waybill.operators.linear_systems import solve
-from waybill.schemas import TEXT
+from waybill.operators.linear_systems import absorption
+from waybill.schemas import COUNT, TEXT
 
 
 def test_components_follow_long_chains_and_large_stars(frame):
@@ -22,15 +22,28 @@ def test_components_follow_long_chains_and_large_stars(frame):
     assert roots == {node: root for node, root in expected.items() if node != root}
 
 
-@pytest.mark.parametrize("max_dense", [100, 0], ids=["direct", "iterative"])
-def test_equations_that_are_not_symmetric_are_solved(frame, max_dense):
-    names = ["a", "b", "c"]
-    matrix = np.array([[1000.0, -999.0, 0.0], [-3.0, 4.0, -1.0], [0.0, -1.0, 2.0]])
-    entries = [(names[i], names[j], value / 2) for (i, j), value in np.ndenumerate(matrix) if value] * 2
-    coefficients = frame({"equation": TEXT, "unknown": TEXT, "coefficient": "double"}, entries)
-    targets = frame({"unknown": TEXT, "x": "double", "zero": "double"}, [("a", 0, 0), ("b", 0, 0), ("c", 1, 0)])
+MOVES = {"state": COUNT, "next_state": COUNT, "ends_well": "boolean", "weight": COUNT}
 
-    found = sorted(solve(coefficients, targets, max_dense).collect())
 
-    assert [row.x for row in found] == pytest.approx(np.linalg.solve(matrix, [0, 0, 1]), abs=1e-9)
-    assert [row.zero for row in found] == [0, 0, 0]
+def long_chain():
+    onward = [(state, state + 1, False, 999) for state in range(3199)]
+    return [*onward, *((state, None, False, 1) for state in range(0, 3199, 7)), (3199, None, True, 1)]
+
+
+def hub_and_loops():
+    spokes = [move for state in range(2, 3200) for move in ((0, state, False, 1), (state, 0, False, state))]
+    return [*spokes, (0, 0, False, 10**6), (0, 1, False, 9000), (1, 0, False, 2), (1, None, True, 3), (5, None, False, 1)]
+
+
+@pytest.mark.parametrize("chain", [long_chain, hub_and_loops])
+def test_absorption_matches_a_direct_solution(frame, chain):
+    matrix, targets = np.zeros((3200, 3200)), np.zeros((3200, 2))
+    for state, next_state, ends_well, weight in chain():
+        matrix[state, state] += weight
+        targets[state] += weight * ends_well, weight
+        if next_state is not None:
+            matrix[state, next_state] -= weight
+
+    found = np.array(sorted(absorption(frame(MOVES, chain())).collect()))
+
+    assert found[:, 1:] == pytest.approx(np.linalg.solve(matrix, targets), rel=1e-9)

@@ -2,12 +2,13 @@
 
 Delivery days are fitted as the overall mean plus a seller's effect plus a state's effect, by ridge
 regression. Orders are first reduced to one *cell* per seller and state, which holds all that the
-normal equations need.
+normal equations need. A seller's effect follows from those of the states, so only the states'
+equations are solved, by conjugate gradients with one pass over the cells per step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.delivery import time_if
@@ -15,31 +16,22 @@ from waybill.functions.payload import with_payload_values
 from waybill.functions.times import calendar_days
 from waybill.operators.events import complete_events
 from waybill.operators.joins import skew_join
-from waybill.operators.linear_systems import solve
+from waybill.operators.linear_systems import conjugate_gradients
 from waybill.operators.state import BY_ARRIVAL, as_patches, combined_patches
 from waybill.scratch import scratch_table
 from waybill.vocabulary import DELIVERED_TO_CUSTOMER, ORDER_CREATED
 
-# Up to this many states, the sellers are eliminated and only the states' equations are solved.
-MAX_STATES_FOR_ELIMINATION = 200
-
 _FACTORS = ["seller_id", "customer_state"]
 
 
-def adjusted_delivery_days(
-    feed: DataFrame, penalty: float = 5.0, max_states: int = MAX_STATES_FOR_ELIMINATION
-) -> DataFrame:
+def adjusted_delivery_days(feed: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Per seller and per state: its orders, their plain mean days, and the overall mean plus its effect."""
+    if not penalty > 0:
+        raise ValueError(f"Only a positive penalty makes the effects unique, got {penalty}")
     cells = scratch_table(_cells(feed))
     mean = cells.selectExpr("sum(days) / sum(orders)").first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("days") - mean * F.col("orders"))
-    states = [row[0] for row in cells.select("customer_state").distinct().limit(max_states + 1).collect()]
-    if 0 < len(states) <= max_states:
-        state_effects = _state_effects_by_elimination(cells, states, penalty)
-    else:
-        state_effects = _state_effects_from_all_equations(cells, penalty)
-
-    fitted = skew_join(cells, state_effects.toDF("customer_state", "state_effect"), "customer_state")
+    fitted = skew_join(cells, _state_effects(cells, penalty).toDF("customer_state", "state_effect"), "customer_state")
 
     def report(kind: str, factor: str, effect: str) -> DataFrame:
         return fitted.groupBy(F.lit(kind).alias("factor_kind"), F.col(factor).alias("factor_value")).agg(
@@ -63,40 +55,19 @@ def _cells(feed: DataFrame) -> DataFrame:
     return cells.agg(F.count("*").alias("orders"), F.sum(calendar_days("created_at", "delivered_at")).alias("days"))
 
 
-def _state_effects_by_elimination(cells: DataFrame, states: list[str], penalty: float) -> DataFrame:
-    """A seller's effect follows from those of the states, and substituting it leaves one equation per state."""
-    seller = "OVER (PARTITION BY seller_id)"
-    coupled = cells.selectExpr(
-        "*",
-        f"orders / (sum(orders) {seller} + {penalty}D) AS share",
-        f"sum(excess) {seller} AS seller_excess",
-        f"map_from_entries(collect_list(struct(customer_state, orders)) {seller}) AS orders_by_state",
-    )
-    couplings = ", ".join(f"-sum(share * coalesce(orders_by_state[states[{i}]], 0))" for i in range(len(states)))
-    equations = scratch_table(
-        coupled.withColumn("states", F.lit(states))
-        .groupBy(F.col("customer_state").alias("equation"))
-        .agg(
-            F.expr(f"sum(orders) + {penalty}D AS own_weight"),
-            F.expr("sum(excess - share * seller_excess) AS effect"),
-            F.map_from_arrays(F.lit(states), F.expr(f"array({couplings})")).alias("couplings"),
-        )
-    )
-    coefficients = equations.selectExpr("equation", "explode(couplings) AS (unknown, coefficient)").union(
-        equations.select("equation", "equation", "own_weight")
-    )
-    return solve(coefficients, equations.selectExpr("equation AS unknown", "effect"))
+def _state_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    cells = cells.withColumnRenamed("customer_state", "unknown")
 
+    def left_by_sellers(amounts: DataFrame, *more: Column) -> DataFrame:
+        """Per state, what is ``left`` of the cells' ``amount`` once each seller's effect has been fitted to it."""
+        sellers = amounts.groupBy("seller_id").agg(F.expr(f"sum(amount) / (sum(orders) + {penalty}D) AS effect"))
+        states = skew_join(amounts, sellers, "seller_id").groupBy("unknown")
+        return states.agg(F.expr("sum(amount - orders * effect) AS left"), *more)
 
-def _state_effects_from_all_equations(cells: DataFrame, penalty: float) -> DataFrame:
-    """One sparse equation per seller and per state, with two entries per cell."""
-    seller, state = "'seller:' || seller_id", "'state:' || customer_state"
-    links = cells.selectExpr("*", f"stack(2, {seller}, {state}, {state}, {seller}) AS (equation, unknown)")
-    equations = links.groupBy("equation").agg(
-        F.expr(f"sum(orders) + {penalty}D AS own_weight"), F.sum("excess").alias("effect")
-    )
-    coefficients = links.selectExpr("equation", "unknown", "double(orders) AS coefficient").union(
-        equations.select("equation", "equation", "own_weight")
-    )
-    effects = solve(coefficients, equations.selectExpr("equation AS unknown", "effect"))
-    return effects.where("unknown LIKE 'state:%'").selectExpr("substr(unknown, length('state:') + 1)", "effect")
+    def multiply(effects: DataFrame) -> DataFrame:
+        amounts = skew_join(cells, effects, "unknown").withColumn("amount", F.expr("orders * value"))
+        states = left_by_sellers(amounts, F.max("value").alias("value"))
+        return states.select("unknown", F.col("left") + penalty * F.col("value"))
+
+    equations = left_by_sellers(cells.withColumnRenamed("excess", "amount"), (F.sum("orders") + penalty).alias("scale"))
+    return conjugate_gradients(scratch_table(equations.withColumnRenamed("left", "target")), multiply)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.linear_systems import solve
+from waybill.operators.linear_systems import absorption
 from waybill.operators.ordering import following, running_sum
 from waybill.reports.history import order_journeys
 from waybill.scratch import scratch_table
@@ -16,23 +16,21 @@ def delivery_outcome_odds(feed: DataFrame) -> DataFrame:
     """Per event type, the chance of going on to a delivery and the expected number of steps to an end.
 
     A step leads from an event before an order's first delivery to the next event, or to a stop.
-    Every observed step lies on a path that ends, so the equations always have one solution.
+    Every observed step lies on a path that ends, so every walk ends too.
     """
     journeys = order_journeys(feed).with_columns(
         next_type=following("event_type"),
         deliveries=running_sum(f"int(event_type = '{DELIVERED_TO_CUSTOMER}')"),
     )
     undelivered = journeys.rows().where("deliveries = 0")
-    steps = scratch_table(undelivered.groupBy("event_type", "next_type").agg(F.count("*").alias("steps")))
-    starts = steps.groupBy("event_type").agg(
-        F.expr("sum(steps) AS step_count"),
-        F.expr(f"sum(if(next_type = '{DELIVERED_TO_CUSTOMER}', steps, 0)) AS delivering_steps"),
+    steps = scratch_table(undelivered.groupBy("event_type", "next_type").agg(F.count("*").alias("weight")))
+    moves = steps.selectExpr(
+        "event_type AS state",
+        f"nullif(next_type, '{DELIVERED_TO_CUSTOMER}') AS next_state",
+        f"next_type <=> '{DELIVERED_TO_CUSTOMER}' AS ends_well",
+        "weight",
     )
-
-    # For each type: step_count * x(type) - sum(steps * x(next type)) = the steps that deliver, or all steps.
-    own = starts.selectExpr("event_type AS equation", "event_type AS unknown", "step_count AS coefficient")
-    onward = steps.where(f"next_type != '{DELIVERED_TO_CUSTOMER}'").selectExpr("event_type", "next_type", "-steps")
-    targets = starts.selectExpr("event_type AS unknown", "delivering_steps AS chance", "step_count AS expected_steps")
-    return starts.join(solve(own.union(onward), targets), F.expr("event_type = unknown")).selectExpr(
-        "event_type", "step_count", "least(greatest(chance, 0D), 1D) AS delivery_probability", "expected_steps"
+    starts = moves.groupBy("state").agg(F.sum("weight").alias("step_count"))
+    return starts.join(absorption(moves), "state").selectExpr(
+        "state AS event_type", "step_count", "least(chance, 1D) AS delivery_probability", "steps AS expected_steps"
     )

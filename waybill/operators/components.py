@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a != b")
     edges = scratch_table(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
     while True:
-        hopped = scratch_table(_hop_to_grandparents(edges))
-        edges = scratch_table(_share_least_parent(hopped))
+        hopped = scratch_table(_large_star(edges))
+        edges = scratch_table(_small_star(hopped))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("node", "parent AS root")
 
@@ -36,13 +36,13 @@ def _distinct_edges(rows: DataFrame, node: str, parent: str, moved: str) -> Data
     return edges.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
 
 
-def _hop_to_grandparents(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent to that parent's least parent, if it has one."""
     joined = skew_join(edges, _least_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
     return _distinct_edges(joined, "node", "coalesce(least, parent)", moved="least IS NOT NULL")
 
 
-def _share_least_parent(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its least parent, and hang its other parents under that one."""
     joined = skew_join(edges, _least_parents(edges), "node")
     return _distinct_edges(joined, "if(parent = least, node, parent)", "least", moved="moved OR parent != least")

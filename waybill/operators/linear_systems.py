@@ -1,96 +1,83 @@
-"""Solving linear equations whose coefficients are rows of a table."""
+"""Solving linear equations whose unknowns are the rows of a table, in the same way at any size."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import skew_join
 from waybill.scratch import scratch_table
 
-# A system within both bounds is collected and solved directly; its matrix takes at most 72 MB.
-MAX_DENSE_UNKNOWNS = 3000
-_MAX_DENSE_ENTRIES = 250_000
+_RESIDUAL_SHARE = 1e-11
+_NEGLIGIBLE_CHANCE = 1e-15
+# A state is bypassed once that makes at most this many times as many moves as it does for the median state.
+_AFFORDABLE_FILL = 16
 
-_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 1000
 
+def conjugate_gradients(equations: DataFrame, multiply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Solve a symmetric positive definite system, for which this method always converges.
 
-def solve(coefficients: DataFrame, targets: DataFrame, max_dense: int = MAX_DENSE_UNKNOWNS) -> DataFrame:
-    """Solve ``A x = b`` for one or more right-hand sides.
-
-    ``coefficients`` holds the non-zero entries of ``A`` as ``equation``, ``unknown`` and
-    ``coefficient``; entries in the same place add up, and none on the diagonal may be zero.
-    Equations are named after their unknowns, which are text. ``targets`` has one row per ``unknown``
-    and one more column per right-hand side. The result has the same shape and holds the solutions.
-    A large system is solved by iteration, and raises ``ArithmeticError`` if that doesn't converge.
+    ``equations`` has a row for each ``unknown``, with its ``target`` and a positive ``scale`` near the
+    matrix's diagonal. ``multiply`` applies the matrix to a table of ``unknown`` and ``value``, and gives
+    another. So does this function. Only dot products are collected.
     """
-    sides = [name for name in targets.columns if name != "unknown"]
-    few = targets.select("unknown", *sides).limit(max_dense + 1).collect()
-    entries = coefficients.groupBy("equation", "unknown").sum("coefficient").limit(_MAX_DENSE_ENTRIES + 1).collect()
-    if len(few) > max_dense or len(entries) > _MAX_DENSE_ENTRIES:
-        return _solve_sparse(coefficients, targets, sides)
-
-    place = {row.unknown: index for index, row in enumerate(few)}
-    matrix = np.zeros((len(few), len(few)))
-    for equation, unknown, value in entries:
-        matrix[place[equation], place[unknown]] = value
-    values = np.array([row[1:] for row in few], dtype=float).reshape(len(few), len(sides))
-    solutions = dict(zip(sides, np.linalg.solve(matrix, values).T))
-    return targets.sparkSession.createDataFrame(pa.table({"unknown": pa.array(place, pa.string()), **solutions}))
-
-
-def _solve_sparse(coefficients: DataFrame, targets: DataFrame, sides: list[str]) -> DataFrame:
-    """Divide each equation by its diagonal entry, which speeds convergence, and iterate on the cluster."""
-    diagonal = coefficients.where("equation = unknown").groupBy("equation")
-    diagonal = scratch_table(diagonal.agg(F.sum("coefficient").alias("diagonal")))
-    scaled = skew_join(coefficients, diagonal, "equation")
-    matrix = scratch_table(scaled.selectExpr("equation", "unknown", "coefficient / diagonal AS coefficient"))
-    targets = targets.join(diagonal.withColumnRenamed("equation", "unknown"), "unknown")
-    solutions = [
-        _iterate(matrix, targets.selectExpr("unknown", f"{side} / diagonal AS r")).toDF("unknown", side)
-        for side in sides
-    ]
-    return reduce(lambda left, right: left.join(right, "unknown"), solutions)
-
-
-def _iterate(matrix: DataFrame, target: DataFrame) -> DataFrame:
-    """The stabilised biconjugate gradient method (van der Vorst, 1992), in that paper's notation.
-
-    All vectors are columns of one table with a row per unknown; only their dot products are collected.
+    vectors = equations.selectExpr("unknown", "scale", "0D AS value", "target AS residual", "0D AS direction")
+    first_error, last_error = None, 1.0
+    while True:
+        error = _total(vectors, "residual * residual / scale")
+        first_error = first_error or error
+        if error <= _RESIDUAL_SHARE**2 * first_error:
+            return vectors.select("unknown", "value")
+        vectors = vectors.withColumn("direction", F.expr("residual / scale") + error / last_error * F.col("direction"))
+        product = multiply(vectors.selectExpr("unknown", "direction AS value")).toDF("unknown", "product")
+        vectors = scratch_table(vectors.drop("product").join(product, "unknown"))
+        step, last_error = error / _total(vectors, "direction * product"), error
+        vectors = vectors.withColumn("value", F.col("value") + step * F.col("direction"))
+        vectors = vectors.withColumn("residual", F.col("residual") - step * F.col("product"))
+
+
+def _total(vectors: DataFrame, term: str) -> float:
+    return vectors.selectExpr(f"sum({term})").first()[0] or 0.0
+
+
+def absorption(moves: DataFrame) -> DataFrame:
+    """For each ``state`` of an absorbing Markov chain, its ``chance`` of ending well and its expected ``steps``.
+
+    A move leads from ``state`` to ``next_state``, which is null at an end, in proportion to its
+    ``weight``; ``ends_well`` marks the good ends. Each pass replaces moves into a state by that state's
+    own moves, which doubles the length of the walks accounted for, until no more than a negligible
+    chance is left on the way. A hub waits until its many neighbours are out of the way, as bypassing
+    it would pair them all with each other.
     """
-    shadow = "1 + xxhash64(unknown) / pow(2, 64) AS shadow"
-    vectors = scratch_table(target.selectExpr("unknown", "0D AS x", "r", "r AS p", shadow))
-    rho, start = _dot_products(vectors, "shadow * r", "r * r")
-    if not start:
-        return vectors.select("unknown", "x")
-    for _ in range(_MAX_ITERATIONS):
-        vectors = _with_product(vectors, matrix, "p", "v")
-        alpha = rho / _dot_products(vectors, "shadow * v")[0]
-        vectors = _with_product(vectors.withColumn("s", F.col("r") - alpha * F.col("v")), matrix, "s", "t")
-        along, length = _dot_products(vectors, "t * s", "t * t")
-        omega = along / length if length else 0.0
-        vectors = vectors.withColumns(
-            {"x": F.col("x") + alpha * F.col("p") + omega * F.col("s"), "r": F.col("s") - omega * F.col("t")}
+    onward = moves.selectExpr("state", "next_state", "double(weight) AS share", "if(ends_well, weight, 0D) AS chance")
+    taken = moves.selectExpr("state", "NULL", "0D", "0D", "weight")
+    walks = _without_loops(onward.withColumn("steps", F.lit(0.0)).union(taken))
+    while True:
+        ends = walks.selectExpr("stack(2, state, 1, 0, next_state, 0, 1) AS (state, leaving, entering)")
+        fills = ends.groupBy("state").agg(F.expr("sum(leaving) * sum(entering) AS fill")).where("fill > 0")
+        median_fill = fills.agg(F.percentile_approx("fill", 0.5)).first()[0]
+        if median_fill is None:
+            return walks.select("state", "chance", "steps")
+        bypassed = skew_join(walks, fills.where(F.col("fill") <= _AFFORDABLE_FILL * median_fill), "state", "semi")
+        beyond = bypassed.selectExpr("state AS next_state", "struct(*) AS beyond")
+        extended = skew_join(walks, beyond, "next_state", "left").selectExpr(
+            "state",
+            "if(beyond IS NULL, next_state, beyond.next_state) AS next_state",
+            *(f"coalesce(share * beyond.{name}, {name}) AS {name}" for name in ("share", "chance", "steps")),
         )
-        next_rho, remaining = _dot_products(vectors, "shadow * r", "r * r")
-        if remaining <= _TOLERANCE**2 * start:
-            return vectors.select("unknown", "x")
-        beta, rho = next_rho / rho * alpha / omega, next_rho
-        direction = F.col("r") + beta * (F.col("p") - omega * F.col("v"))
-        vectors = vectors.withColumn("p", direction).drop("v", "s", "t")
-    raise ArithmeticError(f"The equations didn't converge in {_MAX_ITERATIONS} iterations")
-
+        walks = _without_loops(extended)
 
-def _with_product(vectors: DataFrame, matrix: DataFrame, vector: str, name: str) -> DataFrame:
-    terms = skew_join(matrix, vectors.select("unknown", vector), "unknown")
-    product = terms.groupBy("equation").agg(F.expr(f"sum(coefficient * {vector}) AS {name}"))
-    return scratch_table(vectors.join(product.withColumnRenamed("equation", "unknown"), "unknown"))
 
+def _without_loops(walks: DataFrame) -> DataFrame:
+    """Add up parallel moves, and share out a state's return to itself among its other moves.
 
-def _dot_products(vectors: DataFrame, *products: str) -> tuple[float, ...]:
-    return tuple(vectors.selectExpr(*(f"sum({product})" for product in products)).first())
+    A state's row without a next state holds what has ended so far, and the steps taken so far.
+    """
+    amounts = ("share", "chance", "steps")
+    leaving = walks.where("NOT state <=> next_state")
+    summed = leaving.groupBy("state", "next_state").agg(*(F.sum(name).alias(name) for name in amounts))
+    scaled = (f"{name} / sum(share) OVER (PARTITION BY state) AS {name}" for name in amounts)
+    significant = f"next_state IS NULL OR share > {_NEGLIGIBLE_CHANCE}"
+    return scratch_table(summed.selectExpr("state", "next_state", *scaled).where(significant))
