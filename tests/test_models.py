@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 from unittest.mock import MagicMock
 
 import numpy as np
@@ -89,19 +90,33 @@ def test_without_history_every_order_gets_the_same_score(spark, awkward_dir, que
     assert math.isfinite(scores.pop())
 
 
-def test_a_failed_training_leaves_the_earlier_model_in_use(spark, awkward_dir, out, monkeypatch):
+def test_a_failed_or_empty_training_leaves_the_earlier_model_in_use(spark, awkward_dir, out, monkeypatch):
     orders = read_stored_orders(spark, awkward_dir)
     model = DeliveryDays(spark, out)
     with pytest.raises(FileNotFoundError, match="No trained model"):
         model.score(orders)
     scores = model.backtest(orders, date(2025, 4, 1)).collect()
 
+    with pytest.raises(ValueError, match="No outcome was known"):
+        model.train(orders, date(205, 4, 1))
     monkeypatch.setattr(order_model, "write_with_marker", MagicMock(side_effect=OSError("made-up full disk")))
     with pytest.raises(OSError, match="full disk"):
         model.train(orders, date(2026, 1, 1))
     assert_same_rows(model.score(model.held_out(orders, date(2025, 4, 1))), scores)
 
 
+def test_payment_methods_are_learnt_from_the_training_orders(spark, frame, out):
+    def order(number, payment_type, days):
+        times = {"order_purchase_timestamp": march(1), "order_delivered_customer_date": march(1 + days)}
+        return {"order_id": f"o{number}", "payment_type": payment_type, **times}
+
+    orders = frame(STORED_ORDER, [order(n, *[("pix", 2), ("cheque,pix", 20)][n % 2]) for n in range(40)])
+    model = DeliveryDays(spark, out)
+    model.train(orders, date(2026, 1, 1))
+
+    assert all(row.predicted_days == pytest.approx(row.actual_days, rel=0.05) for row in model.score(orders).collect())
+
+
 def test_segments_are_tight_and_numbered_by_volume(spark, large_dir):
     rows = models.seller_segments(spark, large_dir).collect()
     points = np.array([(math.log(row.delivered_orders), row.late_rate, row.avg_delivery_days) for row in rows])
@@ -138,12 +153,18 @@ def test_forecasts_beat_each_sellers_long_run_average_and_ignore_the_future(spar
 
 
 def test_the_market_trend_ignores_a_sale_week_and_never_goes_negative():
-    assert market_trend({-7: 3, -6: 10, -5: 12, -4: 14, -3: 90, -2: 18, -1: 20}, 2) == [22, 24]
-    assert market_trend({-4: 9, -3: 30, -2: 20, -1: 10}, 2) == [0, 0]
+    assert market_trend({-7: 3, -6: 10, -5: 12, -4: 14, -3: 90, -2: 18, -1: 20}, 2) == pytest.approx([22, 24])
+    assert market_trend({-4: 9, -3: 30, -2: 20, -1: 10}, 2) == pytest.approx([0, 0], abs=1e-6)
     assert market_trend({-1: 5}, 1) == [5]
     assert market_trend({}, 1) == [0]
 
 
+def test_the_market_trend_draws_on_weeks_of_any_age():
+    recent = {week: 100 + 37 * week % 50 for week in range(-30, 0)}
+    busier, quieter = (market_trend(dict.fromkeys(range(-90, -30), orders) | recent, 1) for orders in (200, 50))
+    assert 100 < busier[0] < quieter[0] < 170
+
+
 def effects_by_hand(feed):
     by_order = defaultdict(list)
     for row in by_hand.complete(feed):
@@ -178,13 +199,14 @@ def test_seller_and_state_effects_minimise_the_penalised_error(spark, mixed_dir)
     assert_same_rows(models.adjusted_delivery_days(spark, mixed_dir), expected)
 
 
-def test_effects_are_the_same_when_there_are_too_many_states_to_eliminate_sellers(frame):
-    feed = []
-    for number, (seller, state, days) in enumerate([("a", "X", 3), ("a", "Y", 9), ("b", "Y", 20), ("X", "X", 1)]):
-        feed.append(event(2 * number, "ORDER_CREATED", march(1), f"o{number}", seller_id=seller, customer_state=state))
-        feed.append(event(2 * number + 1, "DELIVERED_TO_CUSTOMER", march(1 + days), f"o{number}"))
+def test_effects_of_thousands_of_sellers_in_hundreds_of_states(frame):
+    chance, feed = Random(1), []
+    for number in range(6000):
+        factors = {"seller_id": f"f{number % 3100}", "customer_state": f"f{chance.randrange(250)}"}
+        feed.append(event(2 * number, "ORDER_CREATED", march(1), f"o{number}", **factors))
+        feed.append(event(2 * number + 1, "DELIVERED_TO_CUSTOMER", march(chance.randint(1, 30)), f"o{number}"))
 
-    assert_same_rows(adjusted_delivery_days(frame(EVENT_FEED, feed), max_states=1), effects_by_hand(feed))
+    assert_same_rows(adjusted_delivery_days(frame(EVENT_FEED, feed)), effects_by_hand(feed))
 
 
 def test_delivery_odds_equal_those_of_walking_the_observed_steps(spark, mixed_dir):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from datetime import date
 from typing import ClassVar
 
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from waybill.operators.joins import skew_join
 from waybill.scratch import checkpointed
 from waybill.sources.files import Files
-from waybill.sources.tables import write_with_marker
+from waybill.sources.tables import replace_table, write_with_marker
 
 _FOLDS = 5
+_CONSTANT = "CONSTANT"
 _VERSION = "version-"
+# So many of the most used payment methods get a feature each; the rarer ones share the intercept.
+_PAYMENT_FEATURES = 12
 
 
 def log_amount(amount: Column) -> list[Column]:
@@ -31,6 +35,8 @@ class OrderModel(ABC):
     There are too many sellers to give each a coefficient. A seller enters as one feature instead: how
     far its mean label lies from the overall mean, shrunk as if it had ``prior_orders`` more orders at
     that mean. These effects are saved as a table and joined on; an unseen seller has none.
+
+    A shop without any history gets a constant model, which is a version without an estimator.
     """
 
     name: ClassVar[str]
@@ -49,8 +55,8 @@ class OrderModel(ABC):
         """The orders that would be scored from the cutoff on."""
 
     @abstractmethod
-    def _features(self) -> list[Column]:
-        """Features, never null, of what is known about an order when it is scored."""
+    def _features(self, paid_by: list[Column]) -> list[Column]:
+        """Features, never null, of what is known about an order when it is scored; ``paid_by`` may be among them."""
 
     @abstractmethod
     def _fit(self, examples: DataFrame, folder: str) -> None:
@@ -60,6 +66,10 @@ class OrderModel(ABC):
     def _predict(self, orders: DataFrame, folder: str) -> DataFrame:
         """Score ``features`` with the result saved in the folder."""
 
+    @abstractmethod
+    def _guess(self, orders: DataFrame) -> DataFrame:
+        """Give every order the same score, in the columns of :meth:`_predict`."""
+
     def _seller_signal(self) -> Column:
         """The outcome that seller effects are learnt from."""
         return F.col("label")
@@ -68,12 +78,19 @@ class OrderModel(ABC):
         """Fit the model and save it as a new version, which scoring takes up once it is complete.
 
         A training order gets its seller's effect from other folds of the orders than its own, so
-        that its own outcome doesn't leak into its features.
+        that its own outcome doesn't leak into its features. If there is nothing to learn from, a fitted
+        model is never superseded: ``ValueError`` is raised.
         """
         examples = self.examples(orders, cutoff).withColumns(
             {"signal": self._seller_signal(), "fold": F.expr(f"pmod(xxhash64(order_id), {_FOLDS})")}
         )
-        mean = examples.agg(F.avg("signal")).first()[0] or 0.0
+        version = f"{self._folder}/{_VERSION}{time.time_ns()}"
+        mean = examples.agg(F.avg("signal")).first()[0]
+        if mean is None:
+            if any(map(self._is_fitted, self._versions())):
+                raise ValueError(f"No outcome was known before {cutoff}, so the saved {self.name} model stays")
+            Files(self._spark).write(f"{version}/{_CONSTANT}", b"")
+            return
         folds = checkpointed(
             examples.where("seller_id IS NOT NULL")
             .groupBy("seller_id", "fold")
@@ -82,12 +99,12 @@ class OrderModel(ABC):
         other_folds = folds.withColumns(
             {name: F.expr(f"sum({name}) OVER (PARTITION BY seller_id) - {name}") for name in ("orders", "excess")}
         )
-        featured = self._with_features(examples, other_folds, on=["seller_id", "fold"])
+        methods = replace_table(_payment_methods(examples), f"{version}/payment_methods")
+        featured = self._with_features(examples, other_folds, methods, on=["seller_id", "fold"])
 
-        version = f"{self._folder}/{_VERSION}{time.time_ns()}"
         training = featured.select("features", "label").persist()
         try:
-            self._fit(training if training.count() else self._uninformed(), version)
+            self._fit(training, version)
         finally:
             training.unpersist()
         sellers = folds.groupBy("seller_id").agg(F.sum("orders").alias("orders"), F.sum("excess").alias("excess"))
@@ -95,29 +112,40 @@ class OrderModel(ABC):
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Score orders with the saved model. Each also gets its true outcome, null while unknown."""
-        version = self._newest_version()
-        sellers = self._spark.read.parquet(f"{version}/sellers")
-        return self._predict(self._with_features(orders, sellers, on=["seller_id"]), version)
+        version = next(self._versions(), None)
+        if version is None:
+            raise FileNotFoundError(f"No trained model in {self._folder}")
+        if not self._is_fitted(version):
+            return self._guess(orders)
+        sellers, methods = (self._spark.read.parquet(f"{version}/{name}") for name in ("sellers", "payment_methods"))
+        return self._predict(self._with_features(orders, sellers, methods, on=["seller_id"]), version)
 
     def backtest(self, orders: DataFrame, cutoff: date) -> DataFrame:
         """Train on what was known before the cutoff, and score what came after."""
         self.train(orders, cutoff)
         return self.score(self.held_out(orders, cutoff))
 
-    def _newest_version(self) -> str:
-        """The sellers are saved last, so a version that has them is complete."""
+    def _versions(self) -> Iterator[str]:
+        """The complete versions, newest first."""
         files = Files(self._spark)
-        for name in reversed(files.names(self._folder, _VERSION)):
-            if files.exists(f"{self._folder}/{name}/sellers/_SUCCESS"):
-                return f"{self._folder}/{name}"
-        raise FileNotFoundError(f"No trained model in {self._folder}")
+        folders = (f"{self._folder}/{name}" for name in reversed(files.names(self._folder, _VERSION)))
+        return (folder for folder in folders if self._is_fitted(folder) or files.exists(f"{folder}/{_CONSTANT}"))
 
-    def _with_features(self, orders: DataFrame, sellers: DataFrame, on: list[str]) -> DataFrame:
+    def _is_fitted(self, version: str) -> bool:
+        """The sellers are saved last, so a version that has them has everything."""
+        return Files(self._spark).exists(f"{version}/sellers/_SUCCESS")
+
+    def _with_features(self, orders: DataFrame, sellers: DataFrame, methods: DataFrame, on: list[str]) -> DataFrame:
         seller_effect = F.expr(f"coalesce(excess / (orders + {self.prior_orders}), 0)")
-        features = F.array(*(feature.cast("double") for feature in (seller_effect, *self._features())))
+        paid_by = [F.array_contains(_methods_used(), method) for (method,) in sorted(methods.collect())]
+        features = F.array(*(feature.cast("double") for feature in (seller_effect, *self._features(paid_by))))
         return skew_join(orders, sellers, on, "left").withColumn("features", array_to_vector(features))
 
-    def _uninformed(self) -> DataFrame:
-        """Two examples without features, so that a shop with no history gets a constant model."""
-        zeros = F.array_repeat(F.lit(0.0), len(self._features()) + 1)
-        return self._spark.range(2).select(array_to_vector(zeros).alias("features"), F.expr("double(id) AS label"))
+
+def _methods_used() -> Column:
+    return F.expr("split(coalesce(payment_type, ''), ',')")
+
+
+def _payment_methods(examples: DataFrame) -> DataFrame:
+    uses = examples.select(F.explode(_methods_used()).alias("method")).groupBy("method").count()
+    return uses.orderBy(F.desc("count"), "method").limit(_PAYMENT_FEATURES).select("method")

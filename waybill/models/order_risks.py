@@ -16,16 +16,12 @@ from waybill.functions.delivery import DELIVERY, ESTIMATE, PURCHASE, is_late, va
 from waybill.functions.times import elapsed_days, time_literal
 from waybill.models.order_model import OrderModel, log_amount
 
-# Payment methods other than the usual credit card; some take days to be approved.
-_PAYMENT_METHODS = ("bank_slip", "debit_card", "voucher", "wallet")
-
 _REGULARISATION = 1e-3
 
 
-def _purchase_features() -> list[Column]:
-    """Freight stands in for distance, which order state doesn't hold."""
-    methods = (F.expr(f"coalesce(contains(payment_type, '{method}'), false)") for method in _PAYMENT_METHODS)
-    return [*log_amount(F.col("total_freight")), *log_amount(F.col("total_price")), *methods]
+def _purchase_features(paid_by: list[Column]) -> list[Column]:
+    """Freight stands in for distance, which order state doesn't hold. Some payments take days to be approved."""
+    return [*log_amount(F.col("total_freight")), *log_amount(F.col("total_price")), *paid_by]
 
 
 def _log_delivery_days() -> Column:
@@ -46,6 +42,7 @@ class DeliveryDays(OrderModel):
     name = "delivery-days"
     prior_orders = 5
     kept_share = 0.9
+    days_without_history: ClassVar = {"predicted_days": 7.0, "promised_days": 14.0}
 
     def examples(self, orders: DataFrame, cutoff: date) -> DataFrame:
         return _delivered_before(orders, cutoff).withColumn("label", _log_delivery_days())
@@ -53,8 +50,8 @@ class DeliveryDays(OrderModel):
     def held_out(self, orders: DataFrame, cutoff: date) -> DataFrame:
         return orders.where(F.col(PURCHASE) >= time_literal(cutoff))
 
-    def _features(self) -> list[Column]:
-        return _purchase_features()
+    def _features(self, paid_by: list[Column]) -> list[Column]:
+        return _purchase_features(paid_by)
 
     def _fit(self, examples: DataFrame, folder: str) -> None:
         model = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(examples)
@@ -78,6 +75,10 @@ class DeliveryDays(OrderModel):
             elapsed_days(PURCHASE, DELIVERY).alias("actual_days"),
         )
 
+    def _guess(self, orders: DataFrame) -> DataFrame:
+        guesses = (F.lit(days).alias(name) for name, days in self.days_without_history.items())
+        return orders.select("order_id", *guesses, elapsed_days(PURCHASE, DELIVERY).alias("actual_days"))
+
 
 class _Risk(OrderModel):
     """A logistic regression of an outcome that is 1 or 0."""
@@ -98,6 +99,10 @@ class _Risk(OrderModel):
         probability = vector_to_array(F.col("probability"))[1].alias(self.probability_column)
         return scored.select("order_id", probability, self._outcome().alias(self.outcome_column))
 
+    def _guess(self, orders: DataFrame) -> DataFrame:
+        even_odds = F.lit(0.5).alias(self.probability_column)
+        return orders.select("order_id", even_odds, self._outcome().alias(self.outcome_column))
+
 
 class LateDeliveryRisk(_Risk):
     """Scores at purchase how likely an order is to arrive after its estimate."""
@@ -120,8 +125,8 @@ class LateDeliveryRisk(_Risk):
         # Few orders are late, so a seller's speed shows much sooner than its late rate.
         return _log_delivery_days()
 
-    def _features(self) -> list[Column]:
-        return [*_purchase_features(), log_amount(elapsed_days(PURCHASE, ESTIMATE))[0]]
+    def _features(self, paid_by: list[Column]) -> list[Column]:
+        return [*_purchase_features(paid_by), log_amount(elapsed_days(PURCHASE, ESTIMATE))[0]]
 
 
 class LowReviewRisk(_Risk):
@@ -142,6 +147,6 @@ class LowReviewRisk(_Risk):
     def _outcome(self) -> Column:
         return (valid_review_score() <= 2).cast("int")
 
-    def _features(self) -> list[Column]:
+    def _features(self, paid_by: list[Column]) -> list[Column]:
         days_over, days_taken = elapsed_days(ESTIMATE, DELIVERY), elapsed_days(PURCHASE, DELIVERY)
         return [is_late(), *log_amount(days_over), *log_amount(days_taken)]

@@ -7,16 +7,16 @@ marketplace, and each seller gets its recent share of it.
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.delivery import PURCHASE
 from waybill.scratch import checkpointed
 
-_TREND_WEEKS = 26
+_TREND_HALF_LIFE_WEEKS = 13
+_REWEIGHTINGS = 200
 _SHARE_HALF_LIFE_WEEKS = 52
 
 
@@ -29,13 +29,9 @@ def forecast_seller_orders(orders: DataFrame, start: date, weeks: int = 4) -> Da
         .agg(F.count("*").alias("orders"))
         .withColumn("weight", F.expr(f"if(week < 0, orders * pow(2, week / {_SHARE_HALF_LIFE_WEEKS}), NULL)"))
     )
-    # Everything older than the trend's weeks is one row, so the number of rows collected is fixed.
-    history = (
-        weekly.where("week < 0")
-        .groupBy(F.expr(f"greatest(week, {-_TREND_WEEKS - 1}) AS week"))
-        .agg(F.sum("orders").alias("orders"), F.sum("weight").alias("weight"))
-        .collect()
-    )
+    # One row per week of the calendar, however many orders there are.
+    totals = (F.sum(name).alias(name) for name in ("orders", "weight"))
+    history = weekly.where("week < 0").groupBy("week").agg(*totals).collect()
     market = market_trend({row.week: row.orders for row in history}, weeks)
     total_weight = sum(row.weight for row in history) or 1.0
 
@@ -53,11 +49,15 @@ def forecast_seller_orders(orders: DataFrame, start: date, weeks: int = 4) -> Da
 def market_trend(orders_by_week: dict[int, int], weeks: int) -> list[float]:
     """Extend weekly totals, where -1 is the last week known, to weeks 0, 1 and so on.
 
-    The line is Theil and Sen's, the median of the slopes between weeks, which a sale week doesn't
-    bend. The oldest week may be a part or a lump, and counts only if there is no other.
+    The line has the least absolute deviations, which a sale week doesn't bend, and a week counts the
+    less the older it is. The oldest week may be only a part, and counts only if there is no other.
     """
-    oldest = min(orders_by_week, default=-1)
-    points = [(week, orders_by_week.get(week, 0)) for week in range(min(oldest + 1, -1), 0)]
-    slope = median([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)] or [0.0])
-    level = median(orders - slope * week for week, orders in points)
-    return [max(level + slope * week, 0.0) for week in range(weeks)]
+    past = np.arange(min(min(orders_by_week, default=-1) + 1, -1), 0)
+    orders = np.array([orders_by_week.get(week, 0) for week in past.tolist()], float)
+    if len(past) == 1:
+        return orders.tolist() * weeks
+    weights = by_age = np.exp2(past / _TREND_HALF_LIFE_WEEKS)
+    for _ in range(_REWEIGHTINGS):
+        line = np.polyfit(past, orders, 1, w=np.sqrt(weights))
+        weights = by_age / np.maximum(np.abs(orders - np.polyval(line, past)), 1e-6)
+    return np.maximum(np.polyval(line, np.arange(weeks)), 0).tolist()
