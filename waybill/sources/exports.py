@@ -44,11 +44,12 @@ def read_export_tables(spark: SparkSession, data_dir: str) -> Exports:
 
 
 def read_csv_exports(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, multiline: bool | None = None
 ) -> Exports:
     """Read the exports from ``raw_orders.csv`` and so on, failing before any work if one is missing.
 
     ``file_names`` maps a table name to the name of its file, for shops that call it something else.
+    Each table is checked on its own for values that span lines, so the others can be split.
     """
     file_names = file_names or {}
     unknown = sorted(set(file_names) - set(EXPORTS))
