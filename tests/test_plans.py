@@ -6,9 +6,13 @@ import pytest
 
 from waybill.functions.payload import with_payload_values
 from waybill.operators import kpis
+from waybill.operators.enrichment import ENRICHED_ID_COLUMNS, enrich_orders
+from waybill.operators.ids import build_id_maps
 from waybill.operators.messages import decode_messages, is_applicable
 from waybill.operators.state import fold_feed
 from waybill.reports import dashboard, history
+from waybill.session import session_settings
+from waybill.sources.exports import read_export_tables
 from waybill.sources.tables import read_feed, read_stored_orders, read_table
 
 
@@ -27,8 +31,12 @@ def parsing_steps(plan_text):
     return [name for name, details in steps if "from_json(" in details]
 
 
+def count_steps(plan_text, name):
+    return len(re.findall(rf"^\(\d+\) {name}", plan_text, re.MULTILINE))
+
+
 def shuffles(plan_text):
-    return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
+    return count_steps(plan_text, "Exchange")
 
 
 def test_order_state_takes_one_parse_and_one_pre_aggregated_shuffle(spark, small_dir, plan):
@@ -69,3 +77,25 @@ def test_an_order_lookup_is_pushed_down_to_the_files(spark, small_dir, plan):
     text = plan(dashboard.find_order(read_stored_orders(spark, small_dir), "\tORD-000001 "))
 
     assert "EqualTo(order_id,ORD-000001)" in text
+
+
+def test_enrichment_without_broadcasts(spark, small_dir, plan):
+    exports = read_export_tables(spark, small_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(enrich_orders(exports, build_id_maps(exports, ENRICHED_ID_COLUMNS)))
+
+    assert (shuffles(text), count_steps(text, "SortMergeJoin")) == (24, 9)
+
+
+def test_chained_windows_read_and_shuffle_their_rows_once(spark, small_dir, plan):
+    text = plan(history.status_history(read_feed(spark, small_dir)))
+    rows_and_two_carries = 3
+
+    assert (count_steps(text, "Scan"), shuffles(text)) == (rows_and_two_carries, 1)
+
+
+def test_tracking_pages_do_not_scan_the_feed_again(spark, small_dir, plan):
+    requests = read_table(spark, small_dir, "tracking_requests")
+    pages = dashboard.tracking_pages(requests, read_stored_orders(spark, small_dir), read_feed(spark, small_dir))
+
+    assert "order_events" not in plan(pages)

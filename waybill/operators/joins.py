@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MOST_RANGES = 64
+_PREFIX_LENGTHS = range(1, 21)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,11 +24,33 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return _join_on_copies(rows, lookup, [on] if isinstance(on, str) else on, "greatest({0}, {0})", how)
 
 
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A filter that passes every wanted value of a text key, and that Parquet can use to skip sorted pages.
+
+    The values are grouped by the longest prefix that gives only a few dozen groups, and each group
+    is one range. Ids that are given out in sequence, and mostly asked for while new, thus leave most
+    of an old table outside.
+    """
+    prefixes = wanted.select(key, F.explode(F.lit([0, *_PREFIX_LENGTHS])).alias("length"))
+    ranges = prefixes.groupBy("length", F.left(key, "length")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    # Longer prefixes give no fewer groups, so the lengths with few groups come first, and whole.
+    rows = ranges.orderBy("length").limit((len(_PREFIX_LENGTHS) + 1) * (_MOST_RANGES + 1)).collect()
+    by_length = (list(group) for _, group in groupby(rows, key=lambda row: row.length))
+    *_, finest = [], *takewhile(lambda groups: len(groups) <= _MOST_RANGES, by_length)
+    bounds = (f"{key} BETWEEN {_text(row.low)} AND {_text(row.high)}" for row in finest if row.low is not None)
+    return F.expr(" OR ".join(bounds) or "false")
+
+
+def _text(value: str) -> str:
+    return f"string(X'{value.encode().hex()}')"
+
+
 def with_placeholders(table: DataFrame, key: str, referring: DataFrame) -> DataFrame:
     """Give a table an empty row for the null key, and for every key of ``referring`` that it lacks."""
     known = table.where(f"{key} IS NOT NULL")
-    no_key = table.sparkSession.range(1, numPartitions=1).selectExpr("NULL")
-    lacking = referring.select(key).union(no_key).distinct().join(known.select(key).distinct(), key, "anti")
+    no_key = table.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "false")
+    keys = known.selectExpr(key, "true AS is_known").union(referring.selectExpr(key, "false")).union(no_key)
+    lacking = keys.groupBy(key).agg(F.bool_or("is_known").alias("is_known")).where("NOT is_known").select(key)
     return known.unionByName(lacking, allowMissingColumns=True)
 
 

@@ -165,10 +165,11 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: list[str]
     _cut_groups: DataFrame
+    _is_windowed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> OrderedGroups:
-        """Sort and store the rows. This runs a Spark job; the methods below are lazy."""
+        """Sort and store the rows."""
         sliced = _sliced(rows, [*keys, *order], checkpointed)
         # A group that was cut is the first group of some slice, so this has one row per slice.
         return cls(sliced, list(keys), sliced.where("_place = 0").select(*keys))
@@ -178,7 +179,7 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **functions: WindowFunction) -> OrderedGroups:
-        """Add one column per window function."""
+        """Add one column per window function. The carries are stored, so a later call doesn't work them out again."""
         keys = ", ".join(self._keys)
         windows = {
             "slices": f"PARTITION BY {keys} ORDER BY _slice",
@@ -192,17 +193,20 @@ class OrderedGroups:
             results.append(f"{function.result.format(**parts)} AS {name}")
 
         pieces = ["_slice", *self._keys]
-        carried = (
+        carried = checkpointed(
             _join_small(self._rows, self._cut_groups, self._keys, "semi")
             .groupBy(*pieces)
             .agg(*summaries)
             .selectExpr(*pieces, *carries)
         )
-        extended = _join_small(self._rows, carried, pieces, "left").selectExpr(*self._rows.columns, *results)
-        return replace(self, _rows=extended)
+        rows = self._rows
+        if not self._is_windowed:
+            rows = rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+        extended = _join_small(rows, carried, pieces, "left").selectExpr(*rows.columns, *results)
+        return replace(self, _rows=extended, _is_windowed=True)
 
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
+        """The rows with the columns added so far, still sorted across their partitions."""
         return self._rows.drop("_slice", "_place")
 
 

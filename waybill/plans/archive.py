@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.times import month_of
 from waybill.operators.events import complete_events, first_copies
 from waybill.schemas import DATE, EVENT_FEED, ddl
-from waybill.scratch import checkpointed
+from waybill.scratch import checkpointed, scratch_table
 from waybill.sources.files import Files
 from waybill.sources.tables import empty_table
 
@@ -33,17 +33,16 @@ class EventArchive:
     def load(self, feed: DataFrame) -> None:
         """Add the feed's complete events, leaving alone every month that gains or loses none.
 
+        The archive is scanned once, for the copies that it holds of the feed's events.
         New copies are added before the copies they outrank are taken out, so a load that is
         interrupted between the two loses nothing, and running it again finishes the work.
         """
-        events = complete_events(feed)
-        held = self.read().selectExpr("event_id AS held_id", "arrival_seq AS held_seq", "event_month")
-        firsts = first_copies(events, *(name for name in EVENT_FEED if name != "event_id"))
+        firsts = scratch_table(first_copies(complete_events(feed), *(name for name in EVENT_FEED if name != "event_id")))
+        archived = self.read().join(firsts, "event_id", "semi")
+        held = scratch_table(archived.selectExpr("event_id AS held_id", "arrival_seq AS held_seq", "event_month"))
         additions = firsts.join(held, F.expr("event_id = held_id AND held_seq <= arrival_seq"), "anti")
         self._write(additions.withColumn("event_month", month_of("event_time")), "append")
-
-        earliest = events.groupBy("event_id").agg(F.min("arrival_seq").alias("arrival_seq"))
-        self._take_out(held.join(earliest, F.expr("event_id = held_id AND arrival_seq < held_seq"), "semi"))
+        self._take_out(held.join(firsts, F.expr("event_id = held_id AND arrival_seq < held_seq"), "semi"))
 
     def manifest(self) -> DataFrame:
         """What the archive holds for each month."""

@@ -47,7 +47,7 @@ def top_late_sellers(orders: DataFrame, limit: int = 20) -> DataFrame:
     exact_mean = F.avg(delivery_days().cast("decimal(24,12)")).alias("exact_mean")
     shown_mean = F.expr("CAST(coalesce(exact_mean, 0) AS decimal(18,1))")
     sellers = kpis.seller_deliveries(orders, exact_mean).withColumn("avg_delivery_days", shown_mean)
-    return kpis.seller_leaderboard(sellers, limit)
+    return kpis.seller_leaderboard(sellers.drop("exact_mean"), limit)
 
 
 def find_order(orders: DataFrame, typed_id: str) -> DataFrame:
@@ -59,6 +59,11 @@ def _asked(requests: DataFrame) -> DataFrame:
     return requests.where(is_filled("order_id")).withColumn("order_id", stripped("order_id"))
 
 
+def requested_orders(requests: DataFrame) -> DataFrame:
+    """Each distinct ``order_id`` asked for, without the white space around it."""
+    return _asked(requests).select("order_id").distinct()
+
+
 def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Answer every request that isn't blank with the order's state, or with ``found`` false."""
     answers = skew_join(_asked(requests), orders.selectExpr("*", "true AS found"), "order_id", "left")
@@ -71,7 +76,7 @@ def tracking_pages(requests: DataFrame, orders: DataFrame, feed: DataFrame) -> D
     tracked = scratch_table(wanted.select("order_id", "status", "last_event_time"))
     events = feed.select("order_id", "arrival_seq", "event_id", "event_time", "event_type")
     entries = timeline_entries(skew_join(events, tracked, "order_id"), "arrival_seq")
-    silent = tracked.join(feed.select("order_id").distinct(), "order_id", "anti")
+    silent = tracked.join(entries.select("order_id").distinct(), "order_id", "anti")
     return entries.unionByName(silent.selectExpr("*", "0L AS entry_number"), allowMissingColumns=True).select(
         "order_id",
         "entry_number",
