@@ -1,48 +1,76 @@
 """Parquet tables that are kept current one numbered batch at a time.
 
 Plain Parquet has no ``MERGE``, so each batch writes only its own rows, to ``changes/batch_id=N``,
-and reading combines the folders. Writing the last batch again replaces that one folder, which makes
-retries harmless, and readers skip folders that lack Spark's ``_SUCCESS`` marker. A folder under
-``snapshots`` holds the whole table and supersedes everything before it.
+and reading combines the folders. Writing the last batch again replaces what it wrote, which makes
+retries harmless, and readers skip folders that lack Spark's ``_SUCCESS`` marker.
+
+Sixteen folders of changes are merged into one under ``merged-1``, sixteen of those into one under
+``merged-2``, and so on. Both the folders that a reader opens and the times that a row is rewritten
+thus grow with the logarithm of the number of batches. A folder under ``snapshots`` holds a whole
+copy of the table. It supersedes everything before it, and is never rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import skew_join
-from waybill.schemas import TEXT, Schema, ddl
+from waybill.operators.joins import key_ranges, skew_join
+from waybill.schemas import COUNT, TEXT, Schema, ddl
 from waybill.sources.files import Files
 from waybill.sources.tables import empty_table, write_with_marker
 
 _CHANGES = "changes"
+_MERGED = "merged-"
 _SNAPSHOTS = "snapshots"
 _BATCH = "batch_id="
 
+# A lookup skips Parquet pages by their keys, and the default page of 20,000 rows is coarse for that.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+
+def _tier(level: int) -> str:
+    return f"{_MERGED}{level}" if level else _CHANGES
+
 
 class BatchFolders:
     """The numbered folders of one table."""
 
+    folders_per_merge = 16
+
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._files = Files(spark)
         self.path = path
 
     def last_batch(self) -> int:
         """The id of the newest finished batch, or -1."""
-        return max(self._last_finished(_CHANGES), self._last_finished(_SNAPSHOTS))
+        return self._newest()[0]
 
     def is_started(self) -> bool:
         """Whether any batch, finished or not, has been written at the path."""
-        return any(self._files.exists(f"{self.path}/{kind}") for kind in (_CHANGES, _SNAPSHOTS))
+        return bool(self._kinds())
+
+    def read_last_folder(self) -> DataFrame:
+        """The rows of the newest finished folder, with the columns that they were written with."""
+        batch_id, kind = self._newest()
+        if batch_id < 0:
+            raise FileNotFoundError(f"Input not found: {self.path}")
+        return self._spark.read.parquet(self._folder(kind, batch_id))
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last two snapshots, which a retention job may remove."""
-        needed_from = self._last_finished(_SNAPSHOTS, before=self._last_finished(_SNAPSHOTS))
-        kinds = (_CHANGES, _SNAPSHOTS)
-        return sorted(self._folder(kind, batch) for kind in kinds for batch in self._finished(kind, needed_from))
+        """Folders that no read as of a recent batch needs, which a retention job may remove."""
+        horizon = self.last_batch() + 1 - self.folders_per_merge
+        snapshot = self._last_finished(_SNAPSHOTS, horizon)
+        needed = {_SNAPSHOTS: [snapshot], **self._covering(horizon, snapshot)}
+        old = ((kind, batch) for kind in self._kinds() for batch in self._finished(kind, horizon))
+        return sorted(self._folder(kind, batch) for kind, batch in old if batch not in needed[kind])
+
+    def _kinds(self) -> list[str]:
+        return [name for name in self._files.names(self.path, "") if name.startswith((_CHANGES, _MERGED, _SNAPSHOTS))]
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.path}/{kind}/{_BATCH}{batch_id}"
@@ -56,32 +84,85 @@ class BatchFolders:
     def _last_finished(self, kind: str, before: int | None = None) -> int:
         return next(self._finished(kind, before), -1)
 
+    def _newest(self) -> tuple[int, str]:
+        return max(((self._last_finished(kind), kind) for kind in self._kinds()), default=(-1, _CHANGES))
+
+    def _covering(self, before: int | None, after: int) -> dict[str, list[int]]:
+        """The fewest folders that hold the batches between the bounds. Each is named after the last that it holds."""
+        folders = {}
+        for level in range(len(self._files.names(self.path, _MERGED)), -1, -1):
+            folders[_tier(level)] = batches = list(self._finished(_tier(level), before, after))
+            after = max(batches, default=after)
+        return folders
+
+    def _save(self, rows: DataFrame, kind: str, batch_id: int, **options: str) -> None:
+        if self._files.exists(f"{self.path}/_SUCCESS"):
+            raise ValueError(f"{self.path} holds a plain table, to which batches can't be added")
+        if batch_id < max(self.last_batch(), 0):
+            raise ValueError(f"{self.path} is past batch {batch_id}; only its last batch can be written again")
+        write_with_marker(rows, self._folder(kind, batch_id), **options)
+
+
+class VersionedTable(BatchFolders):
+    """A small table that is replaced as a whole, and stays readable meanwhile and if that fails."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as the next version, and return them as stored."""
+        version = self.last_batch() + 1
+        self._save(rows, _SNAPSHOTS, version)
+        return self._spark.read.schema(rows.schema).parquet(self._folder(_SNAPSHOTS, version))
+
+    def read(self) -> DataFrame:
+        """The newest finished version."""
+        return self.read_last_folder()
+
 
 class _BatchTable(BatchFolders):
-    """The rows in those folders."""
+    """The rows in those folders, each file sorted by ``keys`` so that a filter on the first skips most of it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()):
         super().__init__(spark, path)
-        self._spark = spark
         self.schema = schema
+        self.keys = list(keys)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """What is stored in place of the rows of several batches."""
+        return changes
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.schema.items())
         return rows.selectExpr(*casts, *extra)
 
-    def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        if self._files.exists(f"{self.path}/_SUCCESS"):
-            raise ValueError(f"{self.path} holds a plain table, to which batches can't be added")
-        if batch_id < max(self.last_batch(), 0):
-            raise ValueError(f"{self.path} is past batch {batch_id}; only its last batch can be written again")
-        write_with_marker(rows, self._folder(kind, batch_id))
+    def _save_sorted(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        if self.keys:
+            self._save(rows.sortWithinPartitions(*self.keys), kind, batch_id, **_SMALL_PAGES)
+        else:
+            self._save(rows, kind, batch_id)
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, and merge each tier that it fills. Only earlier batches decide that, so a retry does the same."""
+        snapshot = self._last_finished(_SNAPSHOTS)
+        if snapshot == batch_id:
+            raise ValueError(f"Batch {batch_id} of {self.path} is a whole copy, so changes need a later batch")
+        self._save_sorted(rows, _CHANGES, batch_id)
+        earlier, level = self._covering(batch_id, snapshot), 0
+        while len(batches := [*earlier.get(_tier(level), []), batch_id]) >= self.folders_per_merge:
+            merged = self._merge(self._load(_tier(level), batches))
+            level += 1
+            self._save_sorted(self._conform(merged, "deleted", "written_in"), _tier(level), batch_id)
 
     def _load(self, kind: str, batches: Iterable[int]) -> DataFrame:
         folders = [self._folder(kind, batch) for batch in batches]
-        columns = {**self.schema, "deleted": "boolean", "batch_id": "bigint"}
+        columns = {**self.schema, "deleted": "boolean", "written_in": COUNT}
         if not folders:
             return empty_table(self._spark, columns)
-        return self._spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        reader = self._spark.read.schema(ddl({**columns, "batch_id": COUNT})).option("basePath", f"{self.path}/{kind}")
+        written_in = "written_in" if kind.startswith(_MERGED) else "batch_id AS written_in"
+        return reader.parquet(*folders).selectExpr(*self.schema, "deleted", written_in)
+
+    def _changes(self, before: int | None, after: int) -> DataFrame:
+        tiers = (self._load(kind, batches) for kind, batches in self._covering(before, after).items())
+        return reduce(DataFrame.union, tiers).where(f"written_in > {after}")
 
 
 class AppendTable(_BatchTable):
@@ -89,11 +170,11 @@ class AppendTable(_BatchTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        self._save(self._conform(rows), _CHANGES, batch_id)
+        self._add(self._conform(rows), batch_id)
 
     def read(self, before: int | None = None, after: int = -1) -> DataFrame:
         """The rows of all finished batches, or of those with an id strictly between the bounds."""
-        return self._load(_CHANGES, self._finished(_CHANGES, before, after)).select(*self.schema)
+        return self._changes(before, after).select(*self.schema)
 
 
 class RejectTable(AppendTable):
@@ -110,72 +191,67 @@ class RejectTable(AppendTable):
 class KeyedTable(_BatchTable):
     """A table with one row per key, in which a batch inserts, replaces and deletes rows."""
 
-    batches_per_snapshot = 32
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's rows, at most one per key. Rows with a true ``deleted`` column are removed.
-
-        Every so often the changes are also merged into a new snapshot, so that reading stays cheap.
-        """
-        if self._last_finished(_CHANGES) < batch_id == self._last_finished(_SNAPSHOTS):
-            raise ValueError(f"Batch {batch_id} of {self.path} is a whole copy, so changes need a later batch")
-        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
-        self._save(self._conform(rows, deleted), _CHANGES, batch_id)
-        snapshot = self._last_finished(_SNAPSHOTS, before=batch_id)
-        if batch_id - snapshot >= self.batches_per_snapshot:
-            self.replace(self._combine(*self._parts(snapshot, batch_id + 1)).orderBy(*self.keys), batch_id)
+        """Store one batch's rows, at most one per key. Rows with a true ``deleted`` column are removed."""
+        self._add(self._conform(rows, "deleted" if "deleted" in rows.columns else "false AS deleted"), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as the whole table from this batch on."""
-        self._save(self._conform(rows), _SNAPSHOTS, batch_id)
+        self._save_sorted(self._conform(rows), _SNAPSHOTS, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given batch."""
-        return self._combine(*self._parts(self._last_finished(_SNAPSHOTS, before), before))
+        return self._combine(*self._parts(before))
+
+    def changed(self, before: int, after: int) -> DataFrame:
+        """The latest of the rows that the batches strictly between the bounds inserted or replaced."""
+        return self._conform(self._merge(self._changes(before, after)).where("NOT deleted"))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only rows that match a row of ``wanted``, which holds key columns."""
-        parts = self._parts(self._last_finished(_SNAPSHOTS, before), before)
-        return self._combine(*(skew_join(part, wanted, wanted.columns, "semi") for part in parts))
+        """Like :meth:`read`, but only rows that match a row of ``wanted``, which holds the leading key columns.
+
+        Of each file, only the pages are read that reach into the ranges of the first key, which is text.
+        """
+        nearby = key_ranges(wanted, self.keys[0])
+        parts = (skew_join(part.where(nearby), wanted, wanted.columns, "semi") for part in self._parts(before))
+        return self._combine(*parts)
+
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        snapshot = self._last_finished(_SNAPSHOTS, before)
+        return self._load(_SNAPSHOTS, [snapshot] if snapshot >= 0 else []), self._changes(before, snapshot)
 
-    def _parts(self, snapshot: int, before: int | None) -> tuple[DataFrame, DataFrame]:
-        changes = self._load(_CHANGES, self._finished(_CHANGES, before, after=snapshot))
-        return self._load(_SNAPSHOTS, [snapshot] if snapshot >= 0 else []), changes
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.keys]
+        newest = F.expr(f"max_by(struct({', '.join(values)}), written_in) AS newest")
+        return changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        values = [name for name in (*self.schema, "deleted") if name not in self.keys]
-        newest = (
-            changes.groupBy(*self.keys)
-            .agg(F.expr(f"max_by(struct({', '.join(values)}), batch_id) AS newest"))
-            .where("NOT newest.deleted")
-            .select(*self.keys, "newest.*")
-        )
         unchanged = snapshot.join(changes.select(*self.keys), self.keys, "anti")
-        return self._conform(unchanged).union(self._conform(newest))
+        return self._conform(unchanged).union(self._conform(self._merge(changes).where("NOT deleted")))
 
 
-class TotalsTable(KeyedTable):
-    """A keyed table to which each batch contributes partial totals.
+class FoldedTable(KeyedTable):
+    """A keyed table to which each batch contributes parts, which associative ``aggregates`` fold into one row."""
 
-    ``measures`` names, for each column that isn't a key, the aggregate that joins its parts:
-    ``sum``, ``min`` or ``max``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, measures: Mapping[str, str]):
-        super().__init__(spark, path, schema, keys=[name for name in schema if name not in measures])
-        self._measures = measures
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], aggregates: list[Column]):
+        super().__init__(spark, path, schema, keys)
+        self._aggregates = aggregates
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's parts, of which a key may have any number."""
-        super().write(self._totalled(rows), batch_id)
+        super().write(rows.groupBy(*self.keys).agg(*self._aggregates), batch_id)
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        folded = changes.groupBy(*self.keys).agg(*self._aggregates, F.max("written_in").alias("written_in"))
+        return folded.withColumn("deleted", F.lit(False))
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._conform(self._totalled(snapshot.unionByName(changes)))
+        return self._conform(self._merge(snapshot.union(changes)))
+
 
-    def _totalled(self, rows: DataFrame) -> DataFrame:
-        totals = (F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._measures.items())
-        return rows.groupBy(*self.keys).agg(*totals)
+class TotalsTable(FoldedTable):
+    """A table of partial totals. ``measures`` names ``sum``, ``min`` or ``max`` for each column that isn't a key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, measures: Mapping[str, str]):
+        totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
+        super().__init__(spark, path, schema, [name for name in schema if name not in measures], totals)

@@ -33,9 +33,10 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*nulls)
 
 
-def write_with_marker(rows: DataFrame, path: str) -> None:
+def write_with_marker(rows: DataFrame, path: str, **options: str) -> None:
     """Replace a Parquet folder and finish it with ``_SUCCESS``, even on a cluster that has turned that off."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = rows.write.mode("overwrite").options(**options)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
