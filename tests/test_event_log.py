@@ -73,6 +73,15 @@ def test_the_written_log_is_sorted_across_its_files_and_the_same_on_a_rerun(spar
     assert read_csv_folder(f"{out}/event_log.csv") == first
 
 
+def test_adding_an_earlier_order_changes_no_other_event_id(spark, exports, tmp_path, out):
+    orders = [("0", "c1", "created", "2001-01-01 00:00:00"), *six_orders.SIX_ORDERS["raw_orders"]]
+    more = read_export_tables(spark, write_tables(tmp_path / "more", **six_orders.SIX_ORDERS | {"raw_orders": orders}))
+
+    before, after = ([row.event_id for row in build_event_log(tables, out).rows.collect()] for tables in (exports, more))
+
+    assert after[1:] == before
+
+
 def test_the_log_keeps_accents_and_can_fall_back_to_local_categories(exports, out):
     assert build_event_log(exports, out, category_fallback=True).total == six_orders.EVENT_COUNT
 

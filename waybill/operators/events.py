@@ -12,9 +12,9 @@ from waybill.functions.delivery import APPROVAL, CARRIER, DEADLINE, DELIVERY, PU
 from waybill.functions.json_text import json_object
 from waybill.functions.text import empty_text_as_null
 from waybill.functions.times import parse_time
-from waybill.operators.ids import IdMaps, with_readable_ids
-from waybill.operators.ordering import Numbered, numbered, row_digest, with_tie_breaker
-from waybill.schemas import ENVELOPE, ORDER_PAYLOAD, PAYMENT_PAYLOAD, REVIEW_PAYLOAD
+from waybill.operators.ids import ID_DOMAINS, IdMaps, with_readable_ids
+from waybill.operators.ordering import Numbered, OrderedGroups, row_digest, row_number, with_tie_breaker
+from waybill.schemas import ENVELOPE, ORDER_PAYLOAD, PAYLOAD, PAYMENT_PAYLOAD, REVIEW_PAYLOAD
 
 # For each event type, the SQL expression that gives its time on a row of its source.
 ORDER_EVENT_TIMES = {
@@ -36,6 +36,8 @@ _SPECIAL_PAYLOADS = {
 }
 
 LOG_ORDER = ("event_time", "event_type", "order_id")
+# Among an order's events of equal time and type the earliest estimate leads; the rest makes reruns agree.
+TIE_ORDER = ("estimated_delivery_date", "customer_id", "review_id", "review_score")
 
 
 def unpivot_times(rows: DataFrame, times: Mapping[str, str]) -> DataFrame:
@@ -65,7 +67,7 @@ def review_events(reviews: DataFrame, maps: IdMaps) -> DataFrame:
     """A creation and an answer event per review. A review of an unknown order has a null ``order_id``."""
     timed = empty_text_as_null(reviews).withColumns({name: parse_time(name) for name in REVIEW_EVENT_TIMES.values()})
     events = unpivot_times(with_readable_ids(timed, maps, "review_id", "order_id"), REVIEW_EVENT_TIMES)
-    return events.select(*LOG_ORDER, *REVIEW_PAYLOAD, _only_on(v.REVIEW_CREATED, "review_score"))
+    return events.select(*LOG_ORDER, "original_order_id", *REVIEW_PAYLOAD, _only_on(v.REVIEW_CREATED, "review_score"))
 
 
 def derive_events(enriched_orders: DataFrame, reviews: DataFrame, maps: IdMaps) -> DataFrame:
@@ -90,16 +92,21 @@ def log_order(*tie_breakers: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in (*LOG_ORDER, *tie_breakers)]
 
 
-def as_event_log(events: DataFrame) -> Numbered:
+def as_event_log(events: DataFrame, earlier_ties: str = "0") -> Numbered:
     """Sort derived events into a log and add ``event_id`` and ``payload_json``.
 
-    The id is a digest of the event and its place in the log. Identical events therefore get
-    different ids, and building the log again from the same exports gives the same ones.
+    An id is a digest of the shop's order id, the type and the time, and then the event's number among
+    those that tie in all three, counted on from ``earlier_ties``. So it doesn't depend on other orders,
+    and tied events sort by their ids as they do in a backfill.
     """
-    digested = events.withColumn("digest", row_digest(events))
-    rows, total = numbered(with_tie_breaker(digested, "copy"), log_order("digest", "copy"), "place")
-    event_id = F.expr("md5(concat_ws('|', place, event_time, event_type, order_id, digest))")
-    return Numbered(with_payload_json(rows.withColumn("event_id", event_id)).drop("place", "digest", "copy"), total)
+    content = events.select(*(key for key in PAYLOAD if key not in ID_DOMAINS))
+    keyed = events.withColumns({"is_orphan": F.isnull("order_id"), "digest": row_digest(content)})
+    keys = ["event_time", "event_type", "is_orphan", "order_id", "original_order_id"]
+    ties = OrderedGroups.of(with_tie_breaker(keyed, "copy"), keys, [*TIE_ORDER, "digest", "copy"])
+    natural_key = F.md5(json_object(["original_order_id", "event_type", "event_time"]))
+    event_id = F.concat(natural_key, F.expr(f"'-' || lpad(tie + {earlier_ties}, 12, '0')"))
+    rows = ties.with_columns(tie=row_number()).rows().select(*events.columns, event_id.alias("event_id"))
+    return Numbered(with_payload_json(rows), ties.rows().count())
 
 
 def is_complete() -> Column:

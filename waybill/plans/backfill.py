@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import parse_time
 from waybill.operators.enrichment import enrich_orders
-from waybill.operators.events import LOG_ORDER, derive_events, with_payload_json
+from waybill.operators.events import LOG_ORDER, TIE_ORDER, derive_events, with_payload_json
 from waybill.operators.ids import build_id_maps
 from waybill.operators.kpis import seller_deliveries, worst_sellers_first
 from waybill.operators.messages import BAD_VALUE, MISSING_FIELD
@@ -20,8 +20,7 @@ from waybill.sources.exports import Exports
 from waybill.sources.stored import replace_order_state
 from waybill.sources.tables import replace_table
 
-# Among events of equal time and type the earliest estimate leads; the ids make reruns agree.
-_REPLAY_POSITION = "struct(event_time, event_type, estimated_delivery_date, customer_id, review_id, review_score)"
+_REPLAY_POSITION = f"struct(event_time, event_type, {', '.join(TIE_ORDER)})"
 
 
 def events_from_exports(exports: Exports) -> DataFrame:
