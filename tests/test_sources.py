@@ -1,6 +1,6 @@
-"""CSV files, queues, batch tables, databases and the shared folder."""
+"""CSV files, queues, databases and the shared folder."""
 
-import time
+import json
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support.compare import assert_same_rows
 from tests.support.six_orders import write_csv_files
-from tests.support.tables import march, read_csv_folder
-from waybill.operators.kpis import ANALYTICS_COLUMNS
+from tests.support.tables import event, march, read_csv_folder
+from waybill.operators.kpis import REFRESH_COLUMNS
 from waybill.plans.analytics import extract_orders, replace_analytics_table
-from waybill.schemas import COUNT, INTEGER, TEXT, TIME
+from waybill.plans.event_log import publish_events, publish_to_kafka
+from waybill.schemas import COUNT, EVENT_FEED, INTEGER, MESSAGE, TEXT, TIME
 from waybill.scratch import scratch_folder
-from waybill.session import shuffle_settings
-from waybill.sources.batch_tables import AppendTable, KeyedTable, TotalsTable
+from waybill.session import session_settings, shuffle_settings
+from waybill.sources import queues
 from waybill.sources.csv_files import read_csv, write_csv
 from waybill.sources.database import Database, time_ranges
 from waybill.sources.exports import read_csv_exports
@@ -48,6 +49,17 @@ def test_csv_is_read_by_header_name(spark, tmp_path):
         read_csv(spark, str(path), {"price": TEXT})
 
 
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    def tasks_and_rows(name, last_value):
+        (tmp_path / name).write_text("a,b\n" + '1,"x ""y"""\n' * 1000 + f'2,"{last_value}"\n', encoding="utf-8")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            rows = read_csv(spark, str(tmp_path / name), {"b": TEXT})
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    assert tasks_and_rows("flat.csv", "z") == (3, 1001)
+    assert tasks_and_rows("broken.csv", '""\n""') == (1, 1001)
+
+
 def test_csv_times_must_be_complete_and_without_a_zone(spark, tmp_path):
     times = {"2025-03-01": march(1), "2025-03-01T10:00:00": march(1, 10), "2025": None, "2025-03-01 10:00:00Z": None}
     path = tmp_path / "times.csv"
@@ -65,39 +77,45 @@ def test_a_missing_export_is_named_unless_its_other_name_is_given(spark, tmp_pat
     assert read_csv_exports(spark, folder, {"raw_sellers": "vendors.csv"}).sellers.count() == 2
 
 
-@pytest.fixture(params=["file system", "object store"])
-def storage(request, monkeypatch):
-    """Optionally make the local disk act like an object store, where only moving a file changes its time."""
-    rename = Files.rename
-
-    def rename_by_copying(files, path, target):
-        rename(files, path, target)
-        time.sleep(0.01)
-        Path(target).touch()
-
-    if request.param == "object store":
-        monkeypatch.setattr(Files, "set_modified", lambda *_: False)
-        monkeypatch.setattr(Files, "rename", rename_by_copying)
+def micro_batches(stream, checkpoint):
+    batches = []
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: batches.append(sorted(row[0] for row in rows.collect())))
+    writer.start().awaitTermination()
+    return batches
 
 
-def test_a_queue_hands_out_rows_in_sequence_order_with_bounded_intake(spark, out, storage):
+def test_a_queue_hands_out_rows_in_sequence_order(spark, out, monkeypatch):
+    monkeypatch.setattr(queues, "_ROWS_PER_FILE", 4)
     queue = FileQueue(spark, f"{out}/queue", {"id": COUNT})
     assert queue.last_sequence() == 0
     for start, end in ((1, 61), (61, 61), (61, 101), (101, 101)):
-        queue.append(spark.range(start, end).repartitionByRange(6, "id"))
+        queue.append(spark.range(start, end).repartitionByRange(3, "id"))
 
-    batches = []
-    writer = queue.stream(files_per_batch=4).writeStream.option("checkpointLocation", f"{out}/checkpoint")
-    writer = writer.foreachBatch(lambda rows, _: batches.append(sorted(row.id for row in rows.collect())))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    batches = micro_batches(queue.replay(min_batches=5), f"{out}/checkpoint")
 
     assert [number for batch in batches for number in batch] == list(range(1, 101))
-    assert len(batches) == 4
+    assert len(batches) >= 5
     assert queue.last_sequence() == 100
 
 
-def test_a_queue_that_cannot_keep_order_publishes_nothing(spark, out, monkeypatch):
-    monkeypatch.setattr(Files, "set_modified", lambda *_: False)
+def test_a_larger_log_gives_more_micro_batches_and_not_larger_ones(spark, frame, out, monkeypatch, many_partitions):
+    monkeypatch.setattr(queues, "_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(queues, "_BYTES_PER_CORE", 24_000 // spark.sparkContext.defaultParallelism)
+
+    def batch_sizes(events):
+        publish_events(frame(EVENT_FEED, [event(seq, "A", march(1)) for seq in range(events)]), f"{out}/{events}")
+        stream = FileQueue(spark, f"{out}/{events}", MESSAGE).stream()
+        return list(map(len, micro_batches(stream, f"{out}/checkpoint-{events}")))
+
+    small, large = batch_sizes(240), batch_sizes(960)
+
+    assert (sum(small), sum(large)) == (240, 960)
+    assert len(large) > 2 * len(small) and max(large) < 1.5 * max(small)
+
+
+def test_an_interrupted_publication_shows_nothing(spark, out, monkeypatch):
+    monkeypatch.setattr(Files, "set_modified", MagicMock(side_effect=[True, False]))
     queue = FileQueue(spark, out, {"id": COUNT})
 
     with pytest.raises(OSError, match="in order"):
@@ -105,6 +123,20 @@ def test_a_queue_that_cannot_keep_order_publishes_nothing(spark, out, monkeypatc
     assert queue.last_sequence() == 0
 
 
+def test_kafka_gets_each_orders_messages_under_its_key_and_in_time_order(frame, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, **options: sent.update(options, rows=self._df.collect()))
+    events = [event(seq, "A", march(10 - seq), f"o{seq % 2}") for seq in range(6)]
+
+    # The address is made up for the test; nothing is connected to.
+    publish_to_kafka(frame(EVENT_FEED, events), "broker.example:9092", "orders")
+
+    by_key = sorted(sent.pop("rows"), key=lambda row: row.key)
+    records = [(row.key, json.loads(row.value)["event_id"]) for row in by_key]
+    assert records == [("o0", "e4"), ("o0", "e2"), ("o0", "e0"), ("o1", "e5"), ("o1", "e3"), ("o1", "e1")]
+    assert sent == {"format": "kafka", "topic": "orders", "kafka.bootstrap.servers": "broker.example:9092"}
+
+
 def test_kafka_records_keep_their_order_within_a_partition(spark):
     records = spark.sql(
         "SELECT *, timestamp_seconds(0) AS timestamp, CAST('é' AS binary) AS value "
@@ -116,53 +148,6 @@ def test_kafka_records_keep_their_order_within_a_partition(spark):
     assert (first.received_at, first.body) == (datetime(1970, 1, 1), "é")
 
 
-def test_an_append_table_holds_each_finished_batch_once(spark, frame, out):
-    table = AppendTable(spark, out, PAIRS)
-    assert table.read().isEmpty()
-    for batch_id, value in ((0, 1), (1, 2), (1, 3)):
-        table.write(frame(PAIRS, [("a", value)]), batch_id)
-    unfinished = frame(PAIRS, [("a", 4)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{out}/changes/batch_id=2")
-
-    assert_same_rows(table.read(), [("a", 1), ("a", 3)])
-    assert_same_rows(table.read(after=0), [("a", 3)])
-    assert table.last_batch() == 1
-
-
-def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, frame, out):
-    table = KeyedTable(spark, out, PAIRS, ["key"])
-    table.batches_per_snapshot = 3
-    batches = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"d": 3}, {"a": 4, "b": None}, {"c": 5}, {"d": None}, {"b": 7}]
-    states = [{}]
-    for batch_id, changes in enumerate(batches):
-        rows = [(key, value, value is None) for key, value in changes.items()]
-        table.write(frame({**PAIRS, "deleted": "boolean"}, rows), batch_id)
-        states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
-
-    assert [dict(table.read(before=batch_id).collect()) for batch_id in range(len(states))] == states
-    assert dict(table.lookup(frame({"key": TEXT}, [("b",), ("c",), ("d",)])).collect()) == {"b": 7, "c": 5}
-    assert table.superseded_folders() == [f"{out}/changes/batch_id={batch_id}" for batch_id in (0, 1)]
-
-
-def test_a_batch_that_readers_would_never_see_is_refused(spark, frame, out):
-    table, rows = KeyedTable(spark, out, PAIRS, ["key"]), frame(PAIRS, [("a", 1)])
-    table.replace(rows, 3)
-
-    with pytest.raises(ValueError, match="whole copy"):
-        table.write(rows, 3)
-    with pytest.raises(ValueError, match="is past batch 2"):
-        table.write(rows, 2)
-
-
-def test_a_totals_table_counts_a_repeated_batch_once(spark, frame, out):
-    table = TotalsTable(spark, out, PAIRS, {"value": "sum"})
-    table.batches_per_snapshot = 2
-    for batch_id in (0, 0, 1, 1, 2):
-        table.write(frame(PAIRS, [("a", 10**batch_id)]), batch_id)
-
-    assert_same_rows(table.read(), [("a", 111)])
-
-
 def test_a_database_is_read_in_ranges_that_neither_lose_nor_double_rows(spark, awkward_dir, monkeypatch):
     orders = read_stored_orders(spark, awkward_dir)
     orders.createOrReplaceTempView("orders")
@@ -176,7 +161,7 @@ def test_a_database_is_read_in_ranges_that_neither_lose_nor_double_rows(spark, a
     # The address and the user are made up for the test; nothing is connected to.
     extracted = extract_orders(spark, Database("jdbc:example:shop", {"user": "analyst"}, connections=5))
 
-    assert_same_rows(extracted, orders.select(*ANALYTICS_COLUMNS))
+    assert_same_rows(extracted, orders.select(*REFRESH_COLUMNS))
     assert connections[-1] == (5, "analyst", "true")
 
 

@@ -2,14 +2,17 @@
 
 Stream jobs need rows to reach them in sequence order from one micro-batch to the next. Spark's file
 source takes files by modification time, so a queue folder holds files that each cover one range of
-the sequence and are stamped in that order.
+the sequence and are stamped in that order. An object store takes no stamps; there, use Kafka.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +20,23 @@ from pyspark.sql import functions as F
 from waybill.functions.times import utc_time
 from waybill.schemas import TABLES, Schema, ddl
 from waybill.scratch import scratch_folder
-from waybill.session import parallelism
 from waybill.sources.files import Files
 from waybill.sources.tables import read_table, table_path, write_with_marker
 
 _SEGMENT = "segment-"
-_CLOCK_TICK_SECONDS = 1.1
+_ROWS_PER_FILE = 50_000
+_BYTES_PER_CORE = 16 << 20
 _SMALLEST_FILE_BYTES = 256 << 10
-_LARGEST_FILE_BYTES = 64 << 20
+_STAMPING_THREADS = 32
 _KAFKA_RECORDS_PER_CORE = 250_000
 _KAFKA_PARTITION_BITS = 16
 
 
+def intake_bytes(spark: SparkSession) -> int:
+    """How much Parquet a micro-batch takes. It follows the cluster's cores, and never the size of the input."""
+    return _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 class FileQueue:
     """A folder that one publisher appends to and any number of streams read at their own pace.
 
@@ -56,61 +64,60 @@ class FileQueue:
                 return highest
         return 0
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, batch_size: int = 1) -> DataFrame:
         """Publish rows that are range-partitioned by sequence number, and return them as stored.
 
-        They are written under a name that readers skip, stamped, and appear all at once as a segment
-        that is named after its last stamp.
+        They are written in files of bounded size, cut only after a multiple of ``batch_size`` rows, under
+        a name that readers skip. One rename then shows them all, as a segment named after its last stamp.
         """
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-        write_with_marker(rows.select(*self._schema), pending)
-        # Part numbers are padded to five digits only, so longer names come later.
-        names = sorted(self._files.names(pending, "part-"), key=len)
+        rows_per_file = max(_ROWS_PER_FILE // batch_size, 1) * batch_size
+        in_order = rows.select(*self._schema).sortWithinPartitions(self.sequence)
+        write_with_marker(in_order, pending, maxRecordsPerFile=str(rows_per_file))
+        files = [f"{pending}/{name}" for name in sorted(self._files.names(pending, "part-"), key=_task_and_file_number)]
 
         earlier_stamps = [int(segment.rpartition(_SEGMENT)[2]) for segment in self._segments()]
         start = max([int(time.time()), *earlier_stamps])
-        segment = f"{self._path}/{_SEGMENT}{start + len(names)}"
-        if all(self._files.set_modified(f"{pending}/{name}", stamp) for stamp, name in enumerate(names, start + 1)):
-            self._files.rename(pending, segment)
-        else:
-            self._move_in_turn(names, pending, segment)
+        with ThreadPoolExecutor(_STAMPING_THREADS) as pool:
+            if not all(pool.map(self._files.set_modified, files, count(start + 1))):
+                raise OSError(f"The file system of {self._path} can't keep files in order of time; publish to Kafka")
+        segment = f"{self._path}/{_SEGMENT}{start + len(files)}"
+        self._files.rename(pending, segment)
         return self._read(segment)
 
-    def _move_in_turn(self, names: list[str], pending: str, segment: str) -> None:
-        """An object store takes no stamps, but most give a file a new time when it is moved; that is tried first."""
-        written = self._files.modified(f"{pending}/_SUCCESS")
-        time.sleep(_CLOCK_TICK_SECONDS)
-        self._files.rename(f"{pending}/_SUCCESS", f"{pending}/_MOVED")
-        if self._files.modified(f"{pending}/_MOVED") <= written:
-            raise OSError(f"The file system of {self._path} can't keep files in order of time")
-        for name in names:
-            self._files.rename(f"{pending}/{name}", f"{segment}/{name}")
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Read the queue from its start; a micro-batch takes one file per core unless told otherwise."""
-        intake = files_per_batch or parallelism(self._spark)
-        reader = self._spark.readStream.schema(ddl(self._schema)).option("maxFilesPerTrigger", intake)
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """Read the queue from its start. A micro-batch takes files up to so many bytes, and at least one."""
+        intake = bytes_per_batch or intake_bytes(self._spark)
+        reader = self._spark.readStream.schema(ddl(self._schema)).option("maxBytesPerTrigger", intake)
         return reader.parquet(f"{self._path}/{_SEGMENT}*")
 
+    def replay(self, min_batches: int = 3) -> DataFrame:
+        """Stream what the queue holds, in batches small enough that even a short queue takes several."""
+        just_too_little = self._files.total_size(self._path) * 0.9 / max(min_batches - 1, 0.5)
+        return self.stream(min(math.ceil(just_too_little), intake_bytes(self._spark)))
+
+
+def _task_and_file_number(name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", name).groups()))
+
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 3) -> DataFrame:
     """Stream all rows of a stored feed in sequence order, as they once arrived.
 
-    A micro-batch is at most one file of bounded size per core, so a larger table takes more
-    micro-batches and not larger ones.
+    Files and intake are bounded, so a larger table takes more micro-batches and not larger ones.
     """
     size = Files(spark).total_size(table_path(data_dir, name))
-    files_per_batch = max(1, min(parallelism(spark), size // (min_batches * _SMALLEST_FILE_BYTES)))
-    file_count = max(min_batches * files_per_batch, math.ceil(size / _LARGEST_FILE_BYTES))
+    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, size // (min_batches * _SMALLEST_FILE_BYTES)))
+    tasks = max(min_batches * files_per_batch, math.ceil(size / (4 * _BYTES_PER_CORE)))
     queue = FileQueue(spark, scratch_folder(spark, name), TABLES[name])
-    queue.append(read_table(spark, data_dir, name).repartitionByRange(file_count, queue.sequence))
-    return queue.stream(files_per_batch)
+    queue.append(read_table(spark, data_dir, name).repartitionByRange(tasks, queue.sequence))
+    return queue.replay(min_batches)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, records_per_batch: int | None = None) -> DataFrame:
     """Read a topic from its start as messages. Spark's Kafka connector must be on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    intake = records_per_batch or _KAFKA_RECORDS_PER_CORE * parallelism(spark)
+    intake = records_per_batch or _KAFKA_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
     return kafka_messages(spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=intake).load())
 
 
@@ -121,3 +128,16 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         utc_time("timestamp").alias("received_at"),
         F.expr("CAST(value AS string) AS body"),
     )
+
+
+def kafka_records(messages: DataFrame, key: str, sequence: str) -> DataFrame:
+    """Messages as the ``key`` and ``value`` of Kafka records.
+
+    Kafka keeps the order of one producer only, so one task streams out all records of a key, in sequence.
+    """
+    return messages.repartition(key).sortWithinPartitions(sequence).selectExpr(f"{key} AS key", "body AS value")
+
+
+def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
+    """Send records at least once. Spark's Kafka connector must be on the class path."""
+    records.write.save(format="kafka", topic=topic, **{"kafka.bootstrap.servers": servers})
