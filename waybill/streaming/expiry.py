@@ -7,27 +7,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.times import epoch_seconds, utc_now
+from waybill.functions.times import SECONDS_PER_DAY, epoch_seconds, utc_now
 from waybill.operators.joins import skew_join
 from waybill.operators.messages import as_feed, decode_messages, is_applicable
 from waybill.operators.state import PATCH_FLAGS, as_patches, combined_patches, payload_keys
-from waybill.schemas import COUNT, EVENT, EVENT_FEED, INTEGER, MESSAGE, ORDER_STATE, TEXT, TIME
-from waybill.sources.batch_tables import AppendTable, KeyedTable, RejectTable
-from waybill.streaming.job import StreamJob, computed_once, first_arrivals
+from waybill.schemas import COUNT, EVENT_FEED, MESSAGE, ORDER_STATE, TIME
+from waybill.sources.batch_tables import AppendTable, FoldedTable, RejectTable
+from waybill.streaming.job import StreamJob, computed_once
 
 TOO_LATE = "too_late"
-PERIOD_CLOSED = "period_closed"
 
 
 @dataclass(frozen=True)
 class Retention:
     """How long the consumer remembers, in days of the queue's own clock, ``received_at``.
 
-    Event times can't drive expiry, because one sender whose clock is years ahead would expire everything.
-    ``days`` is the length of a period, the least time for which an event id is remembered, and the
-    greatest age at which an event is still applied. ``grace_days`` is how long a period stays open
-    after its end, for messages whose ``received_at`` is out of order. One that misses this is set
-    aside, and since its id may still be remembered, a later copy is applied but may not be logged.
+    ``days`` is the least time for which an event id stays in memory, and the greatest age on receipt at
+    which an event is still applied. ``grace_days`` allows for messages whose times of receipt are out of order.
     """
 
     days: int = 30
@@ -35,11 +31,14 @@ class Retention:
 
 
 class ExpiringStateConsumer(StreamJob):
-    """Keeps the event log and order state while the state store holds only the latest periods.
+    """Keeps the event log and order state while the state store holds only recent event ids.
 
-    An order's events are combined per period. When the watermark closes a period, Spark evicts it,
-    and its combined patch lives on in the table alone. An idle order therefore takes no memory, and
-    one that wakes up again loses nothing, because reading combines all of its periods.
+    Orders take no memory between batches: each batch stores one patch per order, and the table folds
+    them. Whether a message is applied depends on that message alone, so neither the cuts between
+    batches nor a wrong clock on another message change the state.
+
+    The clock that expires ids is never ahead of the real time. A message that is too far behind it
+    is checked against the stored log, which is slower but loses nothing.
     """
 
     name = "expiring-state"
@@ -47,62 +46,64 @@ class ExpiringStateConsumer(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, retention: Retention | None = None):
         super().__init__(spark, output_dir)
         self._retention = retention or Retention()
-        # With the length in its key, a period isn't overwritten by another after the retention is changed.
-        period = {"order_id": TEXT, "period": COUNT, "period_days": INTEGER}
         patch = {**ORDER_STATE, **dict.fromkeys(PATCH_FLAGS, "boolean"), "position": COUNT, "last_received_at": TIME}
+        folding = [
+            *combined_patches(),
+            *(F.bool_or(flag).alias(flag) for flag in PATCH_FLAGS),
+            F.max_by("last_received_at", "position").alias("last_received_at"),
+            F.max("position").alias("position"),
+        ]
         self.event_log = AppendTable(spark, self.table_path("expiring_event_log"), EVENT_FEED)
-        self.periods = KeyedTable(spark, self.table_path("order_periods"), period | patch, list(period))
+        self.patches = FoldedTable(spark, self.table_path("order_patches"), patch, ["order_id"], folding)
         self.set_aside = RejectTable(spark, self.table_path("set_aside_messages"), MESSAGE)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         days = self._retention.days
         is_too_old = f"event_time < received_at - INTERVAL {days} DAYS"
-        decoded = decode_messages(source, *payload_keys()).drop("payload_form")
-        messages = computed_once(decoded, "message_seq").withColumns(
+        decoded = decode_messages(source, *payload_keys()).withColumns(
             {
                 "reject_reason": F.expr(f"coalesce(reject_reason, if({is_too_old}, '{TOO_LATE}', NULL))"),
-                "clock": F.timestamp_seconds(epoch_seconds("received_at")),
+                "clock": F.least(F.timestamp_seconds(epoch_seconds("received_at")), F.current_timestamp()),
             }
         )
+        messages = computed_once(decoded.drop("payload_form"), "message_seq")
         events = messages.where(is_applicable()).withWatermark("clock", f"{self._retention.grace_days} days")
-        period = F.window("clock", f"{days} days")
-        patches = as_patches(events, "message_seq").groupBy("order_id", period)
-        orders = patches.agg(
-            *combined_patches(),
-            *(F.bool_or(flag).alias(flag) for flag in PATCH_FLAGS),
-            F.max("position").alias("position"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        two_periods = F.window("clock", f"{2 * days} days", f"{days} days")
+        # A message lies in two windows: that of its own period and the one before, and that and the next.
+        firsts = events.groupBy("event_id", F.window("clock", f"{2 * days} days", f"{days} days"))
+        firsts = firsts.agg(F.min("message_seq").alias("message_seq"))
+        earlier_window = F.unix_seconds(F.window("clock", f"{days} days").start) - days * SECONDS_PER_DAY
         return {
-            "messages": messages.select(*self.set_aside.schema, *EVENT, F.unix_seconds(period.start).alias("period")),
-            "firsts": first_arrivals(events, "message_seq", "event_id", two_periods),
-            "orders": orders.withColumn("period", F.unix_seconds("window.start")).drop("window"),
+            "messages": messages.withColumn("window_start", earlier_window).drop("clock"),
+            "firsts": firsts.select("message_seq", F.unix_seconds("window.start").alias("window_start")),
         }
 
-    def apply(self, batch_id: int, messages: DataFrame, firsts: DataFrame, orders: DataFrame) -> None:
-        # A message lies in two overlapping windows, and is new only if it is its id's first in both.
-        unseen = messages.join(firsts.groupBy("message_seq").count().where("count = 2"), "message_seq", "semi")
-        # Spark drops the rows of a closed period from the aggregate without a word.
-        dropped = skew_join(messages.where(is_applicable()), orders.select("period").distinct(), "period", "anti")
-        set_aside = messages.where(~is_applicable()).unionByName(
-            dropped.withColumn("reject_reason", F.lit(PERIOD_CLOSED))
-        )
+    def apply(self, batch_id: int, messages: DataFrame, firsts: DataFrame) -> None:
+        events = messages.where(is_applicable())
+        unseen = events.join(self._first_arrivals(events, firsts, batch_id), "message_seq", "semi")
         self.write_all(
             batch_id,
             {
                 self.event_log: as_feed(unseen, utc_now()),
-                self.periods: orders.withColumn("period_days", F.lit(self._retention.days)),
-                self.set_aside: set_aside,
+                self.patches: as_patches(events, "message_seq").withColumnRenamed("received_at", "last_received_at"),
+                self.set_aside: messages.where(~is_applicable()),
             },
         )
 
     def result(self) -> DataFrame:
-        """Order state, with ``is_retired`` true for orders that have been idle too long to be in memory."""
-        periods = self.periods.read()
+        """Order state. An order ``is_retired`` if the retention had run out for it when the last message came."""
+        state = self.patches.read()
         idle_days = self._retention.days + self._retention.grace_days
-        retired_before = periods.selectExpr(f"max(last_received_at) - INTERVAL {idle_days} DAYS").scalar()
-        state = periods.groupBy("order_id").agg(
-            *combined_patches(), F.max("last_received_at").alias("last_received_at")
-        )
-        return state.withColumn("is_retired", F.col("last_received_at") < retired_before)
+        retired_before = state.selectExpr(f"max_by(last_received_at, position) - INTERVAL {idle_days} DAYS").scalar()
+        is_retired = (F.col("last_received_at") < retired_before).alias("is_retired")
+        return state.select(*ORDER_STATE, "last_received_at", is_retired)
+
+    def _first_arrivals(self, events: DataFrame, firsts: DataFrame, batch_id: int) -> DataFrame:
+        first_in_both = firsts.groupBy("message_seq").count().where("count = 2").select("message_seq")
+        # Spark leaves the rows of a closed window out of the aggregate without a word.
+        behind = skew_join(events, firsts.select("window_start").distinct(), "window_start", "anti")
+        if behind.isEmpty():
+            return first_in_both
+        earliest = events.groupBy("event_id").agg(F.min("message_seq").alias("message_seq"))
+        logged = self.event_log.read(before=batch_id).select("event_id")
+        unlogged = earliest.join(behind, "message_seq", "semi").join(logged, "event_id", "anti")
+        return first_in_both.union(unlogged.select("message_seq"))
