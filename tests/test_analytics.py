@@ -4,11 +4,13 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import event, march, read_csv_folder
 from waybill.operators import kpis
 from waybill.operators.state import updated_orders
-from waybill.plans.analytics import DAILY_TABLE, SELLER_TABLE, DailyCounts, refresh_analytics
+from waybill.plans.analytics import DAILY_TABLE, SELLER_TABLE, DailyCounts, read_analytics_table, refresh_analytics
 from waybill.plans.archive import EventArchive
 from waybill.queries.catalog import plain_sql
 from waybill.reports.dashboard import newest_events, top_late_sellers
@@ -33,7 +35,7 @@ def test_a_refresh_replaces_all_outputs_and_empty_state_clears_them(spark, frame
 
     sellers = [row["seller_id"] for row in read_csv_folder(f"{out}/seller_performance.csv")]
     assert sellers == ["", *(f"s{number:03}" for number in range(501))]
-    stored = dict(spark.read.parquet(f"{out}/{SELLER_TABLE}").select("seller_id", "avg_delivery_days").collect())
+    stored = dict(read_analytics_table(spark, SELLER_TABLE, out).select("seller_id", "avg_delivery_days").collect())
     assert stored == dict.fromkeys(sellers[:500], 0.0) | {"": 3.0}
     assert [list(row.values()) for row in read_csv_folder(f"{out}/daily_kpi.csv")] == [
         ["2025-03-05", "0", "501", "0"],
@@ -51,7 +53,7 @@ def test_a_refresh_replaces_all_outputs_and_empty_state_clears_them(spark, frame
     }
 
     refresh_analytics(frame(ORDER_STATE, []), out)
-    assert all(spark.read.parquet(f"{out}/{table}").isEmpty() for table in (DAILY_TABLE, SELLER_TABLE))
+    assert all(read_analytics_table(spark, table, out).isEmpty() for table in (DAILY_TABLE, SELLER_TABLE))
     assert not any(read_csv_folder(str(folder)) for folder in Path(out).glob("*.csv"))
 
 
@@ -122,6 +124,23 @@ def test_an_archive_load_touches_only_the_months_that_it_changes(spark, frame, o
     assert archived(earlier_copy) == after
 
 
+def test_a_load_that_replaces_nothing_scans_the_archive_once(spark, frame, out, monkeypatch):
+    archive = EventArchive(spark, out)
+    archive.load(frame(EVENT_FEED, [event(seq, "A", march(1)) for seq in range(10)]))
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        scanned.add(1)
+        return True
+
+    stored = archive.read().where(counted.asNondeterministic()())
+    monkeypatch.setattr(archive, "read", lambda: stored)
+    archive.load(frame(EVENT_FEED, [event(seq, "A", march(1)) for seq in range(5, 15)]))
+
+    assert scanned.value == 10
+
+
 def test_replacing_an_archived_copy_spares_other_events_with_its_sequence_number(spark, frame, out):
     archive = EventArchive(spark, out)
     archive.load(frame(EVENT_FEED, [event(7, "A", march(1), event_id=event_id) for event_id in "ab"]))

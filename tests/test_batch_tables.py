@@ -77,7 +77,8 @@ def test_a_merging_batch_that_is_stopped_after_its_writes_and_again_within_them_
 
 def test_batches_read_and_write_no_more_on_top_of_ten_times_the_state(spark, tmp_path):
     def orders(start, end):
-        return spark.range(start, end, numPartitions=1).selectExpr("format_string('ORD-%06d', id) AS key", "id AS value")
+        numbers = spark.range(start, end, numPartitions=1)
+        return numbers.selectExpr("format_string('ORD-%06d', id) AS key", "id AS value")
 
     def cost(stored):
         table, read = KeyedTable(spark, str(tmp_path / str(stored)), PAIRS, ["key"]), 0

@@ -49,10 +49,10 @@ def test_the_live_pages_show_what_was_worked_out_by_hand(waybill):
 
 
 def test_tracking_trims_the_id_and_reports_unknown_orders(waybill):
-    [order] = documents(waybill("track ' ORD-000005 ' @/live"))
+    order, *entries = documents(waybill("track ' ORD-000005 ' @/live"))
 
-    assert order["status"] == "TERMINATED"
-    assert [entry["event_type"] for entry in order["events"]] == ["ORDER_CREATED", "ORDER_TERMINATED"]
+    assert (order["status"], order["entry_count"]) == ("TERMINATED", 2)
+    assert [entry["event_type"] for entry in entries] == ["ORDER_CREATED", "ORDER_TERMINATED"]
     with pytest.raises(SystemExit, match="Order not found"):
         waybill("track ord-000005 @/live")
 
@@ -81,9 +81,13 @@ def test_batch_jobs_read_the_live_systems_tables(waybill, folder):
         ("validate-messages @/queue", "accepted_messages"),
         ("decode-feed @/queue", "typed_feed"),
         ("consume-state @/queue", "order_state"),
-        ("consume-state-with-expiry --days 9999 @/queue", "order_periods"),
+        ("consume-state-with-expiry --days 9999 @/queue", "order_patches"),
         ("consume-timelines @/queue", "timeline_entries"),
         ("continuous-analytics @/queue", "daily_kpi.csv"),
+        ("serve-analytics @/queue", "analytics_region_delay"),
+        ("serve-tracking @/queue", "timeline_heads"),
+        ("extend-log @/exports", "logged_events"),
+        ("build-log --maps @/maps @/exports", "event_log.csv"),
         ("alert-late-deliveries @/queue", "late_delivery_alerts"),
     ],
 )
@@ -103,9 +107,14 @@ def test_a_monitor_subscribes_to_the_same_queue(waybill):
     assert "ORD-000002" in waybill("monitor missed-deadlines @/queue @/monitors")
 
 
-def test_a_query_can_be_run_by_name(spark, waybill, folder, small_dir):
-    waybill(f"query top_late_sellers {small_dir} --output @/results")
-    assert spark.read.parquet(f"{folder}/results/top_late_sellers.parquet").count() == 20
+def test_a_query_can_be_run_by_name_and_with_settings(spark, waybill, folder, small_dir):
+    waybill(f"query top_late_sellers {small_dir} --output @/results --set limit=7")
+    waybill(f"query overdue_open_orders {small_dir} --output @/results --set as_of=2000-01-01")
+
+    assert spark.read.parquet(f"{folder}/results/top_late_sellers.parquet").count() == 7
+    assert spark.read.parquet(f"{folder}/results/overdue_open_orders.parquet").isEmpty()
+    with pytest.raises(SystemExit, match="takes limit, not size"):
+        waybill(f"query top_late_sellers {small_dir} --set size=7")
 
 
 @pytest.mark.parametrize(

@@ -77,7 +77,7 @@ def test_adding_an_earlier_order_changes_no_other_event_id(spark, exports, tmp_p
     orders = [("0", "c1", "created", "2001-01-01 00:00:00"), *six_orders.SIX_ORDERS["raw_orders"]]
     more = read_export_tables(spark, write_tables(tmp_path / "more", **six_orders.SIX_ORDERS | {"raw_orders": orders}))
 
-    before, after = ([row.event_id for row in build_event_log(tables, out).rows.collect()] for tables in (exports, more))
+    before, after = ([row.event_id for row in build_event_log(shop, out).rows.collect()] for shop in (exports, more))
 
     assert after[1:] == before
 

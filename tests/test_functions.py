@@ -89,6 +89,8 @@ def test_a_message_gets_the_first_reason_that_applies(frame):
         body('"order_id": "o", "payload_json": [{}]'): "bad_payload",
         body('"order_id": "o", "payload_json": {"review_score": 4.5}'): "bad_value",
         body('"order_id": "o", "payload_json": {"total_freight": "1"}'): "bad_value",
+        body('"order_id": "o", "payload_json": {"total_price": {"a": 1, "a": 2}}'): "bad_value",
+        body('"order_id": "o", "payload_json": {"total_price": null, "other": {"a": 1, "a": 2}}'): None,
         body('"order_id": "o", "payload_json": {"estimated_delivery_date": ""}'): "bad_value",
         body('"order_id": "o", "payload_json": {"payment_value": false}', "PAYMENT_APPROVED"): "bad_value",
     }
@@ -110,6 +112,17 @@ def test_payload_form_tells_text_from_inline_objects(frame):
     assert dict(decoded.select("body", "payload_form").collect()) == forms
 
 
+def test_decoded_payloads_keep_their_cents_and_are_strict_json(frame):
+    payloads = {
+        '{"payload_json": {"total_price": 1234567890123456.78}}': (Decimal("1234567890123456.78"), False),
+        '{"payload_json": "{\\"total_price\\": NaN}"}': (None, False),
+        '{"payload_json": {"note": "NaN", "total_price": 1}}': (Decimal(1), True),
+    }
+    decoded = decode_messages(frame({"body": TEXT}, [(body,) for body in payloads]), "total_price").collect()
+
+    assert {row.body: (row.total_price, "NaN" in row.payload_json) for row in decoded} == payloads
+
+
 def test_only_exact_and_real_times_are_parsed(frame):
     texts = ["2024-02-29 23:59:59", "2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-02-01 23:59:60", "", None]
     texts += ["2024-02-01", "2024-02-01 10:00:00\n", " 2024-02-01 10:00:00", "2024-02-01 10:00:00.5", "now"]

@@ -5,24 +5,29 @@ from threading import Event, Timer
 
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.plans import rows_scanned
 from tests.support.tables import event, march, message, read_rows
-from waybill.plans.analytics import DAILY_TABLE
+from waybill.operators.kpis import summary_totals
 from waybill.queries.catalog import plain_sql
 from waybill.queries.streams import live_dashboard_snapshots
-from waybill.schemas import EVENT_FEED, MESSAGE
+from waybill.reports.dashboard import recent_orders
+from waybill.schemas import EVENT_FEED, MESSAGE, STORED_ORDER
 from waybill.sources.queues import FileQueue
+from waybill.sources.stored import order_state_table
 from waybill.streaming.job import run_jobs
-from waybill.streaming.live import AnalyticsFollower, ContinuousAnalytics, LiveSystem
+from waybill.streaming.live import AnalyticsFollower, ContinuousAnalytics, LiveSystem, OrderPanels
 from waybill.streaming.pages import LivePages
+from waybill.streaming.tracking import OrderTracker
 
 
 def test_a_side_that_is_behind_or_fails_catches_up_on_its_own(spark, frame, out, monkeypatch):
     queue = FileQueue(spark, f"{out}/queue", MESSAGE)
     system = LiveSystem(spark, out)
-    queue.append(frame(MESSAGE, [message(event(1, "ORDER_CREATED", march(1)))]))
+    queue.append(frame(MESSAGE, [message(event(1, "ORDER_CREATED", march(1), customer_state="XY"))]))
     system.state_side.run(queue.stream())
     system.dashboard.publish()
-    assert LivePages(spark, out).track("ORD-1").select("status", "events").first() == ("CREATED", [])
+    order, entries = LivePages(spark, out).track("ORD-1")
+    assert (order.first().status, order.first().entry_count, entries.collect()) == ("CREATED", 0, [])
 
     crashes = [RuntimeError("made-up crash")]
     apply = system.timeline_side.apply
@@ -39,7 +44,8 @@ def test_a_side_that_is_behind_or_fails_catches_up_on_its_own(spark, frame, out,
     assert not crashes
     assert not spark.streams.active
     assert_same_rows(system.compare_sides(), [("ORD-1", 2, "DELIVERED_TO_CUSTOMER", 2, "DELIVERED")])
-    assert spark.read.parquet(f"{out}/{DAILY_TABLE}").count() == 2
+    assert LivePages(spark, out).latest_days().count() == 2
+    assert_same_rows(LivePages(spark, out).late_regions().drop("updated_at"), [("XY", 1, 0, 3.0)])
     snapshots = system.dashboard.snapshots.read().groupBy("snapshot_id").count()
     assert dict(snapshots.collect()) == {0: 2, 1: 4}
 
@@ -89,3 +95,28 @@ def test_the_last_snapshot_shows_the_drained_queue(spark, small_dir):
     recent = sorted(orders, key=lambda row: row["last_event_time"], reverse=True)[:50]
     assert [row["order_id"] for row in panels["recent_orders"]] == [row["order_id"] for row in recent]
     assert [row["total_orders"] for row in panels["summary"]] == [len(orders)]
+
+
+def test_panels_carried_forward_equal_those_of_all_state_when_orders_move_back_in_time(spark, frame, out):
+    state, panels = order_state_table(spark, out), None
+    batches = [(range(200), 9), (range(5), 1), (range(190, 210), 20), (range(5, 205), 2)]
+    for batch_id, (numbers, day) in enumerate(batches):
+        rows = [{"order_id": f"o{number:03}", "status": "CREATED", "last_event_time": march(day)} for number in numbers]
+        state.write(frame(STORED_ORDER, rows), batch_id)
+        panels = panels.advanced(state, batch_id, held=60) if panels else OrderPanels.of(state, batch_id, held=60)
+
+        assert_same_rows(panels.recent.where("recent_rank <= 50"), recent_orders(state.read()))
+        assert panels.totals.first()[:-1] == summary_totals(state.read()).first()[:-1]
+
+
+def test_a_lookup_gives_a_whole_long_timeline_and_reads_little_else(spark, frame, out):
+    events = [event(seq, "A", march(1), "long" if seq % 100 == 0 else f"o{seq // 50}") for seq in range(25_000)]
+    queue = FileQueue(spark, f"{out}/queue", EVENT_FEED)
+    queue.append(frame(EVENT_FEED, events))
+    OrderTracker(spark, out).run(queue.stream())
+
+    order, entries = LivePages(spark, out).track(" long\n")
+
+    assert (order.first().entry_count, order.first().last_event_type) == (250, "A")
+    assert [row[:2] for row in entries.collect()] == [(n + 1, f"e{n * 100}") for n in range(250)]
+    assert rows_scanned(entries.limit(250)) < len(events) / 5

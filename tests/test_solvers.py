@@ -32,7 +32,8 @@ def long_chain():
 
 def hub_and_loops():
     spokes = [move for state in range(2, 3200) for move in ((0, state, False, 1), (state, 0, False, state))]
-    return [*spokes, (0, 0, False, 10**6), (0, 1, False, 9000), (1, 0, False, 2), (1, None, True, 3), (5, None, False, 1)]
+    ends = [(1, None, True, 3), (5, None, False, 1)]
+    return [*spokes, *ends, (0, 0, False, 10**6), (0, 1, False, 9000), (1, 0, False, 2)]
 
 
 @pytest.mark.parametrize("chain", [long_chain, hub_and_loops])

@@ -11,22 +11,25 @@ from pyspark.errors import StreamingQueryException
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.tables import event, march, message, read_rows
+from waybill.plans.backfill import backfill_state, events_from_exports
 from waybill.queries import exports as export_queries
 from waybill.queries import feed as feed_queries
 from waybill.queries import streams
 from waybill.queries.catalog import plain_sql, with_shared_views
-from waybill.schemas import EVENT_FEED, MESSAGE, TABLES
-from waybill.sources.batch_tables import KeyedTable
-from waybill.sources.queues import FileQueue
-from waybill.sources.tables import read_stored_orders
+from waybill.schemas import EVENT_FEED, MESSAGE, ORDER_STATE, TABLES
+from waybill.sources.batch_tables import BatchFolders
+from waybill.sources.exports import read_export_tables
+from waybill.sources.queues import FileQueue, replay_table
+from waybill.sources.tables import read_stored_orders, read_table
 from waybill.streaming import consumers, feed_monitors, order_monitors, seller_monitors
 from waybill.streaming.expiry import ExpiringStateConsumer, Retention
+from waybill.streaming.tracking import OrderTracker
 
 
 @pytest.fixture
 def run_roughly(spark, frame, awkward_dir, out, monkeypatch):
     """Stream a table in uneven batches, with a stop, and a crash after one batch's rows were written."""
-    monkeypatch.setattr(KeyedTable, "batches_per_snapshot", 2)
+    monkeypatch.setattr(BatchFolders, "folders_per_merge", 2)
 
     def run(job_class, table, **options):
         class Crashing(job_class):
@@ -40,11 +43,11 @@ def run_roughly(spark, frame, awkward_dir, out, monkeypatch):
         for part in (rows[:60], rows[60:250]):
             queue.append(frame(TABLES[table], part[::-1]))
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            Crashing(spark, out, **options).run(queue.stream(files_per_batch=1))
+            Crashing(spark, out, **options).run(queue.stream(bytes_per_batch=1))
 
         queue.append(frame(TABLES[table], rows[250:]))
         job = job_class(spark, out, **options)
-        job.run(queue.stream(files_per_batch=1))
+        job.run(queue.stream(bytes_per_batch=1))
         return job
 
     return run
@@ -106,6 +109,23 @@ def test_the_state_consumer_survives_a_crash_with_all_three_tables(run_roughly,
     assert_same_rows(job.event_log.read().select("event_id", "arrival_seq"), first_arrivals.items())
 
 
+def test_a_job_on_the_queue_accepts_what_the_state_consumer_accepts_and_keeps_the_rest(spark, awkward_dir, out):
+    job = consumers.FeedSubscriber(OrderTracker(spark, out))
+    job.run(replay_table(spark, awkward_dir, "order_messages", min_batches=1))
+
+    assert_result(job, "consume_order_state", awkward_dir)
+    rejects = [row.values() for row in sql_rows(plain_sql()["validate_messages"], awkward_dir) if row["reject_reason"]]
+    assert_same_rows(job.rejects.read().select("message_seq", "reject_reason"), rejects)
+
+
+def test_tracking_survives_a_crash(spark, run_roughly, awkward_dir, out):
+    read_stored_orders(spark, awkward_dir).write.parquet(f"{out}/past")
+    job = run_roughly(OrderTracker, "order_events", start_from=f"{out}/past")
+
+    answers = job.look_up(read_table(spark, awkward_dir, "tracking_requests"))
+    assert_matches_sql(answers, plain_sql()["track_live_orders"], awkward_dir)
+
+
 def test_a_consumer_may_start_before_the_publisher_and_reads_each_message_once(spark, frame, out):
     queue = FileQueue(spark, f"{out}/queue", MESSAGE)
     job = consumers.StateConsumer(spark, out, keep_status=True)
@@ -136,14 +156,18 @@ def test_a_consumer_continues_stored_state_across_a_restart(spark, frame, awkwar
     assert_same_rows(state.drop("updated_at"), by_hand.apply_events(events, read_rows(awkward_dir, "stored_orders")))
 
 
-def test_replaying_the_exports_through_the_queue_applies_their_log_in_order(spark, awkward_dir):
+def test_replaying_the_exports_applies_their_log_in_order_and_equals_a_backfill(spark, mixed_dir, out):
     def is_accepted(row):
         estimate = json.loads(row["payload_json"]).get("estimated_delivery_date")
         return row["order_id"] is not None and (estimate is None or by_hand.valid_time(estimate))
 
-    log = filter(is_accepted, export_queries.build_event_log(spark, awkward_dir).collect())
+    log = filter(is_accepted, export_queries.build_event_log(spark, mixed_dir).collect())
     in_order = sorted(log, key=itemgetter("event_time", "event_type", "order_id", "event_id"))
-    assert_same_rows(streams.replay_exports_into_state(spark, awkward_dir), by_hand.apply_events(in_order))
+    replayed = streams.replay_exports_into_state(spark, mixed_dir).collect()
+
+    assert_same_rows(replayed, by_hand.apply_events(in_order))
+    backfilled = backfill_state(events_from_exports(read_export_tables(spark, mixed_dir)), out)
+    assert_same_rows(replayed, backfilled.drop("updated_at"))
 
 
 def timelines_by_hand(data_dir):
@@ -180,11 +204,13 @@ def test_timeline_documents_are_full_pages_that_leave_nothing_out(spark, awkward
 
     expected = {}
     lengths = Counter()
-    for row in by_hand.complete(read_rows(awkward_dir, "order_events")):
+    of_orders = (row for row in read_rows(awkward_dir, "order_events") if row["order_id"] is not None)
+    for row in sorted(of_orders, key=itemgetter("arrival_seq")):
         page = expected.setdefault((row["order_id"], lengths[row["order_id"]] // 7 + 1), [])
         lengths[row["order_id"]] += 1
         shown = {name: row[name] for name in ("event_id", "event_type", "payload_json")}
-        page.append({**shown, "entry_number": lengths[row["order_id"]], "event_time": f"{row['event_time']:%F %T}"})
+        time = row["event_time"] and f"{row['event_time']:%F %T}"
+        page.append({**shown, "entry_number": lengths[row["order_id"]], "event_time": time})
     assert {row[:2]: json.loads(row.events) for row in documents} == expected
 
 
@@ -225,9 +251,10 @@ def test_expiry_frees_memory_without_losing_or_hiding_anything(spark, frame, out
         [*early, message(event(21, "ORDER_CREATED", march(1), "o1", event_id="e1"), received_at=march(9))],
         [message(event(22, "ORDER_CREATED", much_later + timedelta(days=700), "new"), received_at=much_later)],
         [
-            message(event(23, "DELIVERED_TO_CUSTOMER", much_later, "o2")),
-            message(event(24, "SHIPPED_TO_CARRIER", march(2), "o3"), received_at=much_later),
-            message(event(25, "SHIPPED_TO_CARRIER", march(2), "o4")),
+            message(event(23, "SHIPPED_TO_CARRIER", march(2), "o3"), received_at=much_later),
+            message(event(24, "SHIPPED_TO_CARRIER", march(2), "o4")),
+            message(event(25, "ORDER_CREATED", march(1), "o5", event_id="e5")),
+            message(event(26, "DELIVERED_TO_CUSTOMER", much_later, "o2")),
         ],
     ]
     queue = FileQueue(spark, f"{out}/queue", MESSAGE)
@@ -239,21 +266,32 @@ def test_expiry_frees_memory_without_losing_or_hiding_anything(spark, frame, out
         query.awaitTermination()
         held.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
 
-    # An event of the open period takes three rows of state: its order's, and its id's in two windows.
-    # The repeat on 9 March closes the period of 1 March, which leaves one row for each of its 20 ids.
-    assert held == [20 + 2, 3, 6]
-    assert sorted(row.arrival_seq for row in job.event_log.read().collect()) == [*range(1, 21), 22, 23]
-    set_aside = job.set_aside.read().select("message_seq", "reject_reason")
-    assert_same_rows(set_aside, [(24, "too_late"), (25, "period_closed")])
+    # An id is held in two windows. The repeat on 9 March closes the earlier of those of 1 March.
+    assert held == [20 + 1, 2, 4]
+    assert sorted(row.arrival_seq for row in job.event_log.read().collect()) == [*range(1, 21), 22, 24, 26]
+    assert_same_rows(job.set_aside.read().select("message_seq", "reject_reason"), [(23, "too_late")])
     orders = {row.order_id: row for row in job.result().collect()}
     assert {order_id for order_id, row in orders.items() if not row.is_retired} == {"new", "o2"}
     woken = orders["o2"]
     assert (woken.status, woken.seller_id, woken.order_purchase_timestamp) == ("DELIVERED", "s", march(1))
 
 
+def test_expiry_gives_the_same_state_and_log_in_one_batch_or_many_with_a_clock_years_ahead(spark, frame, out):
+    then = march(1) - timedelta(days=3000)
+    times = [then, then + timedelta(days=730), then + timedelta(days=90_000), then, then]
+    events = [event(seq, "ORDER_CREATED", time, f"o{seq % 4}") for seq, time in enumerate(times)]
+    queue = FileQueue(spark, f"{out}/queue", MESSAGE)
+    for part in (events[:2], events[2:3], events[3:]):
+        queue.append(frame(MESSAGE, [message(row) for row in part]))
+
+    for intake in (None, 1):
+        job = ExpiringStateConsumer(spark, f"{out}/{intake}")
+        assert_same_rows(job.drain(queue.stream(intake)).select(*ORDER_STATE), by_hand.apply_events(events))
+        assert job.event_log.read().count() == len(events)
+
+
 def test_changing_the_retention_keeps_what_an_order_had(spark, frame, out):
     queue = FileQueue(spark, f"{out}/queue", MESSAGE)
-    # Periods of five and of ten days both start on 3 March.
     for days, row in ((5, event(1, "ORDER_CREATED", march(3))), (10, event(2, "SHIPPED_TO_CARRIER", march(4)))):
         queue.append(frame(MESSAGE, [message(row)]))
         state = ExpiringStateConsumer(spark, out, Retention(days)).drain(queue.stream())

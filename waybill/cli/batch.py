@@ -15,6 +15,7 @@ from waybill.operators.ids import ID_DOMAINS, build_id_maps
 from waybill.operators.kpis import kpi_summary, worst_sellers_first
 from waybill.plans import analytics, backfill, event_log, id_maps, order_state, typed_exports
 from waybill.plans.archive import EventArchive
+from waybill.plans.growing_log import GrowingLog
 from waybill.sources.database import Database
 from waybill.sources.exports import Exports, read_csv_exports
 from waybill.sources.stored import open_feed, open_order_state
@@ -24,7 +25,9 @@ commands = Commands()
 
 _MODELS = {model.name: model for model in (DeliveryDays, LateDeliveryRisk, LowReviewRisk)}
 
-_SINGLE_LINE = switch("--single-line", "no value holds a line break, so large CSV files may be split")
+_SINGLE_LINE = argument(
+    "--single-line", "no value holds a line break, so don't check", dest="multiline", action="store_const", const=False
+)
 _EXPORTS = (
     source("input", "folder with raw_orders.csv, raw_items.csv and the six other exports"),
     argument("--file", "another name for an export's file", nargs=2, action="append", metavar=("TABLE", "NAME")),
@@ -40,7 +43,7 @@ def _path_or_address(text: str) -> str:
 
 
 def _exports(spark: SparkSession, options: Namespace) -> Exports:
-    return read_csv_exports(spark, options.input, dict(options.file or []), multiline=not options.single_line)
+    return read_csv_exports(spark, options.input, dict(options.file or []), options.multiline)
 
 
 @commands(*_EXPORTS, OUTPUT)
@@ -64,13 +67,26 @@ def extend_id_map(spark: SparkSession, options: Namespace) -> None:
     print(f"New ids: {extended.where('is_new').count()}")
 
 
-@commands(*_EXPORTS, OUTPUT, switch("--category-fallback", "use a category's local name if it has no English one"))
+@commands(
+    *_EXPORTS,
+    OUTPUT,
+    switch("--category-fallback", "use a category's local name if it has no English one"),
+    argument("--maps", "folder of published id maps to extend and use, in place of numbering all ids anew"),
+)
 def build_log(spark: SparkSession, options: Namespace) -> None:
     """Turn the CSV exports into id maps and one time-sorted event log."""
-    log = event_log.build_event_log(_exports(spark, options), options.output, options.category_fallback)
+    exports = _exports(spark, options)
+    maps = id_maps.extend_id_maps(exports, options.maps) if options.maps else None
+    log = event_log.build_event_log(exports, options.output, options.category_fallback, maps)
     print(f"Events: {log.total}")
 
 
+@commands(*_EXPORTS, OUTPUT, argument("--before", "take only events before this date", type=date.fromisoformat))
+def extend_log(spark: SparkSession, options: Namespace) -> None:
+    """Add a newer export's ids and events to the stored maps and log, and publish only those events."""
+    print(f"New events: {GrowingLog(spark, options.output).load(_exports(spark, options), options.before)}")
+
+
 @commands(*_EXPORTS, OUTPUT, KEEP_STATUS)
 def backfill_state(spark: SparkSession, options: Namespace) -> None:
     """Write the order state that replaying the exports would give, and show its summary."""
@@ -87,15 +103,19 @@ def seller_report(spark: SparkSession, options: Namespace) -> None:
 
 @commands(
     source("log", "CSV event log"),
-    argument("queue", "folder that the consumers read"),
-    argument("--batch-size", "messages that always reach a consumer together", type=int, default=1),
+    argument("queue", "folder that the consumers read, or a topic if --kafka is given"),
+    argument("--kafka", "bootstrap servers to send the messages to", metavar="SERVERS"),
+    argument("--batch-size", "messages that always reach a folder's consumer together", type=int, default=1),
     argument("--limit", "publish only this many of the earliest events; 0 means all", type=int, default=0),
     _SINGLE_LINE,
 )
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish an event log, in time order, as one JSON message per event."""
-    events = event_log.read_event_log(spark, options.log, multiline=not options.single_line)
-    event_log.publish_events(events, options.queue, options.batch_size, options.limit)
+    events = event_log.read_event_log(spark, options.log, options.multiline)
+    if options.kafka:
+        event_log.publish_to_kafka(events, options.kafka, options.queue, options.limit)
+    else:
+        event_log.publish_events(events, options.queue, options.batch_size, options.limit)
 
 
 @commands(

@@ -7,15 +7,17 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.cli.command import KEEP_STATUS, OUTPUT, Commands, argument, stop_request, switch
-from waybill.operators.messages import feed_from_messages
 from waybill.plans.analytics import REFRESH_INTERVAL_SECONDS
 from waybill.schemas import MESSAGE
 from waybill.sources.files import Files
 from waybill.sources.queues import FileQueue, kafka_stream
 from waybill.sources.stored import open_order_state
 from waybill.streaming import consumers, feed_monitors, order_monitors, seller_monitors
+from waybill.streaming import live as live_system
 from waybill.streaming.expiry import ExpiringStateConsumer, Retention
+from waybill.streaming.job import run_jobs
 from waybill.streaming.live import DASHBOARD_INTERVAL_SECONDS, ContinuousAnalytics, LiveSystem
+from waybill.streaming.tracking import OrderTracker
 
 commands = Commands()
 
@@ -39,7 +41,7 @@ _SUBSCRIPTION = (
     OUTPUT,
     switch("--loop", "keep waiting for messages until interrupted, and don't stop when the queue is drained"),
     argument("--kafka", "bootstrap servers to read the topic from", metavar="SERVERS"),
-    argument("--intake", "most files, or Kafka records, in one micro-batch", type=int),
+    argument("--intake", "most bytes of files, or Kafka records, in one micro-batch", type=int),
 )
 _START_FROM = argument("--start-from", "folder of order state from before the queue began; give it on every run")
 _INTERVAL = argument("--interval", "seconds between analytics refreshes", type=float, default=REFRESH_INTERVAL_SECONDS)
@@ -101,21 +103,35 @@ def live(spark: SparkSession, options: Namespace) -> None:
 @commands(*_SUBSCRIPTION, _INTERVAL)
 def continuous_analytics(spark: SparkSession, options: Namespace) -> None:
     """Keep the delivery reports current straight from the events."""
-    feed = feed_from_messages(_messages(spark, options))
-    ContinuousAnalytics(spark, options.output).run(feed, stop_request(options), options.interval)
+    job = ContinuousAnalytics(spark, options.output)
+    followers = {job.analytics.refresh: options.interval}
+    run_jobs([consumers.FeedSubscriber(job)], _messages(spark, options), stop_request(options), followers)
+
+
+@commands(*_SUBSCRIPTION, _INTERVAL)
+def serve_analytics(spark: SparkSession, options: Namespace) -> None:
+    """Run the state consumer, with the daily, seller and region tables following it."""
+    live_system.serve_analytics(_messages(spark, options), options.output, stop_request(options), options.interval)
+
+
+@commands(*_SUBSCRIPTION, _START_FROM)
+def serve_tracking(spark: SparkSession, options: Namespace) -> None:
+    """Keep order state and timelines in step with each other, for looking orders up."""
+    job = OrderTracker(spark, options.output, options.start_from)
+    consumers.FeedSubscriber(job).run(_messages(spark, options), stop_request(options))
 
 
 @commands(*_SUBSCRIPTION, argument("--state", "table of order state with promises made before the queue began"))
 def alert_late_deliveries(spark: SparkSession, options: Namespace) -> None:
     """Raise one alert per order that is delivered later than first promised."""
     stored_orders = open_order_state(spark, options.state) if options.state else None
-    feed = feed_from_messages(_messages(spark, options))
-    order_monitors.LateDeliveryAlerts(spark, options.output, stored_orders).run(feed, stop_request(options))
+    job = order_monitors.LateDeliveryAlerts(spark, options.output, stored_orders)
+    consumers.FeedSubscriber(job).run(_messages(spark, options), stop_request(options))
 
 
 @commands(argument("monitor", "which monitor", choices=_MONITORS), *_SUBSCRIPTION)
 def monitor(spark: SparkSession, options: Namespace) -> None:
     """Keep one monitor's table current, and show some of it when the queue is drained."""
     job = _MONITORS[options.monitor](spark, options.output)
-    job.run(feed_from_messages(_messages(spark, options)), stop_request(options))
+    consumers.FeedSubscriber(job).run(_messages(spark, options), stop_request(options))
     job.result().show()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import date, datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.cli.command import Commands, argument, source
 from waybill.functions.json_text import json_object
-from waybill.queries.catalog import all_queries
+from waybill.queries.catalog import Query, all_queries
 from waybill.sources.batch_tables import BatchFolders
 from waybill.sources.tables import replace_table, table_path
 from waybill.streaming.pages import LivePages
@@ -20,8 +22,11 @@ _LISTS = {
     "orders": LivePages.recent_orders,
     "days": LivePages.latest_days,
     "sellers": LivePages.late_sellers,
+    "regions": LivePages.late_regions,
 }
 
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 _LIVE = argument("folder", "output folder of the live system")
 
 
@@ -38,39 +43,51 @@ def summary(spark: SparkSession, options: Namespace) -> None:
 
 @commands(argument("page", "which list", choices=_LISTS), _LIVE, argument("--limit", "how many rows", type=int))
 def top(spark: SparkSession, options: Namespace) -> None:
-    """Print the newest events, the recent orders, the latest days or the worst sellers as JSON lines."""
+    """Print the newest events, the recent orders, the latest days or the worst sellers or regions as JSON lines."""
     limit = {} if options.limit is None else {"limit": options.limit}
     _print_json_lines(_LISTS[options.page](LivePages(spark, options.folder), **limit))
 
 
-@commands(
-    argument("order_id", "the order to look up"),
-    _LIVE,
-    argument("--page", "which page of a long timeline", type=int, default=1),
-)
+@commands(argument("order_id", "the order to look up"), _LIVE)
 def track(spark: SparkSession, options: Namespace) -> None:
-    """Print an order's state and timeline as JSON."""
-    tracked = LivePages(spark, options.folder).track(options.order_id, options.page)
-    if tracked.isEmpty():
+    """Print an order's state, and then every entry of its timeline, as JSON lines."""
+    order, entries = LivePages(spark, options.folder).track(options.order_id)
+    if order.isEmpty():
         raise ValueError(f"Order not found: {options.order_id}")
-    _print_json_lines(tracked)
+    _print_json_lines(order)
+    _print_json_lines(entries)
 
 
 @commands(argument("table", "a table that a merge or a stream keeps current"))
 def list_superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of a table that newer snapshots have made needless; nothing is removed."""
+    """Print the folders of a table that newer ones have made needless; nothing is removed."""
     for folder in BatchFolders(spark, options.table).superseded_folders():
         print(folder)
 
 
+def _keywords(function: Query, settings: list[str]) -> dict[str, object]:
+    """Read ``name=value`` pairs as the types that the query's keywords are declared with."""
+    hints = get_type_hints(function)
+    types = {name: hints[name] for name in hints if name not in ("spark", "data_dir", "return")}
+    keywords = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in types:
+            raise ValueError(f"{function.__name__} takes {', '.join(types) or 'no settings'}, not {name}")
+        kind, *_ = get_args(types[name]) or [types[name]]
+        keywords[name] = _PARSERS.get(kind, kind)(text)
+    return keywords
+
+
 @commands(
     argument("name", f"one of {', '.join(sorted(all_queries()))}", choices=all_queries(), metavar="name"),
     source("data", "folder of Parquet tables"),
     argument("--output", "folder in which to keep the result as a table, in place of showing its first rows"),
+    argument("--set", "a limit, date or other keyword of the query", action="append", default=[], metavar="NAME=VALUE"),
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run any job or report by name over a folder of tables."""
-    result = all_queries()[options.name](spark, options.data)
+    function = all_queries()[options.name]
+    result = function(spark, options.data, **_keywords(function, options.set))
     if options.output:
         replace_table(result, table_path(options.output, options.name))
     else:

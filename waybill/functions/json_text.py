@@ -33,14 +33,15 @@ def json_object(columns: Iterable[str]) -> Column:
     return as_json(f"struct({', '.join(columns)})")
 
 
-def _without_nan(text: str) -> str:
+def without_nan_sql(text: str) -> str:
+    """SQL for JSON text with null in place of every bare ``NaN``."""
     return f"if(contains({text}, 'NaN'), regexp_replace({text}, r'{_UP_TO_BARE_NAN}', '$1null'), {text})"
 
 
 def _whole_objects(text: str, object_type: str) -> str:
     """SQL for an array of one element: the parsed object, or null if the text isn't one whole object."""
     mark = f"CAST(xxhash64({text}) AS string)"
-    framed = f"""concat('[', {_without_nan(text)}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
+    framed = f"""concat('[', {without_nan_sql(text)}, ',{{"{_END_MARK}":"', {mark}, '"}}]')"""
     parsed = f"from_json({framed}, 'array<{object_type}>', {_STRICT})"
     is_whole = f"size(pair) = 2 AND get(pair, 1).{_END_MARK} = {mark}"
     return f"transform(array({parsed}), pair -> if({is_whole}, get(pair, 0), NULL))"
@@ -84,4 +85,14 @@ def with_json_keys(rows: DataFrame, text: str) -> DataFrame:
 
 def is_json_string_sql(text: str, key: str) -> str:
     """SQL for whether a key of a JSON object holds a string, which a parsed text field no longer tells."""
-    return f"schema_of_variant(from_json({_without_nan(text)}, '{key} variant').{key}) <=> 'STRING'"
+    return f"schema_of_variant(from_json({without_nan_sql(text)}, '{key} variant').{key}) <=> 'STRING'"
+
+
+def exact_object_sql(text: str, key: str, parsed: str) -> str:
+    """SQL for the text of an object inside another. Parsed as text, its numbers pass through a double.
+
+    Only a number of fourteen digits or more can lose cents by that, so only then is it parsed again.
+    """
+    value = f"from_json({without_nan_sql(text)}, '{key} variant').{key}"
+    is_at_risk = rf"startswith({parsed}, '{{') AND {parsed} RLIKE r'\dE1[3-5]' AND NOT {is_json_string_sql(text, key)}"
+    return f"if(contains({parsed}, 'E1') AND {is_at_risk}, coalesce(to_json({value}), {parsed}), {parsed})"

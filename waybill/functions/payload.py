@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.json_text import is_json_string_sql, with_json_values
+from waybill.functions.json_text import is_json_string_sql, with_json_values, without_nan_sql
 from waybill.functions.times import parse_time_sql
 from waybill.schemas import INTEGER, MONEY, PAYLOAD, TEXT, TIME, Schema
 
@@ -47,7 +47,10 @@ def is_ill_typed_sql(key: str) -> str:
     if PAYLOAD[key] == TIME:
         return f"(doc.{key} IS NOT NULL AND {_value(key, TIME)} IS NULL)"
     fits = {MONEY: f"{_number(key)} IS NOT NULL", INTEGER: f"{_number(key)} % 1 <=> 0"}[PAYLOAD[key]]
-    return f"(doc.{key} IS NOT NULL AND NOT is_variant_null(doc.{key}) AND NOT ({fits}))"
+    # An object with a repeated key is no valid variant, and reads as if it were absent.
+    as_text = f"from_json({without_nan_sql('payload_json')}, '{key} string').{key}"
+    is_unreadable = f"locate('{{', payload_json, 2) > 0 AND {as_text} IS NOT NULL"
+    return f"if(doc.{key} IS NULL, {is_unreadable}, NOT is_variant_null(doc.{key}) AND NOT ({fits}))"
 
 
 def with_payload_values(events: DataFrame, *keys: str, types: Schema = PAYLOAD) -> DataFrame:

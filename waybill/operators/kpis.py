@@ -24,8 +24,9 @@ from waybill.operators.ordering import top
 
 LEADERBOARD_SIZE = 500
 
-# The columns of order state that the delivery analytics read.
+# The columns of order state that the delivery reports read, and that a refresh of the tables reads.
 ANALYTICS_COLUMNS = ("order_id", "seller_id", PURCHASE, DELIVERY, ESTIMATE)
+REFRESH_COLUMNS = (*ANALYTICS_COLUMNS, CARRIER)
 
 DAILY_COUNTS = ("orders_created", "orders_delivered", "late_deliveries")
 
@@ -36,6 +37,7 @@ _COUNTED_STATUSES = {
     "created_orders": "CREATED",
 }
 SUMMARY_COUNTS = ("total_orders", *_COUNTED_STATUSES, "late_deliveries", "timed_deliveries")
+SUMMARY_TOTALS = (*SUMMARY_COUNTS, "delivery_seconds")
 
 
 def delivered(orders: DataFrame) -> DataFrame:
@@ -101,6 +103,12 @@ def seller_performance(orders: DataFrame) -> DataFrame:
     return handled.groupBy(seller_key()).agg(F.count(CARRIER).alias("shipped_orders"), *delivery_measures())
 
 
+def region_deliveries(orders: DataFrame) -> DataFrame:
+    """The delivery measures of every ``customer_state`` with a delivery."""
+    placed = delivered(orders).where("customer_state IS NOT NULL")
+    return placed.groupBy("customer_state").agg(*delivery_measures())
+
+
 def worst_sellers_first() -> list[Column]:
     """The sort order of seller reports: most late deliveries, then most deliveries, then by id."""
     return [F.desc("late_deliveries"), F.desc("delivered_orders"), F.asc("seller_id")]
@@ -109,7 +117,7 @@ def worst_sellers_first() -> list[Column]:
 def seller_leaderboard(sellers: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Rank the worst rows of :func:`seller_deliveries`, showing an unknown mean as zero."""
     ranked = top(sellers, worst_sellers_first(), size, "seller_rank").fillna({"avg_delivery_days": 0})
-    return ranked.select("seller_id", "seller_rank", "delivered_orders", "late_deliveries", "avg_delivery_days")
+    return ranked.select("seller_id", "seller_rank", *sellers.drop("seller_id").columns)
 
 
 def summary_totals(orders: DataFrame) -> DataFrame:
@@ -124,6 +132,17 @@ def summary_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Add up any number of rows of :func:`summary_totals`."""
+    return totals.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in SUMMARY_TOTALS))
+
+
+def updated_totals(totals: DataFrame, outdated: DataFrame, changed: DataFrame) -> DataFrame:
+    """The summary's totals after some orders' outdated rows have been replaced by their changed ones."""
+    withdrawn = summary_totals(outdated).selectExpr(*(f"-{name} AS {name}" for name in SUMMARY_TOTALS))
+    return added_totals(totals.select(*SUMMARY_TOTALS).unionByName(withdrawn).unionByName(summary_totals(changed)))
+
+
 def mean_elapsed_days() -> Column:
     """The mean days from purchase to delivery, on a row of :func:`summary_totals`."""
     return F.expr(f"try_divide(CAST(delivery_seconds AS double), timed_deliveries) / {SECONDS_PER_DAY}")

@@ -31,6 +31,8 @@ from waybill.operators.events import complete_events
 from waybill.schemas import ORDER_STATE, PAYLOAD
 
 STATE_COLUMNS = tuple(name for name in ORDER_STATE if name != "order_id")
+# Streams also keep where the customer is, for the region table.
+LIVE_COLUMNS = (*STATE_COLUMNS, "customer_state")
 DELIVERY_COLUMNS = (PURCHASE, DELIVERY, ESTIMATE)
 
 # SQL expressions that put the events of a feed in order.
@@ -121,7 +123,8 @@ def fold_events(
     patches = as_patches(events, position, columns).select("order_id", *columns, *PATCH_FLAGS, "position")
     if stored is not None:
         as_patch = [*(f"true AS {flag}" for flag in PATCH_FLAGS), f"{_BEFORE_ANY_ARRIVAL} AS position"]
-        patches = patches.unionByName(stored.selectExpr("order_id", *columns, *as_patch))
+        known = (column for column in columns if column in ORDER_STATE)
+        patches = patches.unionByName(stored.selectExpr("order_id", *known, *as_patch), allowMissingColumns=True)
     return patches.groupBy("order_id").agg(*combined_patches(columns, keep_status))
 
 
@@ -130,10 +133,11 @@ def fold_feed(
     columns: Sequence[str] = STATE_COLUMNS,
     position: str = BY_ARRIVAL,
     keep_status: bool = False,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Order state from the complete events of a feed, reading only the payload keys that it needs."""
     events = with_payload_values(complete_events(feed), *payload_keys(columns))
-    return fold_events(events, position, columns, keep_status)
+    return fold_events(events, position, columns, keep_status, stored)
 
 
 def updated_orders(stored: DataFrame, feed: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,10 @@ from waybill.operators.state import DELIVERY_COLUMNS, updated_orders
 from waybill.schemas import COUNT, DATE, ORDER_STATE
 from waybill.scratch import checkpointed
 from waybill.session import run_together
-from waybill.sources.batch_tables import KeyedTable
+from waybill.sources.batch_tables import KeyedTable, VersionedTable
 from waybill.sources.csv_files import write_csv
 from waybill.sources.database import Database
 from waybill.sources.stored import open_order_state
-from waybill.sources.tables import replace_table
 
 REFRESH_INTERVAL_SECONDS = 120
 
@@ -38,22 +38,29 @@ class Analytics(NamedTuple):
     orders: DataFrame
 
 
-def extract_orders(spark: SparkSession, source: str | Database, table: str = "orders") -> DataFrame:
-    """Read the five columns that the analytics need from a stored table's path or from a database.
+def extract_orders(
+    spark: SparkSession, source: str | Database, table: str = "orders", columns: Sequence[str] = kpis.REFRESH_COLUMNS
+) -> DataFrame:
+    """Read only the columns that the analytics need from a stored table's path or from a database.
 
     A database is read once, in ranges of the purchase time, which never changes after an insert.
     """
     if isinstance(source, Database):
-        schema = {name: ORDER_STATE[name] for name in kpis.ANALYTICS_COLUMNS}
+        schema = {name: ORDER_STATE[name] for name in columns}
         return checkpointed(source.read(spark, table, schema, split_by=PURCHASE))
-    return open_order_state(spark, source, kpis.ANALYTICS_COLUMNS).select(*kpis.ANALYTICS_COLUMNS)
+    return open_order_state(spark, source, columns).select(*columns)
+
+
+def read_analytics_table(spark: SparkSession, name: str, output_dir: str) -> DataFrame:
+    """A table that the dashboard reads, as of the last refresh that finished it."""
+    return VersionedTable(spark, f"{output_dir}/{name}").read()
 
 
 def replace_analytics_table(
     rows: DataFrame, name: str, output_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Replace a table that the dashboard reads, stamping ``updated_at``, and return its rows as stored."""
-    stored = replace_table(rows.withColumn("updated_at", utc_now()), f"{output_dir}/{name}")
+    stored = VersionedTable(rows.sparkSession, f"{output_dir}/{name}").replace(rows.withColumn("updated_at", utc_now()))
     if database:
         database.replace(stored, name)
     return stored.drop("updated_at")
@@ -62,27 +69,30 @@ def replace_analytics_table(
 def refresh_analytics(
     orders: DataFrame, output_dir: str, database: Database | None = None, drop_unknown_seller: bool = False
 ) -> Analytics:
-    """Replace three CSV reports and two tables so that they match the orders; no orders clears them.
+    """Replace three CSV reports and the dashboard's tables so that they match the orders; no orders clears them.
 
-    With a ``database`` the two tables are replaced there as well. Orders without a seller form a
-    seller with an empty id, unless ``drop_unknown_seller`` leaves them out of the seller outputs.
+    The tables are the daily one, the seller one and, if the orders have ``customer_state``, the region
+    one. With a ``database`` they are replaced there as well. Orders without a seller form a seller
+    with an empty id, unless ``drop_unknown_seller`` leaves them out of the seller outputs.
     """
     spark = orders.sparkSession
     credited = orders.where("seller_id != ''") if drop_unknown_seller else orders
-    daily, sellers = run_together(
+    daily, performance = run_together(
         spark,
         lambda: checkpointed(kpis.daily_kpi(orders)),
-        lambda: checkpointed(kpis.seller_deliveries(credited)),
+        lambda: checkpointed(kpis.seller_performance(credited).where("delivered_orders > 0")),
     )
+    sellers = performance.drop("shipped_orders")
     reports = Analytics(daily.drop("avg_delivery_days"), sellers, kpis.delivery_metrics(orders).drop("elapsed_days"))
-    leaderboard = kpis.seller_leaderboard(sellers).drop("seller_rank")
+    tables = {DAILY_TABLE: daily, SELLER_TABLE: kpis.seller_leaderboard(performance).drop("seller_rank")}
+    if "customer_state" in orders.columns:
+        tables[REGION_TABLE] = kpis.region_deliveries(orders)
     run_together(
         spark,
         lambda: write_csv(reports.daily.orderBy(F.desc("event_date")), f"{output_dir}/daily_kpi.csv"),
         lambda: write_csv(sellers.orderBy(*kpis.worst_sellers_first()), f"{output_dir}/seller_performance.csv"),
         lambda: write_csv(reports.orders, f"{output_dir}/order_delivery_metrics.csv"),
-        lambda: replace_analytics_table(daily, DAILY_TABLE, output_dir, database),
-        lambda: replace_analytics_table(leaderboard, SELLER_TABLE, output_dir, database),
+        *(partial(replace_analytics_table, rows, name, output_dir, database) for name, rows in tables.items()),
     )
     return reports
 

@@ -37,7 +37,8 @@ class EventArchive:
         New copies are added before the copies they outrank are taken out, so a load that is
         interrupted between the two loses nothing, and running it again finishes the work.
         """
-        firsts = scratch_table(first_copies(complete_events(feed), *(name for name in EVENT_FEED if name != "event_id")))
+        contents = (name for name in EVENT_FEED if name != "event_id")
+        firsts = scratch_table(first_copies(complete_events(feed), *contents))
         archived = self.read().join(firsts, "event_id", "semi")
         held = scratch_table(archived.selectExpr("event_id AS held_id", "arrival_seq AS held_seq", "event_month"))
         additions = firsts.join(held, F.expr("event_id = held_id AND held_seq <= arrival_seq"), "anti")

@@ -99,7 +99,7 @@ def route_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_timeline_documents(spark: SparkSession, data_dir: str, page_size: int = timelines.PAGE_SIZE) -> DataFrame:
     """Every order's whole timeline as JSON documents of bounded size, for a document store."""
-    entries = timelines.timeline_entries(complete_events(read_feed(spark, data_dir)), "arrival_seq")
+    entries = timelines.timeline_entries(read_feed(spark, data_dir).where("order_id IS NOT NULL"), "arrival_seq")
     return timelines.timeline_pages(entries, page_size).withColumn("events", as_json("events"))
 
 

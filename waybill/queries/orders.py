@@ -37,7 +37,8 @@ def refresh_delivery_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_state_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five columns of order state that the analytics read, with purchase and delivery dates."""
-    return kpis.delivery_times(analytics.extract_orders(spark, table_path(data_dir, "stored_orders")))
+    path = table_path(data_dir, "stored_orders")
+    return kpis.delivery_times(analytics.extract_orders(spark, path, columns=kpis.ANALYTICS_COLUMNS))
 
 
 def order_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

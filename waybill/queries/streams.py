@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans import event_log
+from waybill.plans import analytics, event_log
 from waybill.schemas import MESSAGE
 from waybill.scratch import scratch_folder
 from waybill.sources.exports import read_export_tables
 from waybill.sources.queues import FileQueue, replay_table
-from waybill.sources.tables import read_stored_orders
+from waybill.sources.tables import read_stored_orders, read_table
 from waybill.streaming import consumers, feed_monitors, order_monitors, seller_monitors
 from waybill.streaming.expiry import ExpiringStateConsumer
 from waybill.streaming.job import StreamJob
-from waybill.streaming.live import ContinuousAnalytics, LiveSystem
+from waybill.streaming.live import ContinuousAnalytics, LiveSystem, serve_analytics
+from waybill.streaming.tracking import OrderTracker
 
 _MESSAGES = "order_messages"
 _FEED = "order_events"
@@ -43,7 +44,7 @@ def replay_exports_into_state(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     event_log.build_event_log(read_export_tables(spark, data_dir), folder)
     event_log.publish_events(event_log.read_event_log(spark, f"{folder}/{event_log.LOG_NAME}"), f"{folder}/queue")
-    messages = FileQueue(spark, f"{folder}/queue", MESSAGE).stream()
+    messages = FileQueue(spark, f"{folder}/queue", MESSAGE).replay()
     return consumers.StateConsumer(spark, folder).drain(messages).drop("updated_at")
 
 
@@ -61,6 +62,15 @@ def consume_order_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep state and timelines current from the feed; returns the status and whole timeline of each order asked for."""
+    folder = scratch_folder(spark, OrderTracker.name)
+    read_stored_orders(spark, data_dir).write.parquet(f"{folder}/earlier_state")
+    tracker = OrderTracker(spark, folder, start_from=f"{folder}/earlier_state")
+    tracker.run(replay_table(spark, data_dir, _FEED))
+    return tracker.look_up(read_table(spark, data_dir, "tracking_requests"))
+
+
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep order state in bounded memory; returns the state and which orders are retired."""
     return _drained(ExpiringStateConsumer, spark, data_dir, _MESSAGES)
@@ -85,6 +95,22 @@ def continuous_analytics_refresh(spark: SparkSession, data_dir: str) -> DataFram
     return _drained(ContinuousAnalytics, spark, data_dir, _FEED).drop("avg_delivery_days", "updated_at")
 
 
+def serve_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily, seller and region tables filled from the messages; returns the three stacked."""
+    folder = scratch_folder(spark, "served")
+    serve_analytics(replay_table(spark, data_dir, _MESSAGES), folder)
+
+    def report(table: str, *columns: str) -> DataFrame:
+        rows = analytics.read_analytics_table(spark, table, folder)
+        return rows.selectExpr(*columns, "late_deliveries", "avg_delivery_days")
+
+    daily = report(analytics.DAILY_TABLE, "'daily'", "string(event_date)", "orders_created", "NULL", "orders_delivered")
+    sellers = report(analytics.SELLER_TABLE, "'seller'", "seller_id", "NULL", "shipped_orders", "delivered_orders")
+    regions = report(analytics.REGION_TABLE, "'region'", "customer_state", "NULL", "NULL", "delivered_orders")
+    counts = ("orders_created", "shipped_orders", "delivered_orders", "late_deliveries")
+    return daily.union(sellers).union(regions).toDF("report", "row_key", *counts, "avg_delivery_days")
+
+
 def dedup_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a log that holds each event id once."""
     log = _drained(feed_monitors.EventDeduplicator, spark, data_dir, _FEED)

@@ -1,4 +1,4 @@
-"""Delivery performance by place. Order state holds no places, so these read the event feed."""
+"""Delivery performance by place. Stored order state holds no places, so these read the event feed."""
 
 from __future__ import annotations
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.delivery import delivery_days
-from waybill.operators.kpis import delivered, delivery_measures
+from waybill.operators.kpis import delivered, delivery_measures, region_deliveries
 from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
 from waybill.operators.totals import with_all_totals
 
 
 def region_delay(feed: DataFrame) -> DataFrame:
     """Deliveries, late deliveries and mean calendar days by the customer's state."""
-    orders = delivered(fold_feed(feed, [*DELIVERY_COLUMNS, "customer_state"]))
-    return orders.where("customer_state IS NOT NULL").groupBy("customer_state").agg(*delivery_measures())
+    return region_deliveries(fold_feed(feed, [*DELIVERY_COLUMNS, "customer_state"]))
 
 
 def route_delay(feed: DataFrame) -> DataFrame:

@@ -92,6 +92,8 @@ ORDER_STATE: Schema = {
 
 STORED_ORDER: Schema = {**ORDER_STATE, "updated_at": TIME}
 
+LIVE_ORDER: Schema = {**STORED_ORDER, "customer_state": TEXT}
+
 TRACKING_REQUEST: Schema = {"request_id": COUNT, "requested_at": TIME, "order_id": TEXT}
 
 # The payload keys that every life-cycle event carries, with the types they are read as.

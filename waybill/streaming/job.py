@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from threading import Event
-from typing import ClassVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
@@ -40,7 +39,7 @@ class StreamJob(ABC):
     id and reads earlier results only from before that id, so a repeated batch has the same effect.
     """
 
-    name: ClassVar[str]
+    name: str
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark

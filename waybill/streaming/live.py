@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 from threading import Event
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.json_text import json_object
-from waybill.functions.times import utc_now
-from waybill.operators.kpis import ANALYTICS_COLUMNS, kpi_summary
-from waybill.operators.state import fold_feed
-from waybill.plans.analytics import DAILY_TABLE, REFRESH_INTERVAL_SECONDS, refresh_analytics
+from waybill.functions.times import time_literal, utc_now
+from waybill.operators.kpis import REFRESH_COLUMNS, summary_from_totals, summary_totals, updated_totals
+from waybill.operators.state import LIVE_COLUMNS, fold_feed
+from waybill.plans.analytics import DAILY_TABLE, REFRESH_INTERVAL_SECONDS, read_analytics_table, refresh_analytics
 from waybill.reports.dashboard import newest_events, recent_orders
-from waybill.schemas import COUNT, EVENT, INTEGER, STORED_ORDER, TEXT, TIME
+from waybill.schemas import COUNT, EVENT, INTEGER, LIVE_ORDER, TEXT, TIME
 from waybill.scratch import checkpointed
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.streaming.consumers import StateConsumer, TimelineConsumer
@@ -22,6 +23,8 @@ from waybill.streaming.job import StreamJob, run_jobs
 
 DASHBOARD_INTERVAL_SECONDS = 5
 
+_SHOWN_ORDERS = 50
+
 
 class AnalyticsFollower:
     """Refreshes the delivery analytics from a state table that a stream keeps current."""
@@ -35,11 +38,48 @@ class AnalyticsFollower:
         """Replace all analytics outputs to match the whole state, unless it hasn't changed."""
         batch_id = self._state.last_batch()
         if batch_id != self._refreshed_batch:
-            orders = self._state.read(before=batch_id + 1).select(*ANALYTICS_COLUMNS)
+            orders = self._state.read(before=batch_id + 1).select(*REFRESH_COLUMNS, "customer_state")
             refresh_analytics(checkpointed(orders), self._output_dir)
             self._refreshed_batch = batch_id
 
 
+class OrderPanels(NamedTuple):
+    """The summary's totals and the most recent orders as of a batch, from which those of a later one follow.
+
+    A late event can move an order back in time, so more orders are held than are shown. Every order at
+    or above the ``floor`` is among them, and all state is read again only when too few of those are left.
+    """
+
+    batch_id: int
+    totals: DataFrame
+    recent: DataFrame
+    floor: Row | None
+
+    @classmethod
+    def of(cls, state: KeyedTable, batch_id: int, held: int = 20 * _SHOWN_ORDERS) -> OrderPanels:
+        """Work the panels out from all state."""
+        orders = state.read(before=batch_id + 1)
+        return cls._from(batch_id, summary_totals(orders), orders, None, held)
+
+    def advanced(self, state: KeyedTable, batch_id: int, held: int = 20 * _SHOWN_ORDERS) -> OrderPanels:
+        """Carry the panels forward, reading only the orders that have changed."""
+        changed = checkpointed(state.changed(before=batch_id + 1, after=self.batch_id))
+        shown = self.recent.drop("recent_rank")
+        candidates = shown.join(changed, "order_id", "anti").unionByName(changed.select(*shown.columns))
+        if self.floor:
+            time, floor = F.col("last_event_time"), time_literal(self.floor.last_event_time)
+            candidates = candidates.where((time > floor) | (time == floor) & (F.col("order_id") <= self.floor.order_id))
+            if candidates.count() < _SHOWN_ORDERS:
+                return self.of(state, batch_id, held)
+        outdated = state.lookup(changed.select("order_id"), before=self.batch_id + 1)
+        return self._from(batch_id, updated_totals(self.totals, outdated, changed), candidates, self.floor, held)
+
+    @classmethod
+    def _from(cls, batch_id: int, totals: DataFrame, orders: DataFrame, floor: Row | None, held: int) -> OrderPanels:
+        recent = checkpointed(recent_orders(orders, held))
+        return cls(batch_id, checkpointed(totals), recent, recent.where(F.col("recent_rank") == held).first() or floor)
+
+
 class DashboardPublisher:
     """Appends snapshots of the dashboard's panels: one JSON document per row that a page shows."""
 
@@ -50,6 +90,7 @@ class DashboardPublisher:
         self._feed = feed
         self._shown_batches: tuple[int, int] | None = None
         self._shown_events = feed.read(before=0)
+        self._orders: OrderPanels | None = None
 
     def publish(self) -> None:
         """Append a snapshot of the subscribers' finished batches, unless neither has moved on."""
@@ -59,11 +100,14 @@ class DashboardPublisher:
         # The newest events are among those shown last time and those appended since.
         appended = self._feed.read(feed_batch + 1, after=self._shown_batches[1] if self._shown_batches else -1)
         events = checkpointed(newest_events(self._shown_events.unionByName(appended)))
-        orders = self._state.read(before=state_batch + 1)
+        if self._orders is None:
+            self._orders = OrderPanels.of(self._state, state_batch)
+        elif state_batch > self._orders.batch_id:
+            self._orders = self._orders.advanced(self._state, state_batch)
         panels = [
-            _panel("summary", kpi_summary(orders).selectExpr("*", "1 AS place"), "place"),
+            _panel("summary", summary_from_totals(self._orders.totals).selectExpr("*", "1 AS place"), "place"),
             _panel("newest_events", events.select("feed_rank", *EVENT), "feed_rank"),
-            _panel("recent_orders", recent_orders(orders), "recent_rank"),
+            _panel("recent_orders", self._orders.recent.where(F.col("recent_rank") <= _SHOWN_ORDERS), "recent_rank"),
         ]
         snapshot_id = self.snapshots.last_batch() + 1
         stamps = {"snapshot_id": F.lit(snapshot_id), "published_at": utc_now()}
@@ -108,7 +152,7 @@ class LiveSystem:
 
     def compare_sides(self) -> DataFrame:
         """For each order with a timeline, what the two subscribers hold for it."""
-        timelines = self.timeline_side.heads.read().selectExpr(
+        timelines = self.timeline_side.timelines.heads.read().selectExpr(
             "order_id", "entry_count AS timeline_entries", "last_event_type AS timeline_last_type"
         )
         logged = self.state_side.event_log.read().groupBy("order_id").agg(F.count("*").alias("logged_events"))
@@ -117,6 +161,14 @@ class LiveSystem:
         return sides.fillna({"logged_events": 0})
 
 
+def serve_analytics(
+    messages: DataFrame, output_dir: str, until: Event | None = None, interval: float = REFRESH_INTERVAL_SECONDS
+) -> None:
+    """Consume messages into order state, refreshing the daily, seller and region tables now and then and at the end."""
+    consumer = StateConsumer(messages.sparkSession, output_dir)
+    run_jobs([consumer], messages, until, {AnalyticsFollower(consumer.state, output_dir).refresh: interval})
+
+
 class ContinuousAnalytics(StreamJob):
     """Keeps order state current from the event feed, and the delivery analytics in step with it."""
 
@@ -124,19 +176,19 @@ class ContinuousAnalytics(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.state = KeyedTable(spark, self.table_path("feed_order_state"), STORED_ORDER, ["order_id"])
+        self.state = KeyedTable(spark, self.table_path("feed_order_state"), LIVE_ORDER, ["order_id"])
+        self.analytics = AnalyticsFollower(self.state, output_dir)
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
-        return {"orders": fold_feed(source)}
+        return {"orders": fold_feed(source, LIVE_COLUMNS)}
 
     def apply(self, batch_id: int, orders: DataFrame) -> None:
         self.state.write(orders.withColumn("updated_at", utc_now()), batch_id)
 
     def run(self, source: DataFrame, until: Event | None = None, interval: float = REFRESH_INTERVAL_SECONDS) -> None:
         """Follow the feed, refreshing every ``interval`` seconds and once more at the end."""
-        follower = AnalyticsFollower(self.state, self.output_dir)
-        run_jobs([self], source, until, {follower.refresh: interval})
+        run_jobs([self], source, until, {self.analytics.refresh: interval})
 
     def result(self) -> DataFrame:
         """The daily KPI table as of the last refresh."""
-        return self.spark.read.parquet(self.table_path(DAILY_TABLE))
+        return read_analytics_table(self.spark, DAILY_TABLE, self.output_dir)

@@ -10,8 +10,8 @@ from waybill.functions.delivery import ESTIMATE, shown_status, time_if
 from waybill.functions.payload import with_payload_values
 from waybill.functions.times import calendar_days, elapsed_hours, time_literal
 from waybill.operators.events import complete_events
-from waybill.operators.joins import skew_join
-from waybill.operators.kpis import SUMMARY_COUNTS, mean_elapsed_days, summary_from_totals, summary_totals
+from waybill.operators.joins import key_ranges, skew_join
+from waybill.operators.kpis import SUMMARY_COUNTS, added_totals, mean_elapsed_days, summary_from_totals, updated_totals
 from waybill.operators.ordering import OrderedGroups, earlier_max, previous
 from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
 from waybill.schemas import COUNT, INTEGER, ORDER_STATE, TEXT, TIME
@@ -27,7 +27,6 @@ class LiveSummary(StreamJob):
     name = "summary"
 
     _COLUMNS = ("status", *DELIVERY_COLUMNS)
-    _TOTALS = (*SUMMARY_COUNTS, "delivery_seconds")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -40,21 +39,17 @@ class LiveSummary(StreamJob):
         return {"orders": fold_feed(source, self._COLUMNS)}
 
     def apply(self, batch_id: int, orders: DataFrame) -> None:
-        outdated = summary_totals(self.orders.lookup(orders.select("order_id"), before=batch_id))
-        withdrawn = outdated.selectExpr(*(f"-{name} AS {name}" for name in self._TOTALS))
-        parts = self._totals_after(batch_id - 1).unionByName(withdrawn).unionByName(summary_totals(orders))
-        summary = self._added_up(parts).withColumn("avg_delivery_days", mean_elapsed_days())
+        outdated = self.orders.lookup(orders.select("order_id"), before=batch_id)
+        totals = updated_totals(self._totals_after(batch_id - 1), outdated, orders)
+        summary = totals.withColumn("avg_delivery_days", mean_elapsed_days())
         self.write_all(batch_id, {self.summaries: summary, self.orders: orders})
 
     def result(self) -> DataFrame:
         """The one row of headline figures."""
-        return summary_from_totals(self._added_up(self._totals_after(self.summaries.last_batch())))
+        return summary_from_totals(added_totals(self._totals_after(self.summaries.last_batch())))
 
     def _totals_after(self, batch_id: int) -> DataFrame:
-        return self.summaries.read(before=batch_id + 1, after=batch_id - 1).select(*self._TOTALS)
-
-    def _added_up(self, parts: DataFrame) -> DataFrame:
-        return parts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in self._TOTALS))
+        return self.summaries.read(before=batch_id + 1, after=batch_id - 1)
 
 
 class StatusChanges(StreamJob):
@@ -119,7 +114,8 @@ class LateDeliveryAlerts(StreamJob):
 
     def apply(self, batch_id: int, deliveries: DataFrame, estimates: DataFrame) -> None:
         delivered = deliveries.select("order_id").distinct()
-        stored = self._stored_orders.select("order_id", ESTIMATE).join(delivered, "order_id", "semi")
+        nearby = self._stored_orders.where(key_ranges(delivered, "order_id"))
+        stored = nearby.select("order_id", ESTIMATE).join(delivered, "order_id", "semi")
         alerted = self.alerts.lookup(delivered, before=batch_id)
         promises = estimates.join(alerted, "order_id", "anti").join(stored, "order_id", "left")
         promised_at = f"coalesce({ESTIMATE}, if(known_from <= arrival_seq, estimate, NULL))"

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.kpis import kpi_summary, worst_sellers_first
 from waybill.operators.ordering import check_limit
-from waybill.operators.timelines import PAGE_SIZE, timeline_pages
-from waybill.plans.analytics import DAILY_TABLE, SELLER_TABLE
+from waybill.plans.analytics import DAILY_TABLE, REGION_TABLE, SELLER_TABLE, read_analytics_table
 from waybill.reports import dashboard
 from waybill.sources.files import Files
 from waybill.sources.stored import open_order_state, order_state_table
@@ -22,7 +21,7 @@ class LivePages:
         Files(spark).require([output_dir])
         self._spark = spark
         self._output_dir = output_dir
-        self._timelines = TimelineConsumer(spark, output_dir)
+        self._timeline_side = TimelineConsumer(spark, output_dir)
 
     def summary(self) -> DataFrame:
         """The headline figures."""
@@ -30,7 +29,7 @@ class LivePages:
 
     def newest_events(self, limit: int = 50) -> DataFrame:
         """The events with the latest times; a limit of 0 gives the whole feed."""
-        return dashboard.newest_events(self._timelines.feed.read(), limit)
+        return dashboard.newest_events(self._timeline_side.feed.read(), limit)
 
     def recent_orders(self, limit: int = 50) -> DataFrame:
         """The most recently active orders."""
@@ -46,22 +45,24 @@ class LivePages:
         check_limit(limit)
         return self._analytics(SELLER_TABLE).orderBy(*worst_sellers_first()).limit(limit)
 
-    def track(self, order_id: str, page: int = 1) -> DataFrame:
-        """An order's state with one page of its timeline as ``events``; no row if the order is unknown.
+    def late_regions(self, limit: int = 50) -> DataFrame:
+        """The customer states with the most late deliveries, as of the last analytics refresh."""
+        check_limit(limit)
+        return self._analytics(REGION_TABLE).orderBy(F.desc("late_deliveries"), "customer_state").limit(limit)
+
+    def track(self, order_id: str) -> tuple[DataFrame, DataFrame]:
+        """An order's state with ``entry_count`` and ``last_event_type``, and its whole timeline in order.
 
-        The subscribers run at their own pace, so an order may have state and no events yet.
+        An unknown order has no row of state. The subscribers run at their own pace, so an order may
+        have state and no entries yet.
         """
-        entries = dashboard.find_order(self._timelines.entries.read(), order_id)
-        on_page = entries.where(F.col("entry_number").between((page - 1) * PAGE_SIZE + 1, page * PAGE_SIZE))
-        timeline = timeline_pages(on_page).drop("page_number")
-        tracked = dashboard.find_order(self._orders(), order_id).join(timeline, "order_id", "left")
-        return tracked.withColumn("events", F.coalesce("events", F.array()))
+        entries, head = (dashboard.find_order(rows, order_id) for rows in self._timeline_side.timelines.read())
+        order = dashboard.find_order(self._orders(), order_id).join(head.drop("last_event_time"), "order_id", "left")
+        return order.fillna({"entry_count": 0}), entries.drop("order_id").orderBy("entry_number")
 
     def _orders(self) -> DataFrame:
         kept = order_state_table(self._spark, self._output_dir)
         return kept.read() if kept.is_started() else open_order_state(self._spark, kept.path)
 
     def _analytics(self, table: str) -> DataFrame:
-        path = f"{self._output_dir}/{table}"
-        Files(self._spark).require([path])
-        return self._spark.read.parquet(path)
+        return read_analytics_table(self._spark, table, self._output_dir)
