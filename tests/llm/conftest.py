@@ -21,7 +21,7 @@ def table(spark, tmp_path):
         folder.mkdir()
         for part in range(3):
             share = rows[part::3]
-            columns = {name: pa.array([row[at] for row in share], kind) for at, (name, kind) in enumerate(types.items())}
+            columns = {name: pa.array([row[at] for row in share], types[name]) for at, name in enumerate(types)}
             extras = {name: pa.array([name] * len(share), "string") for name in CLASHING_COLUMNS}
             pq.write_table(pa.table(columns | extras), folder / f"{part}.parquet")
         return spark.read.parquet(str(folder))

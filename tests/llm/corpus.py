@@ -40,7 +40,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (None, prose(9, 50)),
         (None, prose(7, 60)),
         (None, None),
-        (14, "naïve ΟΔΟΣ İ é 漢字かな 🙂🙂 \x00 it's we'll <|endoftext|> 12½ x " * 5),
+        (14, "naïve\u00a0ΟΔΟΣ İ e\u0301 漢字かな 🙂🙂 \x00 it's we'll <|endoftext|> 12½\u2028x " * 5),
         (15, "ab" * 4000 + "=" * 3000),
         (16, "b" + "ab" * 60 + " and " + "=" * 70),
         (17, prose(10, 160_000) + "\n" + passage),

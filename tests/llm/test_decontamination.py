@@ -81,4 +81,5 @@ def test_odd_rows_match_in_one_shard_or_many(documents, benchmark, shard_bytes):
 
 def test_empty_tables(documents, benchmark):
     assert find_contamination(documents([]), benchmark(ITEMS)).collect() == []
-    assert_same_rows(find_contamination(documents([(1, "a b"), (2, None)]), benchmark([])), [(1, 2, [], []), (2, 0, [], [])])
+    unsearched = find_contamination(documents([(1, "a b"), (2, None)]), benchmark([]))
+    assert_same_rows(unsearched, [(1, 2, [], []), (2, 0, [], [])])

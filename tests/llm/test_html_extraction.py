@@ -34,7 +34,7 @@ def paragraph(seed, words=40):
         ("<form><div class=menu>m</div><h1>Title</h1><p>all in a form</form>", ["Title", "all in a form"]),
         ("<ul><li class=promo>p<li>kept<li><a href=/>link</a></ul><p hidden>h<p style='display: none'>h", ["kept"]),
         ("<div class=cookieNotice>c</div><article class='tag-cookies comments-open'>a</article>", ["a"]),
-        ("</div></p>a<svg><text>s</text></svg>b<p>&#" + "9" * 5000 + ";<a href='", ["ab", "�"]),
+        ("</div></p>a<svg><text>s</text></svg>b<p>&#" + "9" * 5000 + ";<a href='", ["ab", "\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<form><label>Name</label><input></form>", []),
     ],

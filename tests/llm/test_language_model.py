@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests.llm.corpus import odd_documents, prose
 from tests.support.compare import assert_same_rows
@@ -71,7 +70,8 @@ def test_the_query_is_close_to_exact_counts_and_beats_the_base_on_held_out_sampl
 
     rows = sorted(queries.language_model_scores(spark, small_dir).collect())
 
-    assert_same_rows([(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in rows], [row[:4] for row in wanted])
+    exact_columns = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in rows]
+    assert_same_rows(exact_columns, [row[:4] for row in wanted])
     assert {row.train_tokens for row in rows} == {sum(len(ngrams(text)) for _, text in training)}
     assert [row.doc_id for row in rows if not row.held_out] == sorted(doc_id for doc_id, _ in training)
     assert np.mean([abs(row.score / exact[4] - 1) for row, exact in zip(rows, wanted)]) < 0.01

@@ -41,7 +41,8 @@ def test_statistics_of_a_text_worked_by_hand():
 
 def test_statistics_do_not_depend_on_neighbouring_texts():
     texts = [text for _, text in odd_documents()]
-    assert np.array_equal(text_statistics(pa.array(texts)), [text_statistics(pa.array([text], "string"))[0] for text in texts])
+    one_by_one = [text_statistics(pa.array([text], "string"))[0] for text in texts]
+    assert np.array_equal(text_statistics(pa.array(texts)), one_by_one)
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -91,4 +92,5 @@ def test_the_query_is_accurate_on_held_out_samples(spark, large_dir):
 
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.95
+        predictions = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert predictions.count(label) > 0.95 * len(predictions)

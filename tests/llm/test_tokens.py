@@ -19,7 +19,7 @@ from waybill.llm.token_counts import TokenCounter, count_tokens, prove_whole_tok
 from waybill.llm.vocabulary import BYTE_LETTERS, Vocabulary, tokenizer_path
 
 TRICKY_PIECES = [
-    *"aZ19.!' \n\t\r\x0b\x1c\x00\x85 ᠎  　﻿ΣςİßẞǅÅẹ́́漢か하½٣🙂",
+    *"aZ19.!' \n\t\r\x0b\x1c\x00\x85\u00a0\u180e\u2003\u2028\u3000\ufeffΣςİßẞǅÅé\u0301\u0323漢か하½٣🙂",
     *("  ", "'s", "'T", "'re", "'ll", "'l", "'ve", "the", "ing", "</w>", "<|", "|>"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]

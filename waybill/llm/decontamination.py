@@ -29,6 +29,7 @@ from waybill.operators.joins import skew_join
 
 SHARD_BYTES = 8 << 20
 
+_HITS = ("hit_words", "item_ids")
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
@@ -47,9 +48,9 @@ def find_contamination(
     first, further = _shards(docs, benchmark, window_words, shard_bytes)
     found = _search(docs, first)
     if further is not None:
-        merged = {name: F.array_union(name, F.coalesce(f"further_{name}", F.array())) for name in ("hit_words", "item_ids")}
+        merged = {name: F.array_union(name, F.coalesce(f"further_{name}", F.array())) for name in _HITS}
         found = skew_join(found, further, "document", "left").withColumns(merged)
-    return found.selectExpr("document.doc_id", "n_words", "sort_array(hit_words) hit_words", "sort_array(item_ids) item_ids")
+    return found.select("document.doc_id", "n_words", *(F.sort_array(name).alias(name) for name in _HITS))
 
 
 def drop_contaminated(
@@ -81,13 +82,14 @@ def _shards(
         index.destroy()
     if not hits:
         return index_of(0), None
-    gathered = (F.flatten(F.collect_set(name)).alias(f"further_{name}") for name in ("hit_words", "item_ids"))
+    gathered = (F.flatten(F.collect_set(name)).alias(f"further_{name}") for name in _HITS)
     return index_of(0), reduce(DataFrame.union, hits).groupBy("document").agg(*gathered)
 
 
 def _search(docs: DataFrame, index: Broadcast[WindowIndex]) -> DataFrame:
     rows = docs.select(identity(), whole_text().alias("text"))
-    return map_texts(rows, lambda texts: index.value.hits(texts), "n_words long, hit_words array<int>, item_ids array<string>")
+    ddl = "n_words long, hit_words array<int>, item_ids array<string>"
+    return map_texts(rows, lambda texts: index.value.hits(texts), ddl)
 
 
 class WindowIndex:

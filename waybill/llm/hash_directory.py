@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from waybill.llm.shuffles import stored
 from waybill.session import parallelism
 
-# Bounds the directory, on the driver and as a broadcast, at about a million slots.
+# Bounds the directory, which is collected and broadcast, at about a million slots.
 MOST_DEPTH = 20
 
 
@@ -65,7 +65,7 @@ def leading_bits(key: Column, depth: int) -> Column:
 
 
 def plan_directory(rows: DataFrame, key: Column, size: Column, page_bytes: int) -> Directory:
-    """A directory for all rows, from the bytes under each key prefix; no key reaches the driver.
+    """A directory for all rows, from the bytes under each key prefix; no key is collected.
 
     Pages are made smaller than ``page_bytes`` where there would be too few to keep the cluster busy.
     """

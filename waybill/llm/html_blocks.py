@@ -172,7 +172,8 @@ class _Scan:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
         parent, marks = self._current, _marks(tag, attributes)
-        element = _Element(tag, marks, parent, parent.holder, parent.hidden or marks.hidden, parent.in_link or tag == "a")
+        hidden, in_link = parent.hidden or marks.hidden, parent.in_link or tag == "a"
+        element = _Element(tag, marks, parent, parent.holder, hidden, in_link)
         if tag in _BLOCKS:
             element.holder = element
         self._current = element

@@ -22,6 +22,11 @@ class Sets(NamedTuple):
     shingles: np.ndarray
     bounds: np.ndarray
 
+    def between(self, first: int, end: int) -> Sets:
+        """Some consecutive sets."""
+        bounds = self.bounds[first : end + 1]
+        return Sets(self.shingles[bounds[0] : bounds[-1]], bounds - bounds[0])
+
 
 class MinHasher:
     """Hash functions and bands for one similarity threshold.

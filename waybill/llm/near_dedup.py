@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -117,29 +118,34 @@ def _sets_of_members(texts: DataFrame, nodes: DataFrame, stars: DataFrame, hashe
 
 def _links(stars: DataFrame, sets: DataFrame, hasher: MinHasher, block_shingles: int) -> DataFrame:
     """Pairs of connected nodes, enough to span every link within a star."""
+    sizes = stars.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+    first = _search(_tiles_with_leader(stars, sizes), sets, hasher)
+    in_large_stars = skew_join(first.where("node != leader"), sizes.where("blocks > 1"), "leader", "semi")
+    second = _search(_tiles_across_blocks(in_large_stars, block_shingles), sets, hasher)
+    return first.union(second).select("node", "label")
+
 
-    def blocks(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / block_shingles)
+def _block(among: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(among))
 
-    def block(among: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(among))
 
-    sizes = stars.groupBy("leader").agg(blocks(F.col("weight")).alias("blocks"))
-    members = skew_join(stars, sizes, "leader").select("leader", "node", block("blocks").alias("tile"))
-    leaders = sizes.select("leader", F.col("leader").alias("node"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    first = _search(members.union(leaders).withColumn("label", F.col("node")), sets, hasher)
+def _tiles_with_leader(stars: DataFrame, sizes: DataFrame) -> DataFrame:
+    members = skew_join(stars, sizes, "leader").select("leader", "node", _block("blocks").alias("tile"))
+    leaders = sizes.selectExpr("leader", "leader AS node", "explode(sequence(0, blocks - 1))")
+    return members.union(leaders).withColumn("label", F.col("node"))
 
-    large = skew_join(first.where("node != leader"), sizes.where("blocks > 1"), "leader", "semi")
+
+def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Pair each block of *loose* nodes with every block. The others are *settled*, in the leader's component."""
     is_loose = F.col("label") != F.col("leader")
-    split = large.groupBy("leader").agg(
-        blocks(F.when(is_loose, F.col("weight")).otherwise(0)).alias("loose"),
-        blocks(F.when(~is_loose, F.col("weight")).otherwise(0)).alias("settled"),
+    blocks = members.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(is_loose, F.col("weight")).otherwise(0)) / block_shingles).alias("loose"),
+        F.ceil(F.sum(F.when(is_loose, 0).otherwise(F.col("weight"))) / block_shingles).alias("settled"),
     )
-    own = F.when(is_loose, block("loose")).otherwise(F.col("loose") + block("settled"))
+    own = F.when(is_loose, _block("loose")).otherwise(F.col("loose") + _block("settled"))
     partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0) - 1)
-    tiles = skew_join(large, stored(split.where("loose > 0")), "leader").withColumn("other", F.explode(partners))
-    second = _search(tiles.withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other")), sets, hasher)
-    return first.union(second).select("node", "label")
+    paired = skew_join(members, stored(blocks.where("loose > 0")), "leader").withColumn("other", F.explode(partners))
+    return paired.withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other"))
 
 
 def _search(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -147,13 +153,12 @@ def _search(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, bounds in sorted_groups(batches, ["leader", "tile"]):
-            shingles, set_bounds = from_binaries(rows["shingles"], np.uint64)
+            held = Sets(*from_binaries(rows["shingles"], np.uint64))
             signatures = from_binaries(rows["signature"], "<u4")[0].reshape(len(rows), hasher.size)
             labels = rows["label"].to_numpy().copy()
-            for first, end in zip(bounds, bounds[1:]):
-                own = Sets(shingles[set_bounds[first] : set_bounds[end]], set_bounds[first : end + 1] - set_bounds[first])
-                labels[first:end] = hasher.connect(own, signatures[first:end], labels[first:end])
-            yield rows["leader"], rows["node"], np.maximum(np.diff(set_bounds), _LEAST_WEIGHT), labels
+            for first, end in pairwise(bounds):
+                labels[first:end] = hasher.connect(held.between(first, end), signatures[first:end], labels[first:end])
+            yield rows["leader"], rows["node"], np.maximum(np.diff(held.bounds), _LEAST_WEIGHT), labels
 
     loaded = skew_join(tiles.select("leader", "tile", "node", "label"), sets, "node")
     ordered = loaded.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "label", "node")

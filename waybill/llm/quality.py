@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) turn the Gaussian kernel into a linear model of a
 fixed size. Each partition sums its part of the normal equations, so every labelled row is used and
-only one small system reaches the driver. Isotonic regression on leave-one-out scores then turns the
+only one small system is collected. Isotonic regression on leave-one-out scores then turns the
 ridge scores into probabilities.
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ ENCODING_TOKENIZER = "byte_bpe_50k.json"
 LEAST_QUALITY_SCORE = 0.3
 
 
+def plain_sql() -> dict[str, str]:
+    """For some of the queries, by name, DuckDB SQL that states the result without regard for scale."""
+    statements = (files("waybill.llm") / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in statements}
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that occur earlier in the corpus."""
     return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), window_lines=3)

@@ -94,7 +94,9 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([as_batch(work(group), schema)]), ddl)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup rows sorted by integer keys into batches of whole groups, each with its groups' bounds.
 
     For many small groups this is much faster than ``applyInArrow``. The caller bounds the groups.
