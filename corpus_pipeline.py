@@ -7,6 +7,9 @@ text counts as empty, a text of any length is taken whole, and an empty table gi
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm.bpe import encode_texts
@@ -18,6 +21,7 @@ from waybill.llm.queries import ENCODING_TOKENIZER, LEAST_QUALITY_SCORE
 from waybill.llm.shuffles import stored
 from waybill.llm.tables import read_corpus_table, read_training_labels
 from waybill.llm.vocabulary import tokenizer_path
+from waybill.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training corpus.")
+    parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the table of doc_id and token_ids")
+    options = parser.parse_args(arguments)
+    run(spark or build_session("waybill-corpus"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
