@@ -140,7 +140,7 @@ class _BatchTable(BatchFolders):
             self._save(rows, kind, batch_id)
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, and merge each tier that it fills. Only earlier batches decide that, so a retry does the same."""
+        """Store a batch, and merge each tier that it fills. Earlier batches decide that, so a retry does the same."""
         snapshot = self._last_finished(_SNAPSHOTS)
         if snapshot == batch_id:
             raise ValueError(f"Batch {batch_id} of {self.path} is a whole copy, so changes need a later batch")
