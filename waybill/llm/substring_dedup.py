@@ -4,7 +4,7 @@
    That settles repeats within the task, so a string leaves it about once however often it occurs.
 2. The other runs are shuffled into buckets of bounded size by their anchors. A bucket's task sorts
    its suffixes, and reports those that equal one from a document with a smaller id.
-3. Each document receives its reports and cuts the bytes that they cover.
+3. The reports travel in packs to the *home* task of their document, which cuts the bytes that they cover.
 
 Hashes only decide where a suffix is sorted; whether two are equal is decided on their bytes. A
 report is a triple of a first suffix, a number of suffixes and a distance. A distance of 0 says that
@@ -30,6 +30,7 @@ from waybill.llm.arrays import (
     as_binaries,
     as_lists,
     bounds_of,
+    extend_hashes,
     from_binaries,
     pack,
     run_bounds,
@@ -59,6 +60,7 @@ _MOST_FREQUENT_STRINGS = 1_000_000
 _UNREPORTED = -1
 
 _PARCELS = "bucket int, owners binary, runs binary, texts binary, reports binary"
+_GATHERED = "doc_id long, text_hash long, reports binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -81,16 +83,15 @@ def remove_repeated_strings(
     if not ANCHOR_BYTES <= min_bytes <= 4096 or waves < 1:
         raise ValueError(f"Strings have {ANCHOR_BYTES} to 4096 bytes, and there is at least one wave")
     spark, texts = docs.sparkSession, ids_and_texts(docs)
-    total_bytes, anchor_order = _survey(texts, bucket_bytes)
+    total_bytes, anchor_order = _take_stock(texts, bucket_bytes)
     per_wave = math.ceil(max(total_bytes / bucket_bytes, parallelism(spark)) / waves)
     layout = _Layout(share(spark, anchor_order), min_bytes, batch_bytes, per_wave, waves)
     # Sorted, a task that is run again forms the same batches and so sends the same parcels.
     named = texts.where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     named = named.sortWithinPartitions("doc_id", "text_hash")
     reports = reduce(DataFrame.union, (_reports_of_wave(named, layout, wave) for wave in range(waves)))
-    gathered = reports.groupBy(identity_of(F.col("doc_id"), F.col("text_hash"))).agg(
-        F.collect_set("reports").alias("reports")
-    )
+    gathered = map_groups(deal(reports, "home", per_wave), ["home"], _by_document, _GATHERED)
+    gathered = gathered.select(identity_of(F.col("doc_id"), F.col("text_hash")), "reports")
     informed = skew_join(texts.select("*", identity()), gathered, "document", "left").drop("document")
     return map_batches(informed, partial(_cut_texts, min_bytes), _RESULT)
 
@@ -110,7 +111,7 @@ class _Segment(NamedTuple):
     text: bytes
 
 
-def _survey(texts: DataFrame, bucket_bytes: int) -> tuple[int, AnchorOrder]:
+def _take_stock(texts: DataFrame, bucket_bytes: int) -> tuple[int, AnchorOrder]:
     """From strings at regular steps through all texts, estimate their size and what would overfill a bucket."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -135,8 +136,8 @@ def _reports_of_wave(named: DataFrame, layout: _Layout, wave: int) -> DataFrame:
                 yield list(zip(*parcels))
 
     parcels = deal(map_batches(named, send, _PARCELS), "bucket", layout.buckets_per_wave)
-    sort = partial(_sort_bucket, layout.depth)
-    return stored(map_groups(parcels, ["bucket"], sort, "doc_id long, text_hash long, reports binary"))
+    sort = partial(_sort_bucket, layout.depth, layout.buckets_per_wave)
+    return stored(map_groups(parcels, ["bucket"], sort, "home int, reports binary"))
 
 
 def _segments(batches: Iterable[pa.RecordBatch], depth: int, batch_bytes: int) -> Iterator[_Segment]:
@@ -180,7 +181,7 @@ def _parcels(segments: list[_Segment], layout: _Layout, wave: int) -> Iterator[t
     firsts, counts, distances = _report_triples(distances)
     reported = np.searchsorted(bounds, firsts, "right") - 1
     # These reports only pass through a bucket, so any will do.
-    carriers = scale_down(text_hashes.view(np.uint64) * (2 * doc_ids.view(np.uint64) + 1), layout.buckets_per_wave)
+    carriers = _homes(doc_ids, text_hashes, layout.buckets_per_wave)
     reports = _by_bucket(carriers[reported], np.stack([reported, firsts + shifts[reported], counts, distances]))
 
     leaving = np.flatnonzero(unsettled)
@@ -201,6 +202,10 @@ def _parcels(segments: list[_Segment], layout: _Layout, wave: int) -> Iterator[t
         yield bucket, named, pack(*own_runs[1:4]), zstandard.compress(spanned, 1), pack(*own_reports[1:])
 
 
+def _homes(doc_ids: np.ndarray, text_hashes: np.ndarray, homes: int) -> np.ndarray:
+    return scale_down(extend_hashes(doc_ids.view(np.uint64), text_hashes.view(np.uint64)), homes)
+
+
 def _by_bucket(buckets: np.ndarray, columns: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(buckets, kind="stable")
     buckets, columns = buckets[order], columns.take(order, axis=1)
@@ -218,7 +223,8 @@ def _settle(
     distances = np.full(len(data), _UNREPORTED, np.int32)
     unsettled = runs.counts.copy()
     for places, members, class_heads in sorted_suffixes(data, runs, depth):
-        is_repeat, is_later = ~class_heads & ~run_heads(owners[members]), _in_later_document(doc_ids[members], class_heads)
+        is_repeat = ~class_heads & ~run_heads(owners[members])
+        is_later = _in_later_document(doc_ids[members], class_heads)
         repeats = np.flatnonzero(is_repeat)
         distances[places[repeats]] = places[repeats] - places[repeats - 1]
         distances[places[is_later]] = 0
@@ -232,8 +238,8 @@ def _report_triples(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return bounds[reported], np.diff(bounds)[reported], distances[bounds[reported]].astype(np.int64)
 
 
-def _sort_bucket(depth: int, parcels: pa.Table) -> Columns:
-    """Sort one bucket's suffixes, and return its reports with those that it carried, packed by document."""
+def _sort_bucket(depth: int, homes: int, parcels: pa.Table) -> Columns:
+    """Sort one bucket's suffixes, and return its reports with those that it carried, packed by home."""
     all_runs, all_reports = [], []
     for owners, runs, reports in zip(*(parcels[name].to_pylist() for name in ("owners", "runs", "reports"))):
         steps, text_hashes, repeats = unpack(owners, 3)
@@ -251,9 +257,20 @@ def _sort_bucket(depth: int, parcels: pa.Table) -> Columns:
     members = np.searchsorted(runs.starts, firsts, "right") - 1
     found = doc_ids[members], text_hashes[members], firsts + (offsets - runs.starts)[members], counts, distances
 
-    reports = np.hstack([np.stack(found), *all_reports])
+    reports = _sorted_and_distinct([np.stack(found), *all_reports])
+    by_home = _by_bucket(_homes(*reports[:2], homes), reports)
+    return list(by_home), [pack(*own) for own in by_home.values()]
+
+
+def _sorted_and_distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """Reports, each a column under its document's id and text hash, by document and place."""
+    reports = np.hstack(parts)
     reports = reports.take(np.lexsort(reports[2::-1]), axis=1)
-    reports = reports[:, run_heads(*reports)]
+    return reports.take(np.flatnonzero(run_heads(*reports)), axis=1)
+
+
+def _by_document(packs: pa.Table) -> Columns:
+    reports = _sorted_and_distinct([unpack(packed, 5) for packed in packs["reports"].to_pylist()])
     bounds = run_bounds(run_heads(*reports[:2]))
     return *reports[:2, bounds[:-1]], as_binaries(reports[2:].T.astype("<i4").ravel(), 3 * bounds)
 
@@ -261,8 +278,7 @@ def _sort_bucket(depth: int, parcels: pa.Table) -> Columns:
 def _cut_texts(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for slab in slabs(batches):
         texts = slab["text"].cast(pa.large_binary()).to_pylist()
-        triples, bounds = from_binaries(slab["reports"].flatten(), "<i4")
-        bounds = bounds[bounds_of(slab["reports"].value_lengths().fill_null(0).to_numpy())]
+        triples, bounds = from_binaries(slab["reports"], "<i4")
         edges = [_covered_edges(triples[first:end].reshape(-1, 3), depth) for first, end in pairwise(bounds)]
         starts, ends = np.concatenate(edges).reshape(-1, 2).T
         ranges = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
