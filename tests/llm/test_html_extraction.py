@@ -73,6 +73,20 @@ def test_a_template_without_telling_markup_is_found_in_every_shard_of_its_own_ho
     assert texts == {seed: "\n\n".join(page(seed)[1][1::2]) for seed in range(10, 130)} | {1: "\n\n".join(page(3)[1])}
 
 
+def test_unique_adverts_and_comments_apart_from_an_unmarked_article_go(pages):
+    def page(seed):
+        title, first, second, advert, comment = (paragraph(10 * seed + part, 30 - 3 * part) for part in range(5))
+        source = f"""<div class=a1><div class=a2><p>{advert}</p></div><div><div><p>Read on</p></div></div></div>
+            <div class=b1><div class=b2><h1>{title}</h1><p>{first}</p></div><div class=ad>{advert}</div>
+            <div class=b2><ul><li>{second}</ul></div></div>
+            <div class=c1><h3>Opinions</h3><div class=c2><div><p>{comment}"""
+        return source, f"{title}\n\n{first}\n\n{second}"
+
+    extracted = extract_main_text(pages([(seed, "//a.example", page(seed)[0]) for seed in range(1, 6)]))
+
+    assert_same_rows(extracted.drop("url"), [(seed, page(seed)[1]) for seed in range(1, 6)])
+
+
 def test_an_article_keeps_quotes_and_copies_but_not_a_notice_on_every_page(pages):
     notice, quote = paragraph(-1, 12), paragraph(-2, 30)
     articles = [[paragraph(seed + 10), *[quote] * (seed % 2)] for seed in range(20)]
@@ -88,6 +102,8 @@ def test_odd_rows(pages):
     rows = [
         (1, "http://a.example/1", None, ""),
         (2, "http://a.example/2", "", ""),
+        (5, "http://c.example/5", "<nav>only a menu</nav>", ""),
+        (6, None, None, ""),
         (None, None, "<p>no id, no url", "no id, no url"),
         (3, "not a url", "plain   text", "plain text"),
         (3, "http://a.example/3", "<p>" + "<p>".join(long), "\n\n".join(long)),

@@ -25,10 +25,11 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A block's text, the tag that holds it, and its zone."""
+    """A block's text, the tags between it and the block before, the path of the element around it, and its zone."""
 
     text: str
-    tag: str
+    tags: str
+    path: str
     zone: Zone
 
 
@@ -57,6 +58,8 @@ _FURNITURE_WORDS = frozenset(
 # Class names that describe an element's content or state, such as "tag-cookies" or "has-comments".
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+|\S+[-_](?:closed|open)\b")
 
+_LONGEST_PATH = 500
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*(?:>|\Z))",
@@ -75,6 +78,7 @@ class _Marks(NamedTuple):
     suspect: bool = False
     is_header: bool = False
     hidden: bool = False
+    name: str = ""
 
 
 @dataclass(slots=True)
@@ -85,6 +89,7 @@ class _Element:
     holder: _Element | None = None
     hidden: bool = False
     in_link: bool = False
+    path: str = ""
     characters: int = 0
     has_content_mark: bool = False
     zone: Zone = Zone.UNMARKED
@@ -99,7 +104,7 @@ def page_blocks(page: str) -> list[Block]:
     """
     scan = _Scan(page)
     _assign_zones(scan.elements)
-    blocks = [block for runs in scan.blocks if runs and (block := _as_block(runs)).text]
+    blocks = [block for runs, tags in zip(scan.blocks, scan.tags_before) if (block := _as_block(runs, tags)).text]
     best = max((block.zone for block in blocks), default=Zone.UNMARKED)
     return [block if block.zone == best else block._replace(zone=Zone.FURNITURE) for block in blocks]
 
@@ -120,7 +125,8 @@ def _marks(tag: str, attributes: str) -> _Marks:
         zone = Zone.ARTICLE
     else:
         zone = Zone.MAIN if "main" in (tag, role) else Zone.UNMARKED
-    return _Marks(zone, tag == "form" or bool(words & _FURNITURE_WORDS), tag == "header" or "header" in words)
+    suspect, is_header = tag == "form" or bool(words & _FURNITURE_WORDS), tag == "header" or "header" in words
+    return _Marks(zone, suspect, is_header, name=values.get("class", "").partition(" ")[0])
 
 
 class _Scan:
@@ -131,6 +137,8 @@ class _Scan:
         root.holder = root
         self.elements = [root]
         self.blocks: list[list[tuple[_Element, str]]] = [[]]
+        self.tags_before: list[str] = []
+        self._recent_tags: list[str] = []
         self._open_tags = Counter()
         self._after_break = False
         position = 0
@@ -138,6 +146,8 @@ class _Scan:
             self._add_text(page[position : match.start()])
             position = match.end()
             closing, tag, attributes = match.groups()
+            if tag:
+                self._recent_tags.append(f"<{closing}{tag.lower()}>")
             if closing:
                 self._close(tag.lower())
             elif tag and (raw_text_end := _RAW_TEXT_ENDS.get(tag.lower())):
@@ -147,11 +157,17 @@ class _Scan:
         self._add_text(page[position:])
 
     def _add_text(self, text: str) -> None:
-        if text and not self._current.hidden:
-            self.blocks[-1].append((self._current, text))
-            if not text.isspace():
-                self._current.characters += len(text)
-                self._after_break = False
+        if not text or self._current.hidden:
+            return
+        if not text.isspace():
+            self._current.characters += len(text)
+            self._after_break = False
+            if not self.blocks[-1]:
+                self.tags_before.append(" ".join(self._recent_tags))
+            self._recent_tags.clear()
+        elif not self.blocks[-1]:
+            return
+        self.blocks[-1].append((self._current, text))
 
     def _end_block(self) -> None:
         if self.blocks[-1] and not self._current.hidden:
@@ -173,9 +189,9 @@ class _Scan:
             return
         parent, marks = self._current, _marks(tag, attributes)
         hidden, in_link = parent.hidden or marks.hidden, parent.in_link or tag == "a"
-        element = _Element(tag, marks, parent, parent.holder, hidden, in_link)
+        element = _Element(tag, marks, parent, parent.holder, hidden, in_link, parent.path)
         if tag in _BLOCKS:
-            element.holder = element
+            element.holder, element.path = element, f"{parent.path}{tag}.{marks.name}/"[:_LONGEST_PATH]
         self._current = element
         self.elements.append(element)
         self._open_tags[tag] += 1
@@ -207,7 +223,7 @@ def _assign_zones(elements: list[_Element]) -> None:
             element.zone = max(element.zone, element.heading_zone)
 
 
-def _as_block(runs: list[tuple[_Element, str]]) -> Block:
+def _as_block(runs: list[tuple[_Element, str]], tags: str) -> Block:
     holder = runs[0][0].holder
     zone = max(element.zone for element, _ in runs)
     parts = [(element, _decode(text)) for element, text in runs if element.zone == zone]
@@ -215,7 +231,7 @@ def _as_block(runs: list[tuple[_Element, str]]) -> Block:
     if zone != Zone.ARTICLE and holder.tag not in _HEADINGS:
         linked = sum(len(text.strip()) for element, text in parts if element.in_link)
         zone = Zone.FURNITURE if 2 * linked > len(text) else zone
-    return Block(text, holder.tag, zone)
+    return Block(text, tags, (holder.parent or holder).path, zone)
 
 
 def _decode(text: str) -> str:

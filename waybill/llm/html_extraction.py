@@ -5,7 +5,8 @@ that distinct pages share. Blocks that these cover are the host's template, and
 
 Repetition alone would err both ways: adverts and comments differ on every page, and articles quote
 each other. So the markup has a say too. What it declares to be furniture goes even if unique, and
-what it declares to be the article goes only if nearly every page of the host repeats it.
+what it declares to be the article goes only if nearly every page of the host repeats it. Where it
+declares no article, unique runs stay if they lie in the same part of the page as the longest one.
 
 A large host is split by hash into shards of bounded size. Each is a fair sample of its template.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import compress, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from waybill.operators.joins import skew_join
 # By zone, on how many of a shard's pages, and on what share of them, a substring must be to count as template.
 _TEMPLATE_EVIDENCE = {Zone.FURNITURE: (2, 0.0), Zone.UNMARKED: (2, 0.5), Zone.MAIN: (3, 0.6), Zone.ARTICLE: (8, 0.9)}
 _COVERED_SHARE = 0.8
+# A page with less than this share of its content left is a copy of others.
+_OWN_SHARE = 0.1
 _MOST_BROADCAST_HOSTS = 1_000_000
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -58,7 +62,7 @@ def extract_main_text(
     large_hosts = stored(rows.groupBy("host").agg(F.ceil(F.sum(weight)).alias("shards")).where("shards > 1"))
     if large_hosts.count() <= _MOST_BROADCAST_HOSTS:
         large_hosts = F.broadcast(large_hosts)
-    parsed = map_texts(rows, _parse, "blocks array<string>, tags array<string>, zones array<byte>")
+    parsed = map_texts(rows, _parse, "blocks array<string>, tags array<string>, paths array<string>, zones array<byte>")
     shard = F.pmod("page_hash", F.coalesce("shards", F.lit(1)))
     sharded = skew_join(parsed, large_hosts, "host", "left").withColumn("shard", shard).drop("page_hash", "shards")
 
@@ -74,31 +78,47 @@ def extract_main_text(
 def _parse(pages: pa.Array) -> Columns:
     parsed = [page_blocks(page.decode("utf-8-sig", "replace")) for page in pages.cast(pa.large_binary()).to_pylist()]
     blocks, bounds = [block for page in parsed for block in page], bounds_of(list(map(len, parsed)))
-    kinds = pa.string(), pa.string(), pa.int8()
+    kinds = pa.string(), pa.string(), pa.string(), pa.int8()
     return [as_lists(pa.array([block[field] for block in blocks], kind), bounds) for field, kind in enumerate(kinds)]
 
 
 def _unique_runs(shard: pa.RecordBatch, repeat_tokens: int) -> list[str]:
     """The text of each page of one shard, without its template and furniture."""
-    blocks, zones = shard["blocks"].flatten(), shard["zones"].flatten().to_numpy()
+    blocks, tags, paths, zones = (shard[name].flatten() for name in ("blocks", "tags", "paths", "zones"))
     page_bounds = bounds_of(shard["blocks"].value_lengths().to_numpy())
-    texts, is_content = blocks.to_numpy(zero_copy_only=False), zones != Zone.FURNITURE
+    texts, zones = blocks.to_numpy(zero_copy_only=False), zones.to_numpy()
+    is_content, page_of_block = zones != Zone.FURNITURE, row_numbers(page_bounds)
 
     def joined(stays: np.ndarray) -> list[str]:
         return ["\n\n".join(compress(texts[first:end], stays[first:end])) for first, end in pairwise(page_bounds)]
 
     distinct: dict[str, int] = {}
     witnesses = np.array([distinct.setdefault(content, len(distinct)) for content in joined(is_content)])
-    tokens = split_words(pc.binary_join_element_wise("<", shard["tags"].flatten(), "> ", blocks, ""))
-    page_of_block, block_of_token = row_numbers(page_bounds), row_numbers(tokens.bounds)
+    tokens = split_words(pc.binary_join_element_wise(tags, blocks, " "))
     support = repeat_support(tokens.hashes(), tokens.bounds[page_bounds], witnesses, repeat_tokens)
 
     needed = np.array([max(pages, share * len(distinct)) for pages, share in map(_TEMPLATE_EVIDENCE.get, Zone)])
-    sizes = np.diff(tokens.bounds)
-    is_template = row_sums(support >= needed[zones][block_of_token], tokens.bounds) >= _COVERED_SHARE * sizes
-    content_tokens = sizes * is_content
-    is_copy = row_sums(content_tokens * ~is_template, page_bounds) < 0.1 * row_sums(content_tokens, page_bounds)
-    return joined(is_content & (~is_template | is_copy[page_of_block]))
+    sizes = np.diff(tokens.bounds - split_words(tags).bounds)
+    covered = bounds_of(support >= needed[zones][row_numbers(tokens.bounds)])
+    is_template = covered[tokens.bounds[1:]] - covered[tokens.bounds[1:] - sizes] >= _COVERED_SHARE * sizes
+    is_unique = is_content & ~is_template
+    is_copy = row_sums(sizes * is_unique, page_bounds) < _OWN_SHARE * row_sums(sizes * is_content, page_bounds)
+    stays = np.where(is_copy[page_of_block], is_content, is_unique)
+
+    for page in np.unique(page_of_block[stays & (zones != Zone.ARTICLE)]):
+        own = slice(*page_bounds[page : page + 2])
+        stays[own] &= _with_longest_run(stays[own], sizes[own], tags[own].to_pylist(), paths[own].to_pylist())
+    return joined(stays)
+
+
+def _with_longest_run(stays: np.ndarray, sizes: np.ndarray, tags: list[str], paths: list[str]) -> list[bool]:
+    """Whether each block of a page lies under the path that holds its longest run, or a run with a headline."""
+    staying = np.flatnonzero(stays)
+    runs = np.split(staying, np.flatnonzero(np.diff(staying) > 1) + 1)
+    longest = max(runs, key=lambda run: sizes[run].sum())
+    leading = (run for run in runs if run is longest or any("<h1>" in tags[block] for block in run))
+    holders = tuple("".join(commonprefix([paths[block] for block in run]).rpartition("/")[:2]) for run in leading)
+    return [path.startswith(holders) for path in paths]
 
 
 def repeat_support(tokens: np.ndarray, bounds: np.ndarray, witnesses: np.ndarray, length: int) -> np.ndarray:
