@@ -1,5 +1,6 @@
 """Tables that are written batch by batch: their rows, their recovery, and what a batch costs."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +63,18 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_merges(spark, frame, o
     ]
 
 
+def test_a_copy_without_the_superseded_folders_and_the_last_merge_has_all_rows(spark, frame, out, tmp_path):
+    table = AppendTable(spark, out, PAIRS)
+    for batch_id in range(6):
+        table.write(frame(PAIRS, [("a", batch_id)]), batch_id)
+
+    for folder in {*map(str, Path(out).glob("*/*"))} - {*table.superseded_folders(), f"{out}/merged-1/batch_id=5"}:
+        shutil.copytree(folder, tmp_path / "copy" / Path(folder).relative_to(out))
+
+    assert sorted(path.name for path in (tmp_path / "copy").iterdir()) == ["changes", "merged-2"]
+    assert_same_rows(AppendTable(spark, str(tmp_path / "copy"), PAIRS).read(), table.read())
+
+
 def test_a_merging_batch_that_is_stopped_after_its_writes_and_again_within_them_resumes(spark, frame, out, monkeypatch):
     table = KeyedTable(spark, out, PAIRS, ["key"])
     table.write(frame(PAIRS, [("a", 0), ("b", 0)]), 0)

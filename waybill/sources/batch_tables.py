@@ -90,7 +90,8 @@ class BatchFolders:
     def _covering(self, before: int | None, after: int) -> dict[str, list[int]]:
         """The fewest folders that hold the batches between the bounds. Each is named after the last that it holds."""
         folders = {}
-        for level in range(len(self._files.names(self.path, _MERGED)), -1, -1):
+        top = max((int(name.removeprefix(_MERGED)) for name in self._files.names(self.path, _MERGED)), default=0)
+        for level in range(top, -1, -1):
             folders[_tier(level)] = batches = list(self._finished(_tier(level), before, after))
             after = max(batches, default=after)
         return folders

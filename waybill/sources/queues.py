@@ -93,8 +93,10 @@ class FileQueue:
 
     def replay(self, min_batches: int = 3) -> DataFrame:
         """Stream what the queue holds, in batches small enough that even a short queue takes several."""
-        just_too_little = self._files.total_size(self._path) * 0.9 / max(min_batches - 1, 0.5)
-        return self.stream(min(math.ceil(just_too_little), intake_bytes(self._spark)))
+        if min_batches < 2:
+            return self.stream()
+        too_little_for_fewer_batches = math.ceil(0.9 * self._files.total_size(self._path) / (min_batches - 1))
+        return self.stream(min(too_little_for_fewer_batches, intake_bytes(self._spark)))
 
 
 def _task_and_file_number(name: str) -> tuple[int, ...]:
