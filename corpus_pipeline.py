@@ -21,7 +21,9 @@ from waybill.llm.queries import ENCODING_TOKENIZER, LEAST_QUALITY_SCORE
 from waybill.llm.shuffles import stored
 from waybill.llm.tables import read_corpus_table, read_training_labels
 from waybill.llm.vocabulary import tokenizer_path
-from waybill.session import build_session
+from waybill.session import build_session, session_settings, shuffle_settings
+from waybill.sources.files import Files
+from waybill.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +75,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the table of doc_id and token_ids")
     options = parser.parse_args(arguments)
-    run(spark or build_session("waybill-corpus"), options.corpus).write.parquet(options.output)
+    spark = spark or build_session("waybill-corpus")
+    input_bytes = Files(spark).total_size(table_path(options.corpus, "documents"))
+    with session_settings(spark, shuffle_settings(spark, input_bytes)):
+        run(spark, options.corpus).write.parquet(options.output)
 
 
 if __name__ == "__main__":
