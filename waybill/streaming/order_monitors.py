@@ -15,7 +15,6 @@ from waybill.operators.kpis import SUMMARY_COUNTS, added_totals, mean_elapsed_da
 from waybill.operators.ordering import OrderedGroups, earlier_max, previous
 from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
 from waybill.schemas import COUNT, INTEGER, ORDER_STATE, TEXT, TIME
-from waybill.session import run_together
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.sources.tables import empty_table
 from waybill.streaming.job import StreamJob, continuing, first_arrivals
@@ -140,6 +139,7 @@ class MissedDeadlines(StreamJob):
 
     A deadline can pass without any event, so orders at risk wait in ``pending`` until the feed's
     clock, its latest ``consumed_at``, passes them. A timely shipment that arrives late clears an order.
+    A calendar sorted by deadline tells each batch which few of the waiting orders its clock has passed.
     """
 
     name = "missed-deadlines"
@@ -148,6 +148,8 @@ class MissedDeadlines(StreamJob):
         super().__init__(spark, output_dir)
         order = {"order_id": TEXT, "deadline_at": TIME, "shipped_at": TIME}
         self.pending = KeyedTable(spark, self.table_path("pending_deadlines"), order, ["order_id"])
+        self.calendar = AppendTable(spark, self.table_path("deadline_calendar"), order, ["deadline_at"])
+        self.clocks = AppendTable(spark, self.table_path("deadline_clocks"), {"now": TIME})
         self.breaches = KeyedTable(spark, self.table_path("missed_deadlines"), {**order, "breach": TEXT}, ["order_id"])
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
@@ -167,17 +169,21 @@ class MissedDeadlines(StreamJob):
     def apply(self, batch_id: int, orders: DataFrame, clock: DataFrame) -> None:
         is_cleared = "created_at IS NULL OR terminated_at IS NOT NULL OR coalesce(shipped_at <= deadline_at, false)"
         changed = orders.where("deadline_at IS NOT NULL").selectExpr(*self.pending.schema, f"{is_cleared} AS deleted")
-        waiting = self.pending.read(before=batch_id).join(changed, "order_id", "anti")
-        watched = changed.unionByName(waiting.selectExpr("*", "false AS deleted")).withColumns(
+        is_due = F.col("deadline_at") < _time_of(clock)
+        was_due = F.col("deadline_at") < _time_of(self.clocks.read(before=batch_id, after=batch_id - 2))
+        passed = self.calendar.read(before=batch_id).where(is_due & ~was_due).select("order_id").distinct()
+        waiting = self.pending.lookup(passed, before=batch_id).join(changed, "order_id", "anti")
+        watched = changed.unionByName(waiting.selectExpr("*", "false AS deleted"))
+        is_decided = F.col("deleted") | is_due
+        breach = F.expr("if(shipped_at IS NULL, 'not_shipped', 'shipped_late')")
+        self.write_all(
+            batch_id,
             {
-                "is_due": F.col("deadline_at") < clock.scalar(),
-                "breach": F.expr("if(shipped_at IS NULL, 'not_shipped', 'shipped_late')"),
-            }
-        )
-        run_together(
-            self.spark,
-            lambda: self.breaches.write(watched.where("deleted OR is_due"), batch_id),
-            lambda: self.pending.replace(watched.where("NOT deleted AND NOT is_due"), batch_id),
+                self.breaches: watched.where(is_decided).withColumn("breach", breach),
+                self.pending: watched.withColumn("deleted", is_decided),
+                self.calendar: changed.where(~is_decided),
+                self.clocks: clock,
+            },
         )
 
     def result(self) -> DataFrame:
@@ -185,6 +191,10 @@ class MissedDeadlines(StreamJob):
         return self.breaches.read()
 
 
+def _time_of(clock: DataFrame) -> Column:
+    return time_literal(clock.agg(F.max("now")).first()[0])
+
+
 class TransitTimes(StreamJob):
     """Matches each delivery with its order's latest shipment at or before it, whichever arrives first."""
 
