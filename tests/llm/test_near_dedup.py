@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import id_order, odd_documents, prose
 from tests.support.compare import assert_same_rows
-from waybill.llm import queries
+from waybill.llm import queries, star_search
 from waybill.llm.minhash import MinHasher
 from waybill.llm.near_dedup import drop_near_copies, find_near_copies
 
@@ -59,6 +59,38 @@ def test_odd_rows_and_stars_of_many_blocks_match_all_pairs(documents):
     assert_same_rows(find_near_copies(documents(rows), block_shingles=8 * 1024), by_hand(rows, 80))
 
 
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """How many sets each pass sends to its tiles."""
+    counts, search = [], star_search._search
+
+    def counting(tiles, *rest):
+        counts.append(tiles.count())
+        return search(tiles, *rest)
+
+    monkeypatch.setattr(star_search, "_search", counting)
+    return counts
+
+
+def test_pages_just_short_of_the_threshold_do_not_meet_each_other(documents, sets_sent):
+    template = prose(40, 104)
+    pages = [f"{template} {' '.join(f'own{page}-{at}' for at in range(15))}" for page in range(200)]
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[:100])]))
+
+    assert_same_rows(find_near_copies(documents(rows), block_shingles=8 * 1024), by_hand(rows, 80))
+    with_leaders, across_blocks = sets_sent
+    assert across_blocks <= with_leaders
+
+
+def test_a_bare_template_links_the_pages_of_every_block(documents):
+    template = prose(40, 104)
+    pages = [f"{template} {' '.join(f'own{page}-{at}' for at in range(15 + page % 15))}" for page in range(120)]
+    # Texts with copies lead the stars, so the template is a member of a single block.
+    rows = list(enumerate([*pages, *pages, template]))
+
+    assert_same_rows(find_near_copies(documents(rows), block_shingles=8 * 1024), by_hand(rows, 80))
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(documents):
     text = prose(1, 100)
     rows = [(3, text), (3, text), (4, text + " more"), (None, text), (None, "alone"), (5, None), (6, ""), (4, "other")]

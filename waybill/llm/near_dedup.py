@@ -4,36 +4,30 @@
 2. Each band bucket is led by its least node. A *star* is a leader with all nodes from the buckets
    that it leads, so any two nodes that share a band meet in some star.
 3. A task takes a bounded tile of a star, verifies signatures, confirms on the full sets, and emits
-   one link per node. A large star is cut into blocks that each meet the leader. Nodes that this
-   doesn't connect to the leader then meet every block, so no link is lost.
+   one link per node. :mod:`waybill.llm.star_search` cuts a large star into tiles and loses no link.
 4. Large-star and small-star passes turn the links into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import as_binaries, as_lists, from_binaries
+from waybill.llm.arrays import as_binaries, as_lists
 from waybill.llm.documents import identity, whole_rows, whole_text
-from waybill.llm.minhash import MinHasher, Sets
+from waybill.llm.minhash import MinHasher
 from waybill.llm.shuffles import stored
-from waybill.llm.tasks import Columns, map_batches, map_texts, sorted_groups
-from waybill.operators.components import connected_components
+from waybill.llm.star_search import star_components
+from waybill.llm.tasks import Columns, map_texts
 from waybill.operators.joins import skew_join
 
 BLOCK_SHINGLES = 1 << 20
 
-# Every node weighs at least this many shingles, which bounds the nodes in a block too.
-_LEAST_WEIGHT = 1024
-
 
 def find_near_copies(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = BLOCK_SHINGLES
@@ -69,7 +63,7 @@ def _group(docs: DataFrame, hasher: MinHasher, block_shingles: int) -> DataFrame
     nodes = stored(_nodes(sketches))
     stars = stored(_stars(nodes))
     sets = stored(_sets_of_members(texts, nodes, stars, hasher))
-    roots = connected_components(_links(stars, sets, hasher, block_shingles))
+    roots = star_components(stars, sets, hasher, block_shingles)
     rooted = nodes.join(roots, "node", "left").select("digest", "document", F.coalesce("root", "node").alias("root"))
     keepers = skew_join(rooted, rooted.groupBy("root").agg(F.min("document").alias("keeper")), "root")
     return skew_join(sketches, keepers.select("digest", "keeper"), "digest", "left").select(
@@ -96,11 +90,11 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """Each ``leader`` with every other ``node`` of the buckets that it leads, and that node's ``weight``."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    entries = nodes.select("node", weight, F.explode("bands").alias("band"))
+    """Each ``leader`` with every other ``node`` of the buckets that it leads, and that node's ``n_shingles``."""
+    entries = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return skew_join(entries, buckets, "band").where("node != leader").select("leader", "node", "weight").distinct()
+    members = skew_join(entries, buckets, "band").where("node != leader")
+    return members.select("leader", "node", "n_shingles").distinct()
 
 
 def _sets_of_members(texts: DataFrame, nodes: DataFrame, stars: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -114,52 +108,3 @@ def _sets_of_members(texts: DataFrame, nodes: DataFrame, stars: DataFrame, hashe
     wanted = nodes.join(members, "node", "semi").select("document", "node")
     chosen = skew_join(texts, wanted, "document").select("node", "text").dropDuplicates(["node"])
     return map_texts(chosen, describe, "shingles binary, signature binary")
-
-
-def _links(stars: DataFrame, sets: DataFrame, hasher: MinHasher, block_shingles: int) -> DataFrame:
-    """Pairs of connected nodes, enough to span every link within a star."""
-    sizes = stars.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-    first = _search(_tiles_with_leader(stars, sizes), sets, hasher)
-    in_large_stars = skew_join(first.where("node != leader"), sizes.where("blocks > 1"), "leader", "semi")
-    second = _search(_tiles_across_blocks(in_large_stars, block_shingles), sets, hasher)
-    return first.union(second).select("node", "label")
-
-
-def _block(among: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(among))
-
-
-def _tiles_with_leader(stars: DataFrame, sizes: DataFrame) -> DataFrame:
-    members = skew_join(stars, sizes, "leader").select("leader", "node", _block("blocks").alias("tile"))
-    leaders = sizes.selectExpr("leader", "leader AS node", "explode(sequence(0, blocks - 1))")
-    return members.union(leaders).withColumn("label", F.col("node"))
-
-
-def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of *loose* nodes with every block. The others are *settled*, in the leader's component."""
-    is_loose = F.col("label") != F.col("leader")
-    blocks = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(is_loose, F.col("weight")).otherwise(0)) / block_shingles).alias("loose"),
-        F.ceil(F.sum(F.when(is_loose, 0).otherwise(F.col("weight"))) / block_shingles).alias("settled"),
-    )
-    own = F.when(is_loose, _block("loose")).otherwise(F.col("loose") + _block("settled"))
-    partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0) - 1)
-    paired = skew_join(members, stored(blocks.where("loose > 0")), "leader").withColumn("other", F.explode(partners))
-    return paired.withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other"))
-
-
-def _search(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Bring each tile's sets together, and give every node the least ``label`` that it is connected with there."""
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, bounds in sorted_groups(batches, ["leader", "tile"]):
-            held = Sets(*from_binaries(rows["shingles"], np.uint64))
-            signatures = from_binaries(rows["signature"], "<u4")[0].reshape(len(rows), hasher.size)
-            labels = rows["label"].to_numpy().copy()
-            for first, end in pairwise(bounds):
-                labels[first:end] = hasher.connect(held.between(first, end), signatures[first:end], labels[first:end])
-            yield rows["leader"], rows["node"], np.maximum(np.diff(held.bounds), _LEAST_WEIGHT), labels
-
-    loaded = skew_join(tiles.select("leader", "tile", "node", "label"), sets, "node")
-    ordered = loaded.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "label", "node")
-    return stored(map_batches(ordered, connect, "leader long, node long, weight long, label long"))
