@@ -9,6 +9,7 @@ what it declares to be the article goes only if nearly every page of the host re
 declares no article, unique runs stay if they lie in the same part of the page as the longest one.
 
 A large host is split by hash into shards of bounded size. Each is a fair sample of its template.
+The number of tasks follows the measured size of the html, so a task's share doesn't grow with the input.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from waybill.llm.arrays import as_lists, bounds_of, in_company, row_numbers, row_sums, run_heads
 from waybill.llm.documents import whole_text
 from waybill.llm.html_blocks import Zone, page_blocks
-from waybill.llm.shuffles import stored
+from waybill.llm.shuffles import spread, stored
 from waybill.llm.tasks import Columns, map_batches, map_texts, sorted_groups
 from waybill.llm.words import split_words
 from waybill.operators.joins import skew_join
@@ -59,8 +60,11 @@ def extract_main_text(
     rows = rows.withColumns({"host": F.when(name != "", F.xxhash64(name)).otherwise(page_hash), "page_hash": page_hash})
 
     weight = F.greatest(F.octet_length("text") / shard_bytes, F.lit(1 / shard_pages))
-    large_hosts = stored(rows.groupBy("host").agg(F.ceil(F.sum(weight)).alias("shards")).where("shards > 1"))
-    if large_hosts.count() <= _MOST_BROADCAST_HOSTS:
+    sizes = F.ceil(F.sum(weight)).alias("shards"), F.sum(F.octet_length("text")).alias("n_bytes")
+    hosts = stored(rows.groupBy("host").agg(*sizes))
+    n_large_hosts, n_bytes = hosts.agg(F.count_if(F.col("shards") > 1), F.sum("n_bytes")).first()
+    large_hosts = hosts.where("shards > 1").select("host", "shards")
+    if n_large_hosts <= _MOST_BROADCAST_HOSTS:
         large_hosts = F.broadcast(large_hosts)
     parsed = map_texts(rows, _parse, "blocks array<string>, tags array<string>, paths array<string>, zones array<byte>")
     shard = F.pmod("page_hash", F.coalesce("shards", F.lit(1)))
@@ -71,7 +75,7 @@ def extract_main_text(
             texts = [text for first, end in pairwise(bounds) for text in _unique_runs(batch[first:end], repeat_tokens)]
             yield batch["page_id"], batch["url"], texts
 
-    together = sharded.repartition("host", "shard").sortWithinPartitions("host", "shard")
+    together = spread(sharded, ["host", "shard"], (n_bytes or 0) // shard_bytes).sortWithinPartitions("host", "shard")
     return map_batches(together, extract, "page_id long, url string, text string")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from waybill.scratch import scratch_table
-from waybill.session import ADAPTIVE_SETTINGS, session_settings
+from waybill.session import ADAPTIVE_SETTINGS, parallelism, session_settings
 
 _MOST_TASKS = 100_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -16,6 +18,11 @@ def deal(rows: DataFrame, unit: str, units: int) -> DataFrame:
     return rows.repartitionById(min(units, _MOST_TASKS), unit)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Hash the keys to at least so many tasks, and to more if the session plans for more."""
+    return rows.repartition(max(min(tasks, _MOST_TASKS), parallelism(rows.sparkSession)), *keys)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Keep the rows in the shared folder, and let Spark free at once the shuffle files that led to them."""
     with session_settings(rows.sparkSession, {**ADAPTIVE_SETTINGS, **_FREE_SHUFFLES}):
