@@ -1,5 +1,6 @@
 """CSV files, queues, databases and the shared folder."""
 
+import csv
 import json
 from datetime import datetime
 from pathlib import Path
@@ -38,6 +39,19 @@ def test_text_survives_csv_exactly(spark, frame, out):
     assert [row["b"] for row in read_csv_folder(out)] == [*texts, "", ""]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+@pytest.mark.parametrize("line_ends", [["\r\n"], ["\r"], ["\n", "\r\n"]])
+def test_line_breaks_in_values_survive_whatever_ends_the_lines(spark, tmp_path, line_ends, quoting):
+    texts = ["x\r\ny", "x\ny", "x\ry", "x\r", "\r\n", 'x"\r\n"', "plain", " padded ", None]
+    rows = [(first, last) for first in texts for last in texts]
+    for number, line_end in enumerate(line_ends):
+        with open(tmp_path / f"part {number}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([("a", "b"), *rows])
+
+    assert_same_rows(read_csv(spark, str(tmp_path), {"a": TEXT, "b": TEXT}), rows * len(line_ends))
+    assert_same_rows(read_csv(spark, str(tmp_path), {"a": TEXT}), [row[:1] for row in rows] * len(line_ends))
+
+
 def test_csv_is_read_by_header_name(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('﻿count,extra.column,name\r\n3.0,x,"a ""b"""\r\nmany,y,\r\n', encoding="utf-8")
