@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support.plans import rows_scanned
 from tests.support.tables import event, march, message, read_rows
 from waybill.plans.backfill import backfill_state, events_from_exports
 from waybill.queries import exports as export_queries
@@ -17,7 +18,7 @@ from waybill.queries import feed as feed_queries
 from waybill.queries import streams
 from waybill.queries.catalog import plain_sql, with_shared_views
 from waybill.schemas import EVENT_FEED, MESSAGE, ORDER_STATE, TABLES
-from waybill.sources.batch_tables import BatchFolders
+from waybill.sources.batch_tables import BatchFolders, KeyedTable
 from waybill.sources.exports import read_export_tables
 from waybill.sources.queues import FileQueue, replay_table
 from waybill.sources.tables import read_stored_orders, read_table
@@ -244,6 +245,32 @@ def test_a_late_handover_merges_the_runs_on_either_side(spark, frame, out):
     assert after == [("s", march(1, 1), march(1, 13), 3, 2), ("s", march(1, 20), march(1, 20), 1, 1)]
 
 
+def test_new_handovers_read_no_more_after_ten_times_the_history(spark, out, monkeypatch):
+    def daily_handovers(first_day, end_day):
+        return spark.range(100 * first_day, 100 * end_day, numPartitions=1).selectExpr(
+            "format_string('SEL-%06d', pmod(id, 100)) AS seller_id",
+            "format_string('ORD-%06d', 500000 + id) AS order_id",
+            "TIMESTAMP_NTZ '2025-03-01' + make_dt_interval(int(floor(id / 100))) AS event_time",
+        )
+
+    def rows_read(days):
+        job, scanned, lookup = seller_monitors.DispatchRuns(spark, f"{out}/{days}"), [], KeyedTable.lookup
+        job.apply(0, daily_handovers(-days, 0))
+
+        def measured(table, wanted, before):
+            scanned.append(rows_scanned(lookup(table, wanted, before)))
+            return lookup(table, wanted, before)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "lookup", measured)
+            job.apply(1, daily_handovers(-1, 1))
+        assert job.result().count() == 100 * (days + 1)
+        return sum(scanned)
+
+    # Whole Parquet pages are read, and the last one of a file may be nearly empty or full.
+    assert 0 < rows_read(2000) <= 2 * rows_read(200) < 40_000
+
+
 def test_expiry_frees_memory_without_losing_or_hiding_anything(spark, frame, out):
     much_later = march(1) + timedelta(days=200)
     early = [message(event(seq, "ORDER_CREATED", march(1), f"o{seq}", seller_id="s")) for seq in range(1, 21)]

@@ -25,24 +25,25 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 
 
 def key_ranges(wanted: DataFrame, key: str) -> Column:
-    """A filter that passes every wanted value of a text key, and that Parquet can use to skip sorted pages.
+    """A filter that passes every wanted value of a text or integer key, and lets Parquet skip sorted pages.
 
     The values are grouped by the longest prefix that gives only a few dozen groups, and each group
     is one range. Ids that are given out in sequence, and mostly asked for while new, thus leave most
     of an old table outside.
     """
     prefixes = wanted.select(key, F.explode(F.lit([0, *_PREFIX_LENGTHS])).alias("length"))
-    ranges = prefixes.groupBy("length", F.left(key, "length")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    prefix = F.left(F.col(key).cast("string"), "length")
+    ranges = prefixes.groupBy("length", prefix).agg(F.min(key).alias("low"), F.max(key).alias("high"))
     # Longer prefixes give no fewer groups, so the lengths with few groups come first, and whole.
     rows = ranges.orderBy("length").limit((len(_PREFIX_LENGTHS) + 1) * (_MOST_RANGES + 1)).collect()
     by_length = (list(group) for _, group in groupby(rows, key=lambda row: row.length))
     *_, finest = [], *takewhile(lambda groups: len(groups) <= _MOST_RANGES, by_length)
-    bounds = (f"{key} BETWEEN {_text(row.low)} AND {_text(row.high)}" for row in finest if row.low is not None)
+    bounds = (f"{key} BETWEEN {_literal(row.low)} AND {_literal(row.high)}" for row in finest if row.low is not None)
     return F.expr(" OR ".join(bounds) or "false")
 
 
-def _text(value: str) -> str:
-    return f"string(X'{value.encode().hex()}')"
+def _literal(value: str | int) -> str:
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
 
 
 def with_placeholders(table: DataFrame, key: str, referring: DataFrame) -> DataFrame:

@@ -211,7 +211,7 @@ class KeyedTable(_BatchTable):
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only rows that match a row of ``wanted``, which holds the leading key columns.
 
-        Of each file, only the pages are read that reach into the ranges of the first key, which is text.
+        Of each file, only the pages are read that reach into the ranges of the first key, a text or an integer.
         """
         nearby = key_ranges(wanted, self.keys[0])
         parts = (skew_join(part.where(nearby), wanted, wanted.columns, "semi") for part in self._parts(before))

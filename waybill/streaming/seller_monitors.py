@@ -63,6 +63,9 @@ class DispatchRuns(StreamJob):
 
     A busy seller's run may never end, so its orders aren't counted anew. Each slot tallies its orders
     by the slot in which they last appeared; an order is new to a run if that was before the run began.
+
+    Any seller may be in any batch, so the working tables are sorted by slot or order, not by seller.
+    A batch then reads the stretch of time that it touches and skips the rest.
     """
 
     name = "dispatch-runs"
@@ -70,9 +73,10 @@ class DispatchRuns(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, gap_hours: int = 6):
         super().__init__(spark, output_dir)
         self._gap_seconds = gap_hours * SECONDS_PER_HOUR
-        appearance = {"seller_id": TEXT, "order_id": TEXT, "slot": COUNT}
+        appearance = {"order_id": TEXT, "seller_id": TEXT, "slot": COUNT}
         self.appearances = KeyedTable(spark, self.table_path("dispatch_orders"), appearance, list(appearance))
-        tally_key = {"seller_id": TEXT, "slot": COUNT, "previous_slot": COUNT}
+        slot_key = {"slot": COUNT, "seller_id": TEXT}
+        tally_key = {**slot_key, "previous_slot": COUNT}
         self.tallies = TotalsTable(
             spark,
             self.table_path("dispatch_slots"),
@@ -81,6 +85,8 @@ class DispatchRuns(StreamJob):
         )
         run = {"seller_id": TEXT, "run_start": TIME, "run_end": TIME, "arrival_count": COUNT, "order_count": COUNT}
         self.runs = KeyedTable(spark, self.table_path("dispatch_runs"), run, ["seller_id", "run_start"])
+        run_of_slot = {**slot_key, "run_start": TIME, "run_end": TIME}
+        self.runs_by_slot = KeyedTable(spark, self.table_path("dispatch_runs_by_slot"), run_of_slot, list(slot_key))
 
     def branches(self, source: DataFrame) -> dict[str, DataFrame]:
         shipped = complete_events(source).where(f"event_type = '{SHIPPED_TO_CARRIER}'")
@@ -94,9 +100,10 @@ class DispatchRuns(StreamJob):
         new_slots = slotted.select(*_SLOT).distinct()
         reopened = checkpointed(self._runs_beside(new_slots, batch_id))
         affected = new_slots.union(self._with_slots(reopened).select(*_SLOT))
-        runs = self._find_runs(checkpointed(self.tallies.lookup(affected, before=batch_id + 1)))
+        runs = checkpointed(self._find_runs(checkpointed(self.tallies.lookup(affected, before=batch_id + 1))))
         changes = runs.join(reopened.select(*self.runs.keys), self.runs.keys, "full")
-        self.runs.write(changes.selectExpr("*", "run_end IS NULL AS deleted"), batch_id)
+        changes = changes.selectExpr("*", "run_end IS NULL AS deleted")
+        self.write_all(batch_id, {self.runs: changes, self.runs_by_slot: self._with_slots(runs)})
 
     def result(self) -> DataFrame:
         """All runs."""
@@ -120,10 +127,8 @@ class DispatchRuns(StreamJob):
 
     def _runs_beside(self, slots: DataFrame, batch_id: int) -> DataFrame:
         """The stored runs that reach into one of the slots or a slot next to it."""
-        stored = self.runs.lookup(slots.select("seller_id").distinct(), before=batch_id)
-        nearby = slots.selectExpr("seller_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        touched = self._with_slots(stored).join(nearby, _SLOT, "semi")
-        return touched.select("seller_id", "run_start", "run_end").distinct()
+        nearby = slots.selectExpr("seller_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        return self.runs_by_slot.lookup(nearby, before=batch_id).select("seller_id", "run_start", "run_end").distinct()
 
     def _find_runs(self, tallies: DataFrame) -> DataFrame:
         in_time = "PARTITION BY seller_id ORDER BY slot"
