@@ -90,7 +90,7 @@ def fit_quality_model(
     if sums is None:
         return QualityModel(fourier, np.zeros(features + 1), np.zeros(1), np.full(1, 0.5))
     # The constant is all but free, so a text unlike any labelled one gets a middling score.
-    inverse = np.linalg.inv(sums[:, :-1] + np.diag([penalty] * features + [1e-3]))
+    inverse = symmetric_inverse(sums[:, :-1] + np.diag([penalty] * features + [1e-3]))
     weights = inverse @ sums[:, -1]
 
     def pooled(z: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -115,6 +115,15 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, least_score: float) -
     return filter_texts(docs, lambda texts: model.score(texts) >= least_score)
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its eigenvectors.
+
+    ``np.linalg.inv`` can hang in OpenBLAS 0.3.30 once the process has forked, which starting Spark does.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    return (vectors / values) @ vectors.T
+
+
 def isotonic_curve(points: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool adjacent violators, and return the rising means at the points that have any count."""
     occupied = counts > 0
