@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from itertools import count
 
+import numpy as np
 import pytest
 
 from tests.support.awkward import awkward_tables
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Starting Spark forks, after which a large solve hangs in OpenBLAS 0.3.30 unless a product restarts its threads.
+    np.dot(np.ones((512, 512)), np.ones((512, 512)))
     yield session
     session.stop()
 
