@@ -194,11 +194,12 @@ def test_a_database_table_is_truncated_and_refilled(frame, out, monkeypatch):
     assert write.call_args.kwargs["properties"]["truncate"] == "true"
 
 
-def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark, master):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
     cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch_folder(cluster, "x")
 

@@ -37,6 +37,11 @@ def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM. The executors of a ``local-cluster`` don't."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to plan for. A cluster that grows on demand has few cores at first, so a setting counts too."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
