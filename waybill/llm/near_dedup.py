@@ -52,8 +52,10 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each group of :func:`find_near_copies`: that with the smallest id, once even if it repeats."""
     grouped = _group(docs, MinHasher(threshold, shingle_words), block_shingles)
-    losers = grouped.where("document != keeper").select("document").distinct()
-    return whole_rows(docs).dropDuplicates(["document"]).join(losers, "document", "anti").select("row.*")
+    # A null row vetoes its document. An anti join would shuffle all texts once more than this one aggregate does.
+    vetoes = grouped.where("document != keeper").selectExpr("document", "NULL AS row")
+    verdict = F.first("row").alias("row"), F.bool_and(F.col("row").isNotNull()).alias("stays")
+    return whole_rows(docs).union(vetoes).groupBy("document").agg(*verdict).where("stays").select("row.*")
 
 
 def _group(docs: DataFrame, hasher: MinHasher, block_shingles: int) -> DataFrame:
