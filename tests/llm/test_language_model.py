@@ -3,15 +3,18 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
+from unittest.mock import MagicMock
 
 import numpy as np
 
 from tests.llm.corpus import odd_documents, prose
 from tests.support.compare import assert_same_rows
-from waybill.llm import queries
+from waybill.llm import language_model, queries
 from waybill.llm.arrays import mix
 from waybill.llm.count_filter import Counts, build_cells
 from waybill.llm.language_model import score_texts, train_language_model
+from waybill.llm.shuffles import stored
 
 
 def ngrams(text):
@@ -57,6 +60,22 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_exchange(documents):
     assert_same_rows(score_texts(documents(rows), model, most_broadcast_bytes=0), broadcast)
 
 
+def test_a_large_model_is_asked_in_shards_and_no_row_holds_many_texts(documents, monkeypatch):
+    docs = documents([(number, prose(number % 150, 200)) for number in range(200)]).repartition(12)
+    model = train_language_model(docs, segment_bytes=40_000)
+    broadcast = score_texts(docs, model).collect()
+    kept = []
+    monkeypatch.setattr(language_model, "stored", lambda rows: kept.append(stored(rows)) or kept[-1])
+    monkeypatch.setattr(language_model, "share", MagicMock(side_effect=AssertionError("The model was broadcast")))
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 48 << 20, raising=False)
+    monkeypatch.setattr(language_model, "_BUNDLES_PER_TASK", 1, raising=False)
+    said_to_take_64_mb = replace(model, cells=8 << 20)
+
+    assert_same_rows(score_texts(docs, said_to_take_64_mb), broadcast)
+    assert max(len(str(row)) for table in kept for row in table.collect()) < 4000
+    assert score_texts(documents([]), said_to_take_64_mb).collect() == []
+
+
 def test_empty_tables(documents):
     model = train_language_model(documents([]))
 

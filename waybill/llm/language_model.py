@@ -5,8 +5,8 @@ also stands before a text's first word. They are known by 64-bit hashes. Words a
 Every longer n-gram's count is discounted by one, so that a text earns nothing from having been
 trained on, and the many n-grams seen only once take no room.
 
-The model is broadcast if it measures small enough. Otherwise each batch of texts sends its distinct
-keys to the tasks that hold the model's segments, which gives the same scores.
+Every Python worker keeps its own copy of a broadcast, so only a small model is broadcast. Otherwise each
+bundle of texts sends its distinct keys to tasks that hold one shard of the model, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import (
-    as_lists,
     bounds_of,
     extend_hashes,
     pack,
@@ -36,14 +37,22 @@ from waybill.llm.arrays import (
 )
 from waybill.llm.count_filter import Counts, build_cells
 from waybill.llm.documents import ids_and_texts, whole_text
-from waybill.llm.shuffles import deal, stored
+from waybill.llm.shuffles import deal, spread, stored
 from waybill.llm.tasks import Columns, map_batches, map_groups, map_texts, share, slabs
 from waybill.llm.words import split_words
+from waybill.session import session_settings
 
 _END = 0
 _BATCH_BYTES = 3 << 20
+_SHARD_BYTES = 16 << 20
+_BUNDLES_PER_TASK = 8
+# The keys of a text are larger than the text, so only those of one wave are on disk at a time.
+_WAVES = 4
+# Arrow batches lie outside the heap, once in the JVM and once in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # A context counted this often is trusted half as much as a very frequent one.
 _HALF_TRUSTED_COUNT = 2
+_ARRAYS = ("cells", "words", "word_counts")
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -88,19 +97,20 @@ def train_language_model(
         for slab in slabs(batches, _BATCH_BYTES):
             for is_word, keys in zip((True, False), _Tokens(slab["text"], order).keys()):
                 keys, counts = np.unique(keys, return_counts=True)
-                numbers, packed = _by_segment(keys, counts, segments)
+                numbers, packed = _parcels(scale_down(keys, segments), keys, counts)
                 yield numbers, [is_word] * len(numbers), packed
 
     ddl = "segment int, is_word boolean, packed binary"
     every_segment = docs.sparkSession.range(segments, numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
     parcels = deal(map_batches(texts, count, ddl).union(every_segment), "segment", segments)
     ddl = "segment int, cells binary, words binary, word_counts binary, n_cells long, n_words long, n_tokens long"
-    table = stored(map_groups(parcels, ["segment"], _build_segment, ddl))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        table = stored(map_groups(parcels, ["segment"], _build_segment, ddl))
     cells, words, tokens = table.agg(F.sum("n_cells"), F.sum("n_words"), F.sum("n_tokens")).first()
     return LanguageModel(table, segments, cells, Smoothing(order, weight, tokens, words))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, most_broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, most_broadcast_bytes: int = 10 << 20) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row on its own.
 
     The scores are log10 probabilities of the whole text; a null or empty one is just the end token. The
@@ -154,21 +164,21 @@ class _Tokens:
         return np.diff(self._bounds), *sums
 
 
-def _by_segment(keys: np.ndarray, values: np.ndarray, segments: int) -> tuple[np.ndarray, list[bytes]]:
-    """The segments of some sorted keys, and each one's keys and values, packed."""
-    numbers = scale_down(keys, segments)
+def _parcels(numbers: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct numbers that some sorted keys go to, and each one's keys and values, packed."""
     bounds = run_bounds(run_heads(numbers))
     steps = np.diff(keys, prepend=keys[:1])
     steps[bounds[:-1]] = keys[bounds[:-1]]
-    return numbers[bounds[:-1]], [pack(steps[first:end], values[first:end]) for first, end in pairwise(bounds)]
+    packed = [pack(*(column[first:end] for column in (steps, *values))) for first, end in pairwise(bounds)]
+    return numbers[bounds[:-1]], packed
 
 
-def _unpacked(parcels: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [unpack(parcel, 2) for parcel in parcels]
-    for steps, _ in parts:
+def _unpacked(parcels: Iterable[bytes], columns: int = 2) -> tuple[np.ndarray, ...]:
+    parts = [unpack(parcel, columns) for parcel in parcels]
+    for steps, *_ in parts:
         np.cumsum(steps, out=steps)
-    keys, values = np.hstack([np.zeros((2, 0), np.int64), *parts])
-    return keys.view(np.uint64), values
+    keys, *values = np.hstack([np.zeros((columns, 0), np.int64), *parts])
+    return keys.view(np.uint64), *values
 
 
 def _build_segment(parcels: pa.Table) -> Columns:
@@ -200,52 +210,80 @@ def _gather(model: LanguageModel) -> Counts:
 
 
 def _score_by_exchange(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    segments, smoothing = model.segments, model.smoothing
+    """A bundle is a label on ordinary rows. Spark buffers rows by their number, so they must stay small."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for slab in slabs(batches, _BATCH_BYTES):
-            yield [as_lists(column, np.array([0, len(slab)])) for column in slab.columns]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for number, texts in _cells_of(batches, "bundle", "texts"):
-            for is_word, keys in zip((True, False), _Tokens(texts.values, smoothing.order).keys()):
-                keys, counts = np.unique(keys, return_counts=True)
-                numbers, packed = _by_segment(keys, np.zeros_like(counts), segments)
-                yield numbers, [number.as_py()] * len(numbers), [is_word] * len(numbers), packed
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """A segment's own row comes first, and the questions to it stream by."""
-        for batch in batches:
-            answers = []
-            for row in batch.to_pylist():
-                if row["bundle"] is None:
-                    cells, *words = (np.frombuffer(row[name], np.uint64) for name in ("cells", "words", "word_counts"))
-                    counts = Counts(segments, row["segment"], cells, bounds_of([len(cells)]), *words)
-                else:
-                    look_up = counts.of_words if row["is_word"] else counts.of_ngrams
-                    found = pack(look_up(_unpacked([row["packed"]])[0]))
-                    answers.append((row["bundle"], not row["is_word"], row["segment"], found))
-            if answers:
-                yield list(zip(*answers))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for doc_ids, texts, answers in _cells_of(batches, "doc_ids", "texts", "answers"):
-            tokens = _Tokens(texts.values, smoothing.order)
-            (words, word_places), (_, ngram_places) = (np.unique(keys, return_inverse=True) for keys in tokens.keys())
-            counts = np.hstack([unpack(packed, 1) for packed in answers.as_py()])[0].view(np.float64)
-            yield doc_ids.values, *tokens.scores(counts[word_places], counts[len(words) + ngram_places], smoothing)
-
-    bundles = map_batches(rows, bundle, "doc_ids array<long>, texts array<string>")
-    bundles = stored(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-    questions = map_batches(bundles.drop("doc_ids"), ask, "segment int, bundle long, is_word boolean, packed binary")
-    meetings = deal(questions.unionByName(model.table, allowMissingColumns=True), "segment", segments)
-    meetings = meetings.sortWithinPartitions("segment", F.asc_nulls_first("bundle"))
-    answers = map_batches(meetings, answer, "bundle long, is_ngram boolean, segment int, counts binary")
-    in_key_order = F.sort_array(F.collect_list(F.struct("is_ngram", "segment", "counts")))["counts"]
-    informed = bundles.join(answers.groupBy("bundle").agg(in_key_order.alias("answers")), "bundle")
-    return map_batches(informed, score, f"doc_id long, {_SCORES}")
-
-
-def _cells_of(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[pa.Scalar, ...]]:
+        task = TaskContext.get().partitionId()
+        for number, slab in enumerate(slabs(batches, _BATCH_BYTES)):
+            labels = (task << 32) + number, (task + number) % _WAVES
+            yield *slab.columns, *(np.full(len(slab), label) for label in labels)
+
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        texts = stored(map_batches(rows, bundle, "doc_id long, text string, bundle long, wave int"))
+        waves = texts.groupBy("wave").agg(F.count_distinct("bundle")).collect() or [(0, 1)]
+        scores = [stored(_score_wave(texts.where(F.col("wave") == wave), bundles, model)) for wave, bundles in waves]
+    return reduce(DataFrame.union, scores)
+
+
+def _score_wave(texts: DataFrame, bundles: int, model: LanguageModel) -> DataFrame:
+    """A shard is some consecutive segments. Where the texts far outweigh the model, several tasks get a copy of it."""
+    segments, order = model.segments, model.smoothing.order
+    per_shard = max(segments * _SHARD_BYTES // model.size_bytes, 1)
+    shards, tasks = math.ceil(segments / per_shard), math.ceil(bundles / _BUNDLES_PER_TASK)
+    copies = math.ceil(tasks / shards)
+
+    def ask(bundle: pa.Table) -> Columns:
+        questions = []
+        for is_word, keys in zip((True, False), _Tokens(bundle["text"].combine_chunks(), order).keys()):
+            keys = np.sort(keys)
+            keys = keys[run_heads(keys)]
+            parcels = zip(*_parcels(scale_down(keys, segments) // per_shard, keys))
+            questions += [(bundle["bundle"][0].as_py(), is_word, *parcel) for parcel in parcels]
+        return list(zip(*questions))
+
+    ddl = "bundle long, is_word boolean, shard int, packed binary"
+    questions = map_groups(spread(texts.select("bundle", "text"), ["bundle"], tasks), ["bundle"], ask, ddl)
+    questions = questions.withColumn("copy", F.pmod(F.xxhash64("bundle"), F.lit(copies)))
+    every_copy = f"explode(sequence(0, {copies - 1})) AS copy"
+    held = model.table.selectExpr("segment", *_ARRAYS, f"int(segment DIV {per_shard}) AS shard", every_copy)
+    meetings = questions.unionByName(held, allowMissingColumns=True)
+    meetings = deal(meetings.selectExpr("*", f"int(shard * {copies} + copy) AS task"), "task", shards * copies)
+    meetings = meetings.sortWithinPartitions("task", F.asc_nulls_last("segment"))
+    answers = map_batches(meetings, partial(_answer, segments), ddl)
+    informed = spread(texts.drop("wave").unionByName(answers, allowMissingColumns=True), ["bundle"], tasks)
+    return map_groups(informed, ["bundle"], partial(_score_bundle, model.smoothing), f"doc_id long, {_SCORES}")
+
+
+def _answer(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Put counts in place of each question's keys. A shard's own rows come first, and the questions stream by."""
+    shard = []
     for batch in batches:
-        yield from zip(*batch.select(names).columns)
+        answers = []
+        for row in batch.to_pylist():
+            if row["bundle"] is None:
+                shard.append(row)
+                continue
+            if shard:
+                counts, shard = _as_counts(shard, segments), []
+            look_up = counts.of_words if row["is_word"] else counts.of_ngrams
+            found = pack(look_up(*_unpacked([row["packed"]], 1)))
+            answers.append((row["bundle"], row["is_word"], row["shard"], found))
+        if answers:
+            yield list(zip(*answers))
+
+
+def _as_counts(shard: list[dict], segments: int) -> Counts:
+    cells, *words = (np.frombuffer(b"".join(row[name] for row in shard), np.uint64) for name in _ARRAYS)
+    cell_bounds = bounds_of([len(row["cells"]) // cells.itemsize for row in shard])
+    return Counts(segments, shard[0]["segment"], cells, cell_bounds, *words)
+
+
+def _score_bundle(smoothing: Smoothing, bundle: pa.Table) -> Columns:
+    """A bundle's rows are its texts and the answers to its questions. Its keys don't depend on the texts' order."""
+    texts = bundle.select(["doc_id", "text"]).filter(bundle["text"].is_valid())
+    answers = bundle.filter(bundle["text"].is_null()).sort_by([("is_word", "descending"), ("shard", "ascending")])
+    counts = np.hstack([unpack(packed, 1) for packed in answers["packed"].to_pylist()])[0].view(np.float64)
+    tokens = _Tokens(texts["text"].combine_chunks(), smoothing.order)
+    (words, word_places), (_, ngram_places) = (np.unique(keys, return_inverse=True) for keys in tokens.keys())
+    found = counts[word_places], counts[len(words) + ngram_places]
+    return texts["doc_id"].combine_chunks(), *tokens.scores(*found, smoothing)
