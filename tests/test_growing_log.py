@@ -7,6 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from tests.support.tables import write_tables
+from waybill.operators import ordering
 from waybill.plans import growing_log
 from waybill.plans.growing_log import GrowingLog
 from waybill.sources.exports import read_export_tables
@@ -46,3 +47,21 @@ def test_a_newer_export_adds_only_its_new_events_even_if_its_load_is_stopped(spa
     messages = sorted(spark.read.parquet(f"{log.queue_path}/segment-*").collect())
     assert [json.loads(row.body)["event_id"] for row in messages] == [row.event_id for row in events]
     assert sorted(row.review_id for row in log.held_back.read().collect()) == ["REV-000001", "REV-000002"]
+
+
+def test_loads_keep_no_working_copy_of_the_payloads(spark, tmp_path, out, monkeypatch):
+    exports = read_export_tables(spark, write_tables(tmp_path / "all", raw_orders=[order("b", 1, 9), order("a", 2, 7)]))
+    spies = []
+    for module, name in ((growing_log, "scratch_table"), (ordering, "checkpointed"), (ordering, "_sliced")):
+        spies.append(MagicMock(wraps=getattr(module, name)))
+        monkeypatch.setattr(module, name, spies[-1])
+    log = GrowingLog(spark, out)
+
+    assert (log.load(exports, before=date(2024, 1, 5)), log.load(exports)) == (2, 2)
+
+    kept = {column for spy in spies for call in spy.call_args_list for column in call.args[0].columns}
+    assert "event_type" in kept
+    assert "payload_json" not in kept
+    messages = sorted(spark.read.parquet(f"{log.queue_path}/segment-*").collect())
+    times = [(row.message_seq, json.loads(row.body)["event_time"]) for row in messages]
+    assert times == [(1, day(1)), (2, day(2)), (3, day(7)), (4, day(9))]

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from waybill.scratch import scratch_table
-from waybill.session import ADAPTIVE_SETTINGS, parallelism, session_settings
+from waybill.session import FREE_SHUFFLES, parallelism, session_settings
 
 _MOST_TASKS = 100_000
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def deal(rows: DataFrame, unit: str, units: int) -> DataFrame:
@@ -25,5 +24,5 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Keep the rows in the shared folder, and let Spark free at once the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, {**ADAPTIVE_SETTINGS, **_FREE_SHUFFLES}):
+    with session_settings(rows.sparkSession, FREE_SHUFFLES):
         return scratch_table(rows)

@@ -17,7 +17,7 @@ from waybill.plans.event_log import publish_events
 from waybill.plans.id_maps import extend_id_maps
 from waybill.schemas import EVENT, INTEGER, MESSAGE, TEXT
 from waybill.scratch import scratch_table
-from waybill.session import run_together
+from waybill.session import FREE_SHUFFLES, run_together, session_settings
 from waybill.sources.batch_tables import AppendTable, RejectTable
 from waybill.sources.exports import Exports
 from waybill.sources.queues import FileQueue
@@ -46,24 +46,25 @@ class GrowingLog:
 
         Events of an unknown order are held back, and are logged by the first load that knows the order.
         """
-        self._publish_last_load()
-        maps = extend_id_maps(exports, self._output_dir)
-        events = derive_events(enrich_orders(exports, maps), exports.reviews, maps)
-        if before:
-            events = events.where(F.col("event_time") < time_literal(before))
-        stored = self.events.read().unionByName(self.held_back.read(), allowMissingColumns=True)
-        new = scratch_table(_lacking(with_payload_json(events), stored))
-
-        held = new.where("order_id IS NULL").withColumn("reject_reason", F.lit(MISSING_FIELD))
-        accepted = _with_count(new.where("order_id IS NOT NULL"), self.events.read(), LOG_ORDER, "earlier_ties")
-        rows, total = as_event_log(accepted, earlier_ties="earlier_ties")
+        with session_settings(self._spark, FREE_SHUFFLES):
+            self._publish_last_load()
+            maps = extend_id_maps(exports, self._output_dir)
+            events = derive_events(scratch_table(enrich_orders(exports, maps)), exports.reviews, maps)
+            if before:
+                events = events.where(F.col("event_time") < time_literal(before))
+            return self._append(_lacking(events, self.events.read(), self.held_back.read()))
+
+    def _append(self, new: DataFrame) -> int:
+        held = with_payload_json(new.where("order_id IS NULL")).withColumn("reject_reason", F.lit(MISSING_FIELD))
+        rows, total = as_event_log(new.where("order_id IS NOT NULL"), earlier_ties="earlier_ties")
         number = max(self.events.last_batch(), 0) + 1
         run_together(
             self._spark,
             lambda: self.held_back.write(held, self.held_back.last_batch() + 1),
             lambda: self.events.write(rows.withColumn("load_number", F.lit(number)), number),
         )
-        self._publish_last_load()
+        if total:
+            publish_events(rows, self.queue_path, in_order=True)
         return total
 
     def _publish_last_load(self) -> None:
@@ -72,11 +73,31 @@ class GrowingLog:
             publish_events(self.events.read(after=self.events.last_batch() - 1), self.queue_path)
 
 
-def _lacking(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of each group of alike events, as many as aren't stored; preferably those with a payload that isn't."""
+def _lacking(events: DataFrame, logged: DataFrame, held: DataFrame) -> DataFrame:
+    """Of each group of alike events, as many as aren't stored, with the number of their ``earlier_ties`` in the log.
+
+    The groups are counted on their keys alone. Payloads are compared only where part of a group is stored.
+    """
+    stored = logged.unionByName(held, allowMissingColumns=True)
+    if stored.isEmpty():
+        return events.withColumn("earlier_ties", F.lit(0))
+    both = events.selectExpr(*_ALIKE, "1 AS offered", "0 AS alike").union(stored.selectExpr(*_ALIKE, "0", "1"))
+    sizes = both.groupBy(*_ALIKE).agg(*(F.sum(name).alias(name) for name in ("offered", "alike")))
+    short = _with_count(sizes.where("offered > alike"), logged, LOG_ORDER, "earlier_ties")
+    key = F.struct(*_ALIKE).alias("key")
+    candidates = skew_join(events.select("*", key), short.select(key, "alike", "earlier_ties"), "key")
+    candidates = scratch_table(candidates.drop("key"))
+    new, partly_stored = candidates.where("alike = 0"), candidates.where("alike > 0")
+    if not partly_stored.isEmpty():
+        new = new.union(_surplus(partly_stored, stored))
+    return new.drop("alike")
+
+
+def _surplus(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each group's events beyond the number ``alike``; preferably those with a payload that isn't stored."""
     described = {"content": F.xxhash64("payload_json")}
-    events, stored = events.withColumns(described), stored.withColumns(described)
-    counted = _with_count(_with_count(events, stored, _ALIKE, "alike"), stored, (*_ALIKE, "content"), "identical")
+    hashed = with_payload_json(events).withColumns(described).drop("payload_json")
+    counted = _with_count(hashed, stored.withColumns(described), (*_ALIKE, "content"), "identical")
     groups = OrderedGroups.of(with_tie_breaker(counted, "copy"), _ALIKE, [F.desc("identical"), "content", "copy"])
     return groups.with_columns(number=row_number()).rows().where("number > alike").select(*events.columns)
 
