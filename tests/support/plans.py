@@ -14,3 +14,8 @@ def rows_scanned(rows: DataFrame) -> int:
         leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The steps that Spark would run for the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()

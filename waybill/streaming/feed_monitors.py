@@ -12,7 +12,7 @@ from waybill.operators.events import complete_events
 from waybill.operators.ordering import earlier_max
 from waybill.schemas import COUNT, DATE, EVENT_FEED, TEXT, TIME
 from waybill.sources.batch_tables import AppendTable, TotalsTable
-from waybill.streaming.job import StreamJob, continuing, first_arrivals
+from waybill.streaming.job import StreamJob, continuing, first_arrivals, without_repeats
 
 
 class EventDeduplicator(StreamJob):
@@ -29,7 +29,7 @@ class EventDeduplicator(StreamJob):
         return {"events": events, "firsts": first_arrivals(events, "arrival_seq", "event_id")}
 
     def apply(self, batch_id: int, events: DataFrame, firsts: DataFrame) -> None:
-        self.log.write(events.join(firsts, "arrival_seq", "semi"), batch_id)
+        self.log.write(without_repeats(events, firsts, "arrival_seq"), batch_id)
 
     def result(self) -> DataFrame:
         """The log."""

@@ -17,7 +17,7 @@ from waybill.operators.state import DELIVERY_COLUMNS, fold_feed
 from waybill.schemas import COUNT, INTEGER, ORDER_STATE, TEXT, TIME
 from waybill.sources.batch_tables import AppendTable, KeyedTable
 from waybill.sources.tables import empty_table
-from waybill.streaming.job import StreamJob, continuing, first_arrivals
+from waybill.streaming.job import StreamJob, continuing, first_arrivals, without_repeats
 
 
 class LiveSummary(StreamJob):
@@ -221,7 +221,7 @@ class TransitTimes(StreamJob):
         return {"moves": moves, "firsts": first_arrivals(events, "arrival_seq", "event_id")}
 
     def apply(self, batch_id: int, moves: DataFrame, firsts: DataFrame) -> None:
-        new = moves.join(firsts, "arrival_seq", "semi").drop("arrival_seq")
+        new = without_repeats(moves, firsts, "arrival_seq").drop("arrival_seq")
         new_shipments = new.where("shipped_at IS NOT NULL").select(*self.shipments.schema).distinct()
         rows = new.unionByName(self._shipments_for(moves, batch_id), allowMissingColumns=True)
         rows = rows.unionByName(self._matches_open_to(moves, batch_id), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from waybill.operators.joins import skew_join
 from waybill.schemas import COUNT, DATE, MONEY, TEXT, TIME
 from waybill.scratch import checkpointed
 from waybill.sources.batch_tables import KeyedTable, TotalsTable
-from waybill.streaming.job import StreamJob, first_arrivals
+from waybill.streaming.job import StreamJob, first_arrivals, without_repeats
 from waybill.vocabulary import ORDER_CREATED, SHIPPED_TO_CARRIER
 
 _SLOT = ["seller_id", "slot"]
@@ -41,7 +41,7 @@ class SellerOrderVolume(StreamJob):
         }
 
     def apply(self, batch_id: int, orders: DataFrame, firsts: DataFrame) -> None:
-        periods = orders.join(firsts, "arrival_seq", "semi").selectExpr(
+        periods = without_repeats(orders, firsts, "arrival_seq").selectExpr(
             "seller_id",
             f"explode(sequence(day - {self._period_days - 1}, day)) AS period_start",
             "1 AS created_events",
