@@ -1,15 +1,16 @@
 """What a micro-batch costs in tasks, broadcasts and collected rows doesn't follow the size of the source."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
 from tests.support.plans import plan_text
 from tests.support.tables import event, march, message, write_tables
-from waybill.schemas import COUNT
+from waybill.schemas import COUNT, EVENT_FEED
 from waybill.session import session_settings
 from waybill.sources.queues import replay_table
-from waybill.streaming import job
+from waybill.streaming import job, tracking
 from waybill.streaming.consumers import StateConsumer
 
 
@@ -34,3 +35,14 @@ def test_repeats_are_broadcast_only_while_they_are_few(frame, monkeypatch, most_
 
     assert ("BroadcastExchange" in plan_text(kept)) == (most_broadcast == 100)
     assert sorted(row.seq for row in kept.collect()) == [1, 1, 4]
+
+
+def test_timelines_are_numbered_on_without_a_broadcast_of_their_orders(spark, frame, out, monkeypatch):
+    timelines, spy = tracking.Timelines(spark, out), MagicMock(wraps=job.continuing)
+    monkeypatch.setattr(tracking, "continuing", spy)
+    feed = frame(EVENT_FEED, [event(seq, "ORDER_CREATED", march(1), order) for seq, order in enumerate("aba")])
+
+    added = timelines.additions(feed, frame(timelines.heads.schema, [("a", 7), ("b", 1)]))[timelines.entries]
+
+    assert sorted((row.arrival_seq, row.entry_number) for row in added.collect()) == [(0, 6), (1, 1), (2, 7)]
+    assert "BroadcastExchange" not in plan_text(spy.call_args.args[0])

@@ -32,8 +32,8 @@ class Timelines:
 
     def additions(self, feed: DataFrame, heads: DataFrame) -> dict[AppendTable | KeyedTable, DataFrame]:
         """What a micro-batch adds to each table. ``heads`` already counts its events, which are numbered on."""
-        added = feed.groupBy("order_id").agg(F.count("*").alias("added"))
-        earlier = heads.join(added, "order_id").selectExpr("order_id", "entry_count - added AS entries")
+        counts = heads.select("order_id", "entry_count").union(feed.selectExpr("order_id", "-1L"))
+        earlier = counts.groupBy("order_id").agg(F.sum("entry_count").alias("entries")).where("entries > 0")
         timelines = continuing(earlier, feed.selectExpr("*", "1L AS entries"), "arrival_seq")
         entries = timelines.with_columns(entry_number=running_sum("entries")).rows().where("arrival_seq IS NOT NULL")
         return {self.entries: entries, self.heads: heads}
