@@ -3,12 +3,14 @@
 import json
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_hand, six_orders
 from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.plans import plan_text
 from tests.support.tables import event, march, read_csv_folder, read_rows, write_tables
 from waybill.operators.ids import readable_id
 from waybill.operators.kpis import daily_kpi, kpi_summary
@@ -168,3 +170,11 @@ def test_a_sample_holds_whole_orders_whose_fate_other_rows_do_not_change(spark,
     assert {row["order_id"] for row in log} == created & set(chosen)
     times = [row["event_time"] for row in log if row["event_time"]]
     assert times == sorted(times)
+
+
+def test_a_built_log_is_read_without_a_shuffle_and_may_be_compressed(spark, exports, out):
+    log = build_event_log(exports, out, gzip=True)
+
+    assert "Exchange" not in plan_text(log.rows)
+    assert {part.suffix for part in Path(out, "event_log.csv").glob("part-*")} == {".gz"}
+    assert_same_rows(read_event_log(spark, f"{out}/event_log.csv"), log.rows.select(*EVENT))

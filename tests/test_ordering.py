@@ -79,6 +79,18 @@ def test_identical_rows_are_spread_over_tasks_and_numbered_apart(frame, many_par
     assert max(partition_sizes(found)) <= 2 * 600 / many_partitions
 
 
+@pytest.mark.parametrize("small_group_rows", [50, 1000])
+def test_small_and_large_groups_are_sorted_and_numbered_alike(rows, many_partitions, monkeypatch, small_group_rows):
+    monkeypatch.setattr(ordering, "_SMALL_GROUP_ROWS", small_group_rows)
+    rows = rows.drop("seq")
+
+    found = ordering.numbered_in_groups(rows, ["key"], ["value"], "number")
+
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value) AS number")
+    assert found.collect() == expected.orderBy("key", "number").collect()
+    assert max(partition_sizes(found)) <= max(small_group_rows, 2 * 600 / many_partitions)
+
+
 def test_top_ranks_the_best_rows_and_checks_its_limit(rows):
     assert [(row.seq, row.place) for row in top(rows, [F.desc("seq")], 2, "place").collect()] == [(599, 1), (598, 2)]
     assert top(rows, ["seq"], 0, "place").isEmpty()

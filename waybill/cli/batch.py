@@ -25,6 +25,7 @@ commands = Commands()
 
 _MODELS = {model.name: model for model in (DeliveryDays, LateDeliveryRisk, LowReviewRisk)}
 
+_GZIP = switch("--gzip", "compress the files of the CSV event log")
 _SINGLE_LINE = argument(
     "--single-line", "no value holds a line break, so don't check", dest="multiline", action="store_const", const=False
 )
@@ -72,12 +73,13 @@ def extend_id_map(spark: SparkSession, options: Namespace) -> None:
     OUTPUT,
     switch("--category-fallback", "use a category's local name if it has no English one"),
     argument("--maps", "folder of published id maps to extend and use, in place of numbering all ids anew"),
+    _GZIP,
 )
 def build_log(spark: SparkSession, options: Namespace) -> None:
     """Turn the CSV exports into id maps and one time-sorted event log."""
     exports = _exports(spark, options)
     maps = id_maps.extend_id_maps(exports, options.maps) if options.maps else None
-    log = event_log.build_event_log(exports, options.output, options.category_fallback, maps)
+    log = event_log.build_event_log(exports, options.output, options.category_fallback, maps, options.gzip)
     print(f"Events: {log.total}")
 
 

@@ -37,7 +37,7 @@ def _by_way_of_csv(spark: SparkSession, data_dir: str) -> Exports:
 
 def build_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the id maps and the sorted event log from CSV exports; returns the log with its main values."""
-    log = event_log.build_event_log(_by_way_of_csv(spark, data_dir), scratch_folder(spark, "event-log"))
+    log = event_log.build_event_log(_by_way_of_csv(spark, data_dir), scratch_folder(spark, "event-log"), gzip=True)
     return log.rows.select(*EVENT, *_SHOWN_PAYLOAD_KEYS)
 
 
