@@ -7,7 +7,8 @@ import pytest
 
 from tests.support.plans import plan_text
 from tests.support.tables import event, march, message, write_tables
-from waybill.schemas import COUNT, EVENT_FEED
+from waybill.operators.joins import key_ranges
+from waybill.schemas import COUNT, EVENT_FEED, TEXT
 from waybill.session import session_settings
 from waybill.sources.queues import replay_table
 from waybill.streaming import job, tracking
@@ -46,3 +47,14 @@ def test_timelines_are_numbered_on_without_a_broadcast_of_their_orders(spark, fr
 
     assert sorted((row.arrival_seq, row.entry_number) for row in added.collect()) == [(0, 6), (1, 1), (2, 7)]
     assert "BroadcastExchange" not in plan_text(spy.call_args.args[0])
+
+
+def test_a_lookup_collects_only_the_ranges_that_it_may_use(frame, monkeypatch):
+    orders = frame({"order_id": TEXT}, [(f"ORD-{number:06}",) for number in range(9000)])
+    collect, collected = type(orders).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(orders), "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+        nearby = key_ranges(orders.where("order_id >= 'ORD-006000'"), "order_id")
+
+    assert orders.where(nearby).count() == 3000
+    assert str(collected).count("ORD-") < 200

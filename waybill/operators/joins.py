@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import groupby, takewhile
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,10 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
     prefix = F.left(F.col(key).cast("string"), "length")
     ranges = prefixes.groupBy("length", prefix).agg(F.min(key).alias("low"), F.max(key).alias("high"))
     # Longer prefixes give no fewer groups, so the lengths with few groups come first, and whole.
-    rows = ranges.orderBy("length").limit((len(_PREFIX_LENGTHS) + 1) * (_MOST_RANGES + 1)).collect()
-    by_length = (list(group) for _, group in groupby(rows, key=lambda row: row.length))
-    *_, finest = [], *takewhile(lambda groups: len(groups) <= _MOST_RANGES, by_length)
+    shortest = ranges.orderBy("length").limit((len(_PREFIX_LENGTHS) + 1) * (_MOST_RANGES + 1))
+    if_few = F.when(F.count("*") <= _MOST_RANGES, F.collect_list(F.struct("low", "high")))
+    by_length = sorted(shortest.groupBy("length").agg(if_few).collect())
+    *_, finest = [], *takewhile(bool, (groups for _, groups in by_length))
     bounds = (f"{key} BETWEEN {_literal(row.low)} AND {_literal(row.high)}" for row in finest if row.low is not None)
     return F.expr(" OR ".join(bounds) or "false")
 
