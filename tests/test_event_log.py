@@ -178,3 +178,13 @@ def test_a_built_log_is_read_without_a_shuffle_and_may_be_compressed(spark, expo
     assert "Exchange" not in plan_text(log.rows)
     assert {part.suffix for part in Path(out, "event_log.csv").glob("part-*")} == {".gz"}
     assert_same_rows(read_event_log(spark, f"{out}/event_log.csv"), log.rows.select(*EVENT))
+
+
+def test_the_seller_report_and_its_log_are_the_same_when_compressed(spark, exports, out):
+    plain, packed = f"{out}/plain", f"{out}/packed"
+
+    report = seller_report_from_exports(exports, packed, gzip=True)
+
+    assert_same_rows(report, seller_report_from_exports(exports, plain))
+    assert {part.suffix for part in Path(packed, "event_log.csv").glob("part-*")} == {".gz"}
+    assert_same_rows(*(read_event_log(spark, f"{folder}/event_log.csv") for folder in (packed, plain)))

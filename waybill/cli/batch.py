@@ -96,10 +96,10 @@ def backfill_state(spark: SparkSession, options: Namespace) -> None:
     kpi_summary(backfill.backfill_state(events, options.output, options.keep_status)).show()
 
 
-@commands(*_EXPORTS, OUTPUT)
+@commands(*_EXPORTS, OUTPUT, _GZIP)
 def seller_report(spark: SparkSession, options: Namespace) -> None:
     """Run every stage from the CSV exports to the report of late sellers."""
-    report = backfill.seller_report_from_exports(_exports(spark, options), options.output)
+    report = backfill.seller_report_from_exports(_exports(spark, options), options.output, options.gzip)
     report.orderBy(*worst_sellers_first()).show()
 
 

@@ -48,13 +48,13 @@ def backfill_state(events: DataFrame, output_dir: str, keep_status: bool = False
     return stored
 
 
-def seller_report_from_exports(exports: Exports, output_dir: str) -> DataFrame:
+def seller_report_from_exports(exports: Exports, output_dir: str, gzip: bool = False) -> DataFrame:
     """Run every stage: write the event log, order state, rejects and ``seller_report.csv``."""
     events = events_from_exports(exports)
     state, _ = run_together(
         events.sparkSession,
         lambda: backfill_state(events, output_dir),
-        lambda: write_event_log(events, output_dir),
+        lambda: write_event_log(events, output_dir, gzip),
     )
     report = seller_deliveries(state)
     write_csv(report.orderBy(*worst_sellers_first()), f"{output_dir}/seller_report.csv")

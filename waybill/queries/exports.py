@@ -63,7 +63,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def exports_to_seller_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the exports to the report of which sellers deliver late."""
     exports = read_export_tables(spark, data_dir)
-    return backfill.seller_report_from_exports(exports, scratch_folder(spark, "seller-report"))
+    return backfill.seller_report_from_exports(exports, scratch_folder(spark, "seller-report"), gzip=True)
 
 
 def exports_to_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
