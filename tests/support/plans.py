@@ -19,3 +19,15 @@ def rows_scanned(rows: DataFrame) -> int:
 def plan_text(rows: DataFrame) -> str:
     """The steps that Spark would run for the rows."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_broadcast(rows: DataFrame) -> int:
+    """Compute the rows, and count those that were broadcast on the way."""
+
+    def count(step) -> int:
+        below = sum(count(step.children().apply(index)) for index in range(step.children().size()))
+        return below + (step.metrics().apply("numOutputRows").value() if step.nodeName() == "BroadcastExchange" else 0)
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return count(rows._jdf.queryExecution().executedPlan())

@@ -5,13 +5,14 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from tests.support.plans import plan_text
+from tests.support.plans import plan_text, rows_broadcast
 from tests.support.tables import event, march, message, write_tables
 from waybill.operators.joins import key_ranges
-from waybill.schemas import COUNT, EVENT_FEED, TEXT
+from waybill.schemas import COUNT, EVENT_FEED, LIVE_ORDER, TEXT
 from waybill.session import session_settings
 from waybill.sources.queues import replay_table
-from waybill.streaming import job, tracking
+from waybill.sources.stored import order_state_table
+from waybill.streaming import job, live, tracking
 from waybill.streaming.consumers import StateConsumer
 
 
@@ -58,3 +59,16 @@ def test_a_lookup_collects_only_the_ranges_that_it_may_use(frame, monkeypatch):
 
     assert orders.where(nearby).count() == 3000
     assert str(collected).count("ORD-") < 200
+
+
+def test_recent_orders_are_carried_forward_without_a_broadcast_of_all_changes(spark, frame, out, monkeypatch):
+    state, spy = order_state_table(spark, out, LIVE_ORDER), MagicMock(wraps=live.recent_orders)
+    for batch_id, numbers in enumerate((range(3), range(2, 500))):
+        orders = [{"order_id": f"ORD-{number}", "last_event_time": march(1 + batch_id)} for number in numbers]
+        state.write(frame(LIVE_ORDER, orders), batch_id)
+    monkeypatch.setattr(live, "recent_orders", spy)
+
+    panels = live.OrderPanels.of(state, 0).advanced(state, 1)
+
+    assert sorted(row.last_event_time.day for row in panels.recent.collect()) == [1] * 2 + [2] * 498
+    assert rows_broadcast(spy.call_args.args[0]) <= 6

@@ -65,7 +65,9 @@ class OrderPanels(NamedTuple):
         """Carry the panels forward, reading only the orders that have changed."""
         changed = checkpointed(state.changed(before=batch_id + 1, after=self.batch_id))
         shown = self.recent.drop("recent_rank")
-        candidates = shown.join(changed, "order_id", "anti").unionByName(changed.select(*shown.columns))
+        # The held orders are few, so they are the side to broadcast, however many orders have changed.
+        replaced = changed.select("order_id").join(F.broadcast(shown), "order_id", "semi")
+        candidates = shown.join(F.broadcast(replaced), "order_id", "anti").unionByName(changed.select(*shown.columns))
         if self.floor:
             time, floor = F.col("last_event_time"), time_literal(self.floor.last_event_time)
             candidates = candidates.where((time > floor) | (time == floor) & (F.col("order_id") <= self.floor.order_id))
