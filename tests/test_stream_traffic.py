@@ -72,3 +72,16 @@ def test_recent_orders_are_carried_forward_without_a_broadcast_of_all_changes(sp
 
     assert sorted(row.last_event_time.day for row in panels.recent.collect()) == [1] * 2 + [2] * 498
     assert rows_broadcast(spy.call_args.args[0]) <= 6
+
+
+def test_the_sides_of_a_live_system_are_compared_without_a_broadcast(spark, frame, out):
+    system = live.LiveSystem(spark, out)
+    heads = system.timeline_side.timelines.heads
+    heads.write(frame(heads.schema, [("ORD-1", 2, march(1), "ORDER_CREATED"), ("ORD-2", 1, march(1), "OTHER")]), 0)
+    system.state_side.event_log.write(frame(EVENT_FEED, [event(1, "ORDER_CREATED", march(1))]), 0)
+    system.state_side.state.write(frame(LIVE_ORDER, [{"order_id": "ORD-1", "status": "CREATED"}]), 0)
+
+    sides = system.compare_sides()
+
+    assert rows_broadcast(sides) == 0
+    assert sorted(sides.collect()) == [("ORD-1", 2, "ORDER_CREATED", 1, "CREATED"), ("ORD-2", 1, "OTHER", 0, None)]

@@ -159,7 +159,9 @@ class LiveSystem:
         )
         logged = self.state_side.event_log.read().groupBy("order_id").agg(F.count("*").alias("logged_events"))
         statuses = self.state_side.state.read().select("order_id", "status")
-        sides = timelines.join(logged, "order_id", "left").join(statuses, "order_id", "left")
+        # Each side has a row per order and was just grouped by it, so a broadcast would only add traffic.
+        sides = timelines.join(logged.hint("merge"), "order_id", "left")
+        sides = sides.join(statuses.hint("merge"), "order_id", "left")
         return sides.fillna({"logged_events": 0})
 
 
